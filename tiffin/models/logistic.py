@@ -1,0 +1,30 @@
+"""Logistic regression on a few discrete features."""
+
+from collections.abc import Sequence
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tiffin.sources.scratch import Scratch
+
+
+def fit_probability(rows: DataFrame, outcome: str, features: Sequence[str]) -> Column:
+    """Fit a boolean column by maximum likelihood, and return its probability as an expression.
+
+    Rows with equal features are merged first, so the fit iterates over their distinct values.
+    """
+    with Scratch(rows.sparkSession) as scratch:
+        cells = scratch.keep(
+            rows.groupBy(*features).agg(
+                F.count("*").alias("weight"), F.avg(F.col(outcome).cast("int")).alias("label")
+            )
+        )
+        regression = GeneralizedLinearRegression(
+            family="binomial", weightCol="weight", tol=1e-9, maxIter=50
+        )
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        model = regression.fit(assembler.transform(cells))
+    terms = [F.col(name) * float(slope) for name, slope in zip(features, model.coefficients)]
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
