@@ -2,10 +2,11 @@
 
 Reports join the base tables that they need and never the master view, whose unused joins Spark
 cannot remove. Orders are aggregated per customer before they meet the customer table, so a
-customer with a large share of the orders is one row in that join. No report forces a broadcast:
-Spark broadcasts the lookups because it sees that they are small.
+customer with a large share of the orders is one row in that join. The lookups need no hint:
+Spark broadcasts them as long as it sees that they are small.
 """
 
+from collections import ChainMap
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,9 @@ HIGH_EFFICIENCY = Decimal("0.8")
 
 DELAY_CONDITIONS = ("delivery_method", "traffic_condition", "weather_condition")
 
+# The most order ids that a report broadcasts; they have up to 20 characters each.
+_FEW_ORDERS = 500_000
+
 
 def delivered_orders(tables: Tables) -> DataFrame:
     """The orders that have a delivery, with it."""
@@ -40,6 +44,25 @@ def with_feedback(orders: DataFrame, tables: Tables) -> DataFrame:
     return orders.join(tables[FEEDBACK], "order_id", "left")
 
 
+def around_few_orders(tables: Tables, orders: DataFrame, n_orders: int) -> Tables:
+    """The tables cut down to what concerns some orders, if ``n_orders`` says that these are few.
+
+    A report on them then scans the large tables but does not shuffle them.
+    """
+    if n_orders > _FEW_ORDERS:
+        return tables
+    ids = F.broadcast(orders.select("order_id"))
+    nearby = {
+        table: tables[table].join(ids, "order_id", "left_semi")
+        for table in (ORDERS, DELIVERIES, FEEDBACK)
+        if table in tables
+    }
+    if CUSTOMERS in tables:
+        buyers = F.broadcast(nearby[ORDERS].select("customer_id"))
+        nearby[CUSTOMERS] = tables[CUSTOMERS].join(buyers, "customer_id", "left_semi")
+    return ChainMap(nearby, tables)
+
+
 def with_city(customers: DataFrame, tables: Tables) -> DataFrame:
     """Keep the rows whose ``location_id`` is known, and add the city's smallest spelling."""
     return customers.join(respell(tables[LOCATIONS], "city"), "location_id")

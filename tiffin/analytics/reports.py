@@ -1,18 +1,29 @@
 """The five parameterized reports, and the forms of two that cover everyone in one run."""
 
+from collections import ChainMap
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.analytics.common import LATE_MINUTES, delivered_orders, with_delivery, with_feedback
+from tiffin.analytics.common import (
+    LATE_MINUTES,
+    around_few_orders,
+    delivered_orders,
+    with_delivery,
+    with_feedback,
+)
 from tiffin.functions.figures import Figures, largest, mean, row_count, smallest, total
 from tiffin.functions.labels import key_of, label_key
 from tiffin.operators.grouping import summarize_by_labels
 from tiffin.operators.skew import hot_keys, salted_join
 from tiffin.schema import CUISINES, CUSTOMERS, DELIVERIES, ITEMS, LOCATIONS, ORDERS
+from tiffin.sources.scratch import Scratch
 from tiffin.sources.warehouse import Source, Tables, open_tables
 
+# How many times more deliveries than asked for are shortlisted as the most delayed.
+_SHORTLIST_FACTOR = 20
+
 
 def restaurant_scorecards(spark: SparkSession, source: Source) -> DataFrame:
     """The report card of every restaurant with orders: revenue, delay, rating and satisfaction."""
@@ -30,8 +41,11 @@ def restaurant_scorecards(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def restaurant_report(spark: SparkSession, source: Source, restaurant_id: int = 1) -> DataFrame:
-    """One restaurant's report card, or no row if it has no orders. The id filters the scan."""
-    return restaurant_scorecards(spark, source).where(F.col("restaurant_id") == restaurant_id)
+    """One restaurant's report card, or no row if it has no orders."""
+    tables = open_tables(spark, source)
+    orders = tables[ORDERS].where(F.col("restaurant_id") == restaurant_id)
+    nearby = around_few_orders(tables, orders, orders.count())
+    return restaurant_scorecards(spark, ChainMap({ORDERS: orders}, nearby))
 
 
 def describe_deliveries(deliveries: DataFrame, tables: Tables, hot_customers: list) -> DataFrame:
@@ -56,11 +70,20 @@ def describe_deliveries(deliveries: DataFrame, tables: Tables, hot_customers: li
 def late_deliveries(
     spark: SparkSession, source: Source, min_delay: Decimal | int = LATE_MINUTES, limit: int = 100
 ) -> DataFrame:
-    """The most delayed deliveries at or above a delay in minutes, with their circumstances."""
+    """The most delayed deliveries at or above a delay in minutes, with their circumstances.
+
+    Usually only a shortlist of the worst has to be joined. If too many of those lack their order or
+    customer, all late deliveries are.
+    """
     tables = open_tables(spark, source)
     late = tables[DELIVERIES].where(F.col("delivery_delay") >= min_delay)
-    described = describe_deliveries(late, tables, hot_keys(tables[ORDERS], "customer_id"))
-    return described.orderBy(F.desc("delivery_delay"), "order_id").limit(limit)
+    n_listed = _SHORTLIST_FACTOR * limit
+    shortlist = _worst(late, n_listed)
+    nearby = around_few_orders(tables, shortlist, n_listed)
+    found = Scratch(spark).keep(_worst(describe_deliveries(shortlist, nearby, []), limit))
+    if found.count() < limit and late.count() > n_listed:
+        found = describe_deliveries(late, tables, hot_keys(tables[ORDERS], "customer_id"))
+    return _worst(found, limit)
 
 
 def customer_profiles(spark: SparkSession, source: Source) -> DataFrame:
@@ -75,8 +98,9 @@ def customer_profile(
     """The profile of the customer with this id, which may be typed in any case."""
     tables = open_tables(spark, source)
     is_asked = label_key("customer_id") == key_of(customer_id)
-    profiles = _profiles(tables[CUSTOMERS].where(is_asked), tables[ORDERS].where(is_asked), tables)
-    return profiles.orderBy("customer_id")
+    orders = tables[ORDERS].where(is_asked)
+    nearby = around_few_orders(tables, orders, orders.count())
+    return _profiles(tables[CUSTOMERS].where(is_asked), orders, nearby).orderBy("customer_id")
 
 
 def delivery_stats_by_method(spark: SparkSession, source: Source) -> DataFrame:
@@ -106,6 +130,10 @@ def top_food_items(spark: SparkSession, source: Source, limit: int = 10) -> Data
     return dishes.orderBy(F.desc("n_orders"), "food_item").limit(limit)
 
 
+def _worst(deliveries: DataFrame, limit: int) -> DataFrame:
+    return deliveries.orderBy(F.desc("delivery_delay"), "order_id").limit(limit)
+
+
 def _profiles(customers: DataFrame, orders: DataFrame, tables: Tables) -> DataFrame:
     figures = Figures(
         n_orders=row_count(),

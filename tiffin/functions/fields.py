@@ -1,14 +1,8 @@
 """What the text of a feed field means, as Spark SQL expressions.
 
-A field passes three steps, each a projection of its own so that no step is evaluated twice:
-
-1. :func:`trimmed` drops surrounding white space and turns missing values into null.
-2. :func:`estimate` (numbers only) adds the nearest double beside the text. It decides whether the
-   text is readable and keeps absurd exponents away from the exact arithmetic.
-3. :func:`read_value` parses, clamps and fits the text to its warehouse type. Digits that are kept
-   always come out exact, however many the text has.
-
-Every function takes a feed column's name and returns SQL text.
+Every public function takes the name of a raw feed column and returns SQL text. A field is *missing*
+if it is null, blank or a missing-value token, and *unreadable* if it is no number or time although
+it should be. Surrounding white space never counts.
 """
 
 from decimal import Decimal
@@ -40,11 +34,11 @@ WHITE_SPACE = (
     "\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
-_NUMBER = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
-_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d)?)?\z"
-
-# A double holds any number of this many digits closely enough to truncate it correctly.
-_SAFE_DIGITS = 15
+_BLANKS = "'" + "".join(f"\\u{ord(blank):04x}" for blank in WHITE_SPACE) + "'"
+_PADDING = r"\p{IsWhite_Space}*+"
+_NUMBER = rf"\A{_PADDING}[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+{_PADDING}\z"
+_TIME = rf"\A{_PADDING}(?!0000)\d\d\d\d-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d)?)?{_PADDING}\z"
+_TRUE = rf"\A{_PADDING}(?i:{'|'.join(TRUE_WORDS)}){_PADDING}\z"
 
 
 def is_number(column: str) -> bool:
@@ -52,118 +46,126 @@ def is_number(column: str) -> bool:
     return isinstance(FEED_FIELDS[column].data_type, NumericType)
 
 
-def without_token(text: str) -> str:
-    """A text expression, or null where it is empty or a missing-value token."""
-    return f"IF({text} IN ({_quoted('', *MISSING_TOKENS)}), NULL, {text})"
-
-
-def trimmed(column: str) -> str:
-    """The raw field without surrounding white space, or null where it is missing."""
-    blanks = "".join(f"\\u{ord(blank):04x}" for blank in WHITE_SPACE)
-    return f"nullif(btrim({without_token(column)}, '{blanks}'), '')"
-
-
-def estimate_name(column: str) -> str:
-    """The name under which later steps expect :func:`estimate`."""
-    return f"_{column}_estimate"
+def without_token(column: str) -> str:
+    """The field as it is, or null where it is empty or a missing-value token."""
+    return f"IF({column} IN ({_quoted('', *MISSING_TOKENS)}), NULL, {column})"
 
 
-def estimate(column: str) -> str:
-    """The double nearest to a trimmed number, or null where the text is no number."""
-    return f"IF({column} RLIKE r'{_NUMBER}', CAST({column} AS DOUBLE), NULL)"
+def is_present(column: str) -> str:
+    """True unless the field is missing; false or null if it is."""
+    has_text = f"{_is_printable(column)} OR trim(LEADING {_BLANKS} FROM {column}) <> ''"
+    return f"({column} NOT IN ({_quoted(*MISSING_TOKENS)}) AND ({has_text}))"
 
 
 def is_parsed(column: str) -> str:
-    """Whether a trimmed field is neither missing nor unreadable."""
+    """True unless the field is missing or unreadable; false or null if it is."""
     if is_number(column):
-        return f"{estimate_name(column)} IS NOT NULL"
+        return f"({column} RLIKE r'{_NUMBER}')"
     if FEED_FIELDS[column].data_type == TIME:
-        return f"{read_value(column)} IS NOT NULL"
-    return f"{column} IS NOT NULL"
+        return f"({read_value(column)} IS NOT NULL)"
+    return is_present(column)
 
 
 def read_value(column: str) -> str:
-    """A trimmed field as its warehouse type, or null where it is missing or unreadable.
+    """The field as its warehouse type. Where it is missing or unreadable: null, or false for a flag.
 
-    Integers are truncated toward zero and decimals rounded half away from zero. A number beyond
-    its clamp or its type becomes the nearest one within; text is cut to its limit.
+    Integers are truncated toward zero and decimals rounded half away from zero, exactly, however
+    many digits they have. A number beyond its clamp or its type becomes the nearest one within, and
+    text is cut to its limit.
     """
     field = FEED_FIELDS[column]
     if field.data_type == TEXT:
-        return f"substring({column}, 1, {field.max_length})"
+        # Trimming is the dearest step, and few texts need it.
+        is_tidy = f"{_is_printable(column)} AND {_is_printable(f'substring({column}, -1)')}"
+        fits = f"octet_length({column}) <= {field.max_length}"
+        fitted = f"substring({trimmed(column)}, 1, {field.max_length})"
+        return f"IF({is_present(column)}, IF({fits} AND {is_tidy}, {column}, {fitted}), NULL)"
     if field.data_type == FLAG:
-        return f"lower({column}) IN ({_quoted(*TRUE_WORDS)})"
+        return f"coalesce({column} RLIKE r'{_TRUE}', false)"
     if field.data_type == TIME:
-        return f"IF({column} RLIKE r'{_TIME}', try_cast({column} AS TIMESTAMP_NTZ), NULL)"
+        # The cast ignores ASCII white space by itself.
+        text = f"IF(length({column}) = octet_length({column}), {column}, {trimmed(column)})"
+        return f"IF({column} RLIKE r'{_TIME}', try_cast({text} AS TIMESTAMP_NTZ), NULL)"
+
+    sql_type = field.data_type.simpleString()
+    low, high = (f"CAST('{bound}' AS {sql_type})" for bound in _allowed_range(column))
+    # Most numbers are short and plain, and Spark's own cast reads those exactly.
+    fraction = r"(?:\.\d{1,9}+)?+" if isinstance(field.data_type, DecimalType) else ""
+    is_plain = rf"{column} RLIKE r'\A-?+\d{{1,{_whole_digits(column) - 1}}}+{fraction}\z'"
+    plain = f"least(greatest(try_cast({column} AS {sql_type}), {low}), {high})"
+    other = _on_number(column, f"CAST(least(greatest(number, {low}), {high}) AS {sql_type})")
+    return f"CASE WHEN {is_plain} THEN {plain} WHEN {is_parsed(column)} THEN {other} END"
+
 
-    near, sql_type = estimate_name(column), field.data_type.simpleString()
-    low, high = _allowed_range(column)
-    if isinstance(field.data_type, DecimalType):
-        return f"""CASE WHEN {near} >= {high}D THEN CAST({high} AS {sql_type})
-            WHEN {near} <= {low}D THEN CAST({low} AS {sql_type})
-            WHEN abs({near}) < 1e-9 THEN CAST(0 AS {sql_type})
-            WHEN {near} IS NOT NULL THEN try_cast({column} AS {sql_type}) END"""
-    return f"""CASE WHEN octet_length({column}) <= {_SAFE_DIGITS} AND abs({near}) < 1e{_SAFE_DIGITS}
-        THEN CAST(least(greatest({near}, {low}D), {high}D) AS {sql_type})
-        WHEN {near} IS NOT NULL
-        THEN CAST(least(greatest({_at_type_scale(column)}, {low}BD), {high}BD) AS {sql_type}) END"""
+def trimmed(column: str) -> str:
+    """The field's whole text without surrounding white space."""
+    return f"btrim({column}, {_BLANKS})"
 
 
 def is_raised(column: str) -> str:
-    """Whether a parsed number lies below its clamp, which is always zero."""
+    """Whether a readable number lies below its clamp, which is always zero."""
     if column not in CLAMPS:
         return "false"
-    return f"({estimate_name(column)} <= 0 AND {column} RLIKE '^-[0.]*[1-9]')"
+    return rf"(contains({column}, '-') AND {column} RLIKE r'\A{_PADDING}-[0.]*[1-9]')"
 
 
 def is_lowered(column: str) -> str:
-    """Whether a parsed number lies above its clamp, be it by less than a double can show."""
+    """Whether a readable number lies above its clamp, be it by less than a double can show."""
     high = CLAMPS.get(column, (None, None))[1]
     if high is None:
         return "false"
-    near = estimate_name(column)
-    has_more_digits = f"replace({column}, '.', '') RLIKE '^[+0]*{str(high).rstrip('0')}0*[1-9]'"
-    return f"({near} > {high} OR {near} = {high} AND {has_more_digits})"
+    near = f"try_cast({trimmed(column)} AS DOUBLE)"
+    more_digits = rf"\A{_PADDING}[+0]*{str(high).rstrip('0')}0*[1-9]"
+    has_more_digits = f"replace({column}, '.', '') RLIKE r'{more_digits}'"
+    return f"({near} >= {high} AND ({near} > {high} OR {has_more_digits}))"
 
 
 def may_exceed_type(column: str) -> str:
-    """A cheap test on the raw field that holds at least wherever :func:`exceeds_type` does."""
+    """A cheap test on a text or number that holds at least wherever :func:`exceeds_type` does."""
     if not is_number(column):
         return f"octet_length({column}) > {FEED_FIELDS[column].max_length}"
-    whole_digits = len(str(int(_type_range(column)[1])))
-    has_exponent = f"contains({column}, 'e') OR contains({column}, 'E')"
     if None not in CLAMPS.get(column, (None, None)):
         return "false"
-    return f"(octet_length({column}) >= {whole_digits} OR {has_exponent})"
+    has_exponent = f"contains({column}, 'e') OR contains({column}, 'E')"
+    return f"(octet_length({column}) >= {_whole_digits(column)} OR {has_exponent})"
 
 
 def exceeds_type(column: str) -> str:
-    """Whether a trimmed text or number, once clamped, is too long or large for its column."""
+    """True if a text or number, once clamped and cut to its places, does not fit its column."""
     if not is_number(column):
-        return f"length({column}) > {FEED_FIELDS[column].max_length}"
-    near, value = estimate_name(column), _at_type_scale(column)
+        return f"length({trimmed(column)}) > {FEED_FIELDS[column].max_length}"
     sides = zip("<>", _type_range(column), CLAMPS.get(column, (None, None)))
-    tests = [
-        f"{near} {beyond}= {bound}D AND {value} {beyond} {bound}BD"
-        for beyond, bound, clamp in sides
-        if clamp is None
-    ]
-    return f"({near} IS NOT NULL AND ({' OR '.join(tests) or 'false'}))"
+    tests = [f"number {beyond} {bound}BD" for beyond, bound, clamp in sides if clamp is None]
+    is_suspect = f"{may_exceed_type(column)} AND {is_parsed(column)}"
+    return f"IF({is_suspect}, {_on_number(column, ' OR '.join(tests) or 'false')}, false)"
 
 
-def _at_type_scale(column: str) -> str:
-    """A readable number, cut exactly to its type's places; ±1e19 stands for all beyond that."""
-    data_type, near = FEED_FIELDS[column].data_type, estimate_name(column)
+def _on_number(column: str, result: str) -> str:
+    """Evaluate SQL on ``number``: a readable field cut exactly to its type's places.
+
+    The nearest double keeps absurd exponents from the exact arithmetic: what is tiny becomes 0, and
+    what is beyond every type becomes 1e19 with its sign.
+    """
+    data_type = FEED_FIELDS[column].data_type
     if isinstance(data_type, DecimalType):
-        exact = f"try_cast({column} AS DECIMAL({20 + data_type.scale}, {data_type.scale}))"
+        exact = f"try_cast(text AS DECIMAL({20 + data_type.scale}, {data_type.scale}))"
     else:
-        mantissa = f"substring_index(upper({column}), 'E', 1)"
-        exponent = f"try_cast(split_part(upper({column}) || 'E0', 'E', 2) AS INT)"
+        mantissa = "substring_index(text, 'E', 1)"
+        exponent = "try_cast(split_part(text || 'E0', 'E', 2) AS INT)"
         point = f"length(substring_index({mantissa}, '.', 1)) + {exponent}"
-        whole = f"rpad(replace({mantissa}, '.', ''), {point}, '0')"
-        exact = f"try_cast({whole} || '.0' AS DECIMAL(20, 0))"
-    return f"""CASE WHEN abs({near}) < 1e-9 THEN 0BD
-        WHEN abs({near}) > 1e19 THEN IF({near} < 0, -{10**19}BD, {10**19}BD) ELSE {exact} END"""
+        exact = f"try_cast(rpad(replace({mantissa}, '.', ''), {point}, '0') || '.0' AS DECIMAL(20))"
+    number = f"""CASE WHEN abs(double(text)) < 1e-9 THEN 0
+        WHEN abs(double(text)) > 1e19 THEN IF(startswith(text, '-'), -{10**19}, {10**19})
+        ELSE {exact} END"""
+    # The lambdas name intermediate values. They also make Spark compile the projection as many
+    # small methods; fused into its stage, it would be one too large for the JVM to compile.
+    texts = f"array(upper({trimmed(column)}))"
+    return f"transform(transform({texts}, text -> {number}), number -> {result})[0]"
+
+
+def _is_printable(text: str) -> str:
+    """Whether a text starts with a visible ASCII character."""
+    return f"({text} >= '!' AND {text} <= '~')"
 
 
 def _type_range(column: str) -> tuple[Decimal | int, Decimal | int]:
@@ -180,5 +182,9 @@ def _allowed_range(column: str) -> list[Decimal | int]:
     return [bound if clamp is None else clamp for bound, clamp in zip(_type_range(column), clamps)]
 
 
+def _whole_digits(column: str) -> int:
+    return len(str(int(_type_range(column)[1])))
+
+
 def _quoted(*words: str) -> str:
     return ", ".join(f"'{word}'" for word in words)

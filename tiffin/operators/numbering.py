@@ -28,7 +28,7 @@ def number_rows(
     """
     if at_most is not None and at_most <= _SINGLE_TASK_ROWS:
         place = F.row_number().over(Window.orderBy(*order))
-        return rows.withColumn(name, place.cast("bigint") + after)
+        return rows.coalesce(1).withColumn(name, place.cast("bigint") + after)
 
     ranged = scratch.keep(
         rows.repartitionByRange(*order)

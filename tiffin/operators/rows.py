@@ -1,8 +1,7 @@
-"""Small operators on whole rows: stacking, picking the first per key and finding new keys."""
+"""Small operators on whole rows: stacking, counting, narrowing and picking the first per key."""
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,14 +9,21 @@ from pyspark.sql.types import ArrayType, StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name. A column that a frame lacks is null there."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    """Stack frames by column name. A column that a frame lacks is null there.
+
+    Halves are stacked first, because Spark analyses both sides of each union anew.
+    """
+    frames = list(frames)
+    if len(frames) <= 1:
+        return frames[0]
+    half = len(frames) // 2
+    return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A typed frame that the optimizer knows to be empty, so joins against it cost nothing."""
-    columns = [f"CAST(NULL AS {field.dataType.simpleString()})" for field in schema]
-    return spark.range(1).selectExpr(*columns).toDF(*schema.names).where("false")
+    columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+    return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
 
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
@@ -55,11 +61,10 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return rows.withColumn("_nth", F.row_number().over(per_key)).where("_nth = 1").drop("_nth")
 
 
-def absent_from(offered: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    """The offered rows whose key is not stored. The stored keys must be unique.
+def narrowed(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key occurs in a batch.
 
-    An anti join alone would shuffle every stored key. Narrowing them to the offered keys first
-    lets Spark broadcast a batch that is small enough, and then only scan the stored table.
+    Spark cannot broadcast the left side of an anti or outer join, so joining a small batch to a
+    large table shuffles the whole table. This semi join can use a broadcast and only scans it.
     """
-    known = stored.select(*keys).join(offered.select(*keys), keys, "left_semi")
-    return offered.join(known, keys, "left_anti")
+    return stored.join(batch.select(key).distinct(), key, "left_semi")

@@ -7,74 +7,63 @@ of each order, with read values and defaults for the required columns.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tiffin.functions import fields
 from tiffin.operators.rows import keep_first
-from tiffin.schema import FEED_COLUMNS, FEED_FIELDS, FLAG
+from tiffin.schema import FEED_COLUMNS
 from tiffin.sources.feeds import read_order_feed
 
 # The fields without which a row cannot be stored.
 KEY_COLUMNS = ("order_id", "customer_id", "restaurant_id", "order_time")
 
-IS_VALID = " AND ".join(f"{column} IS NOT NULL" for column in KEY_COLUMNS)
+# SQL that is true for a valid raw row, and false or null for any other.
+IS_VALID = " AND ".join(map(fields.is_parsed, KEY_COLUMNS))
 
-# What stands in for a missing or unreadable value, as SQL.
+# What stands in for a missing or unreadable value, as SQL. A missing flag is read as false.
 DEFAULTS = {
     "order_value": "0BD",
     "delivery_method": "'unknown'",
     "food_item": "'unknown'",
     "route_type": "'unknown'",
-    **{column: "false" for column, field in FEED_FIELDS.items() if field.data_type == FLAG},
 }
 
 
-def trim_fields(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace raw fields by their trimmed text, and add the estimate of each number."""
-    trimmed = _rewrite(feed, {column: fields.trimmed(column) for column in columns}, feed.columns)
-    estimates = [
-        f"{fields.estimate(column)} AS {fields.estimate_name(column)}"
-        for column in filter(fields.is_number, columns)
-    ]
-    return trimmed.selectExpr("*", *estimates)
-
-
 def read_fields(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace raw fields by their typed values, or by the column's default."""
+    """Replace the named raw fields by their typed values, or by the column's default."""
     values = {column: fields.read_value(column) for column in columns}
     for column in values.keys() & DEFAULTS.keys():
         values[column] = f"coalesce({values[column]}, {DEFAULTS[column]})"
-    return _rewrite(trim_fields(feed, columns), values, feed.columns)
+    return feed.selectExpr(*(f"{values.get(name, name)} AS {name}" for name in feed.columns))
+
+
+def valid_rows(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """All valid rows, repeated orders included, with ``src_pos`` and the named columns, typed."""
+    return read_fields(feed.where(IS_VALID).selectExpr("src_pos", *columns), columns)
 
 
-def read_rows(feed: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """Every feed row with ``src_pos``, its typed keys, the named columns and ``is_valid``."""
-    wanted = list(dict.fromkeys([*KEY_COLUMNS, *columns]))
-    typed = read_fields(feed.select("src_pos", *wanted), wanted)
-    return typed.selectExpr("*", f"{IS_VALID} AS is_valid")
+def first_per_order(
+    valid: DataFrame, columns: Sequence[str] = FEED_COLUMNS, within: Sequence[str] = ()
+) -> DataFrame:
+    """Turn valid raw rows into clean ones. Fields are parsed only after the repeats are gone."""
+    others = [column for column in columns if column != "order_id"]
+    keyed = read_fields(valid.selectExpr("src_pos", *within, "order_id", *others), ["order_id"])
+    first = keep_first(keyed, ["order_id", *within], ["src_pos"])
+    return read_fields(first.selectExpr("src_pos", *within, *columns), others)
 
 
 def clean_rows(
-    feed: DataFrame, columns: Sequence[str] = FEED_COLUMNS, per_batch: bool = False
+    feed: DataFrame, columns: Sequence[str] = FEED_COLUMNS, within: Sequence[str] = ()
 ) -> DataFrame:
     """The clean rows of a feed, with ``src_pos`` and the named columns.
 
-    With ``per_batch``, each ``batch_no`` is cleaned as if it were the whole feed. Only the keys are
-    parsed for all rows; the other fields are parsed after repeats are gone.
+    Each value of the ``within`` columns, such as ``batch_no``, is cleaned as a feed of its own.
     """
-    scope = ["batch_no"] if per_batch else []
-    others = [column for column in columns if column not in KEY_COLUMNS]
-    keyed = read_fields(feed.selectExpr("src_pos", *scope, *KEY_COLUMNS, *others), KEY_COLUMNS)
-    # Invalid rows sort last and go afterwards. A filter before would be pushed beneath the
-    # projection and parse each key several times.
-    flagged = keyed.selectExpr("*", f"{IS_VALID} AS is_valid")
-    first = keep_first(flagged, ["order_id", *scope], [F.desc("is_valid"), "src_pos"])
-    return read_fields(first.where("is_valid").selectExpr("src_pos", *scope, *columns), others)
+    return first_per_order(feed.where(IS_VALID), columns, within)
 
 
 def funnel(feed: DataFrame) -> DataFrame:
     """One row: how many rows come in, lack a key, repeat an order, and remain."""
-    rows = read_rows(feed).selectExpr("IF(is_valid, order_id, NULL) AS valid_id")
+    rows = feed.selectExpr(f"IF({IS_VALID}, {fields.read_value('order_id')}, NULL) AS valid_id")
     return (
         rows.groupBy("valid_id")
         .count()
@@ -95,9 +84,3 @@ def clean_feed(spark: SparkSession, folder: str) -> DataFrame:
 def clean_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """What cleaning drops from the order feed in a folder, in counts."""
     return funnel(read_order_feed(spark, folder))
-
-
-def _rewrite(rows: DataFrame, values: dict[str, str], columns: Sequence[str]) -> DataFrame:
-    return rows.selectExpr(
-        *(f"{values[column]} AS {column}" if column in values else column for column in columns)
-    )

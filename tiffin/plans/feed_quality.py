@@ -7,7 +7,7 @@ from tiffin.functions import fields
 from tiffin.functions.labels import label_key
 from tiffin.operators.rows import keep_first, union_all
 from tiffin.operators.skew import salted_join
-from tiffin.plans.cleaning import DEFAULTS, KEY_COLUMNS, clean_rows, read_rows, trim_fields
+from tiffin.plans.cleaning import KEY_COLUMNS, clean_rows, valid_rows
 from tiffin.plans.normalizing import resolve_names
 from tiffin.schema import FEED_COLUMNS, FEED_FIELDS, FLAG, LOOKUPS, ORDERS, TABLES, TEXT
 from tiffin.sources.feeds import read_order_feed
@@ -29,11 +29,13 @@ def quarantine_rejected_rows(feed: DataFrame, location: str) -> DataFrame:
     A ``missing_key`` row names its ``missing_columns``; a ``duplicate`` points to the row that was
     kept. The struct ``raw`` holds the fields as they came. Returns the rows as written.
     """
-    gaps = ", ".join(f"IF({column} IS NULL, '{column}', NULL)" for column in KEY_COLUMNS)
+    gaps = ", ".join(f"IF({fields.is_parsed(column)}, NULL, '{column}')" for column in KEY_COLUMNS)
     with Scratch(feed.sparkSession) as scratch:
         keys = scratch.keep(
-            read_rows(feed).selectExpr(
-                "src_pos", "order_id", f"nullif(concat_ws(',', {gaps}), '') AS missing_columns"
+            feed.selectExpr(
+                "src_pos",
+                f"{fields.read_value('order_id')} AS order_id",
+                f"nullif(concat_ws(',', {gaps}), '') AS missing_columns",
             )
         )
         valid = keys.where("missing_columns IS NULL")
@@ -60,14 +62,13 @@ def quarantine_rejected_rows(feed: DataFrame, location: str) -> DataFrame:
 def count_coercions(feed: DataFrame) -> DataFrame:
     """Per batch and number or time column: the fields missing, unreadable, clamped and fine."""
     outcomes = [
-        f"""CASE WHEN {column} IS NULL THEN 0 WHEN NOT ({fields.is_parsed(column)}) THEN 1
-            WHEN {fields.is_raised(column)} THEN 2 WHEN {fields.is_lowered(column)} THEN 3
-            ELSE 4 END"""
+        f"""CASE WHEN {fields.is_parsed(column)}
+            THEN IF({fields.is_raised(column)}, 2, IF({fields.is_lowered(column)}, 3, 4))
+            WHEN {fields.is_present(column)} THEN 1 ELSE 0 END"""
         for column in _COERCED_COLUMNS
     ]
     counted = (
-        trim_fields(feed.select("batch_no", *_COERCED_COLUMNS), _COERCED_COLUMNS)
-        .selectExpr("batch_no", f"posexplode(array({', '.join(outcomes)})) AS (column_no, outcome)")
+        feed.selectExpr("batch_no", f"posexplode(array({', '.join(outcomes)})) AS (column_no, outcome)")
         .groupBy("batch_no", "column_no")
         .agg(*(F.expr(f"count_if(outcome = {i}) AS {name}") for i, name in enumerate(_OUTCOMES)))
     )
@@ -78,7 +79,7 @@ def count_coercions(feed: DataFrame) -> DataFrame:
 def count_required_gaps(feed: DataFrame) -> DataFrame:
     """Per feed column that fills a required one: its gaps, the first, and what a load does."""
     required = [column for column, field in FEED_FIELDS.items() if field.required]
-    gaps = trim_fields(feed.select("src_pos", *required), required).selectExpr(
+    gaps = feed.selectExpr(
         *(f"IF({fields.is_parsed(column)}, NULL, src_pos) AS {column}" for column in required)
     )
     findings = [
@@ -96,12 +97,11 @@ def find_oversized_values(feed: DataFrame) -> DataFrame:
     findings = [
         f"""named_struct('column_name', '{column}',
             'violation', '{"range" if fields.is_number(column) else "length"}',
-            'value', IF({fields.exceeds_type(column)}, {column}, NULL))"""
+            'value', IF({fields.exceeds_type(column)}, {fields.trimmed(column)}, NULL))"""
         for column in columns
     ]
     return (
-        trim_fields(suspects.select("src_pos", *columns), columns)
-        .selectExpr("src_pos", f"inline(array({', '.join(findings)}))")
+        suspects.selectExpr("src_pos", f"inline(array({', '.join(findings)}))")
         .where("value IS NOT NULL")
         .withColumn("n_chars", F.length("value"))
     )
@@ -138,7 +138,8 @@ def resolve_feed_names(feed: DataFrame, tables: Tables) -> DataFrame:
     rows = clean_rows(feed, ["order_id", *(lookup.feed_column for lookup in LOOKUPS.values())])
     shown = ["order_id"]
     for table, lookup in LOOKUPS.items():
-        rows = resolve_names(rows, lookup, tables[table])
+        names = tables[table].groupBy(label_key(lookup.name_column))
+        rows = resolve_names(rows, lookup, names.agg(F.min(lookup.id_column)))
         shown += [lookup.feed_column, lookup.id_column]
     return rows.select(*shown)
 
@@ -151,7 +152,7 @@ def find_ignored_corrections(feed: DataFrame, orders: DataFrame, scratch: Scratc
     """
     columns = TABLES[ORDERS].columns
     compared = columns[1:]
-    offered = scratch.keep(read_rows(feed, columns)).where("is_valid").drop("is_valid")
+    offered = scratch.keep(valid_rows(feed, columns))
     # A stored order has no position, and nulls sort first.
     kept = keep_first(union_all([orders, offered]), ["order_id"], ["src_pos"]).selectExpr(
         "order_id",
@@ -215,4 +216,5 @@ def ignored_corrections(spark: SparkSession, folder: str) -> DataFrame:
 def _treatment(column: str) -> str:
     if column in KEY_COLUMNS:
         return "drop_row"
-    return "default" if column in DEFAULTS else "no_lookup_row"
+    is_name = any(column == lookup.feed_column for lookup in LOOKUPS.values())
+    return "no_lookup_row" if is_name else "default"

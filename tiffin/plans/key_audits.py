@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.labels import label_key
 from tiffin.operators.rows import literal_frame, union_all
-from tiffin.plans.cleaning import read_rows
+from tiffin.plans.cleaning import KEY_COLUMNS, valid_rows
 from tiffin.schema import FEED_COLUMNS, FEED_NAMES, FOREIGN_KEYS, LOOKUPS, TABLES
 from tiffin.sources.feeds import read_order_feed
 from tiffin.sources.scratch import Scratch
@@ -101,8 +101,8 @@ def _offered_keys(feed: DataFrame) -> DataFrame:
         if (feed_column := FEED_NAMES.get(column, column)) in FEED_COLUMNS
     ]
     return (
-        read_rows(feed, [lookup.feed_column for lookup in LOOKUPS.values()])
-        .select(F.inline(F.when(F.col("is_valid"), F.array(*keys))), F.lit(True).alias("is_offered"))
+        valid_rows(feed, [*KEY_COLUMNS, *(lookup.feed_column for lookup in LOOKUPS.values())])
+        .select(F.inline(F.array(*keys)), F.lit(True).alias("is_offered"))
         .where("key IS NOT NULL")
     )
 

@@ -5,18 +5,18 @@ tables at once. A load that fails shows nothing, and repeating a load adds nothi
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.operators.concurrency import for_each, together
-from tiffin.operators.rows import count_rows, literal_frame
-from tiffin.plans.cleaning import clean_rows, read_rows
-from tiffin.plans.normalizing import CleanBatch, count_offered, feed_columns_for, new_rows
+from tiffin.operators.rows import count_rows, is_among, literal_frame
+from tiffin.plans.cleaning import IS_VALID, clean_rows, first_per_order
+from tiffin.plans.normalizing import Normalizer, feed_columns_for
 from tiffin.plans.validation import check_added_rows
-from tiffin.schema import FEED_COLUMNS, TABLES, foreign_keys_of, lookups_of
+from tiffin.schema import TABLES, foreign_keys_of, lookups_of
 from tiffin.sources.csv_files import scan_csv_folder
 from tiffin.sources.feeds import require_feed_columns
 from tiffin.sources.scratch import Scratch
@@ -63,12 +63,13 @@ def create_tables(spark: SparkSession, location: str) -> None:
         ensure_tables(draft)
 
 
-def ensure_tables(draft: Draft) -> None:
-    """Give a new warehouse its nine tables, and refuse one that has only some."""
+def ensure_tables(draft: Draft) -> dict[str, DataFrame]:
+    """The nine tables of a draft. A new warehouse gets them; one with only some is refused."""
     if not draft:
         for table in TABLES.values():
             draft.declare(table.name, table.schema)
     require_tables(draft)
+    return {table: draft[table] for table in TABLES}
 
 
 def describe_tables(spark: SparkSession, source: Source) -> DataFrame:
@@ -92,38 +93,29 @@ def describe_tables(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def write_new_rows(
-    batch: CleanBatch, draft: Draft, tables: Sequence[str], on_written: Progress | None = None
+    batch: Normalizer, draft: Draft, on_written: Progress | None = None
 ) -> dict[str, DataFrame]:
-    """Append to the named tables, and their lookups, what they lack. Returns it as written."""
+    """Append what a batch adds to each table, lookups before their users. Returns it as written."""
     spark, added = draft.store.spark, {}
 
     def write(table: str) -> None:
         for_each(spark, write, [lookup.table for lookup in lookups_of(table)])
-        added[table] = draft.append(table, new_rows(table, batch, draft))
-        log.debug("wrote the new rows of %s", table)
+        if batch.may_add_to(table):
+            added[table] = draft.append(table, batch.new_rows(table, added))
         if on_written:
             on_written(table)
 
-    written_on_demand = {lookup.table for table in tables for lookup in lookups_of(table)}
-    for_each(spark, write, [table for table in tables if table not in written_on_demand])
-    return {table: added[table] for table in TABLES if table in added}
+    written_on_demand = {lookup.table for table in batch.stored for lookup in lookups_of(table)}
+    for_each(spark, write, [table for table in batch.stored if table not in written_on_demand])
+    return added
 
 
 def insert_batch(
-    batch: CleanBatch, draft: Draft, on_written: Progress | None = None
+    batch: Normalizer, draft: Draft, on_written: Progress | None = None
 ) -> dict[str, int]:
-    """Add a batch to all nine tables of a draft and validate it. Returns the rows written."""
-    stored = {table: draft[table] for table in TABLES}
-    added = write_new_rows(batch, draft, list(TABLES), on_written)
-    inserted, _ = together(
-        draft.store.spark,
-        lambda: dict(count_rows(added).collect()),
-        lambda: check_added_rows(added, stored),
-    )
-    for table in TABLES:
-        if not inserted[table] and table in draft.base:
-            draft.revert(table)
-    return inserted
+    """Add a batch to the nine tables of a draft and validate it. Returns the rows written."""
+    added = write_new_rows(batch, draft, on_written)
+    return check_added_rows(added, batch.stored, batch.large_tables)
 
 
 def load_feed(feed: DataFrame, location: str, on_written: Progress | None = None) -> LoadReport:
@@ -132,25 +124,16 @@ def load_feed(feed: DataFrame, location: str, on_written: Progress | None = None
     ``on_written`` hears the name of each table as it is written; if it raises, the load stops.
     """
     require_feed_columns(feed)
-    spark, clean = feed.sparkSession, clean_rows(feed)
+    spark = feed.sparkSession
     with Scratch(spark) as scratch, Warehouse(spark, location).draft() as draft:
-        ensure_tables(draft)
-        batch, (n_in, n_valid), before = together(
-            spark,
-            lambda: CleanBatch.stage(clean, scratch),
-            read_rows(feed).selectExpr("count(*)", "count_if(is_valid)").first,
-            lambda: _table_sizes(draft),
-        )
+        stored = ensure_tables(draft)
+        clean, n_in, n_valid = _stage_clean_rows(feed, scratch)
+        batch = Normalizer(clean, stored, scratch)
         inserted, offered = together(
-            spark,
-            lambda: insert_batch(batch, draft, on_written),
-            lambda: count_offered(batch, TABLES),
+            spark, lambda: insert_batch(batch, draft, on_written), batch.count_offered
         )
-    report = LoadReport(n_in, n_in - n_valid, n_valid - batch.size, before, offered, inserted)
-    log.info(
-        "loaded %d of %d rows into %s: %d lacked a key, %d repeated an order; table sizes: %s",
-        batch.size, n_in, location, report.n_missing_key, report.n_duplicate, report.n_after,
-    )
+    report = LoadReport(n_in, n_in - n_valid, n_valid - batch.size, batch.n_stored, offered, inserted)
+    log.info("loaded into %s: %s", location, report)
     return report
 
 
@@ -186,12 +169,10 @@ def load_batches(feed: DataFrame, location: str, max_batches: int | None = None)
         return load_log(spark, location)
 
     with Scratch(spark) as scratch:
-        backlog = feed.where(F.col("batch_no").isin(pending))
-        clean = scratch.keep(clean_rows(backlog, FEED_COLUMNS, per_batch=True), "batch_no")
-        batch_sizes = dict(clean.groupBy("batch_no").count().collect())
+        backlog = feed.where(is_among("batch_no", pending))
+        clean = scratch.keep(clean_rows(backlog, within=["batch_no"]), partition_by="batch_no")
         for number in pending:
-            rows = clean.where(F.col("batch_no") == number)
-            _load_and_log(CleanBatch(rows, batch_sizes.get(number, 0), scratch), number, warehouse)
+            _load_and_log(clean.where(f"batch_no = {number}"), number, warehouse, scratch)
     return load_log(spark, location)
 
 
@@ -207,36 +188,30 @@ def merge_table(feed: DataFrame, location: str, table: str) -> DataFrame:
     Its other parents are neither loaded nor checked. Returns the merged table, with ``is_new``
     true on the rows that this call added.
     """
-    spark, clean = feed.sparkSession, clean_rows(feed, _columns_with_lookups(table))
+    spark, tables = feed.sparkSession, [*(lookup.table for lookup in lookups_of(table)), table]
     with Scratch(spark) as scratch, Warehouse(spark, location).draft() as draft:
-        stored = draft[table]
-        batch = CleanBatch.stage(clean, scratch)
-        added, offered = together(
-            spark,
-            lambda: write_new_rows(batch, draft, [table]),
-            lambda: count_offered(batch, [table]),
-        )
+        stored = {name: draft[name] for name in tables}
+        batch = Normalizer(scratch.keep(clean_rows(feed, feed_columns_for(tables))), stored, scratch)
+        added, offered = together(spark, lambda: write_new_rows(batch, draft), batch.count_offered)
     log.info("offered %d rows to %s", offered[table], table)
-    return stored.selectExpr("*", "false AS is_new").unionByName(
-        added[table].selectExpr("*", "true AS is_new")
-    )
+    new_rows = added.get(table, stored[table].limit(0)).selectExpr("*", "true AS is_new")
+    return stored[table].selectExpr("*", "false AS is_new").unionByName(new_rows)
 
 
-def _load_and_log(batch: CleanBatch, number: int, warehouse: Warehouse) -> None:
+def _stage_clean_rows(feed: DataFrame, scratch: Scratch) -> tuple[DataFrame, int, int]:
+    """Write the clean rows down, and count all rows and the valid ones on the way."""
+    scanned, passed, rows = Observation(), Observation(), F.count("*").alias("rows")
+    valid = feed.observe(scanned, rows).where(IS_VALID).observe(passed, rows)
+    clean, n_in = together(feed.sparkSession, lambda: scratch.keep(first_per_order(valid)), feed.count)
+    # Observed counts are too high if tasks had to run again, which the exact total reveals.
+    is_exact = scanned.get.get("rows") == n_in
+    return clean, n_in, passed.get["rows"] if is_exact else feed.where(IS_VALID).count()
+
+
+def _load_and_log(clean: DataFrame, number: int, warehouse: Warehouse, scratch: Scratch) -> None:
     with warehouse.draft() as draft:
-        ensure_tables(draft)
-        before = count_rows({table: draft[table] for table in TABLES})
-        inserted, sizes = together(
-            warehouse.spark, lambda: insert_batch(batch, draft), lambda: dict(before.collect())
-        )
-        entries = [(number, table, n, sizes[table] + n) for table, n in inserted.items()]
+        batch = Normalizer(clean, ensure_tables(draft), scratch)
+        inserted = insert_batch(batch, draft)
+        entries = [(number, table, n, batch.n_stored[table] + n) for table, n in inserted.items()]
         draft.append(LOAD_LOG, literal_frame(warehouse.spark, entries, _LOAD_LOG_COLUMNS))
     log.info("finished batch %d; rows inserted: %s", number, inserted)
-
-
-def _table_sizes(draft: Draft) -> dict[str, int]:
-    return dict(count_rows({table: draft[table] for table in TABLES}).collect())
-
-
-def _columns_with_lookups(table: str) -> list[str]:
-    return feed_columns_for([table, *(lookup.table for lookup in lookups_of(table))])

@@ -5,14 +5,13 @@ key is the name for lookups, the order with its dish for items, and otherwise th
 """
 
 from collections.abc import Iterable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.labels import label_key
 from tiffin.operators.numbering import number_rows
-from tiffin.operators.rows import absent_from, keep_first
+from tiffin.operators.rows import keep_first, narrowed, union_all
 from tiffin.schema import (
     CUSTOMERS,
     FEED_COLUMNS,
@@ -27,19 +26,8 @@ from tiffin.schema import (
 from tiffin.sources.scratch import Scratch
 from tiffin.sources.warehouse import Tables
 
-
-@dataclass(frozen=True)
-class CleanBatch:
-    """Clean rows that are written down, so that each table can read its own columns of them."""
-
-    rows: DataFrame
-    size: int
-    scratch: Scratch
-
-    @classmethod
-    def stage(cls, clean: DataFrame, scratch: Scratch) -> "CleanBatch":
-        rows = scratch.keep(clean)
-        return cls(rows, rows.count(), scratch)
+# A stored table with this many times the rows of a batch is narrowed before it is joined to it.
+_LARGE_TABLE_RATIO = 10
 
 
 def feed_columns_for(tables: Iterable[str]) -> list[str]:
@@ -51,72 +39,135 @@ def feed_columns_for(tables: Iterable[str]) -> list[str]:
     return [column for column in FEED_COLUMNS if column in needed]
 
 
-def resolve_names(rows: DataFrame, lookup: Lookup, stored: DataFrame) -> DataFrame:
-    """Add the id of each row's name: the lowest if several names are alike, null if none is."""
-    ids = stored.groupBy(label_key(lookup.name_column).alias("_name")).agg(
-        F.min(lookup.id_column).alias(lookup.id_column)
-    )
+def resolve_names(rows: DataFrame, lookup: Lookup, ids: DataFrame) -> DataFrame:
+    """Add the id of each row's name, or null. ``ids`` has two columns: label key and id."""
     keyed = rows.withColumn("_name", label_key(lookup.feed_column))
-    return keyed.join(ids, "_name", "left").drop("_name")
-
-
-def new_rows(table: str, batch: CleanBatch, tables: Tables) -> DataFrame:
-    """The rows that a batch adds to a table. Its lookups must already hold the batch's names."""
-    stored, key = tables[table], TABLES[table].key.name
-    offered = batch.rows.select("src_pos", *feed_columns_for([table]))
-    if table in LOOKUPS:
-        lookup = LOOKUPS[table]
-        rows = _with_ids(_new_names(offered, lookup, stored), lookup.name_column, key, stored, batch)
-    elif table == ITEMS:
-        rows = _with_ids(_new_items(offered, stored), "src_pos", key, stored, batch)
-    elif table == RESTAURANTS:
-        rows = offered.select(key).distinct().join(stored, key, "left_anti")
-    elif table == CUSTOMERS:
-        rows = absent_from(keep_first(offered, [key], ["src_pos"]), stored, [key])
-    else:
-        rows = absent_from(offered, stored, [key])
-    for lookup in lookups_of(table):
-        rows = resolve_names(rows, lookup, tables[lookup.table])
-    return rows.selectExpr(*TABLES[table].columns)
-
-
-def count_offered(batch: CleanBatch, tables: Iterable[str]) -> dict[str, int]:
-    """How many distinct keys a batch offers to each table, stored or not."""
-    keys = {table: label_key(lookup.feed_column) for table, lookup in LOOKUPS.items()}
-    keys |= {table: TABLES[table].key.name for table in (RESTAURANTS, CUSTOMERS)}
-    counts = dict.fromkeys(tables, batch.size)
-    distinct = [F.count_distinct(keys[table]).alias(table) for table in counts if table in keys]
-    return counts | (batch.rows.agg(*distinct).first().asDict() if distinct else {})
-
-
-def _new_names(offered: DataFrame, lookup: Lookup, stored: DataFrame) -> DataFrame:
-    """Each unknown name in its smallest spelling, described by its first row in any spelling."""
-    name = lookup.feed_column
-    attributes = [
-        F.col(FEED_NAMES.get(column, column)).alias(column)
-        for column in TABLES[lookup.table].columns
-        if column not in (lookup.id_column, lookup.name_column)
-    ]
-    variants = (
-        offered.where(F.col(name).isNotNull())
-        .groupBy(name, *attributes)
-        .agg(F.min("src_pos").alias("src_pos"))
-    )
-    names = variants.groupBy(label_key(name).alias("_name")).agg(
-        F.min(name).alias(lookup.name_column), F.min_by(F.struct("*"), "src_pos").alias("first")
+    return keyed.join(ids.toDF("_name", lookup.id_column), "_name", "left").drop("_name")
+
+
+class Normalizer:
+    """Works out what one batch of clean rows adds to some stored tables.
+
+    The batch should be written down, because each table reads its own columns of it. ``size`` is
+    its number of rows and ``n_stored`` that of each stored table.
+    """
+
+    def __init__(self, clean: DataFrame, stored: Tables, scratch: Scratch):
+        self.stored, self._clean, self._scratch = stored, clean, scratch
+        self._names = self._match_names([LOOKUPS[table] for table in stored if table in LOOKUPS])
+        measured = {"batch": clean, **stored}
+        for table, names in self._names.items():
+            measured[f"offered {table}"] = names.where("src_pos IS NOT NULL")
+            measured[f"new {table}"] = names.where("id IS NULL")
+        self._sizes, self._largest_ids = _measure(measured)
+        self.size = self._sizes["batch"]
+        self.n_stored = {table: self._sizes[table] for table in stored}
+
+    @property
+    def large_tables(self) -> list[str]:
+        """The stored tables that dwarf the batch."""
+        return [table for table, n in self.n_stored.items() if n > _LARGE_TABLE_RATIO * self.size]
+
+    def may_add_to(self, table: str) -> bool:
+        """False if it is already known that a table gains nothing."""
+        return self._sizes.get(f"new {table}", self.size) > 0
+
+    def new_rows(self, table: str, added: Tables) -> DataFrame:
+        """The rows that the batch adds to a table, given those already ``added`` to its lookups."""
+        rows = self._new_names(LOOKUPS[table]) if table in LOOKUPS else self._new_records(table)
+        for lookup in lookups_of(table):
+            ids = self._names[lookup.table].where("id IS NOT NULL").select("key", "id")
+            if lookup.table in added:
+                fresh = added[lookup.table]
+                ids = ids.union(fresh.select(label_key(lookup.name_column), lookup.id_column))
+            rows = resolve_names(rows, lookup, ids)
+        return rows.selectExpr(*TABLES[table].columns)
+
+    def count_offered(self) -> dict[str, int]:
+        """How many distinct keys the batch offers to each table, stored or not."""
+        counts = {table: self._sizes.get(f"offered {table}", self.size) for table in self.stored}
+        distinct = [
+            f"count(DISTINCT {TABLES[table].key.name}) AS {table}"
+            for table in (RESTAURANTS, CUSTOMERS)
+            if table in counts
+        ]
+        return counts | (self._clean.selectExpr(*distinct).first().asDict() if distinct else {})
+
+    def _match_names(self, lookups: list[Lookup]) -> dict[str, DataFrame]:
+        """Per lookup, one row per stored or offered label, all worked out in one pass.
+
+        A stored label has its lowest ``id``. An offered one has the ``src_pos`` and the attributes
+        of its first row in any spelling.
+        """
+        if not lookups:
+            return {}
+        offers, known, attributes = [], [], []
+        for lookup in lookups:
+            own = TABLES[lookup.table].columns[2:]
+            tag = f"'{lookup.table}' AS lookup"
+            values = [f"{FEED_NAMES.get(column, column)} AS {column}" for column in own]
+            offers.append(
+                self._clean.selectExpr(tag, f"{lookup.feed_column} AS name", "src_pos", *values)
+            )
+            known.append(
+                self.stored[lookup.table].selectExpr(
+                    tag, f"{lookup.name_column} AS name", f"{lookup.id_column} AS id"
+                )
+            )
+            attributes += own
+        variants = (
+            union_all(offers)
+            .where("name IS NOT NULL")
+            .groupBy("lookup", "name", *attributes)
+            .agg(F.expr("min(src_pos) AS src_pos"))
+        )
+        names = self._scratch.keep(
+            union_all([variants, *known])
+            .groupBy("lookup", label_key("name").alias("key"))
+            .agg(
+                *(F.expr(f"min({column}) AS {column}") for column in ("name", "id", "src_pos")),
+                *(F.expr(f"min_by({column}, src_pos) AS {column}") for column in attributes),
+            )
+        )
+        return {lookup.table: names.where(f"lookup = '{lookup.table}'") for lookup in lookups}
+
+    def _new_names(self, lookup: Lookup) -> DataFrame:
+        unknown = self._names[lookup.table].where("id IS NULL")
+        numbered = self._with_ids(unknown, lookup.table, "name", self._sizes[f"new {lookup.table}"])
+        return numbered.withColumnRenamed("name", lookup.name_column)
+
+    def _new_records(self, table: str) -> DataFrame:
+        key = "order_id" if table == ITEMS else TABLES[table].key.name
+        offered = self._clean.selectExpr("src_pos", *feed_columns_for([table]))
+        stored = self.stored[table]
+        if table in self.large_tables:
+            stored = narrowed(stored, offered, key)
+
+        if table == ITEMS:
+            dish = label_key("food_item").alias("dish")
+            known = stored.select(key, dish).distinct()
+            absent = offered.select("*", dish).join(known, [key, "dish"], "left_anti")
+            return self._with_ids(absent, table, "src_pos", self.size)
+        if table == RESTAURANTS:
+            offered = offered.select(key).distinct()
+        elif table == CUSTOMERS:
+            offered = keep_first(offered, [key], ["src_pos"])
+        return offered.join(stored, key, "left_anti")
+
+    def _with_ids(self, rows: DataFrame, table: str, order: str, at_most: int) -> DataFrame:
+        key, largest = TABLES[table].key.name, self._largest_ids[table]
+        return number_rows(rows, [order], key, self._scratch, after=largest, at_most=at_most)
+
+
+def _measure(frames: Tables) -> tuple[dict[str, int], dict[str, int]]:
+    """In one job: the rows of each frame, and the largest id of the tables that number theirs."""
+    numbered = {table: TABLES[table].key.name for table in (*LOOKUPS, ITEMS)}
+    rows = union_all(
+        rows.selectExpr(f"{number} AS frame", f"bigint({numbered.get(name, 0)}) AS id")
+        for number, (name, rows) in enumerate(frames.items())
     )
-    known = stored.select(label_key(lookup.name_column).alias("_name"))
-    return names.join(known, "_name", "left_anti").select(lookup.name_column, "first.*")
-
-
-def _new_items(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    dish = label_key("food_item").alias("_dish")
-    known = stored.select("order_id", dish)
-    return absent_from(offered.select("*", dish), known, ["order_id", "_dish"])
-
-
-def _with_ids(
-    rows: DataFrame, order: str, key: str, stored: DataFrame, batch: CleanBatch
-) -> DataFrame:
-    largest = stored.agg(F.max(key)).first()[0]
-    return number_rows(rows, [order], key, batch.scratch, after=largest or 0, at_most=batch.size)
+    names = list(frames)
+    sizes, largest_ids = dict.fromkeys(names, 0), dict.fromkeys(names, 0)
+    for number, size, largest in rows.groupBy("frame").agg(F.count("*"), F.max("id")).collect():
+        sizes[names[number]], largest_ids[names[number]] = size, largest
+    return sizes, largest_ids

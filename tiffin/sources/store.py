@@ -127,10 +127,6 @@ class Draft(Snapshot):
         listed = f"./{path.removeprefix(inside)}" if path.startswith(inside) else path
         self.listing[table]["parts"][part] = listed
 
-    def revert(self, table: str) -> None:
-        """Take back this draft's changes to a table that existed before."""
-        self.listing[table] = deepcopy(self.base.listing[table])
-
     def clear(self) -> None:
         """Drop all tables and notes."""
         self.listing.clear()

@@ -1,5 +1,7 @@
 """Streaming jobs on the raw order feed. Each order counts once, by its first valid row."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -7,10 +9,11 @@ from tiffin.analytics.common import DELAY_CONDITIONS
 from tiffin.analytics.views import DELAY_FIGURES
 from tiffin.operators.concurrency import together
 from tiffin.operators.grouping import merge_spellings
-from tiffin.plans.cleaning import KEY_COLUMNS, clean_rows
+from tiffin.operators.rows import narrowed
+from tiffin.plans.cleaning import KEY_COLUMNS, clean_rows, read_fields
 from tiffin.plans.loading import ensure_tables, insert_batch
-from tiffin.plans.normalizing import CleanBatch
-from tiffin.schema import ORDERS
+from tiffin.plans.normalizing import Normalizer
+from tiffin.schema import FEED_COLUMNS, ORDERS
 from tiffin.sources.scratch import Scratch
 from tiffin.sources.store import Draft, TableStore
 from tiffin.sources.warehouse import Warehouse
@@ -28,9 +31,9 @@ def start_feed_load(feed: DataFrame, location: str, every: str | None = None) ->
     """
 
     def load(batch: DataFrame, draft: Draft, scratch: Scratch) -> None:
-        ensure_tables(draft)
-        unseen = _unseen_orders(clean_rows(batch), draft, ORDERS, scratch)
-        insert_batch(CleanBatch(unseen, unseen.count(), scratch), draft)
+        stored = ensure_tables(draft)
+        unseen = _unseen_orders(batch, FEED_COLUMNS, draft, ORDERS, scratch)
+        insert_batch(Normalizer(unseen, stored, scratch), draft)
 
     return write_batches(feed, Warehouse(feed.sparkSession, location), "feed_load", load, every)
 
@@ -50,7 +53,7 @@ def start_delay_figures(feed: DataFrame, location: str, every: str | None = None
         draft.replace(DELAY_DRIVERS, DELAY_FIGURES.finish(merged, *DELAY_CONDITIONS))
 
     def update(batch: DataFrame, draft: Draft, scratch: Scratch) -> None:
-        unseen = _unseen_orders(clean_rows(batch, columns), draft, _COUNTED_ORDERS, scratch)
+        unseen = _unseen_orders(batch, columns, draft, _COUNTED_ORDERS, scratch)
         together(
             feed.sparkSession,
             lambda: update_figures(unseen, draft),
@@ -61,10 +64,14 @@ def start_delay_figures(feed: DataFrame, location: str, every: str | None = None
     return write_batches(needed, TableStore(feed.sparkSession, location), DELAY_DRIVERS, update, every)
 
 
-def _unseen_orders(clean: DataFrame, draft: Draft, seen: str, scratch: Scratch) -> DataFrame:
-    """The clean rows whose order a table lacks. That table is scanned once, for the few repeats."""
-    rows = scratch.keep(clean)
-    if seen not in draft or not draft.paths(seen):
-        return rows
-    repeats = scratch.keep(draft[seen].select("order_id").join(rows, "order_id", "left_semi"))
-    return rows.join(repeats, "order_id", "left_anti")
+def _unseen_orders(
+    batch: DataFrame, columns: Sequence[str], draft: Draft, seen: str, scratch: Scratch
+) -> DataFrame:
+    """The clean rows whose order the table ``seen`` lacks, written down."""
+    clean = clean_rows(batch, columns)
+    if seen in draft and draft.paths(seen):
+        ids = read_fields(batch.select("order_id"), ["order_id"])
+        # Once written, the repeats have a known size, and few of them need no shuffle of the batch.
+        repeats = scratch.keep(narrowed(draft[seen].select("order_id"), ids, "order_id"))
+        clean = clean.join(repeats, "order_id", "left_anti")
+    return scratch.keep(clean)

@@ -1,5 +1,6 @@
 """Streaming jobs on typed orders and deliveries, which may arrive in any order and however late."""
 
+from collections import ChainMap
 from datetime import timedelta
 from decimal import Decimal
 
@@ -39,7 +40,7 @@ def start_late_alerts(
 
     def raise_alerts(batch: DataFrame, draft: Draft, scratch: Scratch) -> None:
         feedback = tables[FEEDBACK].join(batch, "order_id", "left_semi")
-        nearby = {**tables, FEEDBACK: feedback}
+        nearby = ChainMap({FEEDBACK: feedback}, tables)
         draft.append(LATE_ALERTS, describe_deliveries(batch, nearby, hot_customers))
 
     late = deliveries.where(F.col("delivery_delay") >= min_delay).select(
