@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same_rows, rows_of
-from tests.samples import AWKWARD, to_frame
+from tests.samples import AWKWARD, to_frame, to_table
 from tiffin.plans import maintenance
 from tiffin.plans.feed_quality import REJECTED_ROWS, quarantine_rejected_rows
 from tiffin.plans.key_audits import REPEATED_KEYS, audit_unchecked_append
@@ -34,7 +34,7 @@ def assert_tables(spark, location, is_deleted=lambda row, key: False, replaced=N
             for row in rows
             if not is_deleted(row, (table.key.name, row[table.key.name]))
         ]
-        assert_same_rows(tables[name], expected)
+        assert_same_rows(tables[name], to_table(name, expected))
 
 
 def test_deleting_orders_takes_their_children_and_can_be_repeated(spark, changes, location):

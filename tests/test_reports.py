@@ -99,7 +99,8 @@ def test_the_pivot_finds_its_own_columns(spark, awkward):
 def test_reports_take_their_argument_as_a_value(spark, awkward):
     assert call_report(spark, awkward, "sp_restaurant_report", "2").first().n_orders == 3
     assert call_report(spark, awkward, "sp_restaurant_report", 3).isEmpty()
-    assert call_report(spark, awkward, "sp_late_deliveries", Decimal("14.99")).count() == 4
+    late = call_report(spark, awkward, "sp_late_deliveries", Decimal("14.99"))
+    assert [row.order_id for row in late.collect()] == ["O1", "O5", "O6"]
     assert call_report(spark, awkward, "sp_customer_profile", "ç4").first().n_orders == 0
     assert call_report(spark, awkward, "sp_customer_profile", "x' OR '1' = '1").isEmpty()
     assert call_report(spark, awkward, "sp_top_food_items", 0).isEmpty()

@@ -166,23 +166,30 @@ def _take_phrases(text: str, phrases: dict[str, str]) -> tuple[list[str], str]:
 def _grouped_query(figures: Figures, dimensions: list[str]) -> str:
     """Aggregate by spelling over only the tables needed, then merge the spellings of a label."""
     partial = ", ".join([*dimensions, *figures.partial_sql()])
-    mentioned = set(re.findall(r"\w+", partial))
-    needed = {table for table in _JOINS if mentioned & set(TABLES[table].columns)}
-    needed |= {_JOINS[table][0] for table in needed}
-    joins = [f"LEFT JOIN {table} USING ({key})" for table, (_, key) in _JOINS.items() if table in needed]
-
     labels = {field.name for table in TABLES.values() for field in table.fields if field.data_type == TEXT}
     keys = [f"label_key({column})" if column in labels else column for column in dimensions]
     merged = ", ".join([*(f"min({column}) AS {column}" for column in dimensions), *figures.merge_sql()])
     known = " AND ".join(f"{column} IS NOT NULL" for column in dimensions) or "true"
     return (
-        f"WITH by_spelling AS (SELECT {partial} FROM {' '.join([ORDERS, *joins])}\n"
+        f"WITH by_spelling AS (SELECT {partial} FROM {_tables_for(partial)}\n"
         f"                     WHERE {known} GROUP BY ALL),\n"
         f"     by_label AS (SELECT {merged} FROM by_spelling GROUP BY {', '.join(keys) or 'ALL'})\n"
         f"SELECT {', '.join([*dimensions, *figures.values()])} FROM by_label"
     )
 
 
+def _tables_for(expressions: str) -> str:
+    """The one table that has all columns used, or else the orders joined to those that do."""
+    used = set(re.findall(r"\w+", expressions))
+    needed = {table for table in (ORDERS, *_JOINS) if used & set(TABLES[table].columns)}
+    counts_orders = row_count().parts[0].name in used
+    if len(needed) == 1 and not counts_orders:
+        return needed.pop()
+    needed |= {before for table, (before, _) in _JOINS.items() if table in needed}
+    joins = [f"LEFT JOIN {table} USING ({key})" for table, (_, key) in _JOINS.items() if table in needed]
+    return " ".join([ORDERS, *joins])
+
+
 def _summarize(rows: DataFrame) -> str:
     first = rows.take(2)
     if not first:

@@ -21,7 +21,7 @@ from tiffin.sources.csv_files import scan_csv_folder
 from tiffin.sources.feeds import require_feed_columns
 from tiffin.sources.scratch import Scratch
 from tiffin.sources.store import Draft
-from tiffin.sources.warehouse import Source, Warehouse, open_tables, require_tables
+from tiffin.sources.warehouse import Source, Tables, Warehouse, open_tables, require_tables
 
 LOAD_LOG = "load_log"
 _LOAD_LOG_COLUMNS = "batch_no int, table_name string, n_inserted bigint, n_after bigint"
@@ -115,7 +115,11 @@ def insert_batch(
 ) -> dict[str, int]:
     """Add a batch to the nine tables of a draft and validate it. Returns the rows written."""
     added = write_new_rows(batch, draft, on_written)
-    return check_added_rows(added, batch.stored, batch.large_tables)
+    inserted = check_added_rows(added, batch.stored, batch.large_tables)
+    for table in added:
+        if not inserted[table]:
+            draft.revert(table)
+    return inserted
 
 
 def load_feed(feed: DataFrame, location: str, on_written: Progress | None = None) -> LoadReport:
@@ -127,8 +131,7 @@ def load_feed(feed: DataFrame, location: str, on_written: Progress | None = None
     spark = feed.sparkSession
     with Scratch(spark) as scratch, Warehouse(spark, location).draft() as draft:
         stored = ensure_tables(draft)
-        clean, n_in, n_valid = _stage_clean_rows(feed, scratch)
-        batch = Normalizer(clean, stored, scratch)
+        batch, n_in, n_valid = _clean_and_count(feed, stored, scratch)
         inserted, offered = together(
             spark, lambda: insert_batch(batch, draft, on_written), batch.count_offered
         )
@@ -198,14 +201,17 @@ def merge_table(feed: DataFrame, location: str, table: str) -> DataFrame:
     return stored[table].selectExpr("*", "false AS is_new").unionByName(new_rows)
 
 
-def _stage_clean_rows(feed: DataFrame, scratch: Scratch) -> tuple[DataFrame, int, int]:
+def _clean_and_count(feed: DataFrame, stored: Tables, scratch: Scratch) -> tuple[Normalizer, int, int]:
     """Write the clean rows down, and count all rows and the valid ones on the way."""
     scanned, passed, rows = Observation(), Observation(), F.count("*").alias("rows")
     valid = feed.observe(scanned, rows).where(IS_VALID).observe(passed, rows)
     clean, n_in = together(feed.sparkSession, lambda: scratch.keep(first_per_order(valid)), feed.count)
+    batch = Normalizer(clean, stored, scratch)
+    if not batch.size:
+        return batch, n_in, 0
     # Observed counts are too high if tasks had to run again, which the exact total reveals.
-    is_exact = scanned.get.get("rows") == n_in
-    return clean, n_in, passed.get["rows"] if is_exact else feed.where(IS_VALID).count()
+    is_exact = scanned.get["rows"] == n_in
+    return batch, n_in, passed.get["rows"] if is_exact else feed.where(IS_VALID).count()
 
 
 def _load_and_log(clean: DataFrame, number: int, warehouse: Warehouse, scratch: Scratch) -> None:

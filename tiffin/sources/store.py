@@ -127,6 +127,10 @@ class Draft(Snapshot):
         listed = f"./{path.removeprefix(inside)}" if path.startswith(inside) else path
         self.listing[table]["parts"][part] = listed
 
+    def revert(self, table: str) -> None:
+        """Give a table back the parts that it had before this draft."""
+        self.listing[table]["parts"] = dict(self.base.listing.get(table, {}).get("parts", {}))
+
     def clear(self) -> None:
         """Drop all tables and notes."""
         self.listing.clear()
