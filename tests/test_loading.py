@@ -5,10 +5,12 @@ import pytest
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.samples import AWKWARD, feed_row, to_frame
 from tiffin.plans import duckdb_sql, loading, rehearsals
+from tiffin.plans.cleaning import valid_rows
+from tiffin.plans.inserting import append_rows, insert_if_absent
 from tiffin.plans.key_audits import audit_foreign_keys
 from tiffin.plans.normalizing import Normalizer
 from tiffin.plans.validation import IntegrityError, check_added_rows
-from tiffin.schema import CUSTOMERS, ITEMS, LOCATIONS, ORDERS, ROUTES, TABLES
+from tiffin.schema import CUSTOMERS, FEEDBACK, ITEMS, LOCATIONS, ORDERS, ROUTES, TABLES
 from tiffin.sources.feeds import FeedLayoutError, read_order_feed
 from tiffin.sources.store import MissingTableError
 from tiffin.sources.warehouse import Warehouse, open_tables, working_copy
@@ -76,8 +78,7 @@ def test_a_load_that_fails_validation_publishes_nothing(spark, awkward, tmp_path
     assert not open_tables(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("large", [[], list(TABLES)])
-def test_validation_names_each_broken_rule(spark, awkward, large):
+def test_validation_names_each_broken_rule(spark, awkward):
     time = "2024-01-01 00:00:00"
     orders = [
         AWKWARD[ORDERS][0],
@@ -86,7 +87,7 @@ def test_validation_names_each_broken_rule(spark, awkward, large):
         ("B", "C2", 1, time, "1.00", "Car"),
     ]
     with pytest.raises(IntegrityError) as failure:
-        check_added_rows({ORDERS: to_frame(spark, ORDERS, orders)}, open_tables(spark, awkward), large)
+        check_added_rows(spark, {ORDERS: to_frame(spark, ORDERS, orders)}, open_tables(spark, awkward))
     assert str(failure.value).split("; ") == [
         "2 x repeated key in wh_orders",
         "1 x missing value in wh_orders",
@@ -94,6 +95,41 @@ def test_validation_names_each_broken_rule(spark, awkward, large):
     ]
 
 
+def test_validation_tells_the_tables_that_share_a_key_apart(spark, awkward):
+    added = {
+        FEEDBACK: to_frame(spark, FEEDBACK, [(order, *[None] * 6) for order in ("O1", "O4", "NOWHERE")]),
+        ITEMS: to_frame(spark, ITEMS, [(100, "O4", "Soup"), (101, "O4", "Cake")]),
+    }
+    with pytest.raises(IntegrityError) as failure:
+        check_added_rows(spark, added, open_tables(spark, awkward))
+    assert str(failure.value) == "1 x repeated key in wh_feedback; 1 x missing parent in wh_orders"
+
+
+@pytest.mark.parametrize(
+    "table, row", [(ORDERS, ("O1", "C1", 1, "2024-01-01 10:00:00", "10.00", "Bike")), (ITEMS, (90, "N1", "Soup"))]
+)
+def test_a_load_that_would_repeat_a_stored_key_is_refused(spark, awkward, monkeypatch, table, row):
+    new_rows = Normalizer.new_rows
+
+    def with_a_stored_key(self, name, added):
+        rows = new_rows(self, name, added)
+        return rows.union(to_frame(spark, name, [row])) if name == table else rows
+
+    monkeypatch.setattr(Normalizer, "new_rows", with_a_stored_key)
+    with pytest.raises(IntegrityError, match=f"^1 x repeated key in {table}$"):
+        loading.load_feed(read_order_feed(spark, awkward), working_copy(spark, awkward))
+
+
+def test_inserting_the_same_rows_again_changes_nothing(spark, awkward):
+    warehouse = Warehouse(spark, working_copy(spark, awkward))
+    orders = valid_rows(read_order_feed(spark, awkward), TABLES[ORDERS].columns)
+    assert insert_if_absent(orders, warehouse, ORDERS, "order_id", "src_pos").count() == 7
+    version = warehouse.snapshot().version
+    assert insert_if_absent(orders, warehouse, ORDERS, "order_id", "src_pos").isEmpty()
+    assert append_rows(orders.limit(0), warehouse, ORDERS) == 0
+    assert warehouse.snapshot().version == version
+
+
 def test_a_finished_backlog_is_not_loaded_again(spark, tmp_path):
     feed = to_frame(spark, "order_feed", [feed_row(1, "A")])
     log = rows_of(loading.load_batches(feed, str(tmp_path)))

@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import AWKWARD, to_frame, to_table
-from tiffin.plans import maintenance
+from tiffin.plans import deleting, maintenance, rekeying
 from tiffin.plans.feed_quality import REJECTED_ROWS, quarantine_rejected_rows
 from tiffin.plans.key_audits import REPEATED_KEYS, audit_unchecked_append
 from tiffin.plans.validation import IntegrityError, check_primary_keys
@@ -39,23 +39,23 @@ def assert_tables(spark, location, is_deleted=lambda row, key: False, replaced=N
 
 def test_deleting_orders_takes_their_children_and_can_be_repeated(spark, changes, location):
     for _ in range(2):
-        maintenance.delete_orders(changes, location)
+        deleting.delete_orders(changes, location)
         assert_tables(spark, location, lambda row, key: row.get("order_id") == "O1")
 
 
 def test_deleting_lookup_rows_keeps_their_children(spark, changes, location):
-    maintenance.delete_lookup_rows(changes, location)
+    deleting.delete_lookup_rows(changes, location)
     gone = dict.fromkeys([("location_id", 1), ("cuisine_id", -5), ("route_id", 2)])
     assert_tables(spark, location, lambda row, key: key in gone, replaced=gone)
 
 
 def test_only_parents_without_orders_are_deleted(spark, changes, location):
-    maintenance.delete_unused_parents(changes, location)
+    deleting.delete_unused_parents(changes, location)
     assert_tables(spark, location, lambda row, key: key in [("customer_id", "C4"), ("restaurant_id", 3)])
 
 
 def test_new_keys_reach_every_child(spark, changes, location, as_if_large):
-    maintenance.change_keys(changes, location)
+    rekeying.change_keys(changes, location)
     new_keys = {
         ("order_id", "O1"): "X1",
         ("customer_id", "CUST000001"): "X1",
@@ -74,7 +74,7 @@ def test_repairing_items_twice_removes_nothing_more(spark, location):
 
 def test_a_repeated_primary_key_is_refused(spark):
     with pytest.raises(IntegrityError, match="1 x repeated key in wh_orders"):
-        check_primary_keys({ORDERS: to_frame(spark, ORDERS, AWKWARD[ORDERS] + AWKWARD[ORDERS][:1])})
+        check_primary_keys(spark, {ORDERS: to_frame(spark, ORDERS, AWKWARD[ORDERS] + AWKWARD[ORDERS][:1])})
 
 
 def test_the_quarantine_keeps_raw_values(spark, awkward, tmp_path):

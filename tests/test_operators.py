@@ -16,8 +16,8 @@ from tiffin.operators.concurrency import for_each
 from tiffin.operators.gaps import gaps_between
 from tiffin.operators.median import exact_medians
 from tiffin.operators.numbering import number_rows
-from tiffin.operators.rows import is_among, literal_frame
-from tiffin.operators.skew import hot_keys, join_children, salted_join
+from tiffin.operators.rows import count_per_key, is_among, keep_first, literal_frame
+from tiffin.operators.skew import hot_keys, join_children, salted_join, with_least
 from tiffin.operators.variance import rank_factors
 from tiffin.sources.scratch import Scratch
 
@@ -88,6 +88,27 @@ def test_joining_children_is_the_left_join(skewed, as_if_large):
     assert_same_rows(joined, one.join(many, "k", "left"))
 
 
+@pytest.mark.parametrize("hot", [[], [7, 8, -1]])
+def test_every_row_gets_the_least_value_of_its_key(skewed, hot):
+    rows = skewed[0].dropna()
+    least = {key: row_id for row_id, key in sorted(rows_of(rows), reverse=True)}
+    expected = [(row_id, key, least[key]) for row_id, key in rows_of(rows)]
+    assert_same_rows(with_least(rows, "k", "row_id", "least", hot), expected)
+
+
+def test_the_first_row_of_a_key_keeps_its_nulls(spark):
+    rows = literal_frame(spark, [("x", "a", 2), (None, "a", 1), ("y", None, 3), ("z", None, 4)], "v string, k string, t int")
+    assert_same_rows(keep_first(rows.repartition(3), ["k"], "t"), [(None, "a", 1), ("y", None, 3)])
+    assert_same_rows(keep_first(rows.drop("v"), ["k"], "t"), [("a", 1), (None, 3)])
+
+
+def test_keys_are_counted_in_each_frame(skewed):
+    many, one = skewed
+    left, right = (Counter(row.k for row in frame.collect()) for frame in skewed)
+    expected = [(key, left[key], right[key]) for key in left | right]
+    assert_same_rows(count_per_key({"many": many, "one": one}, "k"), expected)
+
+
 def test_a_hot_key_is_spread_over_tasks(spark, as_if_large):
     many = spark.range(2_000_000).selectExpr("xxhash64(id) AS row_id", "7L AS k")
     joined = salted_join(many, spark.range(10).toDF("k"), "k", spread_by="row_id", hot=[7])

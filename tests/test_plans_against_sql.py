@@ -3,11 +3,20 @@
 import pytest
 
 from tests.compare import assert_matches_sql
-from tiffin.plans import cleaning, duckdb_sql, feed_quality, key_audits, rehearsals
+from tiffin.plans import cleaning, cleaning_steps, duckdb_sql, feed_quality, key_audits, rehearsals
 
 STATEMENTS = {
     cleaning.clean_feed: duckdb_sql.CLEAN_FEED,
     cleaning.clean_funnel: duckdb_sql.CLEAN_FUNNEL,
+    cleaning_steps.trim_fields: duckdb_sql.TRIMMED_FIELDS,
+    cleaning_steps.parse_times: duckdb_sql.PARSED_TIMES,
+    cleaning_steps.parse_numbers: duckdb_sql.PARSED_NUMBERS,
+    cleaning_steps.clamp_numbers: duckdb_sql.CLAMPED_NUMBERS,
+    cleaning_steps.parse_flags: duckdb_sql.PARSED_FLAGS,
+    cleaning_steps.require_keys: duckdb_sql.VALID_KEYS,
+    cleaning_steps.drop_repeats: duckdb_sql.FIRST_KEYS,
+    cleaning_steps.fill_defaults: duckdb_sql.FILLED_DEFAULTS,
+    cleaning_steps.fit_numbers: duckdb_sql.FITTED_NUMBERS,
     feed_quality.rejected_rows: duckdb_sql.REJECTED_ROWS,
     feed_quality.coercion_report: duckdb_sql.COERCION_REPORT,
     feed_quality.canonical_text: duckdb_sql.CANONICAL_TEXT,
@@ -33,6 +42,9 @@ STATEMENTS = {
     rehearsals.merge_order_items: duckdb_sql.MERGED_ORDER_ITEMS,
     rehearsals.merge_deliveries: duckdb_sql.MERGED_DELIVERIES,
     rehearsals.merge_feedback: duckdb_sql.MERGED_FEEDBACK,
+    rehearsals.bulk_append: duckdb_sql.APPENDED_COUNTS,
+    rehearsals.order_insertion: duckdb_sql.INSERTED_ORDERS,
+    rehearsals.assigned_ids: duckdb_sql.ASSIGNED_IDS,
     rehearsals.order_deletion: duckdb_sql.ROWS_AFTER_ORDER_DELETION,
     rehearsals.lookup_deletion: duckdb_sql.IDS_SET_TO_NULL,
     rehearsals.parent_deletion: duckdb_sql.PARENT_DELETION_VERDICTS,
@@ -57,6 +69,7 @@ def test_matches_sql(spark, folder, empty, query):
         feed_quality.ignored_corrections,
         rehearsals.csv_scan,
         rehearsals.merge_customers,
+        rehearsals.incremental_load,
         rehearsals.order_deletion,
         rehearsals.key_change,
     ],

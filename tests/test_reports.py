@@ -135,6 +135,15 @@ def test_views_show_a_later_load(spark, awkward):
     assert catalog.query_views(spark, by_label, method="velo").first()[0] == 3
 
 
+def test_sql_may_call_reports_and_shorten_table_names(spark, awkward):
+    assert catalog.run_sql(spark, awkward, "CALL sp_restaurant_report(2);").first().n_orders == 3
+    assert catalog.run_sql(spark, awkward, "call sp_customer_profile ('C4')").first().age == 20
+    assert catalog.run_sql(spark, awkward, "CALL sp_customer_profile('x'' OR ''1'' = ''1')").isEmpty()
+    assert catalog.run_sql(spark, awkward, "CALL sp_delivery_stats_by_method()").count() == 4
+    cities = "SELECT l.city FROM customers c JOIN locations l ON c.location_id = l.location_id ORDER BY 1 DESC"
+    assert rows_of(catalog.run_sql(spark, awkward, cities)) == [("Álder",), ("alder",), ("Birch",)]
+
+
 @pytest.mark.parametrize("text", ["DROP VIEW wh_orders", "INSERT INTO wh_restaurants VALUES (5)", "SET a=b"])
 def test_only_queries_are_run(spark, text):
     with pytest.raises(ParseException):

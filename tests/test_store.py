@@ -91,3 +91,11 @@ def test_scratch_lies_in_the_shared_folder_and_is_removed(spark):
         assert scratch.path.startswith(shared_folder(spark))
         assert scratch.keep(spark.range(3)).count() == 3
     assert not TableStore(spark, scratch.path).files.exists(scratch.path)
+
+
+def test_frames_kept_together_come_back_apart(spark):
+    frames = {"a": spark.range(2), "none": spark.range(0), "b": spark.range(1).selectExpr("'x' AS text", "id")}
+    with Scratch(spark) as scratch:
+        for name, kept in scratch.keep_all(frames).items():
+            assert kept.dtypes == frames[name].dtypes
+            assert_same_rows(kept, frames[name])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.analytics import charts, exploration, questions, reports, views
+from tiffin.analytics.rollups import with_rollups
 from tiffin.operators.concurrency import for_each
 from tiffin.operators.rows import count_rows, literal_frame
 from tiffin.sources.scratch import Scratch
@@ -42,10 +43,9 @@ def run_analysis(spark: SparkSession, source: Source, output: str | None = None)
     """
     tables = open_tables(spark, source)
     require_tables(tables)
-    with TableStore(spark, output or Scratch(spark).path).draft() as draft:
-        written = for_each(
-            spark, lambda name: draft.replace(name, RESULTS[name](spark, tables)), RESULTS
-        )
+    with Scratch(spark) as scratch, TableStore(spark, output or Scratch(spark).path).draft() as draft:
+        shared = with_rollups(tables, scratch)
+        written = for_each(spark, lambda name: draft.replace(name, RESULTS[name](spark, shared)), RESULTS)
     sizes = count_rows(written).collect()
     return literal_frame(
         spark,

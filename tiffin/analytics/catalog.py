@@ -1,9 +1,12 @@
 """Serving the nine tables and six views to SQL by name."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.analytics.common import LATE_MINUTES
+from tiffin.analytics.procedures import call_report
 from tiffin.analytics.views import VIEWS
 from tiffin.functions.labels import label_key_sql
 from tiffin.operators.concurrency import for_each
@@ -11,6 +14,11 @@ from tiffin.operators.rows import count_rows, literal_frame
 from tiffin.schema import TABLES
 from tiffin.sources.warehouse import Warehouse
 
+# ``CALL name(argument)``, the argument being a number, a quoted text or nothing.
+_CALL = re.compile(r"(?i)\s*CALL\s+(\w+)\s*\(\s*(?:([-+.\d]+)|'((?:[^']|'')*)')?\s*\)[\s;]*")
+
+_SHORT_NAMES = ", ".join(f"{table.removeprefix('wh_')} AS (TABLE {table})" for table in TABLES)
+
 _ORDERS_BY_RESTAURANT_AND_LOYALTY = """
     SELECT restaurant_id, loyalty_program, count(*) AS n_orders, sum(n_items) AS n_items,
            count_if(delivery_delay >= :late_minutes) AS n_late_orders
@@ -44,13 +52,17 @@ def register_views(spark: SparkSession, location: str) -> None:
 def query_views(spark: SparkSession, text: str, **parameters: object) -> DataFrame:
     """Answer a query over the registered names. ``:name`` in the text takes a parameter.
 
-    The text is parsed in parentheses, so a statement that would change something is a syntax error.
+    Tables may also be named without their prefix ``wh_``. The text is parsed in parentheses, so a
+    statement that would change something is a syntax error.
     """
-    return spark.sql(f"({text.strip().rstrip(';')}\n)", args=parameters or None)
+    return spark.sql(f"WITH {_SHORT_NAMES} ({text.strip().rstrip(';')}\n)", args=parameters or None)
 
 
 def run_sql(spark: SparkSession, location: str, text: str, **parameters: object) -> DataFrame:
-    """Register a warehouse as it is now and answer a query over it."""
+    """Answer a query over a warehouse as it is now, or a call such as ``CALL sp_top_food_items(5)``."""
+    if call := _CALL.fullmatch(text):
+        name, number, quoted = call.groups()
+        return call_report(spark, location, name, number if quoted is None else quoted.replace("''", "'"))
     register_views(spark, location)
     return query_views(spark, text, **parameters)
 

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.analytics.common import delivered_orders
 from tiffin.analytics.exploration import delay_by_traffic_weather
+from tiffin.analytics.rollups import per_customer, per_delivery_kind
 from tiffin.functions.figures import Figures, mean, total
 from tiffin.functions.labels import key_of, label_key
-from tiffin.operators.grouping import spellings, summarize_by_labels
+from tiffin.operators.grouping import combine_by_labels, spellings
 from tiffin.schema import CUSTOMERS, DELIVERIES, ORDERS
 from tiffin.sources.warehouse import Source, open_tables
 
@@ -17,25 +17,39 @@ from tiffin.sources.warehouse import Source, open_tables
 USUAL_WEATHER = ("Cloudy", "Foggy", "Hail", "Rainy", "Snowy", "Sunny")
 
 
+def method_delay_series(spark: SparkSession, source: Source) -> DataFrame:
+    """The bars of the mean delay by delivery method, tallest first, each with its caption."""
+    tables = open_tables(spark, source)
+    figures = Figures(avg_delay_min=mean("delivery_delay"))
+    per_spelling = per_delivery_kind(tables, figures, "delivery_method")
+    return (
+        combine_by_labels(per_spelling, ["delivery_method"], figures, spelled_in=[tables[ORDERS]])
+        .withColumn("label", _caption("avg_delay_min"))
+        .orderBy(F.desc("avg_delay_min"), "delivery_method")
+    )
+
+
+def loyalty_series(spark: SparkSession, source: Source) -> DataFrame:
+    """The bars of the mean order value and the revenue of members and of other customers."""
+    tables = open_tables(spark, source)
+    figures = Figures(avg_order_value=mean("order_value"), total_revenue=total("order_value"))
+    customers = tables[CUSTOMERS].join(per_customer(tables, figures), "customer_id", "left")
+    return figures.combine(customers, "loyalty_program")
+
+
 def chart_series(spark: SparkSession, source: Source) -> DataFrame:
-    """One row per bar: delay by method, and order value and revenue by loyalty membership."""
+    """One row per bar of all three bar charts, with its caption."""
     tables = open_tables(spark, source)
-    methods = summarize_by_labels(
-        delivered_orders(tables),
-        ["delivery_method"],
-        Figures(value=mean("delivery_delay")),
-        spelled_in=[tables[ORDERS]],
-    ).selectExpr("'method_delay' AS chart", "delivery_method AS category", "value")
-
-    figures = Figures(loyalty_order_value=mean("order_value"), loyalty_revenue=total("order_value"))
-    customers = (
-        tables[CUSTOMERS]
-        .selectExpr("customer_id", "CAST(loyalty_program AS STRING) AS category")
-        .join(figures.partial(tables[ORDERS], "customer_id"), "customer_id", "left")
+    methods = method_delay_series(spark, tables).selectExpr(
+        "'method_delay' AS chart", "delivery_method AS category", "avg_delay_min AS value"
+    )
+    loyalty = loyalty_series(spark, tables).selectExpr(
+        "string(loyalty_program) AS category",
+        "avg_order_value AS loyalty_order_value",
+        "total_revenue AS loyalty_revenue",
     )
-    loyalty = figures.combine(customers, "category").unpivot("category", None, "chart", "value")
-    label = F.col("value").cast("decimal(38,2)").cast("string")
-    return methods.unionByName(loyalty).withColumn("label", label)
+    bars = methods.unionByName(loyalty.unpivot("category", None, "chart", "value"))
+    return bars.withColumn("label", _caption("value"))
 
 
 def delay_pivot(
@@ -57,6 +71,11 @@ def delay_pivot(
     return pairs.groupBy("traffic_condition").agg(*cells)
 
 
+def _caption(value: str) -> Column:
+    """A figure as plain text with exactly two decimals."""
+    return F.col(value).cast("decimal(38,2)").cast("string")
+
+
 def _weather_labels(deliveries: DataFrame) -> list[str]:
     most = int(deliveries.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     found = spellings(deliveries, "weather_condition").dropna().orderBy("label_key").take(most + 1)

@@ -191,6 +191,13 @@ _WEATHER_CELLS = ", ".join(
 
 DELAY_PIVOT = f"SELECT traffic_condition, {_WEATHER_CELLS} FROM {_DELIVERIES} GROUP BY ALL"
 
+METHOD_DELAY_SERIES = f"""
+SELECT delivery_method, avg_delay_min, printf('%.2f', avg_delay_min) AS label
+FROM ({DELIVERY_STATS_BY_METHOD})
+"""
+
+LOYALTY_SERIES = f"SELECT loyalty_program, avg_order_value, total_revenue FROM ({LOYALTY_ANALYSIS})"
+
 CHART_SERIES = f"""
 SELECT *, printf('%.2f', value) AS label FROM (
     SELECT 'method_delay' AS chart, delivery_method AS category, avg_delay_min AS value

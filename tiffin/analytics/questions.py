@@ -3,17 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.analytics.common import (
-    delivered_orders,
-    in_customer_city,
-    rank_by,
-    shown_routes,
-    with_delivery,
-)
+from tiffin.analytics.common import in_customer_city, rank_by, shown_routes
 from tiffin.analytics.reports import delivery_stats_by_method
+from tiffin.analytics.rollups import per_customer, per_delivery_kind
 from tiffin.functions.figures import Figures, mean, rounded_ratio, row_count, total
 from tiffin.operators.grouping import summarize_by_labels
-from tiffin.schema import CUSTOMERS, FEEDBACK, ORDERS
+from tiffin.schema import CUSTOMERS, FEEDBACK
 from tiffin.sources.warehouse import Source, open_tables
 
 
@@ -30,7 +25,7 @@ def route_rank_comparison(spark: SparkSession, source: Source) -> DataFrame:
         avg_efficiency=mean("route_efficiency", places=3),
         avg_delay_min=mean("delivery_delay"),
     )
-    per_route = figures.partial(delivered_orders(tables), "route_id")
+    per_route = per_delivery_kind(tables, figures, "route_id")
     routes = figures.combine(per_route.join(shown_routes(tables), "route_id"), "route_name")
     return routes.withColumns(
         {
@@ -54,14 +49,14 @@ def loyalty_spend_gap(spark: SparkSession, source: Source) -> DataFrame:
     The two means are brought to a common denominator, so each figure is rounded only once.
     """
     tables = open_tables(spark, source)
-    per_customer = tables[ORDERS].groupBy("customer_id").agg(
-        F.sum("order_value").alias("spend"), F.count("*").alias("n")
-    )
-    sides = per_customer.join(tables[CUSTOMERS], "customer_id").selectExpr(
-        "sum(spend) FILTER (WHERE loyalty_program) AS member_spend",
-        "sum(n) FILTER (WHERE loyalty_program) AS n_member",
-        "sum(spend) FILTER (WHERE NOT loyalty_program) AS other_spend",
-        "CAST(sum(n) FILTER (WHERE NOT loyalty_program) AS DECIMAL(19, 0)) AS n_other",
+    order_value = mean("order_value")
+    spend, n_orders = (part.name for part in order_value.parts)
+    customers = per_customer(tables, Figures(value=order_value)).join(tables[CUSTOMERS], "customer_id")
+    sides = customers.selectExpr(
+        f"sum({spend}) FILTER (WHERE loyalty_program) AS member_spend",
+        f"sum({n_orders}) FILTER (WHERE loyalty_program) AS n_member",
+        f"sum({spend}) FILTER (WHERE NOT loyalty_program) AS other_spend",
+        f"CAST(sum({n_orders}) FILTER (WHERE NOT loyalty_program) AS DECIMAL(19, 0)) AS n_other",
     )
     gap = "(member_spend * n_other - other_spend * n_member)"
     return sides.selectExpr(
@@ -76,6 +71,5 @@ def top_revenue_city(spark: SparkSession, source: Source) -> DataFrame:
     """The city that brings the most revenue, and its mean delay."""
     tables = open_tables(spark, source)
     figures = Figures(total_revenue=total("order_value"), avg_delay_min=mean("delivery_delay"))
-    per_customer = figures.partial(with_delivery(tables[ORDERS], tables), "customer_id")
-    cities = figures.combine(in_customer_city(per_customer, tables), "city")
+    cities = figures.combine(in_customer_city(per_customer(tables, figures), tables), "city")
     return cities.orderBy(F.desc("total_revenue"), "city").limit(1)

@@ -6,16 +6,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.analytics.common import (
-    LATE_MINUTES,
-    around_few_orders,
-    delivered_orders,
-    with_delivery,
-    with_feedback,
-)
+from tiffin.analytics.common import LATE_MINUTES, around_few_orders, with_delivery, with_feedback
+from tiffin.analytics.rollups import per_customer, per_delivery_kind
 from tiffin.functions.figures import Figures, largest, mean, row_count, smallest, total
 from tiffin.functions.labels import key_of, label_key
-from tiffin.operators.grouping import summarize_by_labels
+from tiffin.operators.grouping import combine_by_labels
 from tiffin.operators.skew import hot_keys, salted_join
 from tiffin.schema import CUISINES, CUSTOMERS, DELIVERIES, ITEMS, LOCATIONS, ORDERS
 from tiffin.sources.scratch import Scratch
@@ -89,18 +84,31 @@ def late_deliveries(
 def customer_profiles(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer's attributes with their order count, spend and mean rating."""
     tables = open_tables(spark, source)
-    return _profiles(tables[CUSTOMERS], tables[ORDERS], tables)
+    figures = Figures(
+        n_orders=row_count(),
+        total_spend=total("order_value"),
+        avg_order_value=mean("order_value"),
+        avg_rating=mean("customer_rating"),
+    )
+    customers = (
+        tables[CUSTOMERS]
+        .join(per_customer(tables, figures), "customer_id", "left")
+        .join(tables[LOCATIONS], "location_id", "left")
+        .join(tables[CUISINES], "cuisine_id", "left")
+        .withColumnRenamed("cuisine_name", "preferred_cuisine")
+    )
+    traits = ("age", "gender", "city", "preferred_cuisine", "loyalty_program", "order_frequency")
+    return figures.finish(customers, "customer_id", *traits)
 
 
-def customer_profile(
-    spark: SparkSession, source: Source, customer_id: str = "CUST000001"
-) -> DataFrame:
+def customer_profile(spark: SparkSession, source: Source, customer_id: str = "CUST000001") -> DataFrame:
     """The profile of the customer with this id, which may be typed in any case."""
     tables = open_tables(spark, source)
     is_asked = label_key("customer_id") == key_of(customer_id)
     orders = tables[ORDERS].where(is_asked)
     nearby = around_few_orders(tables, orders, orders.count())
-    return _profiles(tables[CUSTOMERS].where(is_asked), orders, nearby).orderBy("customer_id")
+    theirs = ChainMap({CUSTOMERS: tables[CUSTOMERS].where(is_asked), ORDERS: orders}, nearby)
+    return customer_profiles(spark, theirs).orderBy("customer_id")
 
 
 def delivery_stats_by_method(spark: SparkSession, source: Source) -> DataFrame:
@@ -114,8 +122,8 @@ def delivery_stats_by_method(spark: SparkSession, source: Source) -> DataFrame:
         avg_distance_km=mean("delivery_distance"),
         avg_rating=mean("customer_rating"),
     )
-    orders = with_feedback(delivered_orders(tables), tables)
-    methods = summarize_by_labels(orders, ["delivery_method"], figures, [tables[ORDERS]])
+    per_spelling = per_delivery_kind(tables, figures, "delivery_method")
+    methods = combine_by_labels(per_spelling, ["delivery_method"], figures, spelled_in=[tables[ORDERS]])
     return methods.orderBy(F.desc("avg_delay_min"), "delivery_method")
 
 
@@ -126,31 +134,9 @@ def top_food_items(spark: SparkSession, source: Source, limit: int = 10) -> Data
         n_orders=row_count(), total_revenue=total("order_value"), avg_order_value=mean("order_value")
     )
     items = salted_join(tables[ITEMS], tables[ORDERS], "order_id", spread_by="order_item_id")
-    dishes = summarize_by_labels(items, ["food_item"], figures, [tables[ITEMS]])
+    dishes = combine_by_labels(figures.partial(items, "food_item"), ["food_item"], figures, [tables[ITEMS]])
     return dishes.orderBy(F.desc("n_orders"), "food_item").limit(limit)
 
 
 def _worst(deliveries: DataFrame, limit: int) -> DataFrame:
     return deliveries.orderBy(F.desc("delivery_delay"), "order_id").limit(limit)
-
-
-def _profiles(customers: DataFrame, orders: DataFrame, tables: Tables) -> DataFrame:
-    figures = Figures(
-        n_orders=row_count(),
-        total_spend=total("order_value"),
-        avg_order_value=mean("order_value"),
-        avg_rating=mean("customer_rating"),
-    )
-    per_customer = figures.partial(with_feedback(orders, tables), "customer_id")
-    return figures.finish(
-        customers.join(per_customer, "customer_id", "left")
-        .join(tables[LOCATIONS], "location_id", "left")
-        .join(tables[CUISINES], "cuisine_id", "left"),
-        "customer_id",
-        "age",
-        "gender",
-        "city",
-        "cuisine_name AS preferred_cuisine",
-        "loyalty_program",
-        "order_frequency",
-    )

@@ -3,27 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.analytics.common import (
-    DELAY_CONDITIONS,
-    delivered_orders,
-    shown_routes,
-    with_city,
-    with_delivery,
-    with_feedback,
-)
+from tiffin.analytics.common import DELAY_CONDITIONS, shown_routes, with_city, with_delivery, with_feedback
+from tiffin.analytics.rollups import per_customer, per_delivery_kind
 from tiffin.functions.figures import Figures, largest, mean, rounded_ratio, row_count, total
-from tiffin.operators.grouping import summarize_by_labels
-from tiffin.operators.skew import join_children, salted_join
-from tiffin.schema import (
-    CUISINES,
-    CUSTOMERS,
-    DELIVERIES,
-    FEEDBACK,
-    ITEMS,
-    LOCATIONS,
-    ORDERS,
-    ROUTES,
-)
+from tiffin.operators.concurrency import together
+from tiffin.operators.grouping import combine_by_labels, summarize_by_labels
+from tiffin.operators.skew import hot_keys, join_children, salted_join
+from tiffin.schema import CUISINES, CUSTOMERS, DELIVERIES, FEEDBACK, ITEMS, LOCATIONS, ORDERS, ROUTES
 from tiffin.sources.warehouse import Source, open_tables
 
 DELAY_FIGURES = Figures(
@@ -52,16 +38,19 @@ def order_summary(spark: SparkSession, source: Source) -> DataFrame:
     not stored. The customer join comes first so that the three joins on the order share a shuffle.
     """
     tables = open_tables(spark, source)
+    hot_customers, hot_orders = together(
+        spark, lambda: hot_keys(tables[ORDERS], "customer_id"), lambda: hot_keys(tables[ITEMS], "order_id")
+    )
     customers = (
         tables[CUSTOMERS]
         .join(tables[LOCATIONS], "location_id", "left")
         .join(tables[CUISINES], "cuisine_id", "left")
         .selectExpr("*", "cuisine_name AS preferred_cuisine", "true AS is_stored")
     )
-    orders = salted_join(tables[ORDERS], customers, "customer_id", "left", spread_by="order_id")
+    orders = salted_join(tables[ORDERS], customers, "customer_id", "left", spread_by="order_id", hot=hot_customers)
     details = with_feedback(with_delivery(orders, tables), tables)
     return (
-        join_children(details, tables[ITEMS], "order_id", spread_by="order_item_id")
+        join_children(details, tables[ITEMS], "order_id", spread_by="order_item_id", hot=hot_orders)
         .join(tables[ROUTES], "route_id", "left")
         .withColumn("customer_id", F.expr("IF(is_stored, customer_id, NULL)"))
         .selectExpr(*_SUMMARY_COLUMNS)
@@ -71,8 +60,8 @@ def order_summary(spark: SparkSession, source: Source) -> DataFrame:
 def delay_drivers(spark: SparkSession, source: Source) -> DataFrame:
     """Delay and rating for every combination of method, traffic and weather, worst first."""
     tables = open_tables(spark, source)
-    return summarize_by_labels(
-        with_feedback(delivered_orders(tables), tables),
+    return combine_by_labels(
+        per_delivery_kind(tables, DELAY_FIGURES, *DELAY_CONDITIONS),
         DELAY_CONDITIONS,
         DELAY_FIGURES,
         spelled_in=[tables[ORDERS], tables[DELIVERIES]],
@@ -89,8 +78,7 @@ def route_performance(spark: SparkSession, source: Source) -> DataFrame:
         avg_distance_km=mean("delivery_distance"),
         avg_rating=mean("customer_rating"),
     )
-    per_route = figures.partial(with_feedback(delivered_orders(tables), tables), "route_id")
-    named = per_route.join(shown_routes(tables), "route_id")
+    named = per_delivery_kind(tables, figures, "route_id").join(shown_routes(tables), "route_id")
     return figures.combine(named, "route_name", "route_type").orderBy(F.desc("avg_delay_min"))
 
 
@@ -120,19 +108,16 @@ def loyalty_analysis(spark: SparkSession, source: Source) -> DataFrame:
         total_revenue=total("order_value"),
         avg_rating=mean("customer_rating"),
     )
-    per_customer = figures.partial(with_feedback(tables[ORDERS], tables), "customer_id")
     weight = f"greatest({row_count().value}, 1)"
     history = rounded_ratio(
         f"sum(order_history * {weight})", f"sum({weight}) FILTER (WHERE order_history IS NOT NULL)"
     )
     return (
         tables[CUSTOMERS]
-        .join(per_customer, "customer_id", "left")
+        .join(per_customer(tables, figures), "customer_id", "left")
         .groupBy("loyalty_program")
         .agg(F.expr("count(*) AS n_customers"), F.expr(f"{history} AS history"), *figures.mergers())
-        .selectExpr(
-            "loyalty_program", "n_customers", *figures.values(), "history AS avg_order_history"
-        )
+        .selectExpr("loyalty_program", "n_customers", *figures.values(), "history AS avg_order_history")
     )
 
 
@@ -146,8 +131,7 @@ def city_metrics(spark: SparkSession, source: Source) -> DataFrame:
         avg_delay_min=mean("delivery_delay"),
         avg_satisfaction=mean("customer_satisfaction"),
     )
-    orders = with_feedback(with_delivery(tables[ORDERS], tables), tables)
-    customers = tables[CUSTOMERS].join(figures.partial(orders, "customer_id"), "customer_id", "left")
+    customers = tables[CUSTOMERS].join(per_customer(tables, figures), "customer_id", "left")
     return figures.combine(with_city(customers, tables), "city").orderBy(F.desc("total_revenue"))
 
 

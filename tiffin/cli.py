@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.analytics import analysis, catalog, english, procedures
-from tiffin.plans import feed_quality, key_audits, loading, maintenance
+from tiffin.plans import deleting, feed_quality, key_audits, loading, maintenance, rekeying
 from tiffin.plans.cleaning import funnel
 from tiffin.session import build_session
 from tiffin.sources.warehouse import working_copy
@@ -17,10 +17,10 @@ from tiffin.streaming.inputs import stream_feed
 Arguments = argparse.Namespace
 
 _CHANGES = {
-    "delete-orders": maintenance.delete_orders,
-    "delete-lookups": maintenance.delete_lookup_rows,
-    "delete-parents": maintenance.delete_unused_parents,
-    "rekey": maintenance.change_keys,
+    "delete-orders": deleting.delete_orders,
+    "delete-lookups": deleting.delete_lookup_rows,
+    "delete-parents": deleting.delete_unused_parents,
+    "rekey": rekeying.change_keys,
 }
 
 
@@ -77,6 +77,11 @@ def repair_items(spark: SparkSession, args: Arguments) -> DataFrame:
     return maintenance.repair_repeated_items(spark, args.warehouse).where("n_removed > 0")
 
 
+def compact(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Rewrite the tables in buckets, so that reports join them without a shuffle."""
+    return maintenance.compact_tables(spark, args.warehouse)
+
+
 def report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a parameterized report by name."""
     return procedures.call_report(spark, args.warehouse, args.name, args.argument)
@@ -123,6 +128,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(audit)
     add(change, "requests").add_argument("kind", choices=_CHANGES)
     add(repair_items)
+    add(compact)
     add(report, "name").add_argument("argument", nargs="?")
     add(sql, "query")
     add(ask, "question")

@@ -57,10 +57,20 @@ def parsed(column: str) -> str:
     return f"CASE WHEN regexp_full_match({column}, '{_NUMBER}') THEN {number} END"
 
 
+def nearest_double(column: str) -> str:
+    """A trimmed feed field as a double, or null if it is no number."""
+    return f"CASE WHEN regexp_full_match({column}, '{_NUMBER}') THEN TRY_CAST({column} AS DOUBLE) END"
+
+
+def clamped(column: str) -> str:
+    """A parsed number moved into its plausible range."""
+    return _within(column, *CLAMPS.get(column, (None, None)))
+
+
 def scaled(column: str) -> str:
     """A parsed number clamped, and truncated or rounded to its type's places."""
     data_type = FEED_FIELDS[column].data_type
-    value = _within(column, *CLAMPS.get(column, (None, None)))
+    value = clamped(column)
     is_decimal = isinstance(data_type, DecimalType)
     return f"round({value}, {data_type.scale})" if is_decimal else f"trunc({value})"
 

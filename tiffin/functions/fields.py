@@ -1,8 +1,11 @@
 """What the text of a feed field means, as Spark SQL expressions.
 
-Every public function takes the name of a raw feed column and returns SQL text. A field is *missing*
-if it is null, blank or a missing-value token, and *unreadable* if it is no number or time although
-it should be. Surrounding white space never counts.
+A field is *missing* if it is null, blank or a missing-value token, and *unreadable* if it is no
+number or time although it should be. Surrounding white space never counts.
+
+Each function takes the name of a feed column and returns SQL that applies that column's rules. The
+SQL reads the column itself, or the expression ``text`` where the field has another name. It is text
+rather than a ``Column`` so that a projection of all 31 fields reaches the JVM in one call.
 """
 
 from decimal import Decimal
@@ -34,140 +37,191 @@ WHITE_SPACE = (
     "\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
+_TOKENS = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
 _BLANKS = "'" + "".join(f"\\u{ord(blank):04x}" for blank in WHITE_SPACE) + "'"
+
 _PADDING = r"\p{IsWhite_Space}*+"
 _NUMBER = rf"\A{_PADDING}[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+{_PADDING}\z"
 _TIME = rf"\A{_PADDING}(?!0000)\d\d\d\d-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d)?)?{_PADDING}\z"
 _TRUE = rf"\A{_PADDING}(?i:{'|'.join(TRUE_WORDS)}){_PADDING}\z"
 
+# A magnitude that no warehouse type can hold.
+_BEYOND_ALL_TYPES = 10**19
+
 
 def is_number(column: str) -> bool:
     """Whether a feed column fills an integer or decimal column."""
     return isinstance(FEED_FIELDS[column].data_type, NumericType)
 
 
-def without_token(column: str) -> str:
-    """The field as it is, or null where it is empty or a missing-value token."""
-    return f"IF({column} IN ({_quoted('', *MISSING_TOKENS)}), NULL, {column})"
+def without_token(text: str) -> str:
+    """A field as it is, or null where it is empty or a missing-value token."""
+    return f"IF({text} IN ('', {_TOKENS}), NULL, {text})"
+
+
+def trimmed(text: str) -> str:
+    """A field's whole text without surrounding white space."""
+    return f"btrim({text}, {_BLANKS})"
+
+
+def read_text(text: str, max_length: int | str | None = None) -> str:
+    """A field trimmed and cut to a length, if one is given; null where it is missing."""
+    # Trimming is the dearest step, and few texts need it.
+    is_tidy = f"{_starts_visibly(text)} AND NOT contains({_BLANKS}, substring({text}, -1))"
+    tidied = trimmed(text)
+    if max_length is not None:
+        is_tidy += f" AND octet_length({text}) <= {max_length}"
+        tidied = f"substring({tidied}, 1, {max_length})"
+    return f"CASE WHEN {text} IN ({_TOKENS}) THEN NULL WHEN {is_tidy} THEN {text} ELSE nullif({tidied}, '') END"
 
 
-def is_present(column: str) -> str:
-    """True unless the field is missing; false or null if it is."""
-    has_text = f"{_is_printable(column)} OR trim(LEADING {_BLANKS} FROM {column}) <> ''"
-    return f"({column} NOT IN ({_quoted(*MISSING_TOKENS)}) AND ({has_text}))"
+def is_present(text: str) -> str:
+    """True unless a field is missing; false or null if it is."""
+    has_text = f"{_starts_visibly(text)} OR trim(LEADING {_BLANKS} FROM {text}) <> ''"
+    return f"({text} NOT IN ({_TOKENS}) AND ({has_text}))"
 
 
-def is_parsed(column: str) -> str:
+def is_parsed(column: str, text: str | None = None) -> str:
     """True unless the field is missing or unreadable; false or null if it is."""
+    text = text or column
     if is_number(column):
-        return f"({column} RLIKE r'{_NUMBER}')"
+        return f"({text} RLIKE r'{_NUMBER}')"
     if FEED_FIELDS[column].data_type == TIME:
-        return f"({read_value(column)} IS NOT NULL)"
-    return is_present(column)
+        return f"({_read_time(text)} IS NOT NULL)"
+    return is_present(text)
 
 
-def read_value(column: str) -> str:
+def read_value(column: str, text: str | None = None) -> str:
     """The field as its warehouse type. Where it is missing or unreadable: null, or false for a flag.
 
     Integers are truncated toward zero and decimals rounded half away from zero, exactly, however
     many digits they have. A number beyond its clamp or its type becomes the nearest one within, and
     text is cut to its limit.
     """
-    field = FEED_FIELDS[column]
+    field, text = FEED_FIELDS[column], text or column
     if field.data_type == TEXT:
-        # Trimming is the dearest step, and few texts need it.
-        is_tidy = f"{_is_printable(column)} AND {_is_printable(f'substring({column}, -1)')}"
-        fits = f"octet_length({column}) <= {field.max_length}"
-        fitted = f"substring({trimmed(column)}, 1, {field.max_length})"
-        return f"IF({is_present(column)}, IF({fits} AND {is_tidy}, {column}, {fitted}), NULL)"
+        return read_text(text, field.max_length)
     if field.data_type == FLAG:
-        return f"coalesce({column} RLIKE r'{_TRUE}', false)"
+        return f"coalesce({text} RLIKE r'{_TRUE}', false)"
     if field.data_type == TIME:
-        # The cast ignores ASCII white space by itself.
-        text = f"IF(length({column}) = octet_length({column}), {column}, {trimmed(column)})"
-        return f"IF({column} RLIKE r'{_TIME}', try_cast({text} AS TIMESTAMP_NTZ), NULL)"
+        return _read_time(text)
+    return _read_number(column, text)
 
-    sql_type = field.data_type.simpleString()
-    low, high = (f"CAST('{bound}' AS {sql_type})" for bound in _allowed_range(column))
-    # Most numbers are short and plain, and Spark's own cast reads those exactly.
-    fraction = r"(?:\.\d{1,9}+)?+" if isinstance(field.data_type, DecimalType) else ""
-    is_plain = rf"{column} RLIKE r'\A-?+\d{{1,{_whole_digits(column) - 1}}}+{fraction}\z'"
-    plain = f"least(greatest(try_cast({column} AS {sql_type}), {low}), {high})"
-    other = _on_number(column, f"CAST(least(greatest(number, {low}), {high}) AS {sql_type})")
-    return f"CASE WHEN {is_plain} THEN {plain} WHEN {is_parsed(column)} THEN {other} END"
+
+def nearest_double(column: str) -> str:
+    """A number as it was sent, neither clamped nor fitted; null where missing or unreadable."""
+    return f"IF({is_parsed(column)}, {_cast_padded(column, 'DOUBLE')}, NULL)"
 
 
-def trimmed(column: str) -> str:
-    """The field's whole text without surrounding white space."""
-    return f"btrim({column}, {_BLANKS})"
+def clamped(column: str) -> str:
+    """A column of parsed numbers, moved into its plausible range. Null stays null."""
+    sides = [(beyond, bound) for beyond, bound in zip("<>", _clamp(column)) if bound is not None]
+    cases = " ".join(f"WHEN {column} {beyond} {bound} THEN {bound}" for beyond, bound in sides)
+    return f"CASE {cases} ELSE {column} END" if sides else column
 
 
-def is_raised(column: str) -> str:
+def is_raised(column: str, text: str | None = None) -> str:
     """Whether a readable number lies below its clamp, which is always zero."""
+    text = text or column
     if column not in CLAMPS:
         return "false"
-    return rf"(contains({column}, '-') AND {column} RLIKE r'\A{_PADDING}-[0.]*[1-9]')"
+    return rf"(contains({text}, '-') AND {text} RLIKE r'\A{_PADDING}-[0.]*[1-9]')"
 
 
-def is_lowered(column: str) -> str:
+def is_lowered(column: str, text: str | None = None) -> str:
     """Whether a readable number lies above its clamp, be it by less than a double can show."""
-    high = CLAMPS.get(column, (None, None))[1]
+    text, high = text or column, _clamp(column)[1]
     if high is None:
         return "false"
-    near = f"try_cast({trimmed(column)} AS DOUBLE)"
+    near = _cast_padded(text, "DOUBLE")
     more_digits = rf"\A{_PADDING}[+0]*{str(high).rstrip('0')}0*[1-9]"
-    has_more_digits = f"replace({column}, '.', '') RLIKE r'{more_digits}'"
+    has_more_digits = f"replace({text}, '.', '') RLIKE r'{more_digits}'"
     return f"({near} >= {high} AND ({near} > {high} OR {has_more_digits}))"
 
 
-def may_exceed_type(column: str) -> str:
+def may_exceed_type(column: str, text: str | None = None) -> str:
     """A cheap test on a text or number that holds at least wherever :func:`exceeds_type` does."""
+    text = text or column
     if not is_number(column):
-        return f"octet_length({column}) > {FEED_FIELDS[column].max_length}"
-    if None not in CLAMPS.get(column, (None, None)):
+        return f"octet_length({text}) > {FEED_FIELDS[column].max_length}"
+    if None not in _clamp(column):
         return "false"
-    has_exponent = f"contains({column}, 'e') OR contains({column}, 'E')"
-    return f"(octet_length({column}) >= {_whole_digits(column)} OR {has_exponent})"
+    has_exponent = f"contains({text}, 'e') OR contains({text}, 'E')"
+    return f"(octet_length({text}) >= {_whole_digits(column)} OR {has_exponent})"
 
 
-def exceeds_type(column: str) -> str:
+def exceeds_type(column: str, text: str | None = None) -> str:
     """True if a text or number, once clamped and cut to its places, does not fit its column."""
-    if not is_number(column):
-        return f"length({trimmed(column)}) > {FEED_FIELDS[column].max_length}"
-    sides = zip("<>", _type_range(column), CLAMPS.get(column, (None, None)))
-    tests = [f"number {beyond} {bound}BD" for beyond, bound, clamp in sides if clamp is None]
-    is_suspect = f"{may_exceed_type(column)} AND {is_parsed(column)}"
-    return f"IF({is_suspect}, {_on_number(column, ' OR '.join(tests) or 'false')}, false)"
+    text = text or column
+    if is_number(column):
+        sides = zip("<>", _type_range(column), _clamp(column))
+        tests = [f"number {beyond} {bound}BD" for beyond, bound, clamp in sides if clamp is None]
+        is_outside = _on_exact_number(column, text, " OR ".join(tests) or "false")
+        is_too_much = f"IF({is_parsed(column, text)}, {is_outside}, false)"
+    else:
+        is_too_much = f"length({trimmed(text)}) > {FEED_FIELDS[column].max_length}"
+    return f"IF({may_exceed_type(column, text)}, {is_too_much}, false)"
+
 
+def _read_time(text: str) -> str:
+    return f"IF({text} RLIKE r'{_TIME}', {_cast_padded(text, 'TIMESTAMP_NTZ')}, NULL)"
 
-def _on_number(column: str, result: str) -> str:
-    """Evaluate SQL on ``number``: a readable field cut exactly to its type's places.
+
+def _read_number(column: str, text: str) -> str:
+    data_type = FEED_FIELDS[column].data_type
+    sql_type = data_type.simpleString()
+    low, high = (
+        f"CAST('{bound if clamp is None else clamp}' AS {sql_type})"
+        for bound, clamp in zip(_type_range(column), _clamp(column))
+    )
+    # Most numbers are short and plain, and Spark's own cast reads those exactly.
+    fraction = r"(?:\.\d{1,9}+)?+" if isinstance(data_type, DecimalType) else ""
+    is_plain = rf"{text} RLIKE r'\A-?+\d{{1,{_whole_digits(column) - 1}}}+{fraction}\z'"
+    plain = f"try_cast({text} AS {sql_type})"
+    if column in CLAMPS:
+        plain = f"least(greatest({plain}, {low}), {high})"
+    other = _on_exact_number(column, text, f"CAST(least(greatest(number, {low}), {high}) AS {sql_type})")
+    return f"CASE WHEN {is_plain} THEN {plain} WHEN {is_parsed(column, text)} THEN {other} END"
+
+
+def _on_exact_number(column: str, text: str, result: str) -> str:
+    """Evaluate the SQL ``result`` on ``number``: a readable field cut exactly to its type's places.
 
     The nearest double keeps absurd exponents from the exact arithmetic: what is tiny becomes 0, and
-    what is beyond every type becomes 1e19 with its sign.
+    what is beyond every type stays just beyond them.
     """
     data_type = FEED_FIELDS[column].data_type
     if isinstance(data_type, DecimalType):
-        exact = f"try_cast(text AS DECIMAL({20 + data_type.scale}, {data_type.scale}))"
+        exact = f"try_cast(digits AS DECIMAL({20 + data_type.scale}, {data_type.scale}))"
     else:
-        mantissa = "substring_index(text, 'E', 1)"
-        exponent = "try_cast(split_part(text || 'E0', 'E', 2) AS INT)"
+        # A cast would round, so the digits after the point are cut off as text.
+        mantissa = "substring_index(digits, 'E', 1)"
+        exponent = "try_cast(split_part(digits || 'E0', 'E', 2) AS INT)"
         point = f"length(substring_index({mantissa}, '.', 1)) + {exponent}"
         exact = f"try_cast(rpad(replace({mantissa}, '.', ''), {point}, '0') || '.0' AS DECIMAL(20))"
-    number = f"""CASE WHEN abs(double(text)) < 1e-9 THEN 0
-        WHEN abs(double(text)) > 1e19 THEN IF(startswith(text, '-'), -{10**19}, {10**19})
+    number = f"""CASE WHEN abs(double(digits)) < 1e-9 THEN 0
+        WHEN double(digits) > {_BEYOND_ALL_TYPES} THEN {_BEYOND_ALL_TYPES}
+        WHEN double(digits) < -{_BEYOND_ALL_TYPES} THEN -{_BEYOND_ALL_TYPES}
         ELSE {exact} END"""
     # The lambdas name intermediate values. They also make Spark compile the projection as many
     # small methods; fused into its stage, it would be one too large for the JVM to compile.
-    texts = f"array(upper({trimmed(column)}))"
-    return f"transform(transform({texts}, text -> {number}), number -> {result})[0]"
+    numbers = f"transform(array(upper({trimmed(text)})), digits -> {number})"
+    return f"transform({numbers}, number -> {result})[0]"
+
+
+def _cast_padded(text: str, sql_type: str) -> str:
+    """A cast ignores ASCII white space by itself, so only other texts need trimming."""
+    return f"try_cast(IF(length({text}) = octet_length({text}), {text}, {trimmed(text)}) AS {sql_type})"
 
 
-def _is_printable(text: str) -> str:
-    """Whether a text starts with a visible ASCII character."""
+def _starts_visibly(text: str) -> str:
     return f"({text} >= '!' AND {text} <= '~')"
 
 
+def _clamp(column: str) -> tuple[int | None, int | None]:
+    return CLAMPS.get(column, (None, None))
+
+
 def _type_range(column: str) -> tuple[Decimal | int, Decimal | int]:
     data_type = FEED_FIELDS[column].data_type
     if isinstance(data_type, DecimalType):
@@ -177,14 +231,5 @@ def _type_range(column: str) -> tuple[Decimal | int, Decimal | int]:
     return -(2**bits), 2**bits - 1
 
 
-def _allowed_range(column: str) -> list[Decimal | int]:
-    clamps = CLAMPS.get(column, (None, None))
-    return [bound if clamp is None else clamp for bound, clamp in zip(_type_range(column), clamps)]
-
-
 def _whole_digits(column: str) -> int:
     return len(str(int(_type_range(column)[1])))
-
-
-def _quoted(*words: str) -> str:
-    return ", ".join(f"'{word}'" for word in words)

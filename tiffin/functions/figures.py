@@ -24,12 +24,16 @@ def rounded_ratio(numerator: str, denominator: str, places: int = 2) -> str:
 
 @dataclass(frozen=True)
 class Part:
-    """A partial aggregate: its column, its SQL over rows, and the function that merges it."""
+    """A partial aggregate: a SQL function of an input column, and the function that merges it."""
 
-    name: str
-    over_rows: str
+    function: str
+    column: str
     merged_by: str = "sum"
 
+    @property
+    def name(self) -> str:
+        return "_rows" if self.column == "*" else f"_{self.function}_{self.column}"
+
 
 @dataclass(frozen=True)
 class Figure:
@@ -41,13 +45,12 @@ class Figure:
 
 def row_count() -> Figure:
     """The number of rows; 0 for a group that an outer join left without any."""
-    return Figure((Part("_rows", "count(*)"),), "coalesce(_rows, 0)")
+    return _count(Part("count", "*"))
 
 
 def true_count(flag: str) -> Figure:
     """The number of rows on which a boolean column is true."""
-    part = Part(f"_true_{flag}", f"count_if({flag})")
-    return Figure((part,), f"coalesce({part.name}, 0)")
+    return _count(Part("count_if", flag))
 
 
 def total(column: str) -> Figure:
@@ -67,26 +70,30 @@ def largest(column: str) -> Figure:
 
 def mean(column: str, places: int = 2) -> Figure:
     """The exact mean of the non-null values, rounded half away from zero."""
-    summed = Part(f"_sum_{column}", f"sum({column})")
-    counted = Part(f"_count_{column}", f"count({column})")
+    summed, counted = Part("sum", column), Part("count", column)
     return Figure((summed, counted), rounded_ratio(summed.name, counted.name, places))
 
 
+def _count(part: Part) -> Figure:
+    return Figure((part,), f"coalesce({part.name}, 0)")
+
+
 def _self_merging(function: str, column: str) -> Figure:
-    part = Part(f"_{function}_{column}", f"{function}({column})", function)
+    part = Part(function, column, merged_by=function)
     return Figure((part,), f"CAST({part.name} AS DOUBLE)")
 
 
 class Figures:
-    """The named figures of one report, in output order."""
+    """The named figures of one report, in output order. ``inputs`` are the columns that they read."""
 
     def __init__(self, **figures: Figure):
         self._figures = figures
         self._parts = list(dict.fromkeys(p for figure in figures.values() for p in figure.parts))
+        self.inputs = {part.column for part in self._parts}
 
     def partial_sql(self) -> list[str]:
         """The SQL that aggregates rows into parts."""
-        return [f"{part.over_rows} AS {part.name}" for part in self._parts]
+        return [f"{part.function}({part.column}) AS {part.name}" for part in self._parts]
 
     def merge_sql(self) -> list[str]:
         """The SQL that combines rows of parts."""

@@ -51,13 +51,17 @@ def merge_spellings(
     return merged.where("_occurs").drop("_occurs", *keys)
 
 
-def summarize_by_labels(
-    rows: DataFrame, labels: Sequence[str], figures: Figures, spelled_in: Sequence[DataFrame] = ()
+def combine_by_labels(
+    partials: DataFrame, labels: Sequence[str], figures: Figures, spelled_in: Sequence[DataFrame] = ()
 ) -> DataFrame:
+    """The figures per combination of labels, from rows of parts per combination of spellings."""
+    return figures.finish(merge_spellings(partials, labels, figures, spelled_in), *labels)
+
+
+def summarize_by_labels(rows: DataFrame, labels: Sequence[str], figures: Figures) -> DataFrame:
     """The figures per combination of labels, null being a label of its own.
 
     Rows are first aggregated as they are spelled, so case and accents are folded once per distinct
     spelling rather than once per row.
     """
-    merged = merge_spellings(figures.partial(rows, *labels), labels, figures, spelled_in)
-    return figures.finish(merged, *labels)
+    return combine_by_labels(figures.partial(rows, *labels), labels, figures)

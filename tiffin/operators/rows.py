@@ -3,7 +3,7 @@
 import json
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -30,41 +30,59 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -
     """A frame of a few rows of text, numbers and flags, read without starting Python workers."""
     schema = StructType.fromDDL(columns)
     text = json.dumps([dict(zip(schema.names, row)) for row in rows])
-    return spark.range(1, numPartitions=1).select(
-        F.inline(F.from_json(F.lit(text), ArrayType(schema)))
-    )
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(schema))))
 
 
 def is_among(column: str, values: Sequence[str | int]) -> Column:
     """Like ``isin`` for texts or integers, but a long list reaches Spark in one call."""
     literals = [
-        f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value:d}L"
-        for value in values
+        f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value:d}L" for value in values
     ]
     return F.expr(f"{column} IN ({', '.join(literals)})" if literals else "false")
 
 
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row of ``table_name`` and ``n_rows`` per table, all counted in a single stage."""
-    tagged = union_all(rows.selectExpr(f"{i} AS table_no") for i, rows in enumerate(tables.values()))
-    counts = tagged.selectExpr(*(f"count_if(table_no = {i})" for i in range(len(tables))))
-    return counts.toDF(*tables).unpivot([], None, "table_name", "n_rows")
+    return count_per_key(tables).unpivot([], None, "table_name", "n_rows")
+
+
+def count_per_key(frames: Mapping[str, DataFrame], *keys: str) -> DataFrame:
+    """One row per key that any frame has, with its number of rows in each, under that frame's name.
+
+    This is a full outer join of the counts in one shuffle, and a hot key is summed up before it.
+    """
+    tagged = union_all(rows.selectExpr(*keys, f"{i} AS _frame") for i, rows in enumerate(frames.values()))
+    counts = [F.expr(f"count_if(_frame = {i}) AS `{name}`") for i, name in enumerate(frames)]
+    return tagged.groupBy(*keys).agg(*counts)
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The first row of each key in the given order.
+def per_key(*keys: str) -> WindowSpec:
+    """A window over the rows of each key.
+
+    Leading with the key's hash lets the sort compare one number instead of long, alike ids.
+    """
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
+
+
+def keep_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The row of each key that is first by a column.
 
     Spark also applies this limit before the shuffle, so a hot key sends one row per input task.
-    Leading with the key's hash lets the sorts compare one number instead of long, alike ids.
+    The other columns travel as one struct, which each step copies whole instead of field by field.
     """
-    per_key = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
-    return rows.withColumn("_nth", F.row_number().over(per_key)).where("_nth = 1").drop("_nth")
+    others = [column for column in rows.columns if column not in (*keys, order)]
+    return (
+        rows.selectExpr(*keys, order, f"struct({', '.join(others)}) AS _others")
+        .withColumn("_nth", F.row_number().over(per_key(*keys).orderBy(order)))
+        .where("_nth = 1")
+        .selectExpr(*(f"_others.{column}" if column in others else column for column in rows.columns))
+    )
 
 
-def narrowed(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def narrowed(stored: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
     """The stored rows whose key occurs in a batch.
 
     Spark cannot broadcast the left side of an anti or outer join, so joining a small batch to a
     large table shuffles the whole table. This semi join can use a broadcast and only scans it.
     """
-    return stored.join(batch.select(key).distinct(), key, "left_semi")
+    return stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")

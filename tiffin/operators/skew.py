@@ -1,11 +1,11 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and windows that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.rows import is_among
+from tiffin.operators.rows import is_among, per_key
 
 # The session setting for the number of rows from which a key counts as hot, and its default.
 HOT_KEY_ROWS = "spark.tiffin.hotKeyRows"
@@ -17,7 +17,7 @@ _MAX_SALTS = 2_000
 
 
 def hot_keys(rows: DataFrame, column: str) -> list:
-    """The values of a column that are too frequent for one task, judged on a sample.
+    """The values of a column or SQL expression that are too frequent for one task, judged on a sample.
 
     The list only steers how work is spread, never the result. A key that is not on it, being too
     rare or outside the heaviest thousand, takes the ordinary path.
@@ -25,15 +25,14 @@ def hot_keys(rows: DataFrame, column: str) -> list:
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     heaviest = (
-        rows.select(column)
-        .sample(fraction, seed=0)
-        .groupBy(column)
-        .count()
-        .where(f"{column} IS NOT NULL AND count >= {hot_rows * fraction}")
-        .orderBy(F.desc("count"))
+        rows.sample(fraction, seed=0)
+        .groupBy(F.expr(column).alias("key"))
+        .agg(F.count(F.expr(column)).alias("n_sampled"))
+        .where(F.col("n_sampled") >= hot_rows * fraction)
+        .orderBy(F.desc("n_sampled"))
         .take(_MAX_HOT_KEYS)
     )
-    return [row[column] for row in heaviest]
+    return [row.key for row in heaviest]
 
 
 def salted_join(
@@ -80,6 +79,21 @@ def join_children(
     return repeated.join(salted, [key, "_salt"], "left").where(~is_spare_copy).drop("_salt")
 
 
+def with_least(rows: DataFrame, key: str, value: str, name: str, hot: Sequence) -> DataFrame:
+    """Add the column ``name``: the least ``value`` among all rows of the row's non-null key.
+
+    Ordinary keys take a window. The rows of ``hot`` keys are not shuffled at all: their least
+    values, one per listed key, are broadcast to them.
+    """
+    least = F.min(value).over(per_key(key))
+    if not hot:
+        return rows.withColumn(name, least)
+    is_hot = is_among(key, hot)
+    crowded = rows.where(is_hot)
+    per_hot_key = F.broadcast(crowded.groupBy(key).agg(F.min(value).alias(name)))
+    return rows.where(~is_hot).withColumn(name, least).unionByName(crowded.join(per_hot_key, key))
+
+
 def _add_salts(
     many: DataFrame, one: DataFrame, key: str, spread_by: str, hot: Sequence
 ) -> tuple[DataFrame, DataFrame]:

@@ -28,12 +28,16 @@ DEFAULTS = {
 }
 
 
+def value_or_default(column: str, text: str | None = None) -> str:
+    """SQL for a field's typed value, or for its column's default where it has none."""
+    value = fields.read_value(column, text)
+    return f"coalesce({value}, {DEFAULTS[column]})" if column in DEFAULTS else value
+
+
 def read_fields(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace the named raw fields by their typed values, or by the column's default."""
-    values = {column: fields.read_value(column) for column in columns}
-    for column in values.keys() & DEFAULTS.keys():
-        values[column] = f"coalesce({values[column]}, {DEFAULTS[column]})"
-    return feed.selectExpr(*(f"{values.get(name, name)} AS {name}" for name in feed.columns))
+    values = [f"{value_or_default(name)} AS {name}" if name in columns else name for name in feed.columns]
+    return feed.selectExpr(*values)
 
 
 def valid_rows(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -41,24 +45,21 @@ def valid_rows(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     return read_fields(feed.where(IS_VALID).selectExpr("src_pos", *columns), columns)
 
 
-def first_per_order(
-    valid: DataFrame, columns: Sequence[str] = FEED_COLUMNS, within: Sequence[str] = ()
-) -> DataFrame:
-    """Turn valid raw rows into clean ones. Fields are parsed only after the repeats are gone."""
-    others = [column for column in columns if column != "order_id"]
-    keyed = read_fields(valid.selectExpr("src_pos", *within, "order_id", *others), ["order_id"])
-    first = keep_first(keyed, ["order_id", *within], ["src_pos"])
-    return read_fields(first.selectExpr("src_pos", *within, *columns), others)
+def first_raw_rows(feed: DataFrame, columns: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """The first valid row of each order: ``src_pos``, the read ``order_id`` and the raw columns."""
+    valid = feed.where(IS_VALID).selectExpr("src_pos", *within, "order_id", *columns)
+    return keep_first(read_fields(valid, ["order_id"]), ["order_id", *within], "src_pos")
 
 
-def clean_rows(
-    feed: DataFrame, columns: Sequence[str] = FEED_COLUMNS, within: Sequence[str] = ()
-) -> DataFrame:
-    """The clean rows of a feed, with ``src_pos`` and the named columns.
+def clean_rows(feed: DataFrame, columns: Sequence[str] = FEED_COLUMNS, within: Sequence[str] = ()) -> DataFrame:
+    """The clean rows of a feed, with ``src_pos`` and the named columns, in a single shuffle.
 
-    Each value of the ``within`` columns, such as ``batch_no``, is cleaned as a feed of its own.
+    Fields are parsed only after the repeats are gone. Each value of the ``within`` columns, such as
+    ``batch_no``, is cleaned as a feed of its own.
     """
-    return first_per_order(feed.where(IS_VALID), columns, within)
+    others = [column for column in columns if column != "order_id"]
+    first = first_raw_rows(feed, others, within)
+    return read_fields(first.selectExpr("src_pos", *within, *columns), others)
 
 
 def funnel(feed: DataFrame) -> DataFrame:

@@ -1,13 +1,25 @@
 """What cleaning, loading, auditing and maintenance return, stated in DuckDB SQL."""
 
 from tiffin.analytics.duckdb_sql import REVENUE
-from tiffin.functions.duckdb_sql import fitted, key, mean, parsed, scaled, shown, text, type_range
+from tiffin.functions.duckdb_sql import (
+    clamped,
+    fitted,
+    key,
+    mean,
+    nearest_double,
+    parsed,
+    scaled,
+    shown,
+    text,
+    type_range,
+)
 from tiffin.functions.fields import CLAMPS, MISSING_TOKENS, is_number
 from tiffin.schema import FEED_COLUMNS, FEED_FIELDS, FLAG, FOREIGN_KEYS, LOOKUPS, TABLES, TEXT
 
 _KEYS = ("order_id", "customer_id", "restaurant_id", "order_time")
 _TEXTS = [column for column, field in FEED_FIELDS.items() if field.data_type == TEXT]
 _FLAGS = [column for column, field in FEED_FIELDS.items() if field.data_type == FLAG]
+_NUMBERS = list(filter(is_number, FEED_COLUMNS))
 _DEFAULTS = {
     "order_value": "0::DECIMAL(10, 2)",
     **dict.fromkeys(("delivery_method", "food_item", "route_type"), "'unknown'"),
@@ -90,6 +102,28 @@ _WITH_MERGED = WITH_CLEAN + "".join(
 
 CLEAN_FEED = f"{WITH_CLEAN} SELECT * FROM clean"
 
+TRIMMED_FIELDS = f"{WITH_CLEAN} SELECT * FROM trimmed"
+
+PARSED_TIMES = f"{WITH_CLEAN} SELECT src_pos, order_time, delivery_time FROM parsed"
+
+PARSED_NUMBERS = f"""{WITH_CLEAN}
+SELECT src_pos, {', '.join(f'{nearest_double(c)} AS {c}' for c in _NUMBERS)} FROM trimmed
+"""
+
+CLAMPED_NUMBERS = f"SELECT src_pos, {', '.join(f'{clamped(c)} AS {c}' for c in CLAMPS)} FROM ({PARSED_NUMBERS})"
+
+FITTED_NUMBERS = f"""{WITH_CLEAN}
+SELECT src_pos, {', '.join(f'{fitted(c)} AS {c}' for c in _NUMBERS)} FROM parsed
+"""
+
+PARSED_FLAGS = f"{WITH_CLEAN} SELECT src_pos, {', '.join(_FLAGS)} FROM typed"
+
+FILLED_DEFAULTS = f"{WITH_CLEAN} SELECT src_pos, order_value, delivery_method, food_item, route_type FROM typed"
+
+VALID_KEYS = f"{WITH_CLEAN} SELECT src_pos, {', '.join(_KEYS)} FROM valid"
+
+FIRST_KEYS = f"{WITH_CLEAN} SELECT src_pos, {', '.join(_KEYS)} FROM clean"
+
 CLEAN_FUNNEL = f"""{WITH_CLEAN}
 SELECT n_in, n_in - n_valid AS n_missing_key, n_valid - n_out AS n_duplicate, n_out
 FROM (SELECT (SELECT count(*) FROM typed) AS n_in, (SELECT count(*) FROM valid) AS n_valid,
@@ -136,7 +170,7 @@ OVERSIZED_VALUES = WITH_CLEAN + " UNION ALL ".join(
         *((c, "length", f"length({c}) > {FEED_FIELDS[c].max_length}") for c in _TEXTS),
         *(
             (c, "range", f"{scaled(c)} NOT BETWEEN {' AND '.join(type_range(c))}")
-            for c in filter(is_number, FEED_COLUMNS)
+            for c in _NUMBERS
         ),
     )
 )
@@ -181,6 +215,19 @@ MERGED_ORDER_ITEMS = f"{_WITH_MERGED} SELECT * FROM merged_wh_order_items"
 MERGED_DELIVERIES = f"{_WITH_MERGED} SELECT * FROM merged_wh_deliveries"
 MERGED_FEEDBACK = f"{_WITH_MERGED} SELECT * FROM merged_wh_feedback"
 
+ASSIGNED_IDS = f"""{_WITH_MERGED}
+SELECT 'wh_locations' AS table_name, location_id AS id, city AS subject FROM merged_wh_locations WHERE is_new
+UNION ALL SELECT 'wh_cuisines', cuisine_id, cuisine_name FROM merged_wh_cuisines WHERE is_new
+UNION ALL SELECT 'wh_routes', route_id, route_name FROM merged_wh_routes WHERE is_new
+UNION ALL SELECT 'wh_order_items', order_item_id, order_id FROM merged_wh_order_items WHERE is_new
+"""
+
+APPENDED_COUNTS = f"""{WITH_CLEAN}
+SELECT 'wh_orders' AS table_name, count(*) AS n_offered, count(*) AS n_after FROM clean
+"""
+
+INSERTED_ORDERS = f"{WITH_CLEAN} {_NEW_ROWS['wh_orders']}"
+
 FIRST_LOAD_COUNTS = WITH_CLEAN + " UNION ALL ".join(
     f"SELECT '{table}' AS table_name, count(DISTINCT {offered}) AS n_rows FROM clean"
     for table, offered in _OFFERED.items()

@@ -1,14 +1,24 @@
 """Reports on what cleaning would drop, change or cut in a raw feed."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions import fields
 from tiffin.functions.labels import label_key
-from tiffin.operators.rows import keep_first, union_all
-from tiffin.operators.skew import salted_join
-from tiffin.plans.cleaning import KEY_COLUMNS, clean_rows, valid_rows
-from tiffin.plans.normalizing import resolve_names
+from tiffin.operators.rows import union_all
+from tiffin.operators.skew import hot_keys, with_least
+from tiffin.plans.cleaning import (
+    KEY_COLUMNS,
+    clean_rows,
+    first_raw_rows,
+    read_fields,
+    valid_rows,
+    value_or_default,
+)
+from tiffin.plans.lookups import resolve_names
 from tiffin.schema import FEED_COLUMNS, FEED_FIELDS, FLAG, LOOKUPS, ORDERS, TABLES, TEXT
 from tiffin.sources.feeds import read_order_feed
 from tiffin.sources.scratch import Scratch
@@ -19,7 +29,7 @@ REJECTED_ROWS = "rejected_rows"
 
 _TEXT_COLUMNS = [column for column, field in FEED_FIELDS.items() if field.data_type == TEXT]
 _LABEL_COLUMNS = [column for column in _TEXT_COLUMNS if column not in KEY_COLUMNS]
-_COERCED_COLUMNS = [c for c, field in FEED_FIELDS.items() if field.data_type not in (TEXT, FLAG)]
+_COERCED_COLUMNS = [column for column, field in FEED_FIELDS.items() if field.data_type not in (TEXT, FLAG)]
 _OUTCOMES = ("n_missing", "n_unreadable", "n_raised", "n_lowered", "n_ok")
 
 
@@ -31,78 +41,79 @@ def quarantine_rejected_rows(feed: DataFrame, location: str) -> DataFrame:
     """
     gaps = ", ".join(f"IF({fields.is_parsed(column)}, NULL, '{column}')" for column in KEY_COLUMNS)
     with Scratch(feed.sparkSession) as scratch:
-        keys = scratch.keep(
-            feed.selectExpr(
-                "src_pos",
-                f"{fields.read_value('order_id')} AS order_id",
-                f"nullif(concat_ws(',', {gaps}), '') AS missing_columns",
-            )
-        )
-        valid = keys.where("missing_columns IS NULL")
-        repeated = (
-            valid.groupBy("order_id")
-            .agg(F.min("src_pos").alias("kept_src_pos"), F.count("*").alias("n_rows"))
-            .where("n_rows > 1")
+        checked = feed.selectExpr("src_pos", "order_id", f"concat_ws(',', {gaps}) AS missing_columns")
+        keys = scratch.keep(read_fields(checked, ["order_id"]))
+        invalid = keys.where("missing_columns <> ''").withColumn("reason", F.lit("missing_key"))
+        valid = keys.where("missing_columns = ''").drop("missing_columns")
+        duplicates = (
+            with_least(valid, "order_id", "src_pos", "kept_src_pos", hot_keys(valid, "order_id"))
+            .where("src_pos > kept_src_pos")
+            .withColumn("reason", F.lit("duplicate"))
         )
-        duplicates = salted_join(valid, repeated, "order_id", spread_by="src_pos")
-        verdicts = union_all(
-            [keys.where("missing_columns IS NOT NULL"), duplicates.where("src_pos > kept_src_pos")]
-        ).selectExpr(
-            "src_pos",
-            "order_id",
-            "IF(missing_columns IS NULL, 'duplicate', 'missing_key') AS reason",
-            "missing_columns",
-            "kept_src_pos",
+        verdicts = union_all([invalid, duplicates]).select(
+            "src_pos", "order_id", "reason", "missing_columns", "kept_src_pos"
         )
         # Written verdicts have a known size: while they are few, the wide raw rows are not shuffled.
-        raw = feed.selectExpr("src_pos", f"struct({', '.join(FEED_COLUMNS)}) AS raw")
+        raw = feed.select("src_pos", F.struct(*FEED_COLUMNS).alias("raw"))
         return publish_table(scratch.keep(verdicts).join(raw, "src_pos"), location, REJECTED_ROWS)
 
 
 def count_coercions(feed: DataFrame) -> DataFrame:
     """Per batch and number or time column: the fields missing, unreadable, clamped and fine."""
-    outcomes = [
-        f"""CASE WHEN {fields.is_parsed(column)}
-            THEN IF({fields.is_raised(column)}, 2, IF({fields.is_lowered(column)}, 3, 4))
-            WHEN {fields.is_present(column)} THEN 1 ELSE 0 END"""
-        for column in _COERCED_COLUMNS
-    ]
-    counted = (
-        feed.selectExpr("batch_no", f"posexplode(array({', '.join(outcomes)})) AS (column_no, outcome)")
+    columns = _COERCED_COLUMNS
+    missing, unreadable, raised, lowered, fine = range(len(_OUTCOMES))
+    if_parsed = (
+        F.when(_by_column(columns, fields.is_raised), raised)
+        .when(_by_column(columns, fields.is_lowered), lowered)
+        .otherwise(fine)
+    )
+    outcome = (
+        F.when(_by_column(columns, fields.is_parsed), if_parsed)
+        .when(F.expr(fields.is_present("text")), unreadable)
+        .otherwise(missing)
+    )
+    return (
+        _one_row_per_field(feed, columns, "batch_no")
+        .withColumn("outcome", outcome)
         .groupBy("batch_no", "column_no")
-        .agg(*(F.expr(f"count_if(outcome = {i}) AS {name}") for i, name in enumerate(_OUTCOMES)))
+        .agg(*(F.count_if(F.col("outcome") == i).alias(name) for i, name in enumerate(_OUTCOMES)))
+        .select("batch_no", _pick(columns).alias("column_name"), *_OUTCOMES)
     )
-    column_name = F.lit(_COERCED_COLUMNS)[F.col("column_no")].alias("column_name")
-    return counted.select("batch_no", column_name, *_OUTCOMES)
 
 
 def count_required_gaps(feed: DataFrame) -> DataFrame:
     """Per feed column that fills a required one: its gaps, the first, and what a load does."""
-    required = [column for column, field in FEED_FIELDS.items() if field.required]
-    gaps = feed.selectExpr(
-        *(f"IF({fields.is_parsed(column)}, NULL, src_pos) AS {column}" for column in required)
+    columns = [column for column, field in FEED_FIELDS.items() if field.required]
+    is_gap = ~_by_column(columns, fields.is_parsed).eqNullSafe(True)
+    gaps = _one_row_per_field(feed, columns, "src_pos").where(is_gap)
+    every_column = feed.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id) AS column_no")
+    return (
+        union_all([gaps, every_column])
+        .groupBy("column_no")
+        .agg(F.count("src_pos").alias("n_null"), F.min("src_pos").alias("first_src_pos"))
+        .select(
+            _pick(columns).alias("column_name"),
+            _pick([_treatment(column) for column in columns]).alias("treatment"),
+            "n_null",
+            "first_src_pos",
+        )
     )
-    findings = [
-        f"""named_struct('column_name', '{column}', 'treatment', '{_treatment(column)}',
-            'n_null', count({column}), 'first_src_pos', min({column}))"""
-        for column in required
-    ]
-    return gaps.selectExpr(f"array({', '.join(findings)}) AS findings").select(F.inline("findings"))
 
 
 def find_oversized_values(feed: DataFrame) -> DataFrame:
     """The feed values too long or large for their column, which a load cuts without notice."""
     columns = [*_TEXT_COLUMNS, *filter(fields.is_number, FEED_COLUMNS)]
+    violations = ["range" if fields.is_number(column) else "length" for column in columns]
     suspects = feed.where(" OR ".join(map(fields.may_exceed_type, columns)))
-    findings = [
-        f"""named_struct('column_name', '{column}',
-            'violation', '{"range" if fields.is_number(column) else "length"}',
-            'value', IF({fields.exceeds_type(column)}, {fields.trimmed(column)}, NULL))"""
-        for column in columns
-    ]
     return (
-        suspects.selectExpr("src_pos", f"inline(array({', '.join(findings)}))")
-        .where("value IS NOT NULL")
+        _one_row_per_field(suspects, columns, "src_pos")
+        .where(_by_column(columns, fields.exceeds_type))
+        .select(
+            "src_pos",
+            _pick(columns).alias("column_name"),
+            _pick(violations).alias("violation"),
+            F.expr(fields.trimmed("text")).alias("value"),
+        )
         .withColumn("n_chars", F.length("value"))
     )
 
@@ -111,17 +122,18 @@ def map_spellings(feed: DataFrame, tables: Tables) -> DataFrame:
     """Every spelling of every label in the clean rows, with the one spelling that stands for it.
 
     That is the stored name if a lookup has the label, and else its smallest spelling in the feed.
+    Fields are counted as they were sent, so each different text is cleaned only once.
     """
+    columns = _LABEL_COLUMNS
     found = (
-        clean_rows(feed, _LABEL_COLUMNS)
-        .unpivot([], _LABEL_COLUMNS, "column_name", "spelling")
-        .groupBy("column_name", "spelling")
-        .agg(F.count("spelling").alias("n_rows"))
+        _one_row_per_field(first_raw_rows(feed, columns), columns)
+        .groupBy("column_no", "text")
+        .count()
+        .groupBy(_pick(columns).alias("column_name"), _by_column(columns, value_or_default).alias("spelling"))
+        .agg(F.sum("count").alias("n_rows"))
     )
     stored = [
-        tables[table].selectExpr(
-            f"'{lookup.feed_column}' AS column_name", f"{lookup.name_column} AS stored_name"
-        )
+        tables[table].selectExpr(f"'{lookup.feed_column}' AS column_name", f"{lookup.name_column} AS stored_name")
         for table, lookup in LOOKUPS.items()
     ]
     label = Window.partitionBy("column_name", label_key("coalesce(spelling, stored_name)"))
@@ -129,7 +141,7 @@ def map_spellings(feed: DataFrame, tables: Tables) -> DataFrame:
     return (
         union_all([found, *stored])
         .select("column_name", "spelling", canonical.alias("canonical"), "n_rows")
-        .where("n_rows > 0")
+        .where("spelling IS NOT NULL")
     )
 
 
@@ -144,34 +156,33 @@ def resolve_feed_names(feed: DataFrame, tables: Tables) -> DataFrame:
     return rows.select(*shown)
 
 
-def find_ignored_corrections(feed: DataFrame, orders: DataFrame, scratch: Scratch) -> DataFrame:
+def find_ignored_corrections(feed: DataFrame, orders: DataFrame) -> DataFrame:
     """The valid feed rows that differ from the version of their order that a load keeps.
 
     A load never updates, so these corrections would be lost. The version kept is the stored order,
-    or else the feed's first. The result reads from ``scratch``.
+    or else the feed's first.
     """
     columns = TABLES[ORDERS].columns
     compared = columns[1:]
-    offered = scratch.keep(valid_rows(feed, columns))
     # A stored order has no position, and nulls sort first.
-    kept = keep_first(union_all([orders, offered]), ["order_id"], ["src_pos"]).selectExpr(
-        "order_id",
-        "IF(src_pos IS NULL, 'stored', 'feed') AS kept_from",
-        f"struct({', '.join(compared)}) AS kept",
+    versions = union_all([orders, valid_rows(feed, columns)]).select(
+        "order_id", F.struct("src_pos", *compared).alias("offered")
     )
+    hot = hot_keys(feed, fields.read_value("order_id"))
     changes = []
     for column in compared:
         value = label_key if column in _LABEL_COLUMNS else F.col
-        changes.append(F.when(value(column) != value(f"kept.{column}"), column))
+        changes.append(F.when(value(f"offered.{column}") != value(f"kept.{column}"), column))
     return (
-        salted_join(offered, kept, "order_id", spread_by="src_pos")
+        with_least(versions, "order_id", "offered", "kept", hot)
+        .where("NOT offered.src_pos <=> kept.src_pos")
         .select(
-            "src_pos",
+            "offered.src_pos",
             "order_id",
-            "kept_from",
+            F.when(F.isnull("kept.src_pos"), "stored").otherwise("feed").alias("kept_from"),
             F.concat_ws(",", *changes).alias("changed_columns"),
             F.col("kept.order_value").alias("kept_value"),
-            F.col("order_value").alias("offered_value"),
+            F.col("offered.order_value").alias("offered_value"),
         )
         .where("changed_columns <> ''")
     )
@@ -209,8 +220,29 @@ def key_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def ignored_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`find_ignored_corrections` for the order feed and the orders in a folder."""
-    orders = open_tables(spark, folder)[ORDERS]
-    return find_ignored_corrections(read_order_feed(spark, folder), orders, Scratch(spark))
+    return find_ignored_corrections(read_order_feed(spark, folder), open_tables(spark, folder)[ORDERS])
+
+
+def _one_row_per_field(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
+    """Each field as ``text``, with the ``column_no`` of its column.
+
+    Checks on these rows are short. Repeated for every column, they would grow into generated code
+    too large for the JVM to compile.
+    """
+    return rows.select(*keep, F.posexplode(F.array(*columns)).alias("column_no", "text"))
+
+
+def _by_column(columns: Sequence[str], rule: Callable[[str, str], str]) -> Column:
+    """Apply to each ``text`` the rule for its column. Columns with the same rule share a branch."""
+    branches = defaultdict(list)
+    for number, column in enumerate(columns):
+        branches[rule(column, "text")].append(str(number))
+    cases = (f"WHEN column_no IN ({', '.join(numbers)}) THEN {sql}" for sql, numbers in branches.items())
+    return F.expr(f"CASE {' '.join(cases)} END")
+
+
+def _pick(values: list[str]) -> Column:
+    return F.lit(values)[F.col("column_no")]
 
 
 def _treatment(column: str) -> str:

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.functions import fields
 from tiffin.functions.labels import label_key
-from tiffin.operators.rows import literal_frame, union_all
-from tiffin.plans.cleaning import KEY_COLUMNS, valid_rows
-from tiffin.schema import FEED_COLUMNS, FEED_NAMES, FOREIGN_KEYS, LOOKUPS, TABLES
+from tiffin.operators.concurrency import together
+from tiffin.operators.rows import count_per_key, literal_frame, union_all
+from tiffin.plans.cleaning import IS_VALID
+from tiffin.schema import FEED_COLUMNS, FEED_NAMES, FOREIGN_KEYS, KEY_HOLDERS, LOOKUPS
 from tiffin.sources.feeds import read_order_feed
 from tiffin.sources.scratch import Scratch
 from tiffin.sources.store import TableStore
@@ -15,11 +17,10 @@ from tiffin.sources.warehouse import Source, Tables, open_tables
 REPEATED_KEYS = "repeated_keys"
 UNIQUE_KEY_SUMMARY = "unique_key_summary"
 
-_NAME_COLUMNS = [lookup.name_column for lookup in LOOKUPS.values()]
-_UNIQUE_COLUMNS = [
-    *((name, table.key.name) for name, table in TABLES.items()),
-    *zip(LOOKUPS, _NAME_COLUMNS),
-]
+_NAME_HOLDERS = {lookup.name_column: [table] for table, lookup in LOOKUPS.items()}
+
+# The tables in which each column must be unique.
+_UNIQUE_IN = KEY_HOLDERS | _NAME_HOLDERS
 
 
 def audit_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
@@ -48,37 +49,30 @@ def audit_unchecked_append(feed: DataFrame, tables: Tables, location: str) -> Da
     latter is returned.
     """
     spark = feed.sparkSession
-    checks = literal_frame(
+    check = ["table_name", "column_name"]
+    every_check = literal_frame(
         spark,
-        [(number, *names) for number, names in enumerate(_UNIQUE_COLUMNS)],
-        "check_no int, table_name string, column_name string",
-    )
-    per_row = [number for number, (_, column) in enumerate(_UNIQUE_COLUMNS) if column == "order_id"]
-    n_offered = F.count("is_offered")
-    n_appended = F.when(F.col("check_no").isin(per_row), n_offered).otherwise(
-        F.least(n_offered, F.lit(1))
-    )
-    occurrences = (
-        union_all([*_stored_keys(tables), _offered_keys(feed)])
-        .groupBy("check_no", "key")
-        .agg((F.count("*") - n_offered + n_appended).alias("n_values"))
+        [(table, column, 0) for column, holders in _UNIQUE_IN.items() for table in holders],
+        "table_name string, column_name string, n_values bigint",
     )
     with Scratch(spark) as scratch, TableStore(spark, location).draft() as draft:
-        # All keys that occur once are folded into one row per check, with a null key.
-        counts = scratch.keep(
-            occurrences.groupBy("check_no", F.expr("IF(n_values > 1, key, NULL) AS key")).agg(
-                F.sum("n_values").alias("n_values")
+        offered = scratch.keep(_offered_keys(feed))
+        counts = scratch.keep(union_all(_count_values(column, tables, offered) for column in _UNIQUE_IN))
+        summary = (
+            union_all([counts, every_check])
+            .groupBy(*check)
+            .agg(
+                F.sum("n_values").alias("n_values"),
+                F.count("key").alias("n_repeated_keys"),
+                F.expr("sum(IF(key IS NULL, 0, n_values - 1))").alias("n_surplus"),
             )
         )
-        totals = counts.groupBy("check_no").agg(
-            F.expr("sum(n_values) AS n_values"),
-            F.expr("count(key) AS n_repeated_keys"),
-            F.expr("sum(IF(key IS NULL, 0, n_values - 1)) AS n_surplus"),
+        together(
+            spark,
+            lambda: draft.replace(REPEATED_KEYS, counts.where("key IS NOT NULL")),
+            lambda: draft.replace(UNIQUE_KEY_SUMMARY, summary),
         )
-        repeated = F.broadcast(checks).join(counts.where("key IS NOT NULL"), "check_no")
-        draft.replace(REPEATED_KEYS, repeated.drop("check_no"))
-        summary = checks.join(totals, "check_no", "left").drop("check_no").fillna(0)
-        return draft.replace(UNIQUE_KEY_SUMMARY, summary)
+    return draft[UNIQUE_KEY_SUMMARY]
 
 
 def audit_unique(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,26 +81,31 @@ def audit_unique(spark: SparkSession, folder: str) -> DataFrame:
     return audit_unchecked_append(feed, open_tables(spark, folder), Scratch(spark).path)
 
 
-def _stored_keys(tables: Tables) -> list[DataFrame]:
-    return [
-        tables[table].select(*_numbered_key(number, column, column))
-        for number, (table, column) in enumerate(_UNIQUE_COLUMNS)
-    ]
-
-
 def _offered_keys(feed: DataFrame) -> DataFrame:
-    keys = [
-        F.struct(*_numbered_key(number, column, feed_column))
-        for number, (_, column) in enumerate(_UNIQUE_COLUMNS)
-        if (feed_column := FEED_NAMES.get(column, column)) in FEED_COLUMNS
-    ]
-    return (
-        valid_rows(feed, [*KEY_COLUMNS, *(lookup.feed_column for lookup in LOOKUPS.values())])
-        .select(F.inline(F.array(*keys)), F.lit(True).alias("is_offered"))
-        .where("key IS NOT NULL")
+    """The values that the valid rows bring for unique columns, under their warehouse names."""
+    sources = {column: FEED_NAMES.get(column, column) for column in _UNIQUE_IN}
+    return feed.where(IS_VALID).selectExpr(
+        *(f"{fields.read_value(source)} AS {name}" for name, source in sources.items() if source in FEED_COLUMNS)
     )
 
 
-def _numbered_key(number: int, unique_column: str, value: str) -> list:
-    key = label_key(value) if unique_column in _NAME_COLUMNS else F.col(value).cast("string")
-    return [F.lit(number).alias("check_no"), key.alias("key")]
+def _count_values(column: str, tables: Tables, offered: DataFrame) -> DataFrame:
+    """Per table that holds a column: ``n_values`` of each repeated ``key``, and of all others as null."""
+    holders = _UNIQUE_IN[column]
+    frames, n_appended = {table: tables[table] for table in holders}, "0"
+    if column in offered.columns:
+        frames["offered"] = offered.where(F.isnotnull(column))
+        n_appended = "offered" if column == "order_id" else "least(offered, 1)"
+    counts = count_per_key(frames, column)
+    if column in _NAME_HOLDERS:
+        counts = counts.groupBy(label_key(column).alias(column)).agg(*(F.sum(n).alias(n) for n in frames))
+    per_table = ", ".join(f"'{table}', {table} + {n_appended}" for table in holders)
+    return (
+        counts.selectExpr(column, f"stack({len(holders)}, {per_table}) AS (table_name, n_values)")
+        .groupBy(
+            "table_name",
+            F.lit(column).alias("column_name"),
+            F.when(F.col("n_values") > 1, F.col(column).cast("string")).alias("key"),
+        )
+        .agg(F.sum("n_values").alias("n_values"))
+    )

@@ -8,15 +8,15 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.operators.concurrency import for_each, together
-from tiffin.operators.rows import count_rows, is_among, literal_frame
-from tiffin.plans.cleaning import IS_VALID, clean_rows, first_per_order
-from tiffin.plans.normalizing import Normalizer, feed_columns_for
+from tiffin.operators.rows import count_rows, empty_frame, is_among, literal_frame
+from tiffin.plans.cleaning import IS_VALID, clean_rows
+from tiffin.plans.normalizing import Normalizer, Targets, feed_columns_for
 from tiffin.plans.validation import check_added_rows
-from tiffin.schema import TABLES, foreign_keys_of, lookups_of
+from tiffin.schema import ITEMS, TABLES, foreign_keys_of, lookups_of
 from tiffin.sources.csv_files import scan_csv_folder
 from tiffin.sources.feeds import require_feed_columns
 from tiffin.sources.scratch import Scratch
@@ -92,9 +92,13 @@ def describe_tables(spark: SparkSession, source: Source) -> DataFrame:
     return catalog.join(count_rows(frames), "table_name")
 
 
-def write_new_rows(
-    batch: Normalizer, draft: Draft, on_written: Progress | None = None
-) -> dict[str, DataFrame]:
+def stage_batch(clean: DataFrame, stored: Tables, scratch: Scratch) -> Normalizer:
+    """Write clean rows down while the stored tables are measured, and match the two."""
+    written, targets = together(clean.sparkSession, lambda: scratch.keep(clean), lambda: Targets(stored))
+    return Normalizer(written, targets, scratch)
+
+
+def write_new_rows(batch: Normalizer, draft: Draft, on_written: Progress | None = None) -> dict[str, DataFrame]:
     """Append what a batch adds to each table, lookups before their users. Returns it as written."""
     spark, added = draft.store.spark, {}
 
@@ -105,17 +109,19 @@ def write_new_rows(
         if on_written:
             on_written(table)
 
-    written_on_demand = {lookup.table for table in batch.stored for lookup in lookups_of(table)}
-    for_each(spark, write, [table for table in batch.stored if table not in written_on_demand])
+    tables = batch.targets.tables
+    written_on_demand = {lookup.table for table in tables for lookup in lookups_of(table)}
+    for_each(spark, write, [table for table in tables if table not in written_on_demand])
     return added
 
 
-def insert_batch(
-    batch: Normalizer, draft: Draft, on_written: Progress | None = None
-) -> dict[str, int]:
+def insert_batch(batch: Normalizer, draft: Draft, on_written: Progress | None = None) -> dict[str, int]:
     """Add a batch to the nine tables of a draft and validate it. Returns the rows written."""
-    added = write_new_rows(batch, draft, on_written)
-    inserted = check_added_rows(added, batch.stored, batch.large_tables)
+    added, stored_keys = write_new_rows(batch, draft, on_written), dict(batch.known)
+    if ITEMS in added and batch.targets.n_rows[ITEMS]:
+        first_id = added[ITEMS].agg(F.min("order_item_id")).scalar()
+        stored_keys[ITEMS] = batch.targets.tables[ITEMS].where(F.col("order_item_id") >= first_id)
+    inserted = check_added_rows(draft.store.spark, added, stored_keys)
     for table in added:
         if not inserted[table]:
             draft.revert(table)
@@ -131,11 +137,14 @@ def load_feed(feed: DataFrame, location: str, on_written: Progress | None = None
     spark = feed.sparkSession
     with Scratch(spark) as scratch, Warehouse(spark, location).draft() as draft:
         stored = ensure_tables(draft)
-        batch, n_in, n_valid = _clean_and_count(feed, stored, scratch)
-        inserted, offered = together(
-            spark, lambda: insert_batch(batch, draft, on_written), batch.count_offered
+        batch, (n_in, n_valid) = together(
+            spark,
+            lambda: stage_batch(clean_rows(feed), stored, scratch),
+            lambda: feed.selectExpr("count(*)", f"count_if({IS_VALID})").first(),
         )
-    report = LoadReport(n_in, n_in - n_valid, n_valid - batch.size, batch.n_stored, offered, inserted)
+        inserted = insert_batch(batch, draft, on_written)
+        offered = for_each(spark, lambda table: batch.count_offered(table, inserted[table]), TABLES)
+    report = LoadReport(n_in, n_in - n_valid, n_valid - batch.size, batch.targets.n_rows, offered, inserted)
     log.info("loaded into %s: %s", location, report)
     return report
 
@@ -172,10 +181,11 @@ def load_batches(feed: DataFrame, location: str, max_batches: int | None = None)
         return load_log(spark, location)
 
     with Scratch(spark) as scratch:
-        backlog = feed.where(is_among("batch_no", pending))
-        clean = scratch.keep(clean_rows(backlog, within=["batch_no"]), partition_by="batch_no")
+        backlog = clean_rows(feed.where(is_among("batch_no", pending)), within=["batch_no"])
+        batches = scratch.keep_apart(backlog, "batch_no")
+        no_rows = empty_frame(spark, backlog.drop("batch_no").schema)
         for number in pending:
-            _load_and_log(clean.where(f"batch_no = {number}"), number, warehouse, scratch)
+            _load_and_log(batches.get(number, no_rows), number, warehouse, scratch)
     return load_log(spark, location)
 
 
@@ -185,39 +195,31 @@ def load_log(spark: SparkSession, location: str) -> DataFrame:
     return tables[LOAD_LOG] if LOAD_LOG in tables else literal_frame(spark, [], _LOAD_LOG_COLUMNS)
 
 
-def merge_table(feed: DataFrame, location: str, table: str) -> DataFrame:
-    """Merge a feed into one table and its lookups, for instance to refill that table alone.
+def merge_tables(feed: DataFrame, location: str, *tables: str) -> dict[str, DataFrame]:
+    """Merge a feed into some tables and their lookups, for instance to refill these alone.
 
-    Its other parents are neither loaded nor checked. Returns the merged table, with ``is_new``
+    Their other parents are neither loaded nor checked. Returns the merged tables, with ``is_new``
     true on the rows that this call added.
     """
-    spark, tables = feed.sparkSession, [*(lookup.table for lookup in lookups_of(table)), table]
+    spark = feed.sparkSession
+    names = [*(lookup.table for table in tables for lookup in lookups_of(table)), *tables]
     with Scratch(spark) as scratch, Warehouse(spark, location).draft() as draft:
-        stored = {name: draft[name] for name in tables}
-        batch = Normalizer(scratch.keep(clean_rows(feed, feed_columns_for(tables))), stored, scratch)
-        added, offered = together(spark, lambda: write_new_rows(batch, draft), batch.count_offered)
-    log.info("offered %d rows to %s", offered[table], table)
-    new_rows = added.get(table, stored[table].limit(0)).selectExpr("*", "true AS is_new")
-    return stored[table].selectExpr("*", "false AS is_new").unionByName(new_rows)
-
-
-def _clean_and_count(feed: DataFrame, stored: Tables, scratch: Scratch) -> tuple[Normalizer, int, int]:
-    """Write the clean rows down, and count all rows and the valid ones on the way."""
-    scanned, passed, rows = Observation(), Observation(), F.count("*").alias("rows")
-    valid = feed.observe(scanned, rows).where(IS_VALID).observe(passed, rows)
-    clean, n_in = together(feed.sparkSession, lambda: scratch.keep(first_per_order(valid)), feed.count)
-    batch = Normalizer(clean, stored, scratch)
-    if not batch.size:
-        return batch, n_in, 0
-    # Observed counts are too high if tasks had to run again, which the exact total reveals.
-    is_exact = scanned.get["rows"] == n_in
-    return batch, n_in, passed.get["rows"] if is_exact else feed.where(IS_VALID).count()
+        stored = {name: draft[name] for name in names}
+        batch = stage_batch(clean_rows(feed, feed_columns_for(names)), stored, scratch)
+        write_new_rows(batch, draft)
+    log.info("offered %d clean rows to %s", batch.size, ", ".join(tables))
+    return {
+        table: stored[table]
+        .withColumn("is_new", F.lit(False))
+        .unionByName(draft.added_since(draft.base, table).withColumn("is_new", F.lit(True)))
+        for table in tables
+    }
 
 
 def _load_and_log(clean: DataFrame, number: int, warehouse: Warehouse, scratch: Scratch) -> None:
     with warehouse.draft() as draft:
-        batch = Normalizer(clean, ensure_tables(draft), scratch)
+        batch = Normalizer(clean, Targets(ensure_tables(draft)), scratch)
         inserted = insert_batch(batch, draft)
-        entries = [(number, table, n, batch.n_stored[table] + n) for table, n in inserted.items()]
+        entries = [(number, table, n, batch.targets.n_rows[table] + n) for table, n in inserted.items()]
         draft.append(LOAD_LOG, literal_frame(warehouse.spark, entries, _LOAD_LOG_COLUMNS))
     log.info("finished batch %d; rows inserted: %s", number, inserted)

@@ -1,136 +1,57 @@
-"""Deleting rows and changing keys, with the consequences that the foreign keys declare.
+"""Upkeep of the stored tables: compacting them for fast joins, and removing repeated items."""
 
-Requests are rows of ``change_kind``, ``table_name``, ``old_key`` and ``new_key``. Their texts count
-exactly as written, and an integer key is its plain decimal text. Repeated requests count once.
-Each job publishes all the tables that it changes together.
-"""
-
-from collections.abc import Iterable
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.labels import label_key
 from tiffin.operators.concurrency import for_each
-from tiffin.operators.rows import union_all
-from tiffin.operators.skew import hot_keys, salted_join
-from tiffin.plans.validation import check_primary_keys, key_usage
-from tiffin.schema import FOREIGN_KEYS, ITEMS, LOOKUPS, ORDERS, TABLES, TEXT, ForeignKey, OnDelete
+from tiffin.operators.rows import count_rows, literal_frame
+from tiffin.plans.validation import IntegrityError
+from tiffin.schema import ITEMS, KEY_HOLDERS, TABLES
+from tiffin.sources.buckets import Buckets
 from tiffin.sources.scratch import Scratch
-from tiffin.sources.store import Draft
-from tiffin.sources.warehouse import Tables, Warehouse
-
-_PARENTS = list(dict.fromkeys(link.parent for link in FOREIGN_KEYS))
-
+from tiffin.sources.warehouse import Warehouse
 
-def delete_orders(changes: DataFrame, location: str) -> None:
-    """Delete the requested orders with their items, delivery and feedback.
+ROWS_PER_BUCKET = 20_000_000
 
-    A request for an order that is not stored does nothing, not even to rows that mention it.
-    """
-    spark = changes.sparkSession
-    with Scratch(spark) as scratch, Warehouse(spark, location).draft() as draft:
-        doomed = scratch.keep(_rows_to_delete(changes, draft, ORDERS).select("order_id"))
-
-        def rewrite(table: str) -> None:
-            kept = _join_on_key(draft[table], table, draft.base, doomed, "order_id", "left_anti")
-            draft.replace(table, kept.select(*TABLES[table].columns))
+_BUCKET_COLUMNS = ("order_id", "customer_id")
 
-        for_each(spark, rewrite, [ORDERS, *(link.child for link in _links(OnDelete.CASCADE))])
+# A table is spread over all cores only as far as each bucket then still has this many rows.
+_LEAST_ROWS_PER_BUCKET = 5_000
 
 
-def delete_lookup_rows(changes: DataFrame, location: str) -> DataFrame:
-    """Delete the requested cities, cuisines and routes, and set the ids that led to them to null.
+def compact_tables(spark: SparkSession, location: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Rewrite each of the nine tables as one part, the large joined ones in buckets by primary key.
 
-    Returns one row per id set to null, with the name that it stood for.
+    Buckets do for Spark what key indexes do for a database. Orders, deliveries and feedback get the
+    same ones, so reports join them without a shuffle, and all later jobs keep them. Primary keys
+    are unique, which keeps the buckets even. Run this again when many loads have piled up parts.
+    Returns each table's rows, its parts before and its buckets now.
     """
-    spark, links = changes.sparkSession, _links(OnDelete.SET_NULL)
-    scratch = Scratch(spark)
     with Warehouse(spark, location).draft() as draft:
-        before = draft.base
-        doomed = for_each(
-            spark, lambda table: scratch.keep(_rows_to_delete(changes, before, table)), LOOKUPS
-        )
-
-        def rewrite(table: str) -> None:
-            rows = before[table]
-            if table in LOOKUPS:
-                rows = rows.join(doomed[table], LOOKUPS[table].id_column, "left_anti")
-            for link in (link for link in links if link.child == table):
-                marked = doomed[link.parent].selectExpr(link.column, "true AS is_deleted")
-                rows = (
-                    rows.join(marked, link.column, "left")
-                    .withColumn(link.column, F.expr(f"IF(is_deleted, NULL, {link.column})"))
-                    .drop("is_deleted")
-                )
-            draft.replace(table, rows.select(*TABLES[table].columns))
-
-        for_each(spark, rewrite, {*LOOKUPS, *(link.child for link in links)})
-
-    return union_all(
-        before[link.child]
-        .join(doomed[link.parent], link.column)
-        .selectExpr(
-            f"'{link.child}' AS child_table",
-            f"'{link.column}' AS child_column",
-            f"{TABLES[link.child].key.name} AS row_key",
-            f"{link.column} AS old_id",
-            f"{LOOKUPS[link.parent].name_column} AS old_name",
-        )
-        for link in links
+        before = {table: draft[table] for table in TABLES}
+        n_rows = dict(count_rows(before).collect())
+        buckets = {}
+        for key in _BUCKET_COLUMNS:
+            number = _count_buckets(spark, max(n_rows[table] for table in KEY_HOLDERS[key]), rows_per_bucket)
+            buckets |= dict.fromkeys(KEY_HOLDERS[key], Buckets(key, number))
+
+        def rewrite(table: str) -> DataFrame:
+            rows = before[table] if table in buckets else before[table].hint("rebalance")
+            return draft.replace(table, rows, buckets.get(table))
+
+        if dict(count_rows(for_each(spark, rewrite, TABLES)).collect()) != n_rows:
+            raise IntegrityError("the compacted tables do not have the rows of the stored ones")
+    layouts = dict.fromkeys(TABLES, (None, None)) | buckets
+    return literal_frame(
+        spark,
+        [(table, n_rows[table], len(draft.base.paths(table)), *layouts[table]) for table in TABLES],
+        "table_name string, n_rows bigint, n_parts_before int, bucket_column string, n_buckets int",
     )
 
 
-def delete_unused_parents(changes: DataFrame, location: str) -> DataFrame:
-    """Delete the requested customers and restaurants that have no orders, and refuse the others.
-
-    Returns each request with its ``status`` (``unknown``, ``blocked`` or ``deleted``) and the
-    number of orders that use the key. A refused request stops no other.
-    """
-    spark, links = changes.sparkSession, _links(OnDelete.RESTRICT)
-    parents = [link.parent for link in links]
-    with Warehouse(spark, location).draft() as draft:
-        usage = key_usage(draft.base, parents, links).withColumnRenamed("key", "old_key")
-        verdicts = Scratch(spark).keep(
-            _requests(changes, "delete", parents, ["old_key"])
-            .join(usage, ["table_name", "old_key"], "left")
-            .selectExpr(
-                "table_name",
-                "old_key",
-                """CASE WHEN coalesce(n_held, 0) = 0 THEN 'unknown'
-                    WHEN n_references > 0 THEN 'blocked' ELSE 'deleted' END AS status""",
-                "coalesce(n_references, 0) AS n_orders",
-            )
-        )
-
-        def rewrite(table: str) -> None:
-            doomed = _typed_keys(verdicts.where("status = 'deleted'"), table)
-            draft.replace(table, draft[table].join(doomed, TABLES[table].key.name, "left_anti"))
-
-        for_each(spark, rewrite, parents)
-    return verdicts
-
-
-def change_keys(changes: DataFrame, location: str) -> DataFrame:
-    """Change the requested primary keys, in their tables and wherever they are referred to.
-
-    Returns each request with the number of child rows changed and its ``status``, the first that
-    fits of: ``unknown`` (no such key), ``invalid`` (the new key doesn't fit the column), ``taken``
-    (the table holds it), ``conflict`` (another request has the same old or new key, or child rows
-    already use the new one) and ``applied``.
-    """
-    spark = changes.sparkSession
-    with Scratch(spark) as scratch, Warehouse(spark, location).draft() as draft:
-        verdicts = Scratch(spark).keep(_judge_key_changes(changes, draft.base, scratch))
-        applied = verdicts.where("status = 'applied'")
-        changed = [row.table_name for row in applied.select("table_name").distinct().collect()]
-        affected = {*changed, *(link.child for link in FOREIGN_KEYS if link.parent in changed)}
-        for_each(spark, lambda table: _rekey_table(draft, table, applied, changed), affected)
-        if affected:
-            check_primary_keys({table: draft[table] for table in TABLES if table in affected})
-    return verdicts
-
-
 def repair_repeated_items(spark: SparkSession, location: str) -> DataFrame:
     """Remove item rows that repeat an order's dish, keeping the one with the lowest id.
 
@@ -152,106 +73,7 @@ def repair_repeated_items(spark: SparkSession, location: str) -> DataFrame:
     return kept
 
 
-def count_rows_per_order(tables: Tables) -> DataFrame:
-    """For every order id that any table holds: its orders, items, deliveries and feedback rows."""
-    holders = [ORDERS, *(link.child for link in _links(OnDelete.CASCADE))]
-    names = ["n_orders", "n_items", "n_deliveries", "n_feedback"]
-    rows = union_all(
-        tables[table].selectExpr("order_id", f"{i} AS holder") for i, table in enumerate(holders)
-    )
-    return rows.groupBy("order_id").agg(
-        *(F.expr(f"count_if(holder = {i}) AS {name}") for i, name in enumerate(names))
-    )
-
-
-def _judge_key_changes(changes: DataFrame, tables: Tables, scratch: Scratch) -> DataFrame:
-    requests = _requests(changes, "rekey", _PARENTS, ["old_key", "new_key"])
-    requested = requests.selectExpr(
-        "table_name", "stack(2, old_key, 1L, 0L, new_key, 0L, 1L) AS (key, n_as_old, n_as_new)"
-    )
-    counts = ["n_held", "n_references", "n_as_old", "n_as_new"]
-    usage = scratch.keep(
-        union_all([key_usage(tables, _PARENTS, FOREIGN_KEYS), requested])
-        .groupBy("table_name", "key")
-        .agg(*(F.expr(f"coalesce(sum({count}), 0) AS {count}") for count in counts))
-        .where("n_as_old + n_as_new > 0")
-    )
-    for side, other in (("old", "new"), ("new", "old")):
-        key = f"{side}_key"
-        requests = salted_join(
-            requests,
-            usage.selectExpr("table_name", f"key AS {key}", f"struct({', '.join(counts)}) AS {side}"),
-            key,
-            spread_by=f"{other}_key",
-            hot=hot_keys(changes, key),
-            also_on=["table_name"],
-        )
-    fits = " ".join(f"WHEN '{table}' THEN {_fits_key('new_key', table)}" for table in _PARENTS)
-    return requests.selectExpr(
-        "*",
-        f"""CASE WHEN old.n_held = 0 THEN 'unknown'
-            WHEN NOT CASE table_name {fits} END THEN 'invalid'
-            WHEN new.n_held > 0 THEN 'taken'
-            WHEN old.n_as_old > 1 OR new.n_as_new > 1 OR new.n_references > 0 THEN 'conflict'
-            ELSE 'applied' END AS status""",
-    ).selectExpr(
-        "table_name",
-        "old_key",
-        "new_key",
-        "status",
-        "IF(status = 'applied', old.n_references, 0) AS n_references",
-    )
-
-
-def _rekey_table(draft: Draft, table: str, applied: DataFrame, changed: list[str]) -> None:
-    owners = [table, *(link.parent for link in FOREIGN_KEYS if link.child == table)]
-    rows = draft[table]
-    for owner in (owner for owner in owners if owner in changed):
-        key = TABLES[owner].key
-        new_keys = _typed_keys(applied, owner, f"{_typed('new_key', owner)} AS new_key")
-        rows = _join_on_key(rows, table, draft.base, new_keys, key.name, "left")
-        rows = rows.withColumn(key.name, F.coalesce("new_key", key.name)).drop("new_key")
-    draft.replace(table, rows.select(*TABLES[table].columns))
-
-
-def _join_on_key(
-    rows: DataFrame, table: str, stored: Tables, keys: DataFrame, column: str, how: str
-) -> DataFrame:
-    """Join a table's rows to unique keys. Only a column other than its primary key can be hot."""
-    primary_key = TABLES[table].key.name
-    hot = [] if column == primary_key else hot_keys(stored[table], column)
-    return salted_join(rows, keys, column, how, spread_by=primary_key, hot=hot)
-
-
-def _links(on_delete: OnDelete) -> list[ForeignKey]:
-    return [link for link in FOREIGN_KEYS if link.on_delete is on_delete]
-
-
-def _requests(changes: DataFrame, kind: str, tables: Iterable[str], keys: list[str]) -> DataFrame:
-    is_wanted = (F.col("change_kind") == kind) & F.col("table_name").isin(*tables)
-    return changes.where(is_wanted).select("table_name", *keys).dropna().distinct()
-
-
-def _rows_to_delete(changes: DataFrame, tables: Tables, table: str) -> DataFrame:
-    keys = _typed_keys(_requests(changes, "delete", [table], ["old_key"]), table)
-    return tables[table].join(keys, TABLES[table].key.name, "left_semi")
-
-
-def _typed_keys(requests: DataFrame, table: str, *more: str) -> DataFrame:
-    """The old keys of the requests for one table, under the name and type of its primary key."""
-    key = TABLES[table].key
-    mine = requests.where(F.col("table_name") == table)
-    if key.data_type != TEXT:
-        mine = mine.where(_fits_key("old_key", table))
-    return mine.selectExpr(f"{_typed('old_key', table)} AS {key.name}", *more)
-
-
-def _typed(text: str, table: str) -> str:
-    return f"try_cast({text} AS {TABLES[table].key.data_type.simpleString()})"
-
-
-def _fits_key(text: str, table: str) -> str:
-    key = TABLES[table].key
-    if key.data_type == TEXT:
-        return f"length({text}) <= {key.max_length}"
-    return f"CAST({_typed(text, table)} AS STRING) <=> {text}"
+def _count_buckets(spark: SparkSession, n_rows: int, rows_per_bucket: int) -> int:
+    for_all_cores = min(spark.sparkContext.defaultParallelism, n_rows // _LEAST_ROWS_PER_BUCKET)
+    wanted = max(1, for_all_cores, math.ceil(n_rows / rows_per_bucket))
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))

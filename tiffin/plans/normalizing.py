@@ -1,7 +1,7 @@
 """Splitting clean feed rows into the rows that each warehouse table still lacks.
 
-Stored rows and ids never change: a table takes an offered row only if it lacks the row's key. The
-key is the name for lookups, the order with its dish for items, and otherwise the primary key.
+Stored rows and ids never change: a table takes an offered row only if it lacks the row's *natural
+key*. That is the name for lookups, the order with its dish for items, and otherwise the primary key.
 """
 
 from collections.abc import Iterable
@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.labels import label_key
+from tiffin.operators.concurrency import together
 from tiffin.operators.numbering import number_rows
 from tiffin.operators.rows import keep_first, narrowed, union_all
+from tiffin.plans.lookups import NameMatch
 from tiffin.schema import (
     CUSTOMERS,
     FEED_COLUMNS,
@@ -20,14 +22,13 @@ from tiffin.schema import (
     LOOKUPS,
     RESTAURANTS,
     TABLES,
-    Lookup,
     lookups_of,
 )
 from tiffin.sources.scratch import Scratch
 from tiffin.sources.warehouse import Tables
 
-# A stored table with this many times the rows of a batch is narrowed before it is joined to it.
-_LARGE_TABLE_RATIO = 10
+# The tables whose keys many clean rows offer. Every clean row has a key of its own in the others.
+_SHARED_BY_ORDERS = (RESTAURANTS, CUSTOMERS)
 
 
 def feed_columns_for(tables: Iterable[str]) -> list[str]:
@@ -39,135 +40,88 @@ def feed_columns_for(tables: Iterable[str]) -> list[str]:
     return [column for column in FEED_COLUMNS if column in needed]
 
 
-def resolve_names(rows: DataFrame, lookup: Lookup, ids: DataFrame) -> DataFrame:
-    """Add the id of each row's name, or null. ``ids`` has two columns: label key and id."""
-    keyed = rows.withColumn("_name", label_key(lookup.feed_column))
-    return keyed.join(ids.toDF("_name", lookup.id_column), "_name", "left").drop("_name")
+class Targets:
+    """The stored ``tables`` that a load adds to, with their sizes and the largest item id."""
+
+    def __init__(self, tables: Tables):
+        self.tables = tables
+        self.n_rows, self.last_item_id = dict.fromkeys(tables, 0), 0
+        rows = union_all(
+            rows.selectExpr(f"'{table}' AS table_name", f"{'order_item_id' if table == ITEMS else '0L'} AS id")
+            for table, rows in tables.items()
+        )
+        for table, n_rows, last_id in rows.groupBy("table_name").agg(F.count("*"), F.max("id")).collect():
+            self.n_rows[table] = n_rows
+            if table == ITEMS:
+                self.last_item_id = last_id
 
 
 class Normalizer:
     """Works out what one batch of clean rows adds to some stored tables.
 
     The batch should be written down, because each table reads its own columns of it. ``size`` is
-    its number of rows and ``n_stored`` that of each stored table.
+    its number of rows. The large stored tables are read once, for the natural keys that they share
+    with the batch. These ``known`` keys are usually few, and stand in for the tables from then on.
     """
 
-    def __init__(self, clean: DataFrame, stored: Tables, scratch: Scratch):
-        self.stored, self._clean, self._scratch = stored, clean, scratch
-        self._names = self._match_names([LOOKUPS[table] for table in stored if table in LOOKUPS])
-        measured = {"batch": clean, **stored}
-        for table, names in self._names.items():
-            measured[f"offered {table}"] = names.where("src_pos IS NOT NULL")
-            measured[f"new {table}"] = names.where("id IS NULL")
-        self._sizes, self._largest_ids = _measure(measured)
-        self.size = self._sizes["batch"]
-        self.n_stored = {table: self._sizes[table] for table in stored}
-
-    @property
-    def large_tables(self) -> list[str]:
-        """The stored tables that dwarf the batch."""
-        return [table for table, n in self.n_stored.items() if n > _LARGE_TABLE_RATIO * self.size]
+    def __init__(self, clean: DataFrame, targets: Targets, scratch: Scratch):
+        self.targets, self._clean, self._scratch = targets, clean, scratch
+        self.size, self._names, self.known = together(
+            clean.sparkSession,
+            clean.count,
+            lambda: NameMatch(clean, targets.tables, scratch),
+            self._find_known_keys,
+        )
 
     def may_add_to(self, table: str) -> bool:
         """False if it is already known that a table gains nothing."""
-        return self._sizes.get(f"new {table}", self.size) > 0
+        return self._names.n_new.get(table, self.size) > 0
 
     def new_rows(self, table: str, added: Tables) -> DataFrame:
         """The rows that the batch adds to a table, given those already ``added`` to its lookups."""
-        rows = self._new_names(LOOKUPS[table]) if table in LOOKUPS else self._new_records(table)
+        rows = self._names.new_rows(LOOKUPS[table]) if table in LOOKUPS else self._new_records(table)
         for lookup in lookups_of(table):
-            ids = self._names[lookup.table].where("id IS NOT NULL").select("key", "id")
-            if lookup.table in added:
-                fresh = added[lookup.table]
-                ids = ids.union(fresh.select(label_key(lookup.name_column), lookup.id_column))
-            rows = resolve_names(rows, lookup, ids)
+            rows = self._names.resolve(rows, lookup, added.get(lookup.table))
         return rows.selectExpr(*TABLES[table].columns)
 
-    def count_offered(self) -> dict[str, int]:
-        """How many distinct keys the batch offers to each table, stored or not."""
-        counts = {table: self._sizes.get(f"offered {table}", self.size) for table in self.stored}
-        distinct = [
-            f"count(DISTINCT {TABLES[table].key.name}) AS {table}"
-            for table in (RESTAURANTS, CUSTOMERS)
-            if table in counts
-        ]
-        return counts | (self._clean.selectExpr(*distinct).first().asDict() if distinct else {})
-
-    def _match_names(self, lookups: list[Lookup]) -> dict[str, DataFrame]:
-        """Per lookup, one row per stored or offered label, all worked out in one pass.
-
-        A stored label has its lowest ``id``. An offered one has the ``src_pos`` and the attributes
-        of its first row in any spelling.
-        """
-        if not lookups:
-            return {}
-        offers, known, attributes = [], [], []
-        for lookup in lookups:
-            own = TABLES[lookup.table].columns[2:]
-            tag = f"'{lookup.table}' AS lookup"
-            values = [f"{FEED_NAMES.get(column, column)} AS {column}" for column in own]
-            offers.append(
-                self._clean.selectExpr(tag, f"{lookup.feed_column} AS name", "src_pos", *values)
-            )
-            known.append(
-                self.stored[lookup.table].selectExpr(
-                    tag, f"{lookup.name_column} AS name", f"{lookup.id_column} AS id"
-                )
-            )
-            attributes += own
-        variants = (
-            union_all(offers)
-            .where("name IS NOT NULL")
-            .groupBy("lookup", "name", *attributes)
-            .agg(F.expr("min(src_pos) AS src_pos"))
-        )
-        names = self._scratch.keep(
-            union_all([variants, *known])
-            .groupBy("lookup", label_key("name").alias("key"))
-            .agg(
-                *(F.expr(f"min({column}) AS {column}") for column in ("name", "id", "src_pos")),
-                *(F.expr(f"min_by({column}, src_pos) AS {column}") for column in attributes),
-            )
-        )
-        return {lookup.table: names.where(f"lookup = '{lookup.table}'") for lookup in lookups}
-
-    def _new_names(self, lookup: Lookup) -> DataFrame:
-        unknown = self._names[lookup.table].where("id IS NULL")
-        numbered = self._with_ids(unknown, lookup.table, "name", self._sizes[f"new {lookup.table}"])
-        return numbered.withColumnRenamed("name", lookup.name_column)
+    def count_offered(self, table: str, n_inserted: int) -> int:
+        """How many distinct keys the batch offered to a table that took ``n_inserted`` of them."""
+        if table not in _SHARED_BY_ORDERS:
+            return self._names.n_offered.get(table, self.size)
+        return n_inserted + (self.known[table].count() if self.targets.n_rows[table] else 0)
+
+    def _find_known_keys(self) -> dict[str, DataFrame]:
+        shared = {}
+        for table, stored in self.targets.tables.items():
+            if table in LOOKUPS or not self.targets.n_rows[table]:
+                continue
+            keys = _natural_key(table)
+            held, offered = (_keyed(rows, table).select(*keys) for rows in (stored, self._clean))
+            if table in _SHARED_BY_ORDERS:
+                shared[table] = narrowed(held, offered, *keys)
+            else:
+                shared[table] = (held.distinct() if table == ITEMS else held).join(offered, keys, "left_semi")
+        return dict(self.targets.tables) | (self._scratch.keep_all(shared) if shared else {})
 
     def _new_records(self, table: str) -> DataFrame:
-        key = "order_id" if table == ITEMS else TABLES[table].key.name
-        offered = self._clean.selectExpr("src_pos", *feed_columns_for([table]))
-        stored = self.stored[table]
-        if table in self.large_tables:
-            stored = narrowed(stored, offered, key)
-
-        if table == ITEMS:
-            dish = label_key("food_item").alias("dish")
-            known = stored.select(key, dish).distinct()
-            absent = offered.select("*", dish).join(known, [key, "dish"], "left_anti")
-            return self._with_ids(absent, table, "src_pos", self.size)
+        keys = _natural_key(table)
+        offered = _keyed(self._clean.selectExpr("src_pos", *feed_columns_for([table])), table)
         if table == RESTAURANTS:
-            offered = offered.select(key).distinct()
+            offered = offered.select(*keys).distinct()
         elif table == CUSTOMERS:
-            offered = keep_first(offered, [key], ["src_pos"])
-        return offered.join(stored, key, "left_anti")
-
-    def _with_ids(self, rows: DataFrame, table: str, order: str, at_most: int) -> DataFrame:
-        key, largest = TABLES[table].key.name, self._largest_ids[table]
-        return number_rows(rows, [order], key, self._scratch, after=largest, at_most=at_most)
-
-
-def _measure(frames: Tables) -> tuple[dict[str, int], dict[str, int]]:
-    """In one job: the rows of each frame, and the largest id of the tables that number theirs."""
-    numbered = {table: TABLES[table].key.name for table in (*LOOKUPS, ITEMS)}
-    rows = union_all(
-        rows.selectExpr(f"{number} AS frame", f"bigint({numbered.get(name, 0)}) AS id")
-        for number, (name, rows) in enumerate(frames.items())
-    )
-    names = list(frames)
-    sizes, largest_ids = dict.fromkeys(names, 0), dict.fromkeys(names, 0)
-    for number, size, largest in rows.groupBy("frame").agg(F.count("*"), F.max("id")).collect():
-        sizes[names[number]], largest_ids[names[number]] = size, largest
-    return sizes, largest_ids
+            offered = keep_first(offered, keys, "src_pos")
+        absent = offered.join(_keyed(self.known[table], table), keys, "left_anti")
+        if table != ITEMS:
+            return absent
+        last_id = self.targets.last_item_id
+        return number_rows(absent, ["src_pos"], "order_item_id", self._scratch, after=last_id, at_most=self.size)
+
+
+def _natural_key(table: str) -> list[str]:
+    return ["order_id", "dish"] if table == ITEMS else [TABLES[table].key.name]
+
+
+def _keyed(rows: DataFrame, table: str) -> DataFrame:
+    """The rows with all columns of a table's natural key."""
+    lacks_dish = table == ITEMS and "dish" not in rows.columns
+    return rows.withColumn("dish", label_key("food_item")) if lacks_dish else rows

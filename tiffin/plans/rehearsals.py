@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.analytics.catalog import register_views
 from tiffin.analytics.exploration import city_revenue, table_row_counts
-from tiffin.operators.rows import literal_frame
-from tiffin.plans import loading, maintenance
+from tiffin.operators.rows import literal_frame, union_all
+from tiffin.plans import deleting, inserting, loading, maintenance, rekeying
+from tiffin.plans.cleaning import clean_rows, valid_rows
 from tiffin.schema import (
     CUISINES,
     CUSTOMERS,
@@ -19,6 +20,7 @@ from tiffin.schema import (
     FEEDBACK,
     ITEMS,
     LOCATIONS,
+    LOOKUPS,
     ORDERS,
     RESTAURANTS,
     ROUTES,
@@ -28,6 +30,7 @@ from tiffin.sources.csv_files import scan_csv_folder
 from tiffin.sources.feeds import read_feed_lines, read_key_changes, read_order_feed
 from tiffin.sources.line_archive import restore_csv_files
 from tiffin.sources.scratch import Scratch
+from tiffin.sources.store import TableStore
 from tiffin.sources.warehouse import Warehouse, open_tables, working_copy
 
 
@@ -176,28 +179,62 @@ def merge_feedback(spark: SparkSession, folder: str) -> DataFrame:
     return _merge(spark, folder, FEEDBACK)
 
 
+def assigned_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The ids that the feed's new cities, cuisines, routes and items get, with what each stands for."""
+    subjects = {table: lookup.name_column for table, lookup in LOOKUPS.items()} | {ITEMS: "order_id"}
+    merged = loading.merge_tables(read_order_feed(spark, folder), working_copy(spark, folder), *subjects)
+    return union_all(
+        merged[table]
+        .where("is_new")
+        .selectExpr(f"'{table}' AS table_name", f"{TABLES[table].key.name} AS id", f"{subject} AS subject")
+        for table, subject in subjects.items()
+    )
+
+
+def bulk_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the feed's clean orders to a new table, and return the rows offered and then stored."""
+    orders = clean_rows(read_order_feed(spark, folder), TABLES[ORDERS].columns).drop("src_pos")
+    store = TableStore(spark, Scratch(spark).path)
+    n_offered = inserting.append_rows(orders, store, ORDERS)
+    stored = store.snapshot()[ORDERS]
+    return stored.selectExpr(f"'{ORDERS}' AS table_name", f"{n_offered}L AS n_offered", "count(*) AS n_after")
+
+
+def order_insertion(spark: SparkSession, folder: str) -> DataFrame:
+    """Offer every valid feed row to the order table, repeats too, and return those that it takes."""
+    orders = valid_rows(read_order_feed(spark, folder), TABLES[ORDERS].columns)
+    warehouse = Warehouse(spark, working_copy(spark, folder))
+    with Scratch(spark) as scratch:
+        return inserting.insert_if_absent(scratch.keep(orders), warehouse, ORDERS, "order_id", "src_pos")
+
+
+def compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Compact a copy of the warehouse and return the size and new layout of each table."""
+    return maintenance.compact_tables(spark, working_copy(spark, folder))
+
+
 def order_deletion(spark: SparkSession, folder: str) -> DataFrame:
     """Delete the requested orders and return the rows that remain per order id."""
     location = working_copy(spark, folder)
-    maintenance.delete_orders(read_key_changes(spark, folder), location)
-    return maintenance.count_rows_per_order(open_tables(spark, location))
+    deleting.delete_orders(read_key_changes(spark, folder), location)
+    return deleting.count_rows_per_order(open_tables(spark, location))
 
 
 def lookup_deletion(spark: SparkSession, folder: str) -> DataFrame:
     """Delete the requested cities, cuisines and routes and return the ids set to null."""
     changes = read_key_changes(spark, folder)
-    return maintenance.delete_lookup_rows(changes, working_copy(spark, folder))
+    return deleting.delete_lookup_rows(changes, working_copy(spark, folder))
 
 
 def parent_deletion(spark: SparkSession, folder: str) -> DataFrame:
     """Decide the requests to delete customers and restaurants and return the verdicts."""
     changes = read_key_changes(spark, folder)
-    return maintenance.delete_unused_parents(changes, working_copy(spark, folder))
+    return deleting.delete_unused_parents(changes, working_copy(spark, folder))
 
 
 def key_change(spark: SparkSession, folder: str) -> DataFrame:
     """Decide and apply the requests to change keys and return the verdicts."""
-    return maintenance.change_keys(read_key_changes(spark, folder), working_copy(spark, folder))
+    return rekeying.change_keys(read_key_changes(spark, folder), working_copy(spark, folder))
 
 
 def item_repair(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,7 +243,7 @@ def item_repair(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _merge(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return loading.merge_table(read_order_feed(spark, folder), working_copy(spark, folder), table)
+    return loading.merge_tables(read_order_feed(spark, folder), working_copy(spark, folder), table)[table]
 
 
 def _restore_archive(spark: SparkSession, folder: str, scratch: Scratch) -> str:

@@ -154,6 +154,12 @@ _FIELDS = {
 
 TABLES = {name: Table(name, fields) for name, fields in _FIELDS.items()}
 
+# The tables that have each key column as their primary key.
+KEY_HOLDERS = {
+    table.key.name: [name for name, other in TABLES.items() if other.key.name == table.key.name]
+    for table in TABLES.values()
+}
+
 FOREIGN_KEYS = (
     ForeignKey(CUSTOMERS, "location_id", LOCATIONS, OnDelete.SET_NULL),
     ForeignKey(CUSTOMERS, "cuisine_id", CUISINES, OnDelete.SET_NULL),
@@ -238,6 +244,11 @@ def foreign_keys_of(child: str) -> list[ForeignKey]:
     return [key for key in FOREIGN_KEYS if key.child == child]
 
 
+def foreign_keys_to(parent: str) -> list[ForeignKey]:
+    """The foreign keys that lead to a table."""
+    return [key for key in FOREIGN_KEYS if key.parent == parent]
+
+
 def lookups_of(child: str) -> list[Lookup]:
     """The lookups whose ids a table holds."""
     return [LOOKUPS[key.parent] for key in foreign_keys_of(child) if key.parent in LOOKUPS]

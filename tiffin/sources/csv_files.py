@@ -80,6 +80,7 @@ def scan_csv_folder(spark: SparkSession, folder: str, scratch: Scratch) -> CsvSc
     lines = _read_lines(spark, folder)
     layouts = _split_layouts(lines, scratch)
     is_header = "has_header AND line_id = first_id"
+    in_feed_order = f"transform(positions, position -> {without_token('get(fields, position)')})"
     split_up = (
         lines.join(layouts, _SPLIT)
         .where(f"NOT ({is_header})")
@@ -91,16 +92,11 @@ def scan_csv_folder(spark: SparkSession, folder: str, scratch: Scratch) -> CsvSc
             "positions",
             f"{_fields_of('line')} AS fields",
         )
-        .selectExpr("*", "IF(array_size(fields) <= width, fields, NULL) AS record")
+        .selectExpr("*", f"IF(array_size(fields) <= width, {in_feed_order}, NULL) AS record")
     )
-    picked = split_up.selectExpr(
-        "file_name",
-        "src_pos",
-        "IF(record IS NULL, line, NULL) AS line_text",
-        *(f"get(record, get(positions, {i})) AS {column}" for i, column in enumerate(FEED_COLUMNS)),
-    )
-    values = [f"{without_token(column)} AS {column}" for column in FEED_COLUMNS]
-    return CsvScan(scratch.keep(picked.selectExpr("file_name", "src_pos", "line_text", *values)))
+    values = [f"record[{i}] AS {column}" for i, column in enumerate(FEED_COLUMNS)]
+    parsed = split_up.selectExpr("file_name", "src_pos", "IF(record IS NULL, line, NULL) AS line_text", *values)
+    return CsvScan(scratch.keep(parsed))
 
 
 def _read_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,9 +9,9 @@ class FileSystem:
     """The Hadoop file system that holds a location, with the session's settings and credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path(location).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        context = spark.sparkContext
+        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
         """The path as an absolute URI, the same for all ways to write it."""
@@ -62,15 +62,12 @@ class FileSystem:
             failure = FileExistsError if self.exists(target) else OSError
             raise failure(f"cannot move {source} to {target}")
 
-    def _remove(self, folder: str) -> None:
-        self._fs.delete(self._path(folder), True)
 
-
-class FreshFolder:
+class FreshFolder(FileSystem):
     """A new, randomly named folder. Such folders are all that the library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        self._spark = spark
+        super().__init__(spark, parent)
         self.path = f"{parent}/{uuid4().hex}"
 
     def child(self, name: str) -> str:
@@ -79,4 +76,9 @@ class FreshFolder:
 
     def discard(self) -> None:
         """Remove the folder with all that was written to it."""
-        FileSystem(self._spark, self.path)._remove(self.path)
+        self._fs.delete(self._path(self.path), True)
+
+    def discard_on_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        self.make_folder(self.path)
+        self._fs.deleteOnExit(self._path(self.path))

@@ -1,11 +1,16 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Mapping
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiffin.operators.rows import empty_frame, union_all
 from tiffin.sources.files import FreshFolder
 
+_APPLICATION_FOLDERS: dict[tuple[str, str], str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -22,24 +27,54 @@ def shared_folder(spark: SparkSession) -> str:
 class Scratch(FreshFolder):
     """A job's own folder in shared storage. As a context manager it is removed afterwards.
 
-    Use it without ``with`` when the frame that a job returns still reads from it.
+    Use it without ``with`` when the frame that a job returns still reads from it. It then lasts
+    until the application ends.
     """
 
     def __init__(self, spark: SparkSession):
-        super().__init__(spark, f"{shared_folder(spark)}/tiffin")
+        super().__init__(spark, _application_folder(spark))
+        self._spark = spark
 
-    def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def keep(self, rows: DataFrame) -> DataFrame:
         """Write rows down and return them as read from there.
 
         Unlike a cache, the copy survives the loss of executors, cuts the lineage, and has a size
         by which Spark decides whether it may be broadcast.
         """
         path = self.child("rows")
-        rows.write.parquet(path, partitionBy=partition_by)
+        rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
-    def __enter__(self) -> "Scratch":
+    def keep_apart(self, rows: DataFrame, column: str) -> dict[int, DataFrame]:
+        """Write rows down, apart for each value of an integer column, and return them by that value."""
+        path, prefix = self.child("rows"), f"{column}="
+        rows.write.parquet(path, partitionBy=column)
+        reader = self._spark.read.schema(rows.drop(column).schema)
+        folders = [name for name in self.names(path) if name.startswith(prefix)]
+        return {int(name.removeprefix(prefix)): reader.parquet(f"{path}/{name}") for name in folders}
+
+    def keep_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write several frames down in one job, so that they share the shuffles they have in common."""
+        tagged = union_all(rows.selectExpr("*", f"{i} AS frame") for i, rows in enumerate(frames.values()))
+        kept = self.keep_apart(tagged, "frame")
+        return {
+            name: kept[i].selectExpr(*rows.columns) if i in kept else empty_frame(self._spark, rows.schema)
+            for i, (name, rows) in enumerate(frames.items())
+        }
+
+    def __enter__(self) -> Self:
         return self
 
-    def __exit__(self, *failure) -> None:
+    def __exit__(self, *failure: object) -> None:
         self.discard()
+
+
+def _application_folder(spark: SparkSession) -> str:
+    """The folder that holds all scratch folders of this application, and goes when it ends."""
+    shared = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _APPLICATION_FOLDERS:
+        folder = FreshFolder(spark, f"{shared}/tiffin")
+        folder.discard_on_exit()
+        _APPLICATION_FOLDERS[key] = folder.path
+    return _APPLICATION_FOLDERS[key]

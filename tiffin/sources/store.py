@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tiffin.operators.rows import empty_frame
+from tiffin.sources.buckets import Buckets
 from tiffin.sources.files import FileSystem, FreshFolder
 
 
@@ -74,9 +75,16 @@ class Snapshot(Mapping[str, DataFrame]):
     def schema(self, table: str) -> StructType:
         return StructType.fromJson(self.listing[table]["schema"])
 
+    def buckets(self, table: str) -> Buckets | None:
+        """The layout that all parts of a table have, if it is bucketed."""
+        layout = self.listing.get(table, {}).get("buckets")
+        return Buckets(*layout) if layout else None
+
     def _read(self, table: str, paths: list[str]) -> DataFrame:
-        spark, schema = self.store.spark, self.schema(table)
-        return spark.read.schema(schema).parquet(*paths) if paths else empty_frame(spark, schema)
+        spark, schema, buckets = self.store.spark, self.schema(table), self.buckets(table)
+        if not paths:
+            return empty_frame(spark, schema)
+        return buckets.read(spark, schema, paths) if buckets else spark.read.schema(schema).parquet(*paths)
 
 
 class Draft(Snapshot):
@@ -94,16 +102,23 @@ class Draft(Snapshot):
         """Add rows to a table, creating it if need be. Returns them as written."""
         return self.replace_part(table, uuid4().hex[:12], rows)
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make these rows the whole table. Returns them as written."""
+    def replace(self, table: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
+        """Make these rows the whole table, in the given buckets or those it had. Returns them as written."""
+        buckets = buckets or self.buckets(table)
         self.listing.pop(table, None)
+        if buckets:
+            self.declare(table, rows.schema)
+            self.listing[table]["buckets"] = list(buckets)
         return self.append(table, rows)
 
     def replace_part(self, table: str, part: str, rows: DataFrame) -> DataFrame:
         """Make these rows the named part of a table. Returns them as written."""
-        path = self.folder.child(table)
-        self._conformed(table, rows).write.parquet(path)
-        self.attach(table, rows.schema, path, part)
+        path, rows = self.folder.child(table), self._conformed(table, rows)
+        if buckets := self.buckets(table):
+            buckets.write(rows, path)
+        else:
+            rows.write.parquet(path)
+        self._attach(table, rows.schema, path, part)
         return self.read_parts(table, [part])
 
     def replace_parts(self, table: str, rows: DataFrame, part_column: str) -> None:
@@ -114,18 +129,16 @@ class Draft(Snapshot):
         self.declare(table, schema)
         for name in self.store.files.names(path):
             if name.startswith(prefix):
-                self.attach(table, schema, f"{path}/{name}", name.removeprefix(prefix))
+                self._attach(table, schema, f"{path}/{name}", name.removeprefix(prefix))
 
     def declare(self, table: str, schema: StructType) -> None:
         """Make sure that a table exists; a new one has no rows."""
         self.listing.setdefault(table, {"schema": schema.jsonValue(), "parts": {}})
 
-    def attach(self, table: str, schema: StructType, path: str, part: str) -> None:
-        """List existing Parquet files as a part of a table, without copying them."""
-        self.declare(table, schema)
-        inside = f"{self.store.location}/"
-        listed = f"./{path.removeprefix(inside)}" if path.startswith(inside) else path
-        self.listing[table]["parts"][part] = listed
+    def share(self, other: Snapshot) -> None:
+        """List the tables of another store as this one's, without copying their files."""
+        for table, entry in other.listing.items():
+            self.listing[table] = entry | {"parts": dict(zip(entry["parts"], other.paths(table)))}
 
     def revert(self, table: str) -> None:
         """Give a table back the parts that it had before this draft."""
@@ -136,6 +149,11 @@ class Draft(Snapshot):
         self.listing.clear()
         self.notes.clear()
 
+    def _attach(self, table: str, schema: StructType, path: str, part: str) -> None:
+        """List written files by their path within the store, so that the store can be moved."""
+        self.declare(table, schema)
+        self.listing[table]["parts"][part] = "." + path.removeprefix(self.store.location)
+
     def _conformed(self, table: str, rows: DataFrame, *extra: str) -> DataFrame:
         """All parts of a table must have its columns and types, to be read in one scan."""
         if table not in self:

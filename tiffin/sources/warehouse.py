@@ -69,8 +69,5 @@ def working_copy(spark: SparkSession, location: str, target: str | None = None)
     with copy.draft() as draft:
         if draft:
             raise FileExistsError(f"{copy.location} already holds tables")
-        for table in original:
-            for number, path in enumerate(original.paths(table)):
-                draft.attach(table, original.schema(table), path, f"original-{number}")
-            draft.declare(table, original.schema(table))
+        draft.share(original)
     return copy.location

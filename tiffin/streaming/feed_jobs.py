@@ -11,8 +11,7 @@ from tiffin.operators.concurrency import together
 from tiffin.operators.grouping import merge_spellings
 from tiffin.operators.rows import narrowed
 from tiffin.plans.cleaning import KEY_COLUMNS, clean_rows, read_fields
-from tiffin.plans.loading import ensure_tables, insert_batch
-from tiffin.plans.normalizing import Normalizer
+from tiffin.plans.loading import ensure_tables, insert_batch, stage_batch
 from tiffin.schema import FEED_COLUMNS, ORDERS
 from tiffin.sources.scratch import Scratch
 from tiffin.sources.store import Draft, TableStore
@@ -33,7 +32,7 @@ def start_feed_load(feed: DataFrame, location: str, every: str | None = None) ->
     def load(batch: DataFrame, draft: Draft, scratch: Scratch) -> None:
         stored = ensure_tables(draft)
         unseen = _unseen_orders(batch, FEED_COLUMNS, draft, ORDERS, scratch)
-        insert_batch(Normalizer(unseen, stored, scratch), draft)
+        insert_batch(stage_batch(unseen, stored, scratch), draft)
 
     return write_batches(feed, Warehouse(feed.sparkSession, location), "feed_load", load, every)
 
@@ -53,7 +52,7 @@ def start_delay_figures(feed: DataFrame, location: str, every: str | None = None
         draft.replace(DELAY_DRIVERS, DELAY_FIGURES.finish(merged, *DELAY_CONDITIONS))
 
     def update(batch: DataFrame, draft: Draft, scratch: Scratch) -> None:
-        unseen = _unseen_orders(batch, columns, draft, _COUNTED_ORDERS, scratch)
+        unseen = scratch.keep(_unseen_orders(batch, columns, draft, _COUNTED_ORDERS, scratch))
         together(
             feed.sparkSession,
             lambda: update_figures(unseen, draft),
@@ -67,11 +66,11 @@ def start_delay_figures(feed: DataFrame, location: str, every: str | None = None
 def _unseen_orders(
     batch: DataFrame, columns: Sequence[str], draft: Draft, seen: str, scratch: Scratch
 ) -> DataFrame:
-    """The clean rows whose order the table ``seen`` lacks, written down."""
+    """The clean rows whose order the table ``seen`` lacks."""
     clean = clean_rows(batch, columns)
     if seen in draft and draft.paths(seen):
         ids = read_fields(batch.select("order_id"), ["order_id"])
         # Once written, the repeats have a known size, and few of them need no shuffle of the batch.
         repeats = scratch.keep(narrowed(draft[seen].select("order_id"), ids, "order_id"))
         clean = clean.join(repeats, "order_id", "left_anti")
-    return scratch.keep(clean)
+    return clean

@@ -1,6 +1,5 @@
 """Streaming jobs on typed orders and deliveries, which may arrive in any order and however late."""
 
-from collections import ChainMap
 from datetime import timedelta
 from decimal import Decimal
 
@@ -8,14 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tiffin.analytics.common import LATE_MINUTES, in_customer_city
+from tiffin.analytics.common import LATE_MINUTES, around_few_orders, in_customer_city
 from tiffin.analytics.exploration import REVENUE_FIGURES
 from tiffin.analytics.reports import describe_deliveries
 from tiffin.functions.times import day_of, month_of
 from tiffin.operators.concurrency import together
 from tiffin.operators.rows import union_all
 from tiffin.operators.skew import hot_keys
-from tiffin.schema import FEEDBACK, ORDERS
+from tiffin.schema import ORDERS
 from tiffin.sources.scratch import Scratch
 from tiffin.sources.store import Draft, TableStore
 from tiffin.sources.warehouse import Tables
@@ -39,8 +38,7 @@ def start_late_alerts(
     hot_customers = hot_keys(tables[ORDERS], "customer_id")
 
     def raise_alerts(batch: DataFrame, draft: Draft, scratch: Scratch) -> None:
-        feedback = tables[FEEDBACK].join(batch, "order_id", "left_semi")
-        nearby = ChainMap({FEEDBACK: feedback}, tables)
+        nearby = around_few_orders(tables, batch, batch.count())
         draft.append(LATE_ALERTS, describe_deliveries(batch, nearby, hot_customers))
 
     late = deliveries.where(F.col("delivery_delay") >= min_delay).select(
