@@ -2,7 +2,8 @@
 
 from tests.samples import feed_row
 from tiffin.cli import main
-from tiffin.schema import FEED_COLUMNS
+from tiffin.schema import DELIVERIES, FEED_COLUMNS
+from tiffin.sources.warehouse import open_tables, working_copy
 
 
 def test_from_csv_to_answers(spark, tmp_path, capsys):
@@ -20,3 +21,25 @@ def test_from_csv_to_answers(spark, tmp_path, capsys):
     assert "The answer is city Alder, total_revenue 30.01." in capsys.readouterr().out
     main(["--save", saved, "sql", warehouse, "SELECT n_orders FROM vw_city_metrics"])
     assert spark.read.parquet(saved).first().n_orders == 2
+
+
+def test_a_dry_run_changes_nothing(spark, awkward, tmp_path, capsys):
+    warehouse = working_copy(spark, awkward, str(tmp_path))
+    main(["change", warehouse, f"{awkward}/key_changes.parquet", "delete-parents", "--dry-run"])
+    assert "deleted" in capsys.readouterr().out
+    assert open_tables(spark, warehouse).version == 1
+
+
+def test_queries_and_feed_checks_run_by_name(spark, awkward, capsys):
+    main(["query", awkward, "audit_foreign_keys"])
+    assert "NOBODY" in capsys.readouterr().out
+    main(["check-feed", awkward, f"{awkward}/order_feed.parquet", "corrections"])
+    assert "customer_id,restaurant_id" in capsys.readouterr().out
+
+
+def test_the_result_of_a_stream_can_be_read(spark, awkward, tmp_path, capsys):
+    landing, output = str(tmp_path / "landing"), str(tmp_path / "output")
+    open_tables(spark, awkward)[DELIVERIES].write.parquet(landing)
+    main(["stream-alerts", awkward, landing, output])
+    main(["read", output, "late_alerts"])
+    assert "|O5" in capsys.readouterr().out

@@ -57,7 +57,7 @@ def test_a_streamed_load_keeps_the_ids_of_earlier_batches(spark, awkward, tmp_pa
     feed, location = read_order_feed(spark, awkward), str(tmp_path)
     replays.replay(
         lambda landing: feed_jobs.start_feed_load(stream_feed(spark, landing), location),
-        [feed.where("src_pos <= 3"), feed.where("src_pos > 3")],
+        feed.selectExpr("*", "int(src_pos > 3) AS drop"),
     )
     tables = open_tables(spark, location)
     assert_same_rows(tables[LOCATIONS], [(1, "élm"), (2, "Alder")])

@@ -6,16 +6,82 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.analytics import analysis, catalog, english, procedures
-from tiffin.plans import deleting, feed_quality, key_audits, loading, maintenance, rekeying
-from tiffin.plans.cleaning import funnel
+from tiffin.analytics import (
+    analysis,
+    catalog,
+    charts,
+    delay,
+    english,
+    estimates,
+    exploration,
+    loyalty,
+    procedures,
+    reports,
+    satisfaction,
+    views,
+)
+from tiffin.models import customers, effects, prediction
+from tiffin.models.satisfaction import satisfaction_regression
+from tiffin.plans import cleaning, deleting, feed_quality, key_audits, loading, maintenance, rekeying
+from tiffin.schema import DELIVERIES, ORDERS
 from tiffin.session import build_session
-from tiffin.sources.warehouse import working_copy
-from tiffin.streaming.feed_jobs import start_feed_load
-from tiffin.streaming.inputs import stream_feed
+from tiffin.sources.line_archive import restore_csv_files
+from tiffin.sources.store import TableStore
+from tiffin.sources.warehouse import open_tables, working_copy
+from tiffin.streaming import feed_jobs, order_jobs
+from tiffin.streaming.inputs import stream_feed, stream_table
 
 Arguments = argparse.Namespace
 
+# Everything that reads a warehouse and returns rows, by name.
+QUERIES = {
+    query.__name__: query
+    for query in (
+        *views.VIEWS.values(),
+        *analysis.RESULTS.values(),
+        reports.restaurant_scorecards,
+        reports.customer_profiles,
+        exploration.city_monthly_trend,
+        exploration.delay_by_traffic_weather,
+        exploration.delay_cube,
+        charts.method_delay_series,
+        charts.loyalty_series,
+        delay.delay_factor_ranking,
+        delay.efficiency_tiers,
+        delay.efficiency_delay_fit,
+        satisfaction.satisfaction_factor_ranking,
+        satisfaction.best_quality_combination,
+        satisfaction.satisfaction_by_delay,
+        loyalty.loyalty_roi,
+        loyalty.loyalty_gap_intervals,
+        loyalty.loyalty_reorder_gaps,
+        loyalty.loyalty_cohort_retention,
+        estimates.approx_delay_percentiles,
+        estimates.approx_active_customers,
+        estimates.approx_frequent_food_items,
+        effects.adjusted_delay_effects,
+        effects.adjusted_restaurant_ratings,
+        prediction.delay_prediction,
+        prediction.late_risk_prediction,
+        satisfaction_regression,
+        customers.loyalty_propensity,
+        customers.customer_segments,
+        key_audits.audit_foreign_keys,
+        loading.describe_tables,
+    )
+}
+
+# Reports on a raw feed, some of which compare it with the warehouse's tables.
+_FEED_CHECKS = {
+    "funnel": lambda feed, tables: cleaning.funnel(feed),
+    "coercions": lambda feed, tables: feed_quality.count_coercions(feed),
+    "gaps": lambda feed, tables: feed_quality.count_required_gaps(feed),
+    "oversized": lambda feed, tables: feed_quality.find_oversized_values(feed),
+    "spellings": feed_quality.map_spellings,
+    "names": feed_quality.resolve_feed_names,
+    "corrections": lambda feed, tables: feed_quality.find_ignored_corrections(feed, tables[ORDERS]),
+}
+
 _CHANGES = {
     "delete-orders": deleting.delete_orders,
     "delete-lookups": deleting.delete_lookup_rows,
@@ -50,21 +116,20 @@ def load_batches(spark: SparkSession, args: Arguments) -> DataFrame:
     return loading.load_batches(spark.read.parquet(args.feed), args.warehouse)
 
 
-def load_stream(spark: SparkSession, args: Arguments) -> None:
-    """Load the Parquet feed files that arrive in a landing folder."""
-    start_feed_load(stream_feed(spark, args.landing), args.warehouse, args.every).awaitTermination()
+def restore_csv(spark: SparkSession, args: Arguments) -> None:
+    """Write a Parquet archive of CSV lines back to files, in a new folder."""
+    restore_csv_files(spark.read.parquet(args.archive), args.folder)
 
 
-def quarantine(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Write the rows that a load of a Parquet feed drops to the warehouse's quarantine."""
-    feed = spark.read.parquet(args.feed)
-    feed_quality.quarantine_rejected_rows(feed, f"{args.warehouse}/quarantine")
-    return funnel(feed)
+def check_feed(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show what a load of a Parquet feed would drop, change, cut or ignore."""
+    return _FEED_CHECKS[args.check](spark.read.parquet(args.feed), open_tables(spark, args.warehouse))
 
 
-def audit(spark: SparkSession, args: Arguments) -> DataFrame:
-    """List the foreign key values that lead to no parent row."""
-    return key_audits.audit_foreign_keys(spark, args.warehouse)
+def quarantine(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the rows that a load of a Parquet feed drops to the warehouse's quarantine."""
+    rejected = feed_quality.quarantine_rejected_rows(spark.read.parquet(args.feed), f"{args.warehouse}/quarantine")
+    return rejected.groupBy("reason", "missing_columns").count()
 
 
 def change(spark: SparkSession, args: Arguments) -> DataFrame | None:
@@ -82,14 +147,19 @@ def compact(spark: SparkSession, args: Arguments) -> DataFrame:
     return maintenance.compact_tables(spark, args.warehouse)
 
 
+def query(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a view, breakdown, estimate, model or audit by name."""
+    return QUERIES[args.name](spark, args.warehouse)
+
+
 def report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a parameterized report by name."""
     return procedures.call_report(spark, args.warehouse, args.name, args.argument)
 
 
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run a query over the tables and views."""
-    return catalog.run_sql(spark, args.warehouse, args.query)
+    """Run a query over the tables and views, or call a report."""
+    return catalog.run_sql(spark, args.warehouse, args.text)
 
 
 def ask(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -104,35 +174,84 @@ def analyze(spark: SparkSession, args: Arguments) -> DataFrame:
     return analysis.run_analysis(spark, args.warehouse, args.output)
 
 
+def read(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Read a table that an analysis, a stream or the quarantine has written."""
+    return TableStore(spark, args.output).snapshot()[args.table]
+
+
+def stream_load(spark: SparkSession, args: Arguments) -> None:
+    """Load the Parquet feed files that arrive in a landing folder."""
+    feed_jobs.start_feed_load(stream_feed(spark, args.feed), args.warehouse, args.every).awaitTermination()
+
+
+def stream_delays(spark: SparkSession, args: Arguments) -> None:
+    """Keep the delay figures current from the feed files that arrive."""
+    feed_jobs.start_delay_figures(stream_feed(spark, args.feed), args.output, args.every).awaitTermination()
+
+
+def stream_alerts(spark: SparkSession, args: Arguments) -> None:
+    """Raise an alert for each late delivery that arrives."""
+    deliveries, tables = stream_table(spark, args.deliveries, DELIVERIES), open_tables(spark, args.warehouse)
+    order_jobs.start_late_alerts(deliveries, tables, args.output, every=args.every).awaitTermination()
+
+
+def stream_status(spark: SparkSession, args: Arguments) -> None:
+    """Match arriving orders and deliveries, and keep each order's status current."""
+    streams = stream_table(spark, args.orders, ORDERS), stream_table(spark, args.deliveries, DELIVERIES)
+    order_jobs.start_order_completion(*streams, args.output, every=args.every).awaitTermination()
+
+
+def stream_revenue(spark: SparkSession, args: Arguments) -> None:
+    """Keep each city's daily revenue current from the orders that arrive."""
+    orders, tables = stream_table(spark, args.orders, ORDERS), open_tables(spark, args.warehouse)
+    order_jobs.start_daily_revenue(orders, tables, args.output, args.every).awaitTermination()
+
+
 def build_parser() -> argparse.ArgumentParser:
-    """One sub-command per function above, each taking the warehouse location first."""
+    """One sub-command per function above."""
     parser = argparse.ArgumentParser(prog="tiffin", description=__doc__)
     parser.add_argument("--show", type=int, default=50, metavar="N", help="result rows to print")
     parser.add_argument("--save", metavar="FOLDER", help="write the whole result there as Parquet")
-    commands = parser.add_subparsers(required=True)
+    parser.set_defaults(dry_run=False)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    changing = argparse.ArgumentParser(add_help=False)
+    changing.add_argument("--dry-run", action="store_true", help="work on a throwaway copy of the warehouse")
+    streaming = argparse.ArgumentParser(add_help=False)
+    streaming.add_argument("--every", metavar="INTERVAL", help="keep running; without it, stop when caught up")
 
-    def add(command: Callable, *positionals: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
+    def add(command: Callable, *positionals: str, options: Sequence = ()) -> argparse.ArgumentParser:
+        name, purpose = command.__name__.replace("_", "-"), command.__doc__
+        sub = commands.add_parser(name, help=purpose, description=purpose, parents=options)
         sub.set_defaults(command=command)
-        for name in ("warehouse", *positionals):
-            sub.add_argument(name)
+        for positional in positionals:
+            sub.add_argument(positional)
         return sub
 
-    add(create)
-    add(copy, "target")
-    add(load_csv, "folder")
-    add(load, "feed")
-    add(load_batches, "feed")
-    add(load_stream, "landing").add_argument("--every", help="keep running at this interval")
-    add(quarantine, "feed")
-    add(audit)
-    add(change, "requests").add_argument("kind", choices=_CHANGES)
-    add(repair_items)
-    add(compact)
-    add(report, "name").add_argument("argument", nargs="?")
-    add(sql, "query")
-    add(ask, "question")
-    add(analyze, "output")
+    add(create, "warehouse", options=[changing])
+    add(copy, "warehouse", "target")
+    add(load_csv, "warehouse", "folder", options=[changing])
+    add(load, "warehouse", "feed", options=[changing])
+    add(load_batches, "warehouse", "feed", options=[changing])
+    add(restore_csv, "archive", "folder")
+    add(check_feed, "warehouse", "feed").add_argument("check", choices=_FEED_CHECKS)
+    add(quarantine, "warehouse", "feed", options=[changing])
+    add(change, "warehouse", "requests", options=[changing]).add_argument("kind", choices=_CHANGES)
+    add(repair_items, "warehouse", options=[changing])
+    add(compact, "warehouse", options=[changing])
+    add(query, "warehouse").add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
+    reporting = add(report, "warehouse")
+    reporting.add_argument("name", choices=procedures.PROCEDURES)
+    reporting.add_argument("argument", nargs="?")
+    add(sql, "warehouse", "text")
+    add(ask, "warehouse", "question")
+    add(analyze, "warehouse", "output")
+    add(read, "output", "table")
+    add(stream_load, "warehouse", "feed", options=[streaming])
+    add(stream_delays, "feed", "output", options=[streaming])
+    add(stream_alerts, "warehouse", "deliveries", "output", options=[streaming])
+    add(stream_status, "orders", "deliveries", "output", options=[streaming])
+    add(stream_revenue, "warehouse", "orders", "output", options=[streaming])
     return parser
 
 
@@ -141,7 +260,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tiffin").setLevel(logging.INFO)
-    result = args.command(SparkSession.getActiveSession() or build_session(), args)
+    spark = SparkSession.getActiveSession() or build_session()
+    if args.dry_run:
+        args.warehouse = working_copy(spark, args.warehouse)
+    result = args.command(spark, args)
     if result is not None and args.save:
         result.write.parquet(args.save)
     elif result is not None:

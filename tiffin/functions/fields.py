@@ -67,12 +67,12 @@ def trimmed(text: str) -> str:
 def read_text(text: str, max_length: int | str | None = None) -> str:
     """A field trimmed and cut to a length, if one is given; null where it is missing."""
     # Trimming is the dearest step, and few texts need it.
-    is_tidy = f"{_starts_visibly(text)} AND NOT contains({_BLANKS}, substring({text}, -1))"
+    is_tidy = f"{_starts_visibly(text)} AND {_starts_visibly(f'substring({text}, -1)')}"
     tidied = trimmed(text)
     if max_length is not None:
         is_tidy += f" AND octet_length({text}) <= {max_length}"
         tidied = f"substring({tidied}, 1, {max_length})"
-    return f"CASE WHEN {text} IN ({_TOKENS}) THEN NULL WHEN {is_tidy} THEN {text} ELSE nullif({tidied}, '') END"
+    return f"IF({is_tidy}, {without_token(text)}, nullif({tidied}, ''))"
 
 
 def is_present(text: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tiffin.operators.rows import literal_frame
 from tiffin.sources.scratch import Scratch
 
-_SINGLE_TASK_ROWS = 200_000
+_SINGLE_TASK_ROWS = 5_000
 
 
 def number_rows(

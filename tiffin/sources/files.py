@@ -20,11 +20,11 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted names in a folder; none if the folder is absent."""
-        if not self.exists(folder):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
+    def partitions(self, folder: str, column: str) -> dict[str, str]:
+        """The sub-folders that Spark wrote for a partition column, by the column's value."""
+        prefix = f"{column}="
+        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
+        return {name.removeprefix(prefix): f"{folder}/{name}" for name in names if name.startswith(prefix)}
 
     def has_visible_file(self, folder: str) -> bool:
         """Whether a folder, or one below it, has a file that Spark would read."""

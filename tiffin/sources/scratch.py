@@ -47,11 +47,10 @@ class Scratch(FreshFolder):
 
     def keep_apart(self, rows: DataFrame, column: str) -> dict[int, DataFrame]:
         """Write rows down, apart for each value of an integer column, and return them by that value."""
-        path, prefix = self.child("rows"), f"{column}="
+        path = self.child("rows")
         rows.write.parquet(path, partitionBy=column)
         reader = self._spark.read.schema(rows.drop(column).schema)
-        folders = [name for name in self.names(path) if name.startswith(prefix)]
-        return {int(name.removeprefix(prefix)): reader.parquet(f"{path}/{name}") for name in folders}
+        return {int(value): reader.parquet(folder) for value, folder in self.partitions(path, column).items()}
 
     def keep_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write several frames down in one job, so that they share the shuffles they have in common."""

@@ -123,13 +123,12 @@ class Draft(Snapshot):
 
     def replace_parts(self, table: str, rows: DataFrame, part_column: str) -> None:
         """Replace the parts that a column of the rows names. That column is not stored."""
-        path, prefix = self.folder.child(table), f"{part_column}="
+        path = self.folder.child(table)
         self._conformed(table, rows, part_column).write.parquet(path, partitionBy=part_column)
         schema = rows.drop(part_column).schema
         self.declare(table, schema)
-        for name in self.store.files.names(path):
-            if name.startswith(prefix):
-                self._attach(table, schema, f"{path}/{name}", name.removeprefix(prefix))
+        for part, folder in self.store.files.partitions(path, part_column).items():
+            self._attach(table, schema, folder, part)
 
     def declare(self, table: str, schema: StructType) -> None:
         """Make sure that a table exists; a new one has no rows."""

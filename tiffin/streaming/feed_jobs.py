@@ -22,6 +22,11 @@ DELAY_DRIVERS = "delay_drivers"
 _DELAY_PARTS = "delay_parts"
 _COUNTED_ORDERS = "counted_orders"
 
+_DELAY_COLUMNS = (*DELAY_CONDITIONS, "delivery_delay", "customer_rating")
+
+# The feed columns that the delay figures depend on.
+DELAY_INPUTS = ("src_pos", *KEY_COLUMNS, *_DELAY_COLUMNS)
+
 
 def start_feed_load(feed: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Load a feed stream into the nine tables of a warehouse, one validated commit per batch.
@@ -42,7 +47,6 @@ def start_delay_figures(feed: DataFrame, location: str, every: str | None = None
 
     Sums and counts are kept per spelling, so a smaller spelling may still arrive at any time.
     """
-    columns = ["order_id", *DELAY_CONDITIONS, "delivery_delay", "customer_rating"]
 
     def update_figures(orders: DataFrame, draft: Draft) -> None:
         parts = DELAY_FIGURES.partial(orders, *DELAY_CONDITIONS)
@@ -52,15 +56,15 @@ def start_delay_figures(feed: DataFrame, location: str, every: str | None = None
         draft.replace(DELAY_DRIVERS, DELAY_FIGURES.finish(merged, *DELAY_CONDITIONS))
 
     def update(batch: DataFrame, draft: Draft, scratch: Scratch) -> None:
-        unseen = scratch.keep(_unseen_orders(batch, columns, draft, _COUNTED_ORDERS, scratch))
+        unseen = scratch.keep(_unseen_orders(batch, ["order_id", *_DELAY_COLUMNS], draft, _COUNTED_ORDERS, scratch))
         together(
             feed.sparkSession,
             lambda: update_figures(unseen, draft),
             lambda: draft.append(_COUNTED_ORDERS, unseen.select("order_id")),
         )
 
-    needed = feed.select("src_pos", *dict.fromkeys([*KEY_COLUMNS, *columns]))
-    return write_batches(needed, TableStore(feed.sparkSession, location), DELAY_DRIVERS, update, every)
+    store = TableStore(feed.sparkSession, location)
+    return write_batches(feed.select(*DELAY_INPUTS), store, DELAY_DRIVERS, update, every)
 
 
 def _unseen_orders(

@@ -4,7 +4,7 @@ A replay cuts a table into drops and lands them one by one. The job is started f
 ends when it has caught up, so every batch after the first resumes from a checkpoint.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,47 +24,50 @@ from tiffin.streaming.inputs import stream_feed, stream_table
 DROPS = 3
 
 
-def replay(start: Callable[..., StreamingQuery], *inputs: Sequence[DataFrame]) -> None:
-    """Land the drops of each input in turn. ``start`` gets one landing folder per input."""
-    spark = inputs[0][0].sparkSession
+def replay(start: Callable[..., StreamingQuery], *inputs: DataFrame) -> None:
+    """Land the rows of each input in the order of their ``drop`` column.
+
+    ``start`` gets one landing folder per input. Inputs without any row still land as an empty file.
+    """
+    spark = inputs[0].sparkSession
     with Scratch(spark) as scratch:
-        files = FileSystem(spark, scratch.path)
-        landings = [scratch.child("landing") for _ in inputs]
-        turns = [{scratch.child("drop"): rows for rows in drops} for drops in zip(*inputs, strict=True)]
-        waiting = {path: rows for turn in turns for path, rows in turn.items()}
-        for_each(spark, lambda path: waiting[path].write.parquet(path), waiting)
-        for number, turn in enumerate(turns):
-            for landing, path in zip(landings, turn):
-                files.make_folder(landing)
-                files.move(path, f"{landing}/drop-{number}")
-            start(*landings).awaitTermination()
-
-
-def cut_by_arrival(feed: DataFrame, drops: int) -> list[DataFrame]:
-    """Cut a feed into consecutive stretches of ``src_pos`` of about the same size."""
-    require_feed_columns(feed)
-    bounds = feed.approxQuantile("src_pos", [(i + 1) / drops for i in range(drops)], 0.01)[:-1]
-    position = F.col("src_pos")
-    stretches = []
-    for bound in bounds:
-        last = min(int(bound), 2**63 - 1)
-        stretches.append(feed.where(position <= last))
-        feed = feed.where(position > last)
-    return [*stretches, feed]
+        waiting = {scratch.child("waiting"): rows for rows in inputs}
+        landings = {folder: scratch.child("landing") for folder in waiting}
+
+        def stage(folder: str) -> set[int]:
+            scratch.make_folder(landings[folder])
+            waiting[folder].write.parquet(folder, partitionBy="drop")
+            if not scratch.partitions(folder, "drop"):
+                waiting[folder].drop("drop").write.parquet(f"{folder}/drop=0")
+            return set(map(int, scratch.partitions(folder, "drop")))
+
+        drops = for_each(spark, stage, waiting)
+        for number in sorted(set().union(*drops.values())):
+            for folder in (folder for folder in waiting if number in drops[folder]):
+                scratch.move(f"{folder}/drop={number}", f"{landings[folder]}/drop-{number}")
+            start(*landings.values()).awaitTermination()
 
 
-def scatter(rows: DataFrame, drops: int, seed: int = 0) -> list[DataFrame]:
+def cut_by_arrival(feed: DataFrame, drops: int) -> DataFrame:
+    """Assign a feed's rows to drops that are consecutive stretches of ``src_pos``, about equal in size."""
+    shares = [(number + 1) / drops for number in range(drops)]
+    bounds = feed.agg(F.percentile_approx("src_pos", shares, accuracy=100)).first()[0] or []
+    bounds_passed = ((F.col("src_pos") > bound).cast("int") for bound in bounds[:-1])
+    return feed.withColumn("drop", sum(bounds_passed, F.lit(0)))
+
+
+def scatter(rows: DataFrame, drops: int, seed: int = 0) -> DataFrame:
     """Deal all rows out over the drops by a hash of their order id, regardless of time."""
-    drop = F.pmod(F.xxhash64("order_id", F.lit(seed)), drops)
-    return [rows.where(drop == number) for number in range(drops)]
+    return rows.withColumn("drop", F.pmod(F.xxhash64("order_id", F.lit(seed)), drops))
 
 
 def feed_load(spark: SparkSession, folder: str, drops: int = DROPS) -> DataFrame:
     """Stream a folder's feed into a new warehouse and return one row per order written."""
-    location = Scratch(spark).path
+    feed, location = read_order_feed(spark, folder), Scratch(spark).path
+    require_feed_columns(feed)
     replay(
         lambda landing: feed_jobs.start_feed_load(stream_feed(spark, landing), location),
-        cut_by_arrival(read_order_feed(spark, folder), drops),
+        cut_by_arrival(feed, drops),
     )
     return order_summary(spark, location).select(
         "order_id",
@@ -85,7 +88,7 @@ def delay_figures(spark: SparkSession, folder: str, drops: int = DROPS) -> DataF
     location = Scratch(spark).path
     replay(
         lambda landing: feed_jobs.start_delay_figures(stream_feed(spark, landing), location),
-        cut_by_arrival(read_order_feed(spark, folder), drops),
+        cut_by_arrival(read_order_feed(spark, folder).select(*feed_jobs.DELAY_INPUTS), drops),
     )
     return TableStore(spark, location).snapshot()[feed_jobs.DELAY_DRIVERS]
 
