@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from tests import samples
+from tiffin.operators.broadcasting import BROADCAST_BYTES
+from tiffin.operators.skew import HOT_KEY_ROWS
 from tiffin.session import build_session
 
 
@@ -58,7 +60,7 @@ def folder(request):
 @pytest.fixture
 def as_if_large(spark):
     """Makes small data take the paths of large data: nothing is broadcast and keys are soon hot."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.tiffin.hotKeyRows": "2"}
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_BYTES: "0", HOT_KEY_ROWS: "2"}
     for key, value in settings.items():
         spark.conf.set(key, value)
     yield

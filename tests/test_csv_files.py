@@ -46,6 +46,20 @@ def test_order_holds_across_the_splits_of_a_file(spark, tmp_path):
     assert scan.malformed.count() == 600
 
 
+def test_no_line_is_lost_if_the_size_of_splits_changes_during_a_scan(spark, tmp_path):
+    class ShrinkingScratch(Scratch):
+        def keep(self, rows):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+            return super().keep(rows)
+
+    (tmp_path / "a.csv").write_text("\n".join(["order_id", *map(str, range(1000))]))
+    try:
+        scan = scan_csv_folder(spark, str(tmp_path), ShrinkingScratch(spark))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [row.order_id for row in scan.feed.orderBy("src_pos").collect()] == list(map(str, range(1000)))
+
+
 def test_a_load_sets_malformed_lines_aside(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/day.csv").write_text(

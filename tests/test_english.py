@@ -39,8 +39,9 @@ def test_what_is_not_understood_is_refused(question):
         english.match_phrases(Request(question, ""))
 
 
-def test_a_translator_hears_its_errors_and_cannot_write(spark, awkward):
-    tries = ["DROP VIEW wh_orders", "SELECT nothing FROM wh_orders", "SELECT count(*) AS n FROM wh_orders"]
+@pytest.mark.parametrize("mistake", ["nothing", "CAST(order_id AS INT)"])
+def test_a_translator_hears_its_errors_and_cannot_write(spark, awkward, mistake):
+    tries = ["DROP VIEW wh_orders", f"SELECT {mistake} FROM wh_orders", "SELECT count(*) AS n FROM wh_orders"]
 
     def translate(request):
         assert "vw_city_metrics(city STRING" in request.schema

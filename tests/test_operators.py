@@ -97,7 +97,8 @@ def test_every_row_gets_the_least_value_of_its_key(skewed, hot):
 
 
 def test_the_first_row_of_a_key_keeps_its_nulls(spark):
-    rows = literal_frame(spark, [("x", "a", 2), (None, "a", 1), ("y", None, 3), ("z", None, 4)], "v string, k string, t int")
+    values = [("x", "a", 2), (None, "a", 1), ("y", None, 3), ("z", None, 4)]
+    rows = literal_frame(spark, values, "v string, k string, t int")
     assert_same_rows(keep_first(rows.repartition(3), ["k"], "t"), [(None, "a", 1), ("y", None, 3)])
     assert_same_rows(keep_first(rows.drop("v"), ["k"], "t"), [("a", 1), (None, 3)])
 

@@ -6,6 +6,7 @@ import pytest
 
 from tests.compare import physical_plan
 from tiffin.analytics import analysis, exploration, reports, views
+from tiffin.operators.broadcasting import BROADCAST_BYTES
 from tiffin.plans import cleaning, feed_quality
 
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
@@ -23,10 +24,16 @@ def test_reports_use_only_equi_joins_and_built_in_functions(spark, awkward, as_i
 
 
 @pytest.mark.parametrize("view", views.VIEWS.values())
-def test_views_force_no_broadcast(spark, awkward, as_if_large, view):
+def test_views_broadcast_nothing_beyond_the_size_limit(spark, awkward, as_if_large, view):
     assert "Broadcast" not in physical_plan(view(spark, awkward))
 
 
+def test_lookups_are_broadcast_even_where_spark_would_not(spark, generated, as_if_large):
+    spark.conf.set(BROADCAST_BYTES, "5000")
+    joins = re.findall(r"BroadcastHashJoin \[(\w+)#", physical_plan(views.order_summary(spark, generated)))
+    assert sorted(joins) == ["cuisine_id", "location_id", "route_id"]
+
+
 @pytest.mark.parametrize(
     "query, n_shuffles",
     [

@@ -2,8 +2,8 @@
 
 Reports join the base tables that they need and never the master view, whose unused joins Spark
 cannot remove. Orders are aggregated per customer before they meet the customer table, so a
-customer with a large share of the orders is one row in that join. The lookups need no hint:
-Spark broadcasts them as long as it sees that they are small.
+customer with a large share of the orders is one row in that join. Lookups are broadcast
+as long as their files are small.
 """
 
 from collections import ChainMap
@@ -12,8 +12,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiffin.operators.broadcasting import broadcast_if_small
 from tiffin.operators.grouping import respell
-from tiffin.schema import CUSTOMERS, DELIVERIES, FEEDBACK, LOCATIONS, ORDERS, ROUTES
+from tiffin.schema import CUSTOMERS, DELIVERIES, FEEDBACK, LOCATIONS, LOOKUPS, ORDERS, ROUTES
 from tiffin.sources.warehouse import Tables
 
 # A delivery is late from this many minutes of delay on.
@@ -63,9 +64,16 @@ def around_few_orders(tables: Tables, orders: DataFrame, n_orders: int) -> Table
     return ChainMap(nearby, tables)
 
 
+def with_lookups(rows: DataFrame, tables: Tables, *lookups: str) -> DataFrame:
+    """Add the columns of some lookups as they are stored, or nulls where the id is null or unknown."""
+    for table in lookups:
+        rows = rows.join(broadcast_if_small(tables[table]), LOOKUPS[table].id_column, "left")
+    return rows
+
+
 def with_city(customers: DataFrame, tables: Tables) -> DataFrame:
     """Keep the rows whose ``location_id`` is known, and add the city's smallest spelling."""
-    return customers.join(respell(tables[LOCATIONS], "city"), "location_id")
+    return customers.join(broadcast_if_small(respell(tables[LOCATIONS], "city")), "location_id")
 
 
 def in_customer_city(per_customer: DataFrame, tables: Tables) -> DataFrame:
@@ -75,7 +83,7 @@ def in_customer_city(per_customer: DataFrame, tables: Tables) -> DataFrame:
 
 def shown_routes(tables: Tables) -> DataFrame:
     """The routes, with the smallest spelling of each name and type."""
-    return respell(tables[ROUTES], "route_name", "route_type")
+    return broadcast_if_small(respell(tables[ROUTES], "route_name", "route_type"))
 
 
 def is_late() -> Column:

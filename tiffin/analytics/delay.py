@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.analytics.common import HIGH_EFFICIENCY, LOW_EFFICIENCY, efficiency_tier, shown_routes
+from tiffin.analytics.common import HIGH_EFFICIENCY, LOW_EFFICIENCY, efficiency_tier, shown_routes, with_lookups
 from tiffin.functions.figures import Figures, mean, row_count
 from tiffin.operators.variance import rank_factors
 from tiffin.schema import DELIVERIES, ORDERS, ROUTES
@@ -23,13 +23,8 @@ _DELAY_FACTORS = (
 def delay_factor_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """Traffic, weather, method, route and efficiency tier, ranked by the delay that they explain."""
     tables = open_tables(spark, source)
-    deliveries = (
-        tables[DELIVERIES]
-        .join(tables[ORDERS], "order_id", "left")
-        .join(tables[ROUTES], "route_id", "left")
-        .withColumn("efficiency_tier", efficiency_tier())
-    )
-    return rank_factors(deliveries, "delivery_delay", _DELAY_FACTORS)
+    deliveries = with_lookups(tables[DELIVERIES].join(tables[ORDERS], "order_id", "left"), tables, ROUTES)
+    return rank_factors(deliveries.withColumn("efficiency_tier", efficiency_tier()), "delivery_delay", _DELAY_FACTORS)
 
 
 def efficiency_tiers(

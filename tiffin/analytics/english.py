@@ -9,25 +9,15 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.analytics.catalog import query_views, register_views
 from tiffin.analytics.views import VIEWS
 from tiffin.functions.figures import Figure, Figures, mean, row_count, total
-from tiffin.schema import (
-    CUISINES,
-    CUSTOMERS,
-    DELIVERIES,
-    FEEDBACK,
-    ITEMS,
-    LOCATIONS,
-    ORDERS,
-    ROUTES,
-    TABLES,
-    TEXT,
-)
+from tiffin.schema import CUISINES, CUSTOMERS, DELIVERIES, FEEDBACK, ITEMS, LOCATIONS, ORDERS, ROUTES, TABLES, TEXT
+from tiffin.sources.scratch import checkpointed
 
 SAMPLE_QUESTION = "Which city brings the most revenue, and what is its average delay?"
 
@@ -130,15 +120,15 @@ def ask(
     translate: Callable[[Request], str] = match_phrases,
     attempts: int = 3,
 ) -> Answer:
-    """Answer a question from a warehouse. SQL that Spark rejects goes back to the translator."""
+    """Answer a question from a warehouse. SQL that fails goes back to the translator."""
     register_views(spark, location)
     schema = "\n".join(f"{name}({spark.table(name).schema.toDDL()})" for name in (*TABLES, *VIEWS))
     request = Request(question, schema)
     for _ in range(attempts):
         sql = translate(request)
         try:
-            rows = query_views(spark, sql)
-        except AnalysisException as error:
+            rows = checkpointed(query_views(spark, sql))
+        except PySparkException as error:
             request = replace(request, failures=(*request.failures, (sql, str(error))))
         else:
             return Answer(question, sql, rows, _summarize(rows))

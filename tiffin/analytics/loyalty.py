@@ -4,7 +4,7 @@ Orders whose customer is not stored belong to neither side and are left out. The
 cost of the programme, so there is no net return.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiffin.analytics.common import with_feedback
@@ -26,21 +26,23 @@ def loyalty_roi(spark: SparkSession, source: Source) -> DataFrame:
         _customer_totals(open_tables(spark, source))
         .groupBy("loyalty_program")
         .agg(
-            F.expr("double(coalesce(sum(spend), 0)) AS revenue"),
-            F.expr("avg(n_orders) AS orders_per_customer"),
-            F.expr("try_divide(double(sum(spend)), sum(n_orders)) AS order_value"),
-            F.expr("try_divide(sum(rating_total), sum(n_ratings)) AS rating"),
+            _total("spend").cast("double").alias("revenue"),
+            F.avg("n_orders").alias("orders_per_customer"),
+            F.try_divide(F.sum("spend").cast("double"), F.sum("n_orders")).alias("order_value"),
+            F.try_divide(F.sum("rating_total"), F.sum("n_ratings")).alias("rating"),
         )
     )
-    both = "OVER (ORDER BY loyalty_program)"
-    return sides.selectExpr(
+    both_sides = Window.orderBy("loyalty_program")
+
+    def lead_in(mean: str) -> Column:
+        return F.col(mean) - F.coalesce(F.lag(mean).over(both_sides), F.lead(mean).over(both_sides))
+
+    return sides.select(
         "loyalty_program",
-        "try_divide(revenue, sum(revenue) OVER ()) AS revenue_share",
+        F.try_divide("revenue", F.sum("revenue").over(Window.partitionBy())).alias("revenue_share"),
         "orders_per_customer",
-        *(
-            f"{mean} - coalesce(lag({mean}) {both}, lead({mean}) {both}) AS {name}"
-            for mean, name in (("order_value", "spend_diff"), ("rating", "rating_diff"))
-        ),
+        lead_in("order_value").alias("spend_diff"),
+        lead_in("rating").alias("rating_diff"),
     )
 
 
@@ -50,30 +52,16 @@ def loyalty_gap_intervals(spark: SparkSession, source: Source) -> DataFrame:
     Each customer weighs the same, because their orders are not independent of each other.
     """
     measures = {
-        "order_count": "double(n_orders)",
-        "order_value": "try_divide(double(spend), n_orders)",
-        "rating": "try_divide(rating_total, n_ratings)",
+        "order_count": F.col("n_orders"),
+        "order_value": F.try_divide(F.col("spend").cast("double"), "n_orders"),
+        "rating": F.try_divide("rating_total", "n_ratings"),
     }
-    customers = _customer_totals(open_tables(spark, source)).selectExpr(
-        *(f"IF(loyalty_program, {value}, NULL) AS member_{name}" for name, value in measures.items()),
-        *(f"IF(loyalty_program, NULL, {value}) AS other_{name}" for name, value in measures.items()),
-    )
-    comparisons = [
-        f"""named_struct('measure', '{name}',
-            'n_members', count(member_{name}), 'n_others', count(other_{name}),
-            'difference', avg(member_{name}) - avg(other_{name}),
-            'std_error', sqrt(try_divide(var_samp(member_{name}), count(member_{name}))
-                              + try_divide(var_samp(other_{name}), count(other_{name}))))"""
-        for name in measures
-    ]
+    margin = _Z_95 * F.col("std_error")
     return (
-        customers.selectExpr(f"array({', '.join(comparisons)}) AS comparisons")
+        _customer_totals(open_tables(spark, source))
+        .agg(F.array([_compare_sides(name, value) for name, value in measures.items()]).alias("comparisons"))
         .select(F.inline("comparisons"))
-        .selectExpr(
-            "*",
-            f"difference - {_Z_95} * std_error AS ci_low",
-            f"difference + {_Z_95} * std_error AS ci_high",
-        )
+        .withColumns({"ci_low": F.col("difference") - margin, "ci_high": F.col("difference") + margin})
     )
 
 
@@ -87,18 +75,19 @@ def loyalty_reorder_gaps(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("loyalty_program", "gap")
         .agg(F.sum("n").alias("n"), F.count_if("is_repeated").alias("n_repeating"))
     )
+    n, gap = F.col("n"), F.col("gap")
     sides = histogram.groupBy("loyalty_program").agg(
-        F.expr("coalesce(sum(n) FILTER (WHERE gap IS NULL), 0) AS n_ordering"),
-        F.expr("sum(n_repeating) AS n_repeating"),
-        F.expr("coalesce(sum(n) FILTER (WHERE gap IS NOT NULL), 0) AS n_gaps"),
-        F.expr("sum(double(gap) * n) AS total"),
-    )
-    medians = exact_medians(histogram.where("gap IS NOT NULL"), "loyalty_program", "gap", "n")
-    return sides.join(medians, "loyalty_program", "left").selectExpr(
-        "* EXCEPT (total, median)",
-        f"try_divide(total, n_gaps) / {MICROS_PER_HOUR} AS avg_gap_hours",
-        f"median / {MICROS_PER_HOUR} AS median_gap_hours",
+        _total(F.when(gap.isNull(), n)).alias("n_ordering"),
+        F.sum("n_repeating").alias("n_repeating"),
+        _total(F.when(gap.isNotNull(), n)).alias("n_gaps"),
+        F.sum(gap.cast("double") * n).alias("all_gaps"),
     )
+    medians = exact_medians(histogram.where(gap.isNotNull()), "loyalty_program", "gap", "n")
+    in_hours = {
+        "avg_gap_hours": F.try_divide("all_gaps", "n_gaps") / MICROS_PER_HOUR,
+        "median_gap_hours": F.col("median") / MICROS_PER_HOUR,
+    }
+    return sides.join(medians, "loyalty_program", "left").withColumns(in_hours).drop("all_gaps", "median")
 
 
 def loyalty_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
@@ -118,7 +107,7 @@ def loyalty_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("loyalty_program", "cohort_month", F.expr(f"{months_since} AS months_since"))
         .agg(F.count("*").alias("n_active"))
         .withColumn("cohort_size", cohort_size)
-        .selectExpr("*", "n_active / cohort_size AS retention")
+        .withColumn("retention", F.col("n_active") / F.col("cohort_size"))
     )
 
 
@@ -128,10 +117,27 @@ def _customer_totals(tables: Tables) -> DataFrame:
         with_feedback(tables[ORDERS], tables)
         .groupBy("customer_id")
         .agg(
-            F.expr("count(*) AS n_orders"),
-            F.expr("sum(order_value) AS spend"),
-            F.expr("count(customer_rating) AS n_ratings"),
-            F.expr("sum(customer_rating) AS rating_total"),
+            F.count("*").alias("n_orders"),
+            F.sum("order_value").alias("spend"),
+            F.count("customer_rating").alias("n_ratings"),
+            F.sum("customer_rating").alias("rating_total"),
         )
     )
     return tables[CUSTOMERS].join(totals, "customer_id", "left").fillna({"n_orders": 0})
+
+
+def _compare_sides(measure: str, value: Column) -> Column:
+    """An aggregate over customers: the difference of the two sides' means, and its standard error."""
+    member, other = F.when(F.col("loyalty_program"), value), F.when(~F.col("loyalty_program"), value)
+    variance = sum(F.try_divide(F.var_samp(side), F.count(side)) for side in (member, other))
+    return F.struct(
+        F.lit(measure).alias("measure"),
+        F.count(member).alias("n_members"),
+        F.count(other).alias("n_others"),
+        (F.avg(member) - F.avg(other)).alias("difference"),
+        F.sqrt(variance).alias("std_error"),
+    )
+
+
+def _total(value: Column | str) -> Column:
+    return F.coalesce(F.sum(value), F.lit(0))

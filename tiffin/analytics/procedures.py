@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.analytics import reports
+from tiffin.operators.concurrency import for_each
 from tiffin.operators.rows import union_all
 from tiffin.sources.warehouse import Source, open_tables
 
@@ -89,16 +90,15 @@ def report_overview(
 ) -> DataFrame:
     """Make several calls and list each result row's place, subject and number of orders."""
     tables = open_tables(spark, source)
-    overviews = []
-    for name, argument in calls.items():
-        rows = call_report(spark, tables, name, argument)
-        overviews.append(
-            rows.select(
-                F.lit(name).alias("report"),
-                F.lit(argument).cast("string").alias("argument"),
-                F.expr(f"row_number() OVER (ORDER BY {PROCEDURES[name].row_order}) AS row_no"),
-                rows[0].cast("string").alias("subject"),
-                "n_orders" if "n_orders" in rows.columns else F.expr("bigint(NULL) AS n_orders"),
-            )
+
+    def overview(name: str) -> DataFrame:
+        rows = call_report(spark, tables, name, calls[name])
+        return rows.select(
+            F.lit(name).alias("report"),
+            F.lit(calls[name]).cast("string").alias("argument"),
+            F.expr(f"row_number() OVER (ORDER BY {PROCEDURES[name].row_order})").alias("row_no"),
+            rows[0].cast("string").alias("subject"),
+            "n_orders" if "n_orders" in rows.columns else F.lit(None).cast("bigint").alias("n_orders"),
         )
-    return union_all(overviews)
+
+    return union_all(for_each(spark, overview, calls).values())

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.analytics.common import LATE_MINUTES, around_few_orders, with_delivery, with_feedback
+from tiffin.analytics.common import LATE_MINUTES, around_few_orders, with_delivery, with_feedback, with_lookups
 from tiffin.analytics.rollups import per_customer, per_delivery_kind
 from tiffin.functions.figures import Figures, largest, mean, row_count, smallest, total
 from tiffin.functions.labels import key_of, label_key
@@ -46,19 +46,16 @@ def restaurant_report(spark: SparkSession, source: Source, restaurant_id: int =
 def describe_deliveries(deliveries: DataFrame, tables: Tables, hot_customers: list) -> DataFrame:
     """Deliveries with their order, city and rating, if the order and its customer are stored."""
     orders = with_feedback(deliveries.join(tables[ORDERS], "order_id"), tables)
-    return (
-        salted_join(orders, tables[CUSTOMERS], "customer_id", spread_by="order_id", hot=hot_customers)
-        .join(tables[LOCATIONS], "location_id", "left")
-        .selectExpr(
-            "order_id",
-            "order_time",
-            "delivery_delay",
-            "traffic_condition",
-            "weather_condition",
-            "delivery_method",
-            "city",
-            "customer_rating",
-        )
+    known = salted_join(orders, tables[CUSTOMERS], "customer_id", spread_by="order_id", hot=hot_customers)
+    return with_lookups(known, tables, LOCATIONS).selectExpr(
+        "order_id",
+        "order_time",
+        "delivery_delay",
+        "traffic_condition",
+        "weather_condition",
+        "delivery_method",
+        "city",
+        "customer_rating",
     )
 
 
@@ -90,13 +87,8 @@ def customer_profiles(spark: SparkSession, source: Source) -> DataFrame:
         avg_order_value=mean("order_value"),
         avg_rating=mean("customer_rating"),
     )
-    customers = (
-        tables[CUSTOMERS]
-        .join(per_customer(tables, figures), "customer_id", "left")
-        .join(tables[LOCATIONS], "location_id", "left")
-        .join(tables[CUISINES], "cuisine_id", "left")
-        .withColumnRenamed("cuisine_name", "preferred_cuisine")
-    )
+    totals = tables[CUSTOMERS].join(per_customer(tables, figures), "customer_id", "left")
+    customers = with_lookups(totals, tables, LOCATIONS, CUISINES).withColumnRenamed("cuisine_name", "preferred_cuisine")
     traits = ("age", "gender", "city", "preferred_cuisine", "loyalty_program", "order_frequency")
     return figures.finish(customers, "customer_id", *traits)
 

@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.analytics.common import DELAY_CONDITIONS, shown_routes, with_city, with_delivery, with_feedback
+from tiffin.analytics.common import (
+    DELAY_CONDITIONS,
+    shown_routes,
+    with_city,
+    with_delivery,
+    with_feedback,
+    with_lookups,
+)
 from tiffin.analytics.rollups import per_customer, per_delivery_kind
 from tiffin.functions.figures import Figures, largest, mean, rounded_ratio, row_count, total
-from tiffin.operators.concurrency import together
 from tiffin.operators.grouping import combine_by_labels, summarize_by_labels
-from tiffin.operators.skew import hot_keys, join_children, salted_join
+from tiffin.operators.skew import join_children, salted_join
 from tiffin.schema import CUISINES, CUSTOMERS, DELIVERIES, FEEDBACK, ITEMS, LOCATIONS, ORDERS, ROUTES
 from tiffin.sources.warehouse import Source, open_tables
 
@@ -38,21 +44,15 @@ def order_summary(spark: SparkSession, source: Source) -> DataFrame:
     not stored. The customer join comes first so that the three joins on the order share a shuffle.
     """
     tables = open_tables(spark, source)
-    hot_customers, hot_orders = together(
-        spark, lambda: hot_keys(tables[ORDERS], "customer_id"), lambda: hot_keys(tables[ITEMS], "order_id")
-    )
-    customers = (
-        tables[CUSTOMERS]
-        .join(tables[LOCATIONS], "location_id", "left")
-        .join(tables[CUISINES], "cuisine_id", "left")
-        .selectExpr("*", "cuisine_name AS preferred_cuisine", "true AS is_stored")
+    customers = with_lookups(tables[CUSTOMERS], tables, LOCATIONS, CUISINES).selectExpr(
+        "*", "cuisine_name AS preferred_cuisine", "true AS is_stored"
     )
-    orders = salted_join(tables[ORDERS], customers, "customer_id", "left", spread_by="order_id", hot=hot_customers)
+    orders = salted_join(tables[ORDERS], customers, "customer_id", "left", spread_by="order_id")
     details = with_feedback(with_delivery(orders, tables), tables)
+    items = join_children(details, tables[ITEMS], "order_id", spread_by="order_item_id")
     return (
-        join_children(details, tables[ITEMS], "order_id", spread_by="order_item_id", hot=hot_orders)
-        .join(tables[ROUTES], "route_id", "left")
-        .withColumn("customer_id", F.expr("IF(is_stored, customer_id, NULL)"))
+        with_lookups(items, tables, ROUTES)
+        .withColumn("customer_id", F.when(F.col("is_stored"), F.col("customer_id")))
         .selectExpr(*_SUMMARY_COLUMNS)
     )
 

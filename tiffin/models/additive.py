@@ -7,7 +7,7 @@ it is solved directly. Beyond that they stay distributed and are solved by conju
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tiffin.models.linear_systems import conjugate_gradient, gram_matrix
@@ -28,33 +28,34 @@ class AdditiveModel:
 
     def __init__(self, observations: DataFrame, n_factors: int, penalty: float, scratch: Scratch):
         self._spark, self._scratch = observations.sparkSession, scratch
-        self._n_factors, self._penalty = n_factors, penalty
+        self._n_factors, self._penalty = n_factors, float(penalty)
         cells = scratch.keep(
             observations.groupBy("group", "levels").agg(
-                F.expr("count(*) AS n"), F.expr("double(sum(target)) AS total")
+                F.count("*").alias("n"), F.sum("target").cast("double").alias("total")
             )
         )
-        links = cells.selectExpr("group", "explode(levels) AS level", "n", "total")
+        # A link holds the observations that a group shares with a level, an overlap those of two levels.
+        links = cells.select("group", F.explode("levels").alias("level"), "n", "total")
         self._links = links if n_factors == 1 else scratch.keep(_totals(links, "group", "level"))
         self._overlaps = (
             _totals(cells, "levels")
-            .selectExpr("levels", "explode(levels) AS level", "n")
-            .selectExpr("level", "explode(array_remove(levels, level)) AS other", "n")
+            .withColumn("level", F.explode("levels"))
+            .withColumn("other", F.explode(F.array_remove("levels", F.col("level"))))
             .groupBy("level", "other")
             .agg(F.sum("n").alias("n"))
             .where(F.lit(n_factors > 1))
         )
         self.mean, self._hot_groups, self._hot_levels = together(
             self._spark,
-            lambda: cells.selectExpr("sum(total) / sum(n)").first()[0] or 0.0,
+            lambda: cells.agg(F.sum("total") / F.sum("n")).first()[0] or 0.0,
             lambda: hot_keys(self._links, "group"),
             lambda: hot_keys(self._links, "level"),
         )
 
-    def level_effects(self, is_solved: str) -> DataFrame:
+    def level_effects(self, is_solved: Column) -> DataFrame:
         """One row per level: ``n`` observations, their ``total`` target and the level's ``effect``.
 
-        ``is_solved`` ends the iteration, if one is needed. It is an aggregate SQL condition on
+        ``is_solved`` ends the iteration, if one is needed. It is an aggregate condition on
         ``solution``, ``residual``, ``n`` and, for a single factor, ``slack``: no effect is then
         further from the exact one than the largest ratio of residual to slack.
         """
@@ -65,91 +66,90 @@ class AdditiveModel:
         if self._n_factors > 1:
             self._overlaps = self._scratch.keep(self._overlaps)
         solved = conjugate_gradient(system, self._multiply, is_solved, self._scratch)
-        return solved.selectExpr("level", "n", "total", "solution AS effect")
+        return solved.select("level", "n", "total", F.col("solution").alias("effect"))
 
     def group_effects(self, level_effects: DataFrame) -> DataFrame:
         """One row per group, with the columns of :meth:`level_effects`."""
-        return (
-            self._join_levels(level_effects.select("level", "effect"))
-            .groupBy("group")
-            .agg(*self._group_totals(), F.expr("sum(n * effect) AS explained"))
-            .selectExpr(
-                "group",
-                "group_n AS n",
-                "group_total AS total",
-                f"(group_total - group_n * {self.mean!r}D - explained) / {self._weight} AS effect",
-            )
+        return self._absorb(level_effects, "effect").select(
+            "group",
+            F.col("group_n").alias("n"),
+            F.col("group_total").alias("total"),
+            (self._lone_group_effect - F.col("absorbed")).alias("effect"),
         )
 
     @property
-    def _weight(self) -> str:
-        return f"(group_n + {self._penalty!r}D)"
+    def _group_weight(self) -> Column:
+        return F.col("group_n") + self._penalty
 
-    def _group_totals(self) -> list:
+    @property
+    def _lone_group_effect(self) -> Column:
+        """A group's effect if no level had any."""
+        return (F.col("group_total") - F.col("group_n") * self.mean) / self._group_weight
+
+    def _group_totals(self) -> list[Column]:
         """A group's links repeat each observation once per factor."""
         return [
-            F.expr(f"sum(n) div {self._n_factors} AS group_n"),
-            F.expr(f"sum(total) / {self._n_factors} AS group_total"),
+            F.expr(f"sum(n) div {self._n_factors}").alias("group_n"),
+            (F.sum("total") / self._n_factors).alias("group_total"),
         ]
 
-    def _join_levels(self, per_level: DataFrame) -> DataFrame:
-        return salted_join(self._links, per_level, "level", spread_by="group", hot=self._hot_levels)
+    def _absorb(self, per_level: DataFrame, shift: str) -> DataFrame:
+        """Per group, by how much its effect gives way (``absorbed``) when each level's is shifted."""
+        shifts = per_level.select("level", shift)
+        return (
+            salted_join(self._links, shifts, "level", spread_by="group", hot=self._hot_levels)
+            .groupBy("group")
+            .agg(*self._group_totals(), F.sum(F.col("n") * F.col(shift)).alias("shifted"))
+            .withColumn("absorbed", F.col("shifted") / self._group_weight)
+        )
 
     def _join_groups(self, per_group: DataFrame) -> DataFrame:
         return salted_join(self._links, per_group, "group", spread_by="level", hot=self._hot_groups)
 
     def _reduced_system(self) -> DataFrame:
-        groups = self._links.groupBy("group").agg(*self._group_totals())
-        mean, own = f"{self.mean!r}D", f"sum(n) + {self._penalty!r}D"
-        group_effect = f"(group_total - group_n * {mean}) / {self._weight}"
+        """The equations of the levels once the groups are eliminated, but for their off-diagonal terms."""
+        n = F.col("n")
+        own, share_of_group = F.sum(n) + self._penalty, n / self._group_weight
         return (
-            self._join_groups(groups)
+            self._join_groups(self._links.groupBy("group").agg(*self._group_totals()))
             .groupBy("level")
             .agg(
-                F.expr("sum(n) AS n"),
-                F.expr("sum(total) AS total"),
-                F.expr(f"sum(total - n * ({mean} + {group_effect})) AS rhs"),
-                F.expr(f"greatest({own} - sum(n / {self._weight} * n), 0.5D) AS diagonal"),
-                F.expr(f"{own} - sum(n / {self._weight} * group_n) AS slack"),
+                F.sum(n).alias("n"),
+                F.sum("total").alias("total"),
+                F.sum(F.col("total") - n * (self.mean + self._lone_group_effect)).alias("rhs"),
+                F.greatest(own - F.sum(share_of_group * n), F.lit(0.5)).alias("diagonal"),
+                (own - F.sum(share_of_group * F.col("group_n"))).alias("slack"),
             )
         )
 
     def _multiply(self, state: DataFrame) -> DataFrame:
-        directions = state.select("level", "direction")
-        absorbed = (
-            self._join_levels(directions)
-            .groupBy("group")
-            .agg(*self._group_totals(), F.expr("sum(n * direction) AS moved"))
-            .selectExpr("group", f"moved / {self._weight} AS absorbed")
-        )
-        through_groups = self._join_groups(absorbed).selectExpr("level", "-n * absorbed AS term")
-        through_levels = self._overlaps.join(
-            directions.withColumnRenamed("level", "other"), "other"
-        ).selectExpr("level", "n * direction AS term")
-        terms = through_groups.unionByName(through_levels).groupBy("level").agg(
-            F.sum("term").alias("terms")
-        )
-        return state.join(terms, "level").selectExpr(
-            *state.columns, f"(n + {self._penalty!r}D) * direction + terms AS product"
-        )
-
-    def _solve_directly(self, levels: list, level_type: str) -> DataFrame:
+        """Add ``product``, the reduced matrix times ``direction``, without ever forming that matrix."""
+        n, direction = F.col("n"), F.col("direction")
+        absorbed = self._absorb(state, "direction").select("group", "absorbed")
+        through_groups = self._join_groups(absorbed).select("level", (-n * F.col("absorbed")).alias("term"))
+        of_others = state.select(F.col("level").alias("other"), direction)
+        through_levels = self._overlaps.join(of_others, "other").select("level", (n * direction).alias("term"))
+        terms = through_groups.union(through_levels).groupBy("level").agg(F.sum("term").alias("terms"))
+        product = (n + self._penalty) * direction + F.col("terms")
+        return state.join(terms, "level").select(*state.columns, product.alias("product"))
+
+    def _solve_directly(self, levels: list[Row], level_type: str) -> DataFrame:
         index = {row.level: position for position, row in enumerate(levels)}
         positions = literal_frame(self._spark, index.items(), f"level {level_type}, position int")
         # A group has one link per level, so its list is no longer than the checked number of those.
         vectors = (
             self._links.join(F.broadcast(positions), "level")
             .groupBy("group")
-            .agg(*self._group_totals(), F.expr("collect_list(struct(position, n)) AS links"))
-            .selectExpr(
-                "links.position AS indices",
-                f"transform(links.n, n -> n / sqrt({self._weight})) AS values",
+            .agg(*self._group_totals(), F.collect_list(F.struct("position", "n")).alias("links"))
+            .select(
+                F.col("links.position").alias("indices"),
+                F.transform("links.n", lambda n: n / F.sqrt(self._group_weight)).alias("values"),
             )
         )
         absorbed, overlaps = together(
             self._spark, lambda: gram_matrix(vectors, len(levels)), self._overlaps.collect
         )
-        matrix = np.diag([row.n + float(self._penalty) for row in levels]) - absorbed
+        matrix = np.diag([row.n + self._penalty for row in levels]) - absorbed
         for level, other, n in overlaps:
             matrix[index[level], index[other]] += n
 

@@ -1,22 +1,19 @@
 """Models of customers: who joins the loyalty programme, and who orders alike."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.functions.times import day_of
+from tiffin.models.clustering import nearest_centre, standardize
 from tiffin.models.logistic import fit_probability
-from tiffin.operators.concurrency import for_each, together
+from tiffin.operators.concurrency import together
 from tiffin.schema import CUSTOMERS, ORDERS
 from tiffin.sources.scratch import Scratch
 from tiffin.sources.warehouse import Source, Tables, open_tables
 
-# Where a customer stands, before each coordinate is standardized.
-_COORDINATES = ("ln(n_orders)", "ln(1 + greatest(avg_order_value, 0))", "double(idle_days)")
-
-# Clustering merges customers into cells whose side is one standard deviation divided by this.
-_CELLS_PER_DEVIATION = 16
-_CLUSTERING_STARTS = 4
+# What membership is modelled from, and the column behind each measure that the sides are compared on.
+_TRAITS = ("age", "order_history")
+_MEASURES = {"order_value": "avg_order_value", "order_count": "n_orders"}
 
 
 def loyalty_propensity(spark: SparkSession, source: Source) -> DataFrame:
@@ -26,55 +23,44 @@ def loyalty_propensity(spark: SparkSession, source: Source) -> DataFrame:
     probability of being on the other side (overlap weights; Li, Morgan and Zaslavsky, 2018), which
     balances both traits exactly. The result shows association only.
     """
-    traits = ["age", "order_history"]
-    measures = {"order_value": "avg_order_value", "order_count": "n_orders"}
     customers = Scratch(spark).keep(
         _ordering_customers(open_tables(spark, source))
-        .dropna(subset=traits)
-        .select("loyalty_program", *traits, *measures.values())
+        .dropna(subset=_TRAITS)
+        .select("loyalty_program", *_TRAITS, *_MEASURES.values())
     )
-    has_both_sides = customers.selectExpr("min(loyalty_program) < max(loyalty_program)").first()[0]
-    joins = fit_probability(customers, "loyalty_program", traits) if has_both_sides else F.lit(0.5)
-    overlap = F.when(F.col("loyalty_program"), 1 - joins).otherwise(joins)
+    has_both_sides = customers.agg(F.min("loyalty_program") < F.max("loyalty_program")).first()[0]
+    p_member = fit_probability(customers, "loyalty_program", _TRAITS) if has_both_sides else F.lit(0.5)
+    overlap = F.when(F.col("loyalty_program"), 1 - p_member).otherwise(p_member)
     gaps = [
-        f"""named_struct('measure', '{measure}', 'n_customers', count(*),
-            'raw_gap', {_gap(column, '1D')}, 'adjusted_gap', {_gap(column, 'overlap')})"""
-        for measure, column in measures.items()
+        F.struct(
+            F.lit(measure).alias("measure"),
+            F.count("*").alias("n_customers"),
+            _lead_of_members(column, weight=F.lit(1.0)).alias("raw_gap"),
+            _lead_of_members(column, weight=F.col("overlap")).alias("adjusted_gap"),
+        )
+        for measure, column in _MEASURES.items()
     ]
-    summary = customers.withColumn("overlap", overlap).selectExpr(f"array({', '.join(gaps)}) AS gaps")
-    return summary.select(F.inline("gaps"))
+    return customers.withColumn("overlap", overlap).agg(F.array(gaps).alias("gaps")).select(F.inline("gaps"))
 
 
 def customer_segments(spark: SparkSession, source: Source, n_segments: int = 5) -> DataFrame:
     """Group the customers who have ordered by how often, how dearly and how recently they did.
 
-    Customers are merged into the cells of a fine grid, whose number does not grow with the data.
-    k-means runs on the weighted cells from several starts, and everyone goes to the nearest centre.
+    ``idle_days`` counts from a customer's last order to the latest of all. Segments are numbered
+    from 0, by rising number of orders.
     """
     tables = open_tables(spark, source)
-    customers, last_day = together(
+    shown = ("customer_id", "loyalty_program", "n_orders", "avg_order_value")
+    customers, latest_day = together(
         spark,
-        lambda: Scratch(spark).keep(
-            _ordering_customers(tables).select(
-                "customer_id", "loyalty_program", "n_orders", "avg_order_value", "last_day"
-            )
-        ),
-        lambda: tables[ORDERS].selectExpr("unix_date(date(max(order_time)))").first()[0],
+        lambda: Scratch(spark).keep(_ordering_customers(tables).select(*shown, "last_day")),
+        lambda: tables[ORDERS].agg(_last_day()).first()[0] or 0,
     )
-    customers = customers.selectExpr("* EXCEPT (last_day)", f"{last_day or 0} - last_day AS idle_days")
-    spreads = customers.selectExpr(*(f"array(avg({c}), stddev_pop({c}))" for c in _COORDINATES)).first()
-    position = [
-        f"({coordinate} - {mean!r}D) / {deviation!r}D" if deviation else "0D"
-        for coordinate, (mean, deviation) in zip(_COORDINATES, spreads)
-    ]
-    placed = customers.selectExpr("*", f"array({', '.join(position)}) AS position")
-    distances = [
-        " + ".join(f"pow(position[{i}] - {x!r}D, 2)" for i, x in enumerate(centre))
-        for centre in _find_centres(placed, n_segments)
-    ]
-    return placed.selectExpr("*", f"array({', '.join(distances)}) AS distances").selectExpr(
-        *customers.columns, "int(array_position(distances, array_min(distances))) - 1 AS segment"
+    customers = customers.select(*shown, (latest_day - F.col("last_day")).alias("idle_days"))
+    position = standardize(
+        customers, [F.ln("n_orders"), F.log1p(F.greatest("avg_order_value", F.lit(0.0))), F.col("idle_days")]
     )
+    return customers.withColumn("segment", nearest_centre(customers, position, n_segments))
 
 
 def _ordering_customers(tables: Tables) -> DataFrame:
@@ -82,39 +68,22 @@ def _ordering_customers(tables: Tables) -> DataFrame:
         tables[ORDERS]
         .groupBy("customer_id")
         .agg(
-            F.expr("count(*) AS n_orders"),
-            F.expr("double(sum(order_value) / count(*)) AS avg_order_value"),
-            F.expr("unix_date(date(max(order_time))) AS last_day"),
+            F.count("*").alias("n_orders"),
+            (F.sum("order_value") / F.count("*")).cast("double").alias("avg_order_value"),
+            _last_day().alias("last_day"),
         )
     )
     return totals.join(tables[CUSTOMERS], "customer_id")
 
 
-def _gap(column: str, weight: str) -> str:
-    means = [
-        f"try_divide(sum({weight} * {column}) {side}, sum({weight}) {side})"
-        for side in ("FILTER (WHERE loyalty_program)", "FILTER (WHERE NOT loyalty_program)")
-    ]
-    return " - ".join(means)
-
-
-def _find_centres(placed: DataFrame, n_segments: int) -> list[list[float]]:
-    """The best centres found, sorted so that segment numbers rise with the order count."""
-    spark, axes = placed.sparkSession, range(len(_COORDINATES))
-    with Scratch(spark) as scratch:
-        cells = scratch.keep(
-            placed.groupBy(*(F.expr(f"floor(position[{i}] * {_CELLS_PER_DEVIATION})") for i in axes))
-            .agg(
-                F.count("*").alias("weight"),
-                F.array(*(F.expr(f"avg(position[{i}])") for i in axes)).alias("position"),
-            )
-            .select("weight", array_to_vector("position").alias("features"))
-        )
-        if cells.isEmpty():
-            return [[0.0 for _ in axes]]
+def _last_day() -> Column:
+    return F.unix_date(F.max(day_of("order_time")))
+
+
+def _lead_of_members(column: str, weight: Column) -> Column:
+    """The members' weighted mean of a column minus that of the other customers."""
 
-        def cluster(seed: int) -> tuple[float, list[list[float]]]:
-            model = KMeans(k=n_segments, weightCol="weight", seed=seed, maxIter=60, tol=0.01).fit(cells)
-            return model.summary.trainingCost, sorted(c.tolist() for c in model.clusterCenters())
+    def mean_of(side: Column) -> Column:
+        return F.try_divide(F.sum(F.when(side, weight * F.col(column))), F.sum(F.when(side, weight)))
 
-        return min(for_each(spark, cluster, range(_CLUSTERING_STARTS)).values())[1]
+    return mean_of(F.col("loyalty_program")) - mean_of(~F.col("loyalty_program"))

@@ -9,7 +9,7 @@ from tiffin.models.additive import AdditiveModel
 from tiffin.operators.rows import union_all
 from tiffin.schema import DELIVERIES, FEEDBACK, ORDERS
 from tiffin.sources.scratch import Scratch
-from tiffin.sources.warehouse import Source, open_tables
+from tiffin.sources.warehouse import Source, Tables, open_tables
 
 # The factors of delay other than the restaurant, and the table that holds each.
 _DELAY_FACTORS = {
@@ -38,24 +38,14 @@ def adjusted_delay_effects(spark: SparkSession, source: Source) -> DataFrame:
     )
     with Scratch(spark) as scratch:
         model = AdditiveModel(observations, len(_DELAY_FACTORS), 0, scratch)
-        levels = model.level_effects("max(abs(residual) / n) < 1e-8")
-        names = union_all(
-            tables[table]
-            .select(factor)
-            .distinct()
-            .select(
-                F.lit(factor).alias("factor"),
-                _level_of(factor).alias("level"),
-                F.col(factor).cast("string").alias("name"),
-            )
-            for factor, table in _DELAY_FACTORS.items()
-        )
-        named = levels.join(names.groupBy("factor", "level").agg(F.min("name").alias("name")), "level")
+        levels = model.level_effects(F.max(F.abs("residual") / F.col("n")) < 1e-8)
+        named = levels.join(_level_names(tables), "level")
         restaurants = model.group_effects(levels).selectExpr(
             "'restaurant_id' AS factor", "string(group) AS name", "n", "total", "effect"
         )
         effects = Scratch(spark).keep(named.drop("level").unionByName(restaurants))
 
+    # There is one offset for each of the five factors.
     offsets = effects.groupBy("factor").agg(F.expr("sum(n * effect) / sum(n) AS offset"))
     return effects.join(F.broadcast(offsets), "factor").selectExpr(
         "factor",
@@ -82,16 +72,29 @@ def adjusted_restaurant_ratings(spark: SparkSession, source: Source, penalty: fl
     )
     with Scratch(spark) as scratch:
         model = AdditiveModel(observations, 1, penalty, scratch)
-        tolerance = f"greatest(5e-4 * min(abs({model.mean!r}D + solution)), 1e-9)"
-        ratings = model.level_effects(f"max(abs(residual) / slack) <= {tolerance}").selectExpr(
-            "level AS restaurant_id",
-            "n AS n_ratings",
-            "total / n AS raw_rating",
-            f"{model.mean!r}D + effect AS adjusted_rating",
+        tolerance = F.greatest(5e-4 * F.min(F.abs(model.mean + F.col("solution"))), F.lit(1e-9))
+        ratings = model.level_effects(F.max(F.abs("residual") / F.col("slack")) <= tolerance).select(
+            F.col("level").alias("restaurant_id"),
+            F.col("n").alias("n_ratings"),
+            (F.col("total") / F.col("n")).alias("raw_rating"),
+            (model.mean + F.col("effect")).alias("adjusted_rating"),
         )
         return Scratch(spark).keep(ratings)
 
 
+def _level_names(tables: Tables) -> DataFrame:
+    """The ``factor`` and the shown ``name`` of each ``level``."""
+    spellings = union_all(
+        tables[table]
+        .select(factor)
+        .distinct()
+        .select(F.lit(factor), _level_of(factor), F.col(factor).cast("string"))
+        .toDF("factor", "level", "name")
+        for factor, table in _DELAY_FACTORS.items()
+    )
+    return spellings.groupBy("factor", "level").agg(F.min("name").alias("name"))
+
+
 def _level_of(factor: str) -> Column:
     """A factor's initial, followed by a colon and the label's key unless the value is null."""
     return F.concat_ws(":", F.lit(factor[0]), label_key(f"string({factor})"))

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.sources.scratch import Scratch
@@ -17,7 +17,7 @@ class NoConvergenceError(RuntimeError):
 def conjugate_gradient(
     system: DataFrame,
     multiply: Callable[[DataFrame], DataFrame],
-    is_solved: str,
+    is_solved: Column,
     scratch: Scratch,
     max_steps: int = 500,
 ) -> DataFrame:
@@ -25,25 +25,22 @@ def conjugate_gradient(
 
     ``system`` holds each unknown's right-hand side ``rhs`` and a positive ``diagonal`` by which to
     precondition. ``multiply`` adds the column ``product``: the matrix times the column
-    ``direction``. ``is_solved`` is an aggregate SQL condition that may use ``solution`` and
+    ``direction``. ``is_solved`` is an aggregate condition that may use ``solution`` and
     ``residual``. Every step is written down, so losing an executor costs that step at most.
     """
-    state = system.selectExpr("*", "0D AS solution", "rhs AS residual", "0D AS direction")
+    solution, residual, direction, product = map(F.col, ("solution", "residual", "direction", "product"))
+    preconditioned = residual / F.col("diagonal")
+    state = system.withColumns({"solution": F.lit(0.0), "residual": F.col("rhs"), "direction": F.lit(0.0)})
     energy_before = float("inf")
     for _ in range(max_steps):
-        energy, solved = state.selectExpr("sum(residual * residual / diagonal)", is_solved).first()
+        energy, solved = state.agg(F.sum(residual * preconditioned), is_solved).first()
         if solved or not energy:
             return state.select(*system.columns, "solution")
-        direction = F.expr(f"residual / diagonal + {energy / energy_before!r}D * direction")
-        state = scratch.keep(multiply(state.withColumn("direction", direction)))
-        step = energy / state.selectExpr("sum(direction * product)").first()[0]
-        state = state.selectExpr(
-            *system.columns,
-            f"solution + {step!r}D * direction AS solution",
-            f"residual - {step!r}D * product AS residual",
-            "direction",
-        )
-        energy_before = energy
+        turned = state.withColumn("direction", preconditioned + energy / energy_before * direction)
+        state = scratch.keep(multiply(turned))
+        step = energy / state.agg(F.sum(direction * product)).first()[0]
+        moved = {"solution": solution + step * direction, "residual": residual - step * product}
+        state, energy_before = state.withColumns(moved).drop("product"), energy
     raise NoConvergenceError(f"no solution within {max_steps} steps")
 
 

@@ -32,7 +32,10 @@ _CATEGORIES = (
 )
 _MEASURES = ("delivery_distance", "route_efficiency")
 
-# Rarer category values than this many get no coefficient of their own; their rows still count.
+# Numbers are capped at the outer two of these quantiles, and gaps are filled with the middle one.
+_QUANTILES = [0.005, 0.5, 0.995]
+
+# Only this many category values, the most frequent, get a coefficient. The rows of others still count.
 _MAX_CATEGORY_VALUES = 1_000
 
 # A restaurant's effect is shrunk as if it had this many more deliveries that went as expected.
@@ -97,13 +100,8 @@ def predict_delays(deliveries: DataFrame, cutoff: date) -> DataFrame:
 def _prepare(examples: DataFrame) -> DataFrame | None:
     """Cap outliers and fill gaps by the quantiles of the past, and name each row's categories."""
     numbers = {"label": "delivery_delay"} | {f"{column}_input": column for column in _MEASURES}
-    quantiles = (
-        examples.where("is_past")
-        .selectExpr(
-            *(f"percentile_approx(double({c}), array(0.005, 0.5, 0.995), 1000)" for c in numbers.values())
-        )
-        .first()
-    )
+    sketches = [F.percentile_approx(F.col(column).cast("double"), _QUANTILES, 1000) for column in numbers.values()]
+    quantiles = examples.where("is_past").agg(*sketches).first()
     if quantiles[0] is None:
         return None
     capped = {
@@ -118,7 +116,8 @@ def _prepare(examples: DataFrame) -> DataFrame | None:
 
 
 def _capped(column: str, low: float, middle: float, high: float) -> Column:
-    return F.expr(f"least(greatest(coalesce(double({column}), {middle!r}D), {low!r}D), {high!r}D)")
+    value = F.coalesce(F.col(column).cast("double"), F.lit(middle))
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
 def _regression() -> Pipeline:

@@ -1,7 +1,5 @@
 """By how much each side of food quality moves satisfaction when the others are held fixed."""
 
-from itertools import combinations_with_replacement
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +11,10 @@ from tiffin.schema import FEEDBACK
 from tiffin.sources.scratch import Scratch
 from tiffin.sources.warehouse import Source, open_tables
 
-# The two scores that explain satisfaction, and then satisfaction itself.
-_SCORES = ("food_freshness", "packaging_quality", "customer_satisfaction")
-_PAIRS = list(combinations_with_replacement(range(len(_SCORES)), 2))
+_SCORES = ("food_freshness", "packaging_quality")
+_TARGET = "customer_satisfaction"
+_VARIABLES = (*_SCORES, _TARGET)
+
 _COLUMNS = "term string, level string, coefficient double, r2 double, n_rows bigint"
 
 
@@ -27,45 +26,46 @@ def satisfaction_regression(spark: SparkSession, source: Source) -> DataFrame:
     Only complete feedback counts; without a unique fit there are no rows.
     """
     levels = Scratch(spark).keep(_moments_per_temperature(open_tables(spark, source)[FEEDBACK]))
-    totals = levels.selectExpr(
-        "sum(n) AS n_rows",
-        f"array({', '.join(f'sum(scatter[{i}])' for i in range(len(_PAIRS)))}) AS scatter",
-        "min(named_struct('rarity', -n, 'level', food_temperature, 'means', means)) AS base",
-        "sum(n * means[2]) / sum(n) AS mean",
-        "min(means[2]) < max(means[2]) AS means_differ",
+    n = F.col("n")
+    totals = levels.agg(
+        F.sum(n).alias("n_rows"),
+        F.array([F.sum(F.col("scatter")[i]) for i in range(len(_VARIABLES) ** 2)]).alias("scatter"),
+        F.min(F.struct(-n, "food_temperature", *_VARIABLES)).alias("most_frequent"),
+        (F.sum(n * F.col(_TARGET)) / F.sum(n)).alias("mean"),
+        (F.min(_TARGET) < F.max(_TARGET)).alias("levels_differ"),
     ).first()
-    within = np.zeros((len(_SCORES), len(_SCORES)))
-    for (i, j), scatter in zip(_PAIRS, totals.scatter):
-        within[i, j] = within[j, i] = scatter or 0.0
-    if np.linalg.det(within[:2, :2]) <= 1e-12 * within[0, 0] * within[1, 1]:
+    within = np.reshape([cell or 0.0 for cell in totals.scatter], (len(_VARIABLES), -1))
+    among_scores, with_target, of_target = within[:-1, :-1], within[:-1, -1], within[-1, -1]
+    if np.linalg.det(among_scores) <= 1e-12 * among_scores.diagonal().prod():
         return literal_frame(spark, [], _COLUMNS)
 
-    slopes = np.linalg.solve(within[:2, :2], within[:2, 2])
+    slopes = np.linalg.solve(among_scores, with_target).tolist()
     r2 = None
-    if totals.means_differ or within[2, 2] > 0:
-        between = levels.selectExpr(f"sum(n * pow(means[2] - {totals.mean!r}D, 2))").first()[0]
-        r2 = float((between + slopes @ within[:2, 2]) / (between + within[2, 2]))
-    intercept = float(totals.base.means[2] - slopes @ totals.base.means[:2])
+    if totals.levels_differ or of_target > 0:
+        between = levels.agg(F.sum(n * (F.col(_TARGET) - totals.mean) ** 2)).first()[0]
+        r2 = float((between + slopes @ with_target) / (between + of_target))
 
-    terms = zip(("intercept", *_SCORES), (intercept, *slopes))
-    fixed = literal_frame(spark, [(term, None, b, r2, totals.n_rows) for term, b in terms], _COLUMNS)
-    means = F.col("means")
-    lead = means[2] - means[0] * float(slopes[0]) - means[1] * float(slopes[1]) - intercept
-    temperatures = levels.where(F.col("food_temperature") != totals.base.level).select(
-        F.lit("food_temperature"), "food_temperature", lead, F.lit(r2), F.lit(totals.n_rows)
+    base = totals.most_frequent
+    intercept = base[_TARGET] - sum(slope * base[score] for score, slope in zip(_SCORES, slopes))
+    own_intercept = F.col(_TARGET) - sum(slope * F.col(score) for score, slope in zip(_SCORES, slopes))
+    temperatures = levels.where(F.col("food_temperature") != base.food_temperature).select(
+        F.lit("food_temperature"), "food_temperature", own_intercept - intercept, F.lit(r2), F.lit(totals.n_rows)
     )
-    return fixed.union(temperatures)
+    terms = zip(("intercept", *_SCORES), (intercept, *slopes))
+    fixed = [(term, None, coefficient, r2, totals.n_rows) for term, coefficient in terms]
+    return literal_frame(spark, fixed, _COLUMNS).union(temperatures)
 
 
 def _moments_per_temperature(feedback: DataFrame) -> DataFrame:
-    scatter = [f"count(*) * covar_pop({_SCORES[i]}, {_SCORES[j]})" for i, j in _PAIRS]
+    """Per temperature: ``n`` complete rows, each variable's mean, and their flat ``scatter`` matrix."""
+    scatter = [F.count("*") * F.covar_pop(*sorted((x, y))) for x in _VARIABLES for y in _VARIABLES]
     return (
-        feedback.dropna(subset=[*_SCORES, "food_temperature"])
+        feedback.dropna(subset=[*_VARIABLES, "food_temperature"])
         .groupBy(label_key("food_temperature").alias("label_key"))
         .agg(
-            F.expr("count(*) AS n"),
-            F.expr(f"array({', '.join(f'avg({score})' for score in _SCORES)}) AS means"),
-            F.expr(f"array({', '.join(scatter)}) AS scatter"),
+            F.count("*").alias("n"),
+            F.array(scatter).alias("scatter"),
+            *(F.avg(variable).alias(variable) for variable in _VARIABLES),
         )
         .join(spellings(feedback, "food_temperature"), "label_key")
     )

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.operators.broadcasting import is_small
 from tiffin.operators.rows import is_among, per_key
 
 # The session setting for the number of rows from which a key counts as hot, and its default.
 HOT_KEY_ROWS = "spark.tiffin.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 100_000
+_DEFAULT_HOT_KEY_ROWS = 20_000
 
-_SAMPLED_ROWS_PER_HOT_KEY = 200
+_SAMPLED_ROWS_PER_HOT_KEY = 50
 _MAX_HOT_KEYS = 1_000
 _MAX_SALTS = 2_000
 
@@ -49,13 +50,16 @@ def salted_join(
 
     The rows of a hot key get a salt from their ``spread_by`` column, which should vary within the
     key, and its row in ``one`` is repeated once per salt. The salt is a hash, so a task that is run
-    again sends each row to the same place. Without hot keys this is the plain join.
+    again sends each row to the same place. If ``one`` is small it is broadcast instead, and without
+    hot keys this is the plain join.
 
     ``how`` is an inner or any left join. Pass ``hot`` when it is known or cheaper to find on a base
     table than on ``many``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be a {how} join")
+    if is_small(one):
+        return many.join(F.broadcast(one), [key, *also_on], how)
     hot = hot_keys(many, key) if hot is None else hot
     if not hot:
         return many.join(one, [key, *also_on], how)
@@ -71,6 +75,8 @@ def join_children(
     Adaptive execution cannot do this, as it never splits the optional side of an outer join.
     ``spread_by`` is a column of the children alone, never null. Each ``hot`` key must have a child.
     """
+    if is_small(children):
+        return parents.join(F.broadcast(children), key, "left")
     hot = hot_keys(children, key) if hot is None else hot
     if not hot:
         return parents.join(children, key, "left")

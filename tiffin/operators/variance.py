@@ -20,20 +20,20 @@ def rank_factors(rows: DataFrame, target: str, factors: Sequence[str]) -> DataFr
     are taken around means, which keeps a small variation of large values accurate.
     """
     combinations = (
-        rows.where(f"{target} IS NOT NULL")
+        rows.where(F.isnotnull(target))
         .groupBy(*factors)
         .agg(
-            F.expr("count(*) AS n"),
-            F.expr(f"sum({target}) AS total"),
-            F.expr(f"var_pop({target}) * count(*) AS within"),
-            F.expr(f"min({target}) AS low"),
-            F.expr(f"max({target}) AS high"),
+            F.count("*").alias("n"),
+            F.sum(target).alias("total"),
+            (F.var_pop(target) * F.count("*")).alias("within"),
+            F.min(target).alias("low"),
+            F.max(target).alias("high"),
         )
     )
-    pairs = ", ".join(f"'{factor}', CAST({factor} AS STRING)" for factor in factors)
     cells = (
-        combinations.selectExpr("*", f"stack({len(factors)}, {pairs}) AS (factor, level)")
-        .where("level IS NOT NULL")
+        combinations.withColumns({factor: F.col(factor).cast("string") for factor in factors})
+        .unpivot(["n", "total", "within", "low", "high"], list(factors), "factor", "level")
+        .where(F.isnotnull("level"))
         .withColumn("level", label_key("level"))
     )
     every_factor = literal_frame(rows.sparkSession, zip(factors), "factor string")
@@ -42,15 +42,16 @@ def rank_factors(rows: DataFrame, target: str, factors: Sequence[str]) -> DataFr
         .withColumn("mean", _mean_over("factor"))
         .withColumn("level_mean", _mean_over("factor", "level"))
     )
-    between = "sum(n * pow(level_mean - mean, 2))"
-    overall = "sum(within + n * pow(double(total) / n - mean, 2))"
+    n, mean = F.col("n"), F.col("mean")
+    between = F.sum(n * (F.col("level_mean") - mean) ** 2)
+    overall = F.sum(F.col("within") + n * (F.col("total").cast("double") / n - mean) ** 2)
     return (
         centered.groupBy("factor")
         .agg(
-            F.expr("coalesce(sum(n), 0) AS n_rows"),
-            F.expr("count(DISTINCT level) AS n_levels"),
-            F.expr("max(level_mean) - min(level_mean) AS spread"),
-            F.expr(f"IF(max(high) > min(low), {between} / {overall}, NULL) AS eta_squared"),
+            F.coalesce(F.sum(n), F.lit(0)).alias("n_rows"),
+            F.count_distinct("level").alias("n_levels"),
+            (F.max("level_mean") - F.min("level_mean")).alias("spread"),
+            F.when(F.max("high") > F.min("low"), F.try_divide(between, overall)).alias("eta_squared"),
         )
         .withColumn("rank", F.rank().over(Window.orderBy(F.round("eta_squared", 4).desc())))
     )

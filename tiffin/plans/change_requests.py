@@ -9,6 +9,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.operators.broadcasting import is_small
 from tiffin.operators.rows import count_per_key, union_all
 from tiffin.operators.skew import hot_keys, salted_join
 from tiffin.schema import TABLES, TEXT, foreign_keys_to
@@ -65,5 +66,5 @@ def key_usage(tables: Tables, parents: Sequence[str], requests: DataFrame, *keys
 def join_keys(rows: DataFrame, table: str, stored: Tables, keys: DataFrame, column: str, how: str) -> DataFrame:
     """Join a table's rows to unique keys. Only a column other than its primary key can be hot."""
     primary_key = TABLES[table].key.name
-    hot = [] if column == primary_key else hot_keys(stored[table], column)
+    hot = [] if column == primary_key or is_small(keys) else hot_keys(stored[table], column)
     return salted_join(rows, keys, column, how, spread_by=primary_key, hot=hot)

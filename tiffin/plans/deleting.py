@@ -6,6 +6,7 @@ Each job publishes all the tables that it changes together.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.operators.broadcasting import broadcast_if_small
 from tiffin.operators.concurrency import for_each
 from tiffin.operators.rows import count_per_key, union_all
 from tiffin.plans.change_requests import join_keys, key_usage, old_keys, select_requests
@@ -63,7 +64,7 @@ def delete_lookup_rows(changes: DataFrame, location: str) -> DataFrame:
 
     return union_all(
         before[link.child]
-        .join(doomed[link.parent], link.column)
+        .join(broadcast_if_small(doomed[link.parent]), link.column)
         .selectExpr(
             f"'{link.child}' AS child_table",
             f"'{link.column}' AS child_column",
@@ -117,5 +118,5 @@ def _rows_to_delete(changes: DataFrame, tables: Tables, table: str) -> DataFrame
 
 
 def _set_null(rows: DataFrame, column: str, deleted: DataFrame) -> DataFrame:
-    marked = rows.join(deleted.selectExpr(column, "true AS is_deleted"), column, "left")
+    marked = rows.join(broadcast_if_small(deleted.selectExpr(column, "true AS is_deleted")), column, "left")
     return marked.withColumn(column, F.when(F.isnull("is_deleted"), F.col(column))).drop("is_deleted")

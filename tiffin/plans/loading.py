@@ -60,7 +60,8 @@ def create_tables(spark: SparkSession, location: str) -> None:
     """Reset the warehouse at a location: afterwards it has the nine tables, empty, and no other."""
     with Warehouse(spark, location).draft() as draft:
         draft.clear()
-        ensure_tables(draft)
+        no_rows = ensure_tables(draft)
+        for_each(spark, lambda table: draft.append(table, no_rows[table]), TABLES)
 
 
 def ensure_tables(draft: Draft) -> dict[str, DataFrame]:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.labels import label_key
+from tiffin.operators.broadcasting import broadcast_if_small
 from tiffin.operators.numbering import number_rows
 from tiffin.operators.rows import union_all
 from tiffin.schema import FEED_NAMES, LOOKUPS, TABLES, Lookup
@@ -14,7 +15,7 @@ from tiffin.sources.warehouse import Tables
 def resolve_names(rows: DataFrame, lookup: Lookup, ids: DataFrame) -> DataFrame:
     """Add the id of each row's name, or null. ``ids`` has two columns: label key and id."""
     keyed = rows.withColumn("_name", label_key(lookup.feed_column))
-    return keyed.join(ids.toDF("_name", lookup.id_column), "_name", "left").drop("_name")
+    return keyed.join(broadcast_if_small(ids.toDF("_name", lookup.id_column)), "_name", "left").drop("_name")
 
 
 class NameMatch:

@@ -101,7 +101,7 @@ class Normalizer:
                 shared[table] = narrowed(held, offered, *keys)
             else:
                 shared[table] = (held.distinct() if table == ITEMS else held).join(offered, keys, "left_semi")
-        return dict(self.targets.tables) | (self._scratch.keep_all(shared) if shared else {})
+        return dict(self.targets.tables) | self._scratch.keep_all(shared)
 
     def _new_records(self, table: str) -> DataFrame:
         keys = _natural_key(table)

@@ -1,7 +1,5 @@
 """Changing primary keys on request, in their tables and in every table that refers to them."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,10 +26,9 @@ def change_keys(changes: DataFrame, location: str) -> DataFrame:
     spark = changes.sparkSession
     with Scratch(spark) as scratch, Warehouse(spark, location).draft() as draft:
         verdicts = Scratch(spark).keep(_judge(changes, draft.base, scratch))
-        applied = verdicts.where("status = 'applied'")
-        changed = {row.table_name for row in applied.select("table_name").distinct().collect()}
-        affected = changed | {link.child for link in FOREIGN_KEYS if link.parent in changed}
-        written = for_each(spark, lambda table: _rewrite(draft, table, applied, changed), affected)
+        new_keys = _new_keys(verdicts.where("status = 'applied'"), scratch)
+        affected = {*new_keys, *(link.child for link in FOREIGN_KEYS if link.parent in new_keys)}
+        written = for_each(spark, lambda table: _rewrite(draft, table, new_keys), affected)
         check_primary_keys(spark, written)
     return verdicts
 
@@ -61,13 +58,20 @@ def _judge(changes: DataFrame, tables: Tables, scratch: Scratch) -> DataFrame:
     )
 
 
-def _rewrite(draft: Draft, table: str, applied: DataFrame, changed: Collection[str]) -> DataFrame:
+def _new_keys(applied: DataFrame, scratch: Scratch) -> dict[str, DataFrame]:
+    """The old and new keys of each table that has any, written apart so that few can be broadcast."""
+    changed = [row.table_name for row in applied.select("table_name").distinct().collect()]
+    return scratch.keep_all(
+        {table: old_keys(applied, table, f"{as_key('new_key', table)} AS new_key") for table in changed}
+    )
+
+
+def _rewrite(draft: Draft, table: str, new_keys: Tables) -> DataFrame:
     """Write a table with the new values of its own key and of its parents' keys."""
-    owners = [table, *(link.parent for link in foreign_keys_of(table))]
     rows = draft[table]
-    for owner in (owner for owner in owners if owner in changed):
-        column = TABLES[owner].key.name
-        new_keys = old_keys(applied, owner, f"{as_key('new_key', owner)} AS new_key")
-        rows = join_keys(rows, table, draft.base, new_keys, column, "left")
-        rows = rows.withColumn(column, F.coalesce("new_key", column)).drop("new_key")
+    for owner in (table, *(link.parent for link in foreign_keys_of(table))):
+        if owner in new_keys:
+            column = TABLES[owner].key.name
+            rows = join_keys(rows, table, draft.base, new_keys[owner], column, "left")
+            rows = rows.withColumn(column, F.coalesce("new_key", column)).drop("new_key")
     return draft.replace(table, rows.select(*TABLES[table].columns))

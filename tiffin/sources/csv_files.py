@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.fields import without_token
+from tiffin.operators.broadcasting import broadcast_if_small
 from tiffin.operators.numbering import number_rows
 from tiffin.schema import FEED_COLUMNS
 from tiffin.sources.files import FileSystem
@@ -77,12 +78,18 @@ class CsvScan:
 
 def scan_csv_folder(spark: SparkSession, folder: str, scratch: Scratch) -> CsvScan:
     """Parse all files in and below a folder once. Raises ``FileNotFoundError`` if it has none."""
-    lines = _read_lines(spark, folder)
-    layouts = _split_layouts(lines, scratch)
+    with Scratch(spark) as staging:
+        # How files are split depends on the executors at hand, so they must be scanned only once.
+        lines = staging.keep(_read_lines(spark, folder))
+        return CsvScan(scratch.keep(_parse(lines, staging.keep(_split_layouts(lines, staging)))))
+
+
+def _parse(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Each line but the headers with its feed columns or, if it is malformed, its ``line_text``."""
     is_header = "has_header AND line_id = first_id"
     in_feed_order = f"transform(positions, position -> {without_token('get(fields, position)')})"
     split_up = (
-        lines.join(layouts, _SPLIT)
+        lines.join(broadcast_if_small(layouts), _SPLIT)
         .where(f"NOT ({is_header})")
         .selectExpr(
             "file_name",
@@ -95,8 +102,7 @@ def scan_csv_folder(spark: SparkSession, folder: str, scratch: Scratch) -> CsvSc
         .selectExpr("*", f"IF(array_size(fields) <= width, {in_feed_order}, NULL) AS record")
     )
     values = [f"record[{i}] AS {column}" for i, column in enumerate(FEED_COLUMNS)]
-    parsed = split_up.selectExpr("file_name", "src_pos", "IF(record IS NULL, line, NULL) AS line_text", *values)
-    return CsvScan(scratch.keep(parsed))
+    return split_up.selectExpr("file_name", "src_pos", "IF(record IS NULL, line, NULL) AS line_text", *values)
 
 
 def _read_lines(spark: SparkSession, folder: str) -> DataFrame:

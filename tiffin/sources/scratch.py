@@ -24,6 +24,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute rows once and keep them, in their order, in the shared folder."""
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 class Scratch(FreshFolder):
     """A job's own folder in shared storage. As a context manager it is removed afterwards.
 
@@ -54,6 +62,8 @@ class Scratch(FreshFolder):
 
     def keep_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write several frames down in one job, so that they share the shuffles they have in common."""
+        if not frames:
+            return {}
         tagged = union_all(rows.selectExpr("*", f"{i} AS frame") for i, rows in enumerate(frames.values()))
         kept = self.keep_apart(tagged, "frame")
         return {

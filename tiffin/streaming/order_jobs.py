@@ -58,7 +58,7 @@ def start_order_completion(
 
     An order is ``open`` until its delivery arrives, and then ``in_time``, ``overdue`` or, if the
     delivery time is missing or before the order, ``bad_time``. That verdict is final and only
-    appended. A batch rewrites just what is still unmatched, so its work doesn't grow with history.
+    appended. A batch rewrites just the orders and deliveries that are still unmatched.
     """
     status = (
         F.when(~F.col("is_delivered"), "open")
