@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests import samples
+from tests.random_tables import draw_tables
 from tiffin.operators.broadcasting import BROADCAST_BYTES
 from tiffin.operators.skew import HOT_KEY_ROWS
 from tiffin.session import build_session
@@ -47,6 +48,12 @@ def awkward(tmp_path_factory):
     return samples.write_folder(tmp_path_factory.mktemp("awkward"), samples.AWKWARD)
 
 
+@pytest.fixture(scope="session")
+def hostile(tmp_path_factory):
+    """A few hundred random rows with colliding keys, odd labels and extreme numbers and times."""
+    return samples.write_folder(tmp_path_factory.mktemp("hostile"), draw_tables(seed=1))
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     return samples.write_folder(tmp_path_factory.mktemp("empty"), {})

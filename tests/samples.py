@@ -78,6 +78,8 @@ _CSV_FILES = {
     ],
     "B.csv": ["order_id,customer_id,restaurant_id,order_time,route_taken,route_type", "K2,C1,7,2024-02-02,,Rural"],
     "é/_header only.csv": ["order_id"],
+    "": ["order_id", "K12"],
+    "~*[x].gz": ["order_id", "K13"],
     "broken header.csv": ['order_id,"customer_id', "K11,C1"],
     "_ü.csv": [",".join(FEED_COLUMNS), _ORDINARY_FIELDS, ",".join(FEED_COLUMNS)],
 }
@@ -142,7 +144,7 @@ AWKWARD = {
     "wh_orders": [
         ("O1", "CUST000001", 1, "2023-01-31 23:59:59", "10.00", "bike"),
         ("O2", "CUST000001", 1, "2023-03-12 01:30:00", "20.01", "Bike"),
-        ("O3", "CUST000001", 2, "2023-03-12 02:30:00", "0.00", "Vélo"),
+        ("O3", "CUST000001", 2, "2023-03-12 02:30:00", "0.00", "Ve\u0301lo"),
         ("O4", "CUST000001", 2, "2023-03-12 02:30:00", "99999999.99", "Vélo"),
         ("O5", "C2", 9, "2023-04-01 00:00:00", "-3.50", "velo"),
         ("O6", "C2", 1, "2023-11-05 00:30:00.000001", "7.25", "Bike "),
@@ -155,7 +157,7 @@ AWKWARD = {
         (5, "O1", "Crêpe"),
         (4, "O1", "crepe"),
         (6, "O2", "Soup "),
-        (7, "O2", "Fried rice"),
+        (7, "O2", "Fried\u00a0rice"),
         (8, "O2", "Fried rice"),
         (90, "GONE", "SOUP"),
     ],
@@ -180,7 +182,7 @@ AWKWARD = {
     ],
     "order_feed": [
         feed_row(-7, "N1", order_time="2024-02-30", location="Only on a dropped row"),
-        feed_row(3, "　N1\t", customer_id="N", age=None, location="élm", route_taken="ramp", route_type="n/a"),
+        feed_row(3, "\u3000N1\t", customer_id="N", age=None, location="élm", route_taken="ramp", route_type="n/a"),
         feed_row(4, "N1", batch_no=5, customer_id="LATE", restaurant_id="77", food_item="Cake", location="Fir"),
         feed_row(5, "N1", customer_id="N", delivery_method="BIKE"),
         feed_row(6, "n1", customer_id="N", age="60", location="Elm", route_taken="RAMP", route_type="Rural"),

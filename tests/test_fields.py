@@ -36,8 +36,8 @@ EDGE_NUMBERS = [
     "0." + "0" * 400 + "123e403",
     "7" + "0" * 400 + "e-400",
     "5e+" + "0" * 30 + "1",
-    "  42\r\n",
-    "　-7.5 ",
+    "\u00a0 42\r\n",
+    "\u3000-7.5 ",
     "4 2",
     "42\x00",
     "\x1f42",
@@ -97,7 +97,7 @@ def test_times_have_a_real_date_and_one_of_three_forms(spark):
     readable = {
         "2024-02-29": datetime(2024, 2, 29),
         "2024-03-10 02:30": datetime(2024, 3, 10, 2, 30),
-        " 2024-03-10T02:30:59\n": datetime(2024, 3, 10, 2, 30, 59),
+        "\u00a02024-03-10T02:30:59\n": datetime(2024, 3, 10, 2, 30, 59),
         "\t\v\f 1582-10-10 00:00\r\n": datetime(1582, 10, 10),
         "0001-01-01 ": datetime(1, 1, 1),
         "9999-12-31 23:59:59": datetime(9999, 12, 31, 23, 59, 59),
@@ -113,7 +113,7 @@ def test_times_have_a_real_date_and_one_of_three_forms(spark):
 
 
 def test_flags_are_true_only_for_the_true_words(spark):
-    true, false = ["yes", "TRUE", "1", " Y　", "t\n"], ["no", "1.0", "yes!", "on", "", "N/A", None]
+    true, false = ["yes", "TRUE", "1", " Y\u3000", "t\n"], ["no", "1.0", "yes!", "on", "", "N/A", None]
     flags = evaluate(spark, "small_route", true + false, fields.read_value("small_route"))
     assert flags == [(True,)] * len(true) + [(False,)] * len(false)
 
@@ -124,7 +124,7 @@ def test_text_is_trimmed_then_cut_by_code_points(spark):
         f"{fields.WHITE_SPACE}é a{fields.WHITE_SPACE}": "é a",
         "a\u0085": "a",
         "~x": "~x",
-        "​x": "​x",
+        "\u200bx": "\u200bx",
         "🌶" * 21: "🌶" * 20,
         " " + "x" * 19 + " y": "x" * 19 + " ",
         " NA": "NA",

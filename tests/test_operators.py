@@ -24,13 +24,13 @@ from tiffin.sources.scratch import Scratch
 
 def test_labels_ignore_case_and_accents_but_not_white_space(spark):
     labels = [
-        ["Crêpe", "CREPE", "crêpe"],
+        ["Crêpe", "CREPE", "cre\u0302pe"],
         ["Phở", "PHO"],
         ["İzmir", "izmir"],
         ["ΟΔΌΣ", "οδοσ", "οδός"],
         ["a b"],
         ["a  b"],
-        ["a b"],
+        ["a\u00a0b"],
         ["a b "],
         ["कल"],
         ["कुल"],

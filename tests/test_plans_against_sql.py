@@ -76,3 +76,8 @@ def test_matches_sql(spark, folder, empty, query):
 )
 def test_hot_keys_change_no_result(spark, awkward, as_if_large, query):
     assert_matches_sql(query(spark, awkward), awkward, STATEMENTS[query])
+
+
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_matches_sql_on_hostile_rows_taken_as_large(spark, hostile, as_if_large, query):
+    assert_matches_sql(query(spark, hostile), hostile, STATEMENTS[query])

@@ -94,7 +94,7 @@ def test_scratch_lies_in_the_shared_folder_and_is_removed(spark):
 
 
 def test_frames_kept_together_come_back_apart(spark):
-    frames = {"a": spark.range(2), "none": spark.range(0), "b": spark.range(1).selectExpr("'x' AS text", "id")}
+    frames = {"a": spark.range(2), "none": spark.range(0), "b": spark.range(1).selectExpr("id AS n", "'x' AS id")}
     with Scratch(spark) as scratch:
         for name, kept in scratch.keep_all(frames).items():
             assert kept.dtypes == frames[name].dtypes

@@ -8,8 +8,8 @@ The first non-empty line of a file is its header and every later non-empty line
 separate fields; a field may stand in double quotes, with ``""`` for a quote. A line is *malformed*
 if it has more fields than the header, a line break or a quote out of place, or if the header is.
 
-A file too large for one task to write may be stored in pieces: a folder ``file_name=<name>``,
-the name URL-encoded, whose files continue one another.
+A file too large for one task to write may be stored in pieces: a folder ``file_name=<name>.pieces``
+whose files continue one another. The name is URL-encoded, with ``~`` for the percent sign.
 """
 
 from dataclasses import dataclass
@@ -28,7 +28,7 @@ from tiffin.sources.store import publish_table
 MALFORMED_LINES = "malformed_lines"
 
 _FIELD = r'(?:"(?:[^"\r]++|"")*+"|[^",\r]*+)'
-_PIECE = r"/file_name=([^/]*)/[^/]*\z"
+_PIECE = r"/file_name=([^/]*)\.pieces/[^/]*\z"
 
 # A split is the stretch of one file that one task reads. It has fewer than 2^33 lines.
 _SPLIT = ["path", "start"]
@@ -120,7 +120,7 @@ def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def _split_layouts(lines: DataFrame, scratch: Scratch) -> DataFrame:
     """Per split: its file, its place among all splits, and where the header has each column."""
-    piece_of = f"url_decode(url_decode(url_decode(regexp_extract(path, r'{_PIECE}'))))"
+    piece_of = f"url_decode(replace(regexp_extract(path, r'{_PIECE}'), '~', '%'))"
     base_name = "url_decode(replace(substring_index(path, '/', -1), '+', '%2B'))"
     splits = scratch.keep(
         lines.groupBy(*_SPLIT)

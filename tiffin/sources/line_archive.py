@@ -12,8 +12,9 @@ def restore_csv_files(lines: DataFrame, folder: str) -> None:
     """
     has_break = r"contains(line_text, '\n') OR contains(line_text, '\r')"
     one_line = rf"IF({has_break}, replace(line_text, '\n', '\r') || '\r', line_text)"
+    folder_name = "replace(replace(url_encode(file_name), '*', '%2A'), '%', '~') || '.pieces'"
     (
-        lines.selectExpr("url_encode(file_name) AS file_name", "line_pos", f"{one_line} AS value")
+        lines.selectExpr(f"{folder_name} AS file_name", "line_pos", f"{one_line} AS value")
         .repartitionByRange("file_name", "line_pos")
         .sortWithinPartitions("file_name", "line_pos")
         .drop("line_pos")

@@ -64,10 +64,10 @@ class Scratch(FreshFolder):
         """Write several frames down in one job, so that they share the shuffles they have in common."""
         if not frames:
             return {}
-        tagged = union_all(rows.selectExpr("*", f"{i} AS frame") for i, rows in enumerate(frames.values()))
-        kept = self.keep_apart(tagged, "frame")
+        packed = [rows.selectExpr(f"struct(*) AS row_{i}", f"{i} AS frame") for i, rows in enumerate(frames.values())]
+        kept = self.keep_apart(union_all(packed), "frame")
         return {
-            name: kept[i].selectExpr(*rows.columns) if i in kept else empty_frame(self._spark, rows.schema)
+            name: kept[i].select(f"row_{i}.*") if i in kept else empty_frame(self._spark, rows.schema)
             for i, (name, rows) in enumerate(frames.items())
         }
 
