@@ -20,8 +20,7 @@ def run_duckdb(folder: str, sql: str) -> pa.Table:
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in the order given."""
-    table = table.toArrow() if isinstance(table, DataFrame) else table
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _as_table(table).columns)))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[tuple]) -> None:
@@ -33,9 +32,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, folder: str, sql: str) -> None:
     """Columns, types and rows are those that the SQL gives."""
-    got, expected = actual.toArrow(), run_duckdb(folder, sql)
+    got, expected = _as_table(actual), run_duckdb(folder, sql)
     assert [(f.name, f.type) for f in got.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(got, expected)
 
@@ -47,6 +46,10 @@ def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def _as_table(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if value is not None and not isinstance(value, float)]
     return exact, [value is None for value in row], [value for value in row if isinstance(value, float)]

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,9 @@ from tiffin.operators.broadcasting import BROADCAST_BYTES
 from tiffin.operators.skew import HOT_KEY_ROWS
 from tiffin.session import build_session
 
+# Under these settings small data takes the paths of large data: nothing is broadcast and keys are soon hot.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_BYTES: "0", HOT_KEY_ROWS: "2"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -66,10 +70,38 @@ def folder(request):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Makes small data take the paths of large data: nothing is broadcast and keys are soon hot."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_BYTES: "0", HOT_KEY_ROWS: "2"}
-    for key, value in settings.items():
+    for key, value in AS_IF_LARGE.items():
         spark.conf.set(key, value)
     yield
-    for key in settings:
+    for key in AS_IF_LARGE:
         spark.conf.unset(key)
+
+
+@pytest.fixture(params=["generated", "awkward", "empty", "hostile"])
+def sample(request):
+    """Like ``folder``, but also the hostile rows, which queries take as if they were many."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The future rows of each ``query`` on each ``sample``, for a module's selected tests.
+
+    Queries on little data mostly wait for Spark, so they run side by side, each in its own session.
+    """
+
+    def run(query, folder, settings):
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        return query(session, folder).toArrow()
+
+    futures = {}
+    with ThreadPoolExecutor(6) as pool:
+        for test in request.session.items:
+            if test.module is request.module and "results" in test.fixturenames:
+                query, name = test.callspec.params["query"], test.callspec.params["sample"]
+                folder = request.getfixturevalue(name)
+                futures[query, folder] = pool.submit(run, query, folder, AS_IF_LARGE if name == "hostile" else {})
+        yield futures
+        pool.shutdown(cancel_futures=True)

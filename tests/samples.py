@@ -159,6 +159,7 @@ AWKWARD = {
         (6, "O2", "Soup "),
         (7, "O2", "Fried\u00a0rice"),
         (8, "O2", "Fried rice"),
+        (9, "O2", "Fried rice"),
         (90, "GONE", "SOUP"),
     ],
     "wh_deliveries": [

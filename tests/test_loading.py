@@ -71,6 +71,19 @@ def test_a_warehouse_with_only_some_tables_is_refused(spark, awkward, tmp_path):
         loading.load_feed(read_order_feed(spark, awkward), str(tmp_path))
 
 
+def test_the_files_of_a_killed_load_are_neither_seen_nor_in_the_way(spark, awkward, tmp_path):
+    def kill(table):
+        raise SystemExit
+
+    feed, location = read_order_feed(spark, awkward), working_copy(spark, awkward, str(tmp_path))
+    with pytest.raises(SystemExit):
+        loading.load_feed(feed, location, on_written=kill)
+    assert any(tmp_path.rglob("*.parquet"))
+    assert open_tables(spark, location)[ORDERS].count() == len(AWKWARD[ORDERS])
+    report = loading.load_feed(feed, location)
+    assert_matches_sql(report.to_frame(spark), awkward, duckdb_sql.INCREMENTAL_LOAD_COUNTS)
+
+
 def test_a_load_that_fails_validation_publishes_nothing(spark, awkward, tmp_path, monkeypatch):
     monkeypatch.setattr(Normalizer, "may_add_to", lambda self, table: table != CUSTOMERS)
     with pytest.raises(IntegrityError, match="missing parent in wh_customers"):

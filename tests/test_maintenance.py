@@ -69,7 +69,7 @@ def test_new_keys_reach_every_child(spark, changes, location, as_if_large):
 def test_repairing_items_twice_removes_nothing_more(spark, location):
     maintenance.repair_repeated_items(spark, location)
     assert maintenance.repair_repeated_items(spark, location).where("n_removed > 0").isEmpty()
-    assert_tables(spark, location, lambda row, key: row.get("order_item_id") in (2, 5, 8))
+    assert_tables(spark, location, lambda row, key: row.get("order_item_id") in (2, 5, 9))
 
 
 def test_a_repeated_primary_key_is_refused(spark):

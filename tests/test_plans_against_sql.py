@@ -54,12 +54,12 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_matches_sql(spark, folder, empty, query):
-    if folder == empty and query in (rehearsals.csv_scan, rehearsals.csv_load):
+def test_matches_sql(results, query, sample, empty):
+    if sample == empty and query in (rehearsals.csv_scan, rehearsals.csv_load):
         with pytest.raises(FileNotFoundError):
-            query(spark, folder)
+            results[query, sample].result()
     else:
-        assert_matches_sql(query(spark, folder), folder, STATEMENTS[query])
+        assert_matches_sql(results[query, sample].result(), sample, STATEMENTS[query])
 
 
 @pytest.mark.parametrize(
@@ -76,8 +76,3 @@ def test_matches_sql(spark, folder, empty, query):
 )
 def test_hot_keys_change_no_result(spark, awkward, as_if_large, query):
     assert_matches_sql(query(spark, awkward), awkward, STATEMENTS[query])
-
-
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_matches_sql_on_hostile_rows_taken_as_large(spark, hostile, as_if_large, query):
-    assert_matches_sql(query(spark, hostile), hostile, STATEMENTS[query])

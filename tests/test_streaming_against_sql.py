@@ -15,10 +15,5 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_matches_sql(spark, folder, query):
-    assert_matches_sql(query(spark, folder), folder, STATEMENTS[query])
-
-
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_matches_sql_on_hostile_rows_taken_as_large(spark, hostile, as_if_large, query):
-    assert_matches_sql(query(spark, hostile), hostile, STATEMENTS[query])
+def test_matches_sql(results, query, sample):
+    assert_matches_sql(results[query, sample].result(), sample, STATEMENTS[query])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tiffin.operators.concurrency import for_each, together
 from tiffin.operators.rows import count_rows, empty_frame, is_among, literal_frame
 from tiffin.plans.cleaning import IS_VALID, clean_rows
-from tiffin.plans.normalizing import Normalizer, Targets, feed_columns_for
+from tiffin.plans.normalizing import Normalizer, feed_columns_for, measure_targets
 from tiffin.plans.validation import check_added_rows
 from tiffin.schema import ITEMS, TABLES, foreign_keys_of, lookups_of
 from tiffin.sources.csv_files import scan_csv_folder
@@ -93,10 +93,10 @@ def describe_tables(spark: SparkSession, source: Source) -> DataFrame:
     return catalog.join(count_rows(frames), "table_name")
 
 
-def stage_batch(clean: DataFrame, stored: Tables, scratch: Scratch) -> Normalizer:
+def stage_batch(clean: DataFrame, stored: Tables, scratch: Scratch, shortlist: bool = True) -> Normalizer:
     """Write clean rows down while the stored tables are measured, and match the two."""
-    written, targets = together(clean.sparkSession, lambda: scratch.keep(clean), lambda: Targets(stored))
-    return Normalizer(written, targets, scratch)
+    written, targets = together(clean.sparkSession, lambda: scratch.keep(clean), lambda: measure_targets(stored))
+    return Normalizer(written, targets, scratch, shortlist)
 
 
 def write_new_rows(batch: Normalizer, draft: Draft, on_written: Progress | None = None) -> dict[str, DataFrame]:
@@ -119,7 +119,7 @@ def write_new_rows(batch: Normalizer, draft: Draft, on_written: Progress | None
 def insert_batch(batch: Normalizer, draft: Draft, on_written: Progress | None = None) -> dict[str, int]:
     """Add a batch to the nine tables of a draft and validate it. Returns the rows written."""
     added, stored_keys = write_new_rows(batch, draft, on_written), dict(batch.known)
-    if ITEMS in added and batch.targets.n_rows[ITEMS]:
+    if ITEMS in added:
         first_id = added[ITEMS].agg(F.min("order_item_id")).scalar()
         stored_keys[ITEMS] = batch.targets.tables[ITEMS].where(F.col("order_item_id") >= first_id)
     inserted = check_added_rows(draft.store.spark, added, stored_keys)
@@ -206,7 +206,7 @@ def merge_tables(feed: DataFrame, location: str, *tables: str) -> dict[str, Data
     names = [*(lookup.table for table in tables for lookup in lookups_of(table)), *tables]
     with Scratch(spark) as scratch, Warehouse(spark, location).draft() as draft:
         stored = {name: draft[name] for name in names}
-        batch = stage_batch(clean_rows(feed, feed_columns_for(names)), stored, scratch)
+        batch = stage_batch(clean_rows(feed, feed_columns_for(names)), stored, scratch, shortlist=False)
         write_new_rows(batch, draft)
     log.info("offered %d clean rows to %s", batch.size, ", ".join(tables))
     return {
@@ -219,7 +219,7 @@ def merge_tables(feed: DataFrame, location: str, *tables: str) -> dict[str, Data
 
 def _load_and_log(clean: DataFrame, number: int, warehouse: Warehouse, scratch: Scratch) -> None:
     with warehouse.draft() as draft:
-        batch = Normalizer(clean, Targets(ensure_tables(draft)), scratch)
+        batch = Normalizer(clean, measure_targets(ensure_tables(draft)), scratch)
         inserted = insert_batch(batch, draft)
         entries = [(number, table, n, batch.targets.n_rows[table] + n) for table, n in inserted.items()]
         draft.append(LOAD_LOG, literal_frame(warehouse.spark, entries, _LOAD_LOG_COLUMNS))

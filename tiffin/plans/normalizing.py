@@ -5,6 +5,7 @@ key*. That is the name for lookups, the order with its dish for items, and other
 """
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,18 +13,9 @@ from pyspark.sql import functions as F
 from tiffin.functions.labels import label_key
 from tiffin.operators.concurrency import together
 from tiffin.operators.numbering import number_rows
-from tiffin.operators.rows import keep_first, narrowed, union_all
+from tiffin.operators.rows import count_rows, keep_first, union_all
 from tiffin.plans.lookups import NameMatch
-from tiffin.schema import (
-    CUSTOMERS,
-    FEED_COLUMNS,
-    FEED_NAMES,
-    ITEMS,
-    LOOKUPS,
-    RESTAURANTS,
-    TABLES,
-    lookups_of,
-)
+from tiffin.schema import CUSTOMERS, FEED_COLUMNS, FEED_NAMES, ITEMS, LOOKUPS, RESTAURANTS, TABLES, lookups_of
 from tiffin.sources.scratch import Scratch
 from tiffin.sources.warehouse import Tables
 
@@ -31,6 +23,27 @@ from tiffin.sources.warehouse import Tables
 _SHARED_BY_ORDERS = (RESTAURANTS, CUSTOMERS)
 
 
+@dataclass(frozen=True)
+class Targets:
+    """The stored tables that a load adds to, with their sizes and the largest item id."""
+
+    tables: Tables
+    n_rows: dict[str, int]
+    last_item_id: int
+
+
+def measure_targets(tables: Tables) -> Targets:
+    """Measure all tables in one job."""
+    ids = union_all(
+        rows.selectExpr(f"'{table}' AS table_name", "order_item_id AS id" if table == ITEMS else "0L AS id")
+        for table, rows in tables.items()
+    )
+    n_rows, last_ids = dict.fromkeys(tables, 0), {ITEMS: 0}
+    for table, size, last_id in ids.groupBy("table_name").agg(F.count("*"), F.max("id")).collect():
+        n_rows[table], last_ids[table] = size, last_id
+    return Targets(tables, n_rows, last_ids[ITEMS])
+
+
 def feed_columns_for(tables: Iterable[str]) -> list[str]:
     """The feed columns from which these tables are filled."""
     needed = set()
@@ -40,42 +53,32 @@ def feed_columns_for(tables: Iterable[str]) -> list[str]:
     return [column for column in FEED_COLUMNS if column in needed]
 
 
-class Targets:
-    """The stored ``tables`` that a load adds to, with their sizes and the largest item id."""
-
-    def __init__(self, tables: Tables):
-        self.tables = tables
-        self.n_rows, self.last_item_id = dict.fromkeys(tables, 0), 0
-        rows = union_all(
-            rows.selectExpr(f"'{table}' AS table_name", f"{'order_item_id' if table == ITEMS else '0L'} AS id")
-            for table, rows in tables.items()
-        )
-        for table, n_rows, last_id in rows.groupBy("table_name").agg(F.count("*"), F.max("id")).collect():
-            self.n_rows[table] = n_rows
-            if table == ITEMS:
-                self.last_item_id = last_id
-
-
 class Normalizer:
     """Works out what one batch of clean rows adds to some stored tables.
 
     The batch should be written down, because each table reads its own columns of it. ``size`` is
-    its number of rows. The large stored tables are read once, for the natural keys that they share
-    with the batch. These ``known`` keys are usually few, and stand in for the tables from then on.
+    its number of rows. ``known`` holds, per table, at least the stored keys that the batch offers.
+
+    With ``shortlist``, the large tables are read once and just those keys are written down. They are
+    usually few, so inserting and validating can then broadcast them instead of shuffling the batch.
     """
 
-    def __init__(self, clean: DataFrame, targets: Targets, scratch: Scratch):
+    def __init__(self, clean: DataFrame, targets: Targets, scratch: Scratch, shortlist: bool = True):
         self.targets, self._clean, self._scratch = targets, clean, scratch
-        self.size, self._names, self.known = together(
+        large = [table for table, n_rows in targets.n_rows.items() if shortlist and n_rows and table not in LOOKUPS]
+        self.size, self._names, (known, self._n_known) = together(
             clean.sparkSession,
             clean.count,
             lambda: NameMatch(clean, targets.tables, scratch),
-            self._find_known_keys,
+            lambda: self._shortlist(large),
         )
+        self.known = {table: known[table] if table in known else self._held_keys(table) for table in targets.tables}
 
     def may_add_to(self, table: str) -> bool:
-        """False if it is already known that a table gains nothing."""
-        return self._names.n_new.get(table, self.size) > 0
+        """False if it is already clear that a table gains nothing."""
+        if table in LOOKUPS:
+            return self._names.n_new[table] > 0
+        return self.size > self._n_known.get(table, 0)
 
     def new_rows(self, table: str, added: Tables) -> DataFrame:
         """The rows that the batch adds to a table, given those already ``added`` to its lookups."""
@@ -85,23 +88,25 @@ class Normalizer:
         return rows.selectExpr(*TABLES[table].columns)
 
     def count_offered(self, table: str, n_inserted: int) -> int:
-        """How many distinct keys the batch offered to a table that took ``n_inserted`` of them."""
-        if table not in _SHARED_BY_ORDERS:
-            return self._names.n_offered.get(table, self.size)
-        return n_inserted + (self.known[table].count() if self.targets.n_rows[table] else 0)
-
-    def _find_known_keys(self) -> dict[str, DataFrame]:
-        shared = {}
-        for table, stored in self.targets.tables.items():
-            if table in LOOKUPS or not self.targets.n_rows[table]:
-                continue
-            keys = _natural_key(table)
-            held, offered = (_keyed(rows, table).select(*keys) for rows in (stored, self._clean))
-            if table in _SHARED_BY_ORDERS:
-                shared[table] = narrowed(held, offered, *keys)
-            else:
-                shared[table] = (held.distinct() if table == ITEMS else held).join(offered, keys, "left_semi")
-        return dict(self.targets.tables) | self._scratch.keep_all(shared)
+        """How many distinct keys a shortlisted batch offered to a table that took ``n_inserted``."""
+        if table in LOOKUPS:
+            return self._names.n_offered[table]
+        return n_inserted + self._n_known.get(table, 0) if table in _SHARED_BY_ORDERS else self.size
+
+    def _shortlist(self, tables: list[str]) -> tuple[dict[str, DataFrame], dict[str, int]]:
+        """The natural keys that each table shares with the batch, and their numbers."""
+        known = self._scratch.keep_all({table: self._shared_keys(table) for table in tables})
+        return known, dict(count_rows(known).collect()) if known else {}
+
+    def _held_keys(self, table: str) -> DataFrame:
+        """Only among the items can a natural key occur more than once."""
+        held = _keyed(self.targets.tables[table], table).select(*_natural_key(table))
+        return held.distinct() if table == ITEMS else held
+
+    def _shared_keys(self, table: str) -> DataFrame:
+        keys = _natural_key(table)
+        offered = _keyed(self._clean, table).select(*keys)
+        return self._held_keys(table).join(offered.distinct() if table in _SHARED_BY_ORDERS else offered, keys, "semi")
 
     def _new_records(self, table: str) -> DataFrame:
         keys = _natural_key(table)
@@ -110,7 +115,7 @@ class Normalizer:
             offered = offered.select(*keys).distinct()
         elif table == CUSTOMERS:
             offered = keep_first(offered, keys, "src_pos")
-        absent = offered.join(_keyed(self.known[table], table), keys, "left_anti")
+        absent = offered.join(self.known[table], keys, "left_anti")
         if table != ITEMS:
             return absent
         last_id = self.targets.last_item_id
@@ -123,5 +128,4 @@ def _natural_key(table: str) -> list[str]:
 
 def _keyed(rows: DataFrame, table: str) -> DataFrame:
     """The rows with all columns of a table's natural key."""
-    lacks_dish = table == ITEMS and "dish" not in rows.columns
-    return rows.withColumn("dish", label_key("food_item")) if lacks_dish else rows
+    return rows.withColumn("dish", label_key("food_item")) if table == ITEMS else rows

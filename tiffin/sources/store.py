@@ -107,8 +107,7 @@ class Draft(Snapshot):
         buckets = buckets or self.buckets(table)
         self.listing.pop(table, None)
         if buckets:
-            self.declare(table, rows.schema)
-            self.listing[table]["buckets"] = list(buckets)
+            self.declare(table, rows.schema, buckets)
         return self.append(table, rows)
 
     def replace_part(self, table: str, part: str, rows: DataFrame) -> DataFrame:
@@ -130,9 +129,9 @@ class Draft(Snapshot):
         for part, folder in self.store.files.partitions(path, part_column).items():
             self._attach(table, schema, folder, part)
 
-    def declare(self, table: str, schema: StructType) -> None:
+    def declare(self, table: str, schema: StructType, buckets: Buckets | None = None) -> None:
         """Make sure that a table exists; a new one has no rows."""
-        self.listing.setdefault(table, {"schema": schema.jsonValue(), "parts": {}})
+        self.listing.setdefault(table, {"schema": schema.jsonValue(), "buckets": list(buckets or ()), "parts": {}})
 
     def share(self, other: Snapshot) -> None:
         """List the tables of another store as this one's, without copying their files."""

@@ -13,6 +13,7 @@ from tiffin.operators.rows import narrowed
 from tiffin.plans.cleaning import KEY_COLUMNS, clean_rows, read_fields
 from tiffin.plans.loading import ensure_tables, insert_batch, stage_batch
 from tiffin.schema import FEED_COLUMNS, ORDERS
+from tiffin.sources.buckets import Buckets
 from tiffin.sources.scratch import Scratch
 from tiffin.sources.store import Draft, TableStore
 from tiffin.sources.warehouse import Warehouse
@@ -45,8 +46,10 @@ def start_feed_load(feed: DataFrame, location: str, every: str | None = None) ->
 def start_delay_figures(feed: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Keep the table ``delay_drivers`` of a store current, straight from a feed stream.
 
-    Sums and counts are kept per spelling, so a smaller spelling may still arrive at any time.
+    Sums and counts are kept per spelling, so a smaller spelling may still arrive at any time. The
+    ids of the orders counted so far lie in buckets, so a batch of any size never shuffles them.
     """
+    n_buckets = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def update_figures(orders: DataFrame, draft: Draft) -> None:
         parts = DELAY_FIGURES.partial(orders, *DELAY_CONDITIONS)
@@ -56,6 +59,7 @@ def start_delay_figures(feed: DataFrame, location: str, every: str | None = None
         draft.replace(DELAY_DRIVERS, DELAY_FIGURES.finish(merged, *DELAY_CONDITIONS))
 
     def update(batch: DataFrame, draft: Draft, scratch: Scratch) -> None:
+        draft.declare(_COUNTED_ORDERS, batch.select("order_id").schema, Buckets("order_id", n_buckets))
         unseen = scratch.keep(_unseen_orders(batch, ["order_id", *_DELAY_COLUMNS], draft, _COUNTED_ORDERS, scratch))
         together(
             feed.sparkSession,
