@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of
 from tiffin.functions.figures import Figures, mean, rounded_ratio, row_count, total
 from tiffin.functions.labels import key_of, label_key
+from tiffin.operators.broadcasting import is_small
 from tiffin.operators.concurrency import for_each
 from tiffin.operators.gaps import gaps_between
 from tiffin.operators.median import exact_medians
@@ -69,6 +70,13 @@ def test_is_among_takes_any_text(spark):
     assert_same_rows(rows.where(is_among("s", values)), list(zip(values)))
 
 
+def test_rows_are_small_only_if_all_their_sources_are_known_to_be(spark):
+    few, many = spark.range(10), spark.range(10**9)
+    unknown = spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "id bigint")
+    assert is_small(few)
+    assert not any(map(is_small, [many.where("id = 1"), unknown, unknown.join(few, "id", "left")]))
+
+
 @pytest.fixture
 def skewed(spark):
     many = spark.range(3000).selectExpr("id AS row_id", "IF(id % 3 = 0, 7, nullif(id, 1)) AS k")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.times import day_of
 from tiffin.models.clustering import nearest_centre, standardize
-from tiffin.models.logistic import fit_probability
+from tiffin.models.regression import fit_probability
 from tiffin.operators.concurrency import together
 from tiffin.schema import CUSTOMERS, ORDERS
 from tiffin.sources.scratch import Scratch

@@ -7,15 +7,13 @@ Only delays of orders before the cutoff are ever used for learning.
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.analytics.common import delivered_orders, is_late
 from tiffin.functions.labels import label_key
-from tiffin.models.logistic import fit_probability
+from tiffin.functions.times import day_of
+from tiffin.models.regression import fit_mean, fit_probability
 from tiffin.operators.skew import salted_join
 from tiffin.sources.scratch import Scratch
 from tiffin.sources.warehouse import Source, open_tables
@@ -31,13 +29,11 @@ _CATEGORIES = (
     ("traffic_condition", "traffic_avoidance"),
 )
 _MEASURES = ("delivery_distance", "route_efficiency")
+_STEPS_PER_MEASURE = 4
 
 # Numbers are capped at the outer two of these quantiles, and gaps are filled with the middle one.
 _QUANTILES = [0.005, 0.5, 0.995]
 
-# Only this many category values, the most frequent, get a coefficient. The rows of others still count.
-_MAX_CATEGORY_VALUES = 1_000
-
 # A restaurant's effect is shrunk as if it had this many more deliveries that went as expected.
 _RESTAURANT_PRIOR = 10
 
@@ -48,9 +44,7 @@ def delay_prediction(spark: SparkSession, source: Source, cutoff: date = DEFAULT
     return predicted.where("NOT is_past").select("order_id", "delivery_delay", "predicted_delay")
 
 
-def late_risk_prediction(
-    spark: SparkSession, source: Source, cutoff: date = DEFAULT_CUTOFF
-) -> DataFrame:
+def late_risk_prediction(spark: SparkSession, source: Source, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Whether each delivered order from the cutoff on was late, and how probable that was.
 
     A logistic curve, fitted on the earlier orders, turns the predicted delay into a probability.
@@ -64,68 +58,45 @@ def late_risk_prediction(
 
 
 def predict_delays(deliveries: DataFrame, cutoff: date) -> DataFrame:
-    """Add ``predicted_delay`` to delivered orders; ``is_past`` marks those that were learnt from.
+    """The ``predicted_delay`` of delivered orders; ``is_past`` marks those that were learnt from.
 
     A past order's own delay is left out of its restaurant's effect, so that its prediction is about
     as good as a new order's. Without anything to learn from there are no rows.
     """
-    spark = deliveries.sparkSession
-    inputs = dict.fromkeys(column for columns in _CATEGORIES for column in columns)
-    identity = ["order_id", "restaurant_id", "is_past", "delivery_delay"]
-    with Scratch(spark) as scratch:
-        examples = scratch.keep(
-            deliveries.withColumn("is_past", F.expr(f"order_time < TIMESTAMP_NTZ '{cutoff}'"))
-            .where("NOT is_past OR delivery_delay IS NOT NULL")
-            .select(*identity, *inputs, *_MEASURES)
-        )
-        prepared = _prepare(examples)
-        if prepared is None:
-            return deliveries.limit(0).selectExpr("*", "false AS is_past", "0D AS predicted_delay")
-        model = _regression().fit(prepared.where("is_past"))
-        scored = Scratch(spark).keep(
-            model.transform(prepared).selectExpr(
-                *identity, "prediction", "IF(is_past, label - prediction, 0) AS residual"
-            )
-        )
-
-    restaurants = scored.groupBy("restaurant_id").agg(
-        F.expr("sum(residual) AS residuals"), F.expr("count_if(is_past) AS n_past")
+    scratch = Scratch(deliveries.sparkSession)
+    shown = ["order_id", "is_past", "delivery_delay"]
+    labels = {column: label_key(f"string({column})") for columns in _CATEGORIES for column in columns}
+    examples = scratch.keep(
+        deliveries.withColumns({"is_past": day_of("order_time") < cutoff, **labels})
+        .where("NOT is_past OR delivery_delay IS NOT NULL")
+        .select(*shown, "restaurant_id", *labels, *_MEASURES)
+    )
+    scored = _regress(examples).select(*shown, "restaurant_id", "expected", "residual")
+    restaurants = scratch.keep(
+        scored.groupBy("restaurant_id").agg(F.sum("residual").alias("residuals"), F.count_if("is_past").alias("n_past"))
     )
-    effect = f"(residuals - residual) / (n_past - int(is_past) + {_RESTAURANT_PRIOR})"
-    return salted_join(scored, restaurants, "restaurant_id", spread_by="order_id").selectExpr(
-        *identity, f"prediction + {effect} AS predicted_delay"
+    n_others = F.col("n_past") - F.col("is_past").cast("int")
+    effect = (F.col("residuals") - F.col("residual")) / (n_others + _RESTAURANT_PRIOR)
+    return salted_join(scored, restaurants, "restaurant_id", spread_by="order_id").select(
+        *shown, (F.col("expected") + effect).alias("predicted_delay")
     )
 
 
-def _prepare(examples: DataFrame) -> DataFrame | None:
-    """Cap outliers and fill gaps by the quantiles of the past, and name each row's categories."""
-    numbers = {"label": "delivery_delay"} | {f"{column}_input": column for column in _MEASURES}
-    sketches = [F.percentile_approx(F.col(column).cast("double"), _QUANTILES, 1000) for column in numbers.values()]
+def _regress(examples: DataFrame) -> DataFrame:
+    """Add the ``expected`` delay, and the ``residual`` of each past delay; that of other rows is 0."""
+    numbers = {"delay": F.col("delivery_delay").cast("double")} | {m: F.col(m).cast("double") for m in _MEASURES}
+    sketches = [F.percentile_approx(value, _QUANTILES, 1000).alias(name) for name, value in numbers.items()]
     quantiles = examples.where("is_past").agg(*sketches).first()
-    if quantiles[0] is None:
-        return None
-    capped = {
-        name: _capped(column, *(found or (0.0, 0.0, 0.0)))
-        for (name, column), found in zip(numbers.items(), quantiles)
-    }
-    values = [
-        F.concat_ws(":", F.lit(str(number)), *(label_key(f"string({c})") for c in columns))
-        for number, columns in enumerate(_CATEGORIES)
-    ]
-    return examples.withColumns({**capped, "categories": F.array(*values)})
-
-
-def _capped(column: str, low: float, middle: float, high: float) -> Column:
-    value = F.coalesce(F.col(column).cast("double"), F.lit(middle))
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
-
-
-def _regression() -> Pipeline:
-    measures = [f"{column}_input" for column in _MEASURES]
-    return Pipeline(
-        stages=[
-            CountVectorizer(inputCol="categories", outputCol="flags", vocabSize=_MAX_CATEGORY_VALUES),
-            VectorAssembler(inputCols=["flags", *measures], outputCol="features"),
-            LinearRegression(solver="normal", regParam=0.02),
-        ]
-    )
+    if quantiles.delay is None:
+        return examples.limit(0).withColumns({"expected": F.lit(0.0), "residual": F.lit(0.0)})
+
+    steps = {}
+    for name, value in numbers.items():
+        low, middle, high = quantiles[name] or (0.0, 0.0, 0.0)
+        capped = F.least(F.greatest(F.coalesce(value, F.lit(middle)), F.lit(low)), F.lit(high))
+        examples = examples.withColumn(name, capped)
+        steps[name] = (high - low) / _STEPS_PER_MEASURE
+    categories = [F.concat_ws(":", *columns) for columns in _CATEGORIES]
+    expected = fit_mean(examples.where("is_past"), "delay", categories, {name: steps[name] for name in _MEASURES})
+    residual = F.when(F.col("is_past"), F.col("delay") - F.col("expected")).otherwise(0.0)
+    return examples.withColumn("expected", expected).withColumn("residual", residual)

@@ -1,30 +1,21 @@
-"""Broadcasts behind a check of the size on disk, which hold even where Spark's own are turned off."""
-
-from urllib.parse import unquote
+"""Broadcasts behind a check of size, which hold even where Spark's automatic ones are turned off."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.sources.files import FileSystem
-
-# The session setting for the bytes of files up to which their rows are broadcast, and its default.
+# The session setting for the size of sources up to which their rows are broadcast, and its default.
 BROADCAST_BYTES = "spark.tiffin.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 4 * 2**20
 
-_MAX_FILES = 200
-
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether rows come from few and small files. The frame must not multiply the rows of those."""
-    spark, paths = rows.sparkSession, [unquote(uri) for uri in rows.inputFiles()]
-    budget = int(spark.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
-    if not 0 < len(paths) <= _MAX_FILES:
-        return False
-    for path in paths:
-        budget -= FileSystem(spark, path).size(path)
-        if budget < 0:
-            return False
-    return True
+    """Whether all sources of a frame together are small. The frame must not multiply their rows.
+
+    Files count with their size on disk, and a source of unknown size is never small.
+    """
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+    return size <= int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

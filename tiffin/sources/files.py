@@ -20,9 +20,6 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def size(self, path: str) -> int:
-        return self._fs.getFileStatus(self._path(path)).getLen()
-
     def partitions(self, folder: str, column: str) -> dict[str, str]:
         """The sub-folders that Spark wrote for a partition column, by the column's value."""
         prefix = f"{column}="
