@@ -1,5 +1,7 @@
 """From a CSV file to answers, through the command line."""
 
+import pytest
+
 from tests.samples import feed_row
 from tiffin.cli import main
 from tiffin.schema import DELIVERIES, FEED_COLUMNS
@@ -43,3 +45,8 @@ def test_the_result_of_a_stream_can_be_read(spark, awkward, tmp_path, capsys):
     main(["stream-alerts", awkward, landing, output])
     main(["read", output, "late_alerts"])
     assert "|O5" in capsys.readouterr().out
+
+
+def test_a_mistake_ends_with_a_plain_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match=r"^tiffin: file:\S+ has no table wh_orders$"):
+        main(["query", str(tmp_path), "city_revenue"])

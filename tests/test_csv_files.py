@@ -3,13 +3,15 @@
 import gzip
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.compare import assert_same_rows, rows_of
 from tiffin.plans.loading import load_csv_folder
-from tiffin.schema import ORDERS
-from tiffin.sources.csv_files import MALFORMED_LINES, scan_csv_folder
+from tiffin.schema import ITEMS, ORDERS
+from tiffin.sources.csv_files import MALFORMED_LINES, read_multi_line_csv, scan_csv_folder
 from tiffin.sources.scratch import Scratch
 from tiffin.sources.store import TableStore
+from tiffin.sources.warehouse import open_tables
 
 
 def records(spark, folder, *columns):
@@ -67,10 +69,37 @@ def test_a_load_sets_malformed_lines_aside(spark, tmp_path):
     )
     report = load_csv_folder(spark, str(tmp_path / "in"), str(tmp_path / "wh"))
     assert (report.n_in, report.n_missing_key, report.n_duplicate, report.n_after[ORDERS]) == (3, 1, 1, 1)
+    assert report.n_malformed == 1
     aside = TableStore(spark, str(tmp_path / "wh/quarantine")).snapshot()[MALFORMED_LINES]
     assert_same_rows(aside.select("file_name", "line_text"), [("day.csv", 'B,"C')])
 
 
+def test_a_later_scan_keeps_the_malformed_lines_of_earlier_ones(spark, tmp_path):
+    for name in ("monday.csv", "tuesday.csv"):
+        (tmp_path / name).write_text("order_id\nA,B\n")
+        scan_csv_folder(spark, str(tmp_path / name), Scratch(spark)).set_malformed_aside(str(tmp_path / "aside"))
+    aside = TableStore(spark, str(tmp_path / "aside")).snapshot()[MALFORMED_LINES]
+    assert_same_rows(aside.select("scan_no", "file_name"), [(1, "monday.csv"), (2, "tuesday.csv")])
+
+
+def test_quoted_line_breaks_are_read_on_request(spark, tmp_path):
+    header = "order_time,order_id,customer_id,restaurant_id,food_item\n"
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_text(f'{header}2024-01-01,A,C,1,"12"" two\nlines"\n')
+    (tmp_path / "in/b.csv").write_text(header + "2024-01-01,A,C,1,later\n" * 9 + '2024-01-01,"B\n",C,1,NA\n')
+    load_csv_folder(spark, str(tmp_path / "in"), str(tmp_path / "wh"), multi_line=True)
+    items = open_tables(spark, str(tmp_path / "wh"))[ITEMS]
+    assert_same_rows(items, [(1, "A", '12" two\nlines'), (2, "B", "unknown")])
+
+
+@pytest.mark.parametrize("other", ["age,order_id\n1,B\n", "order_id,age\nB,1,surplus\n"])
+def test_multi_line_files_must_agree_with_one_header(spark, tmp_path, other):
+    (tmp_path / "a.csv").write_text("order_id,age\nA,1\n")
+    (tmp_path / "b.csv").write_text(other)
+    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
+        read_multi_line_csv(spark, str(tmp_path), Scratch(spark))
+
+
 @pytest.mark.parametrize("name", ["", "absent"])
 def test_no_input_file_fails_before_any_write(spark, tmp_path, name):
     (tmp_path / "_SUCCESS").touch()

@@ -4,7 +4,8 @@ import pytest
 
 from tests.compare import assert_same_rows, rows_of
 from tiffin.analytics import english, questions, reports, views
-from tiffin.analytics.english import Request, UnclearQuestionError
+from tiffin.analytics.english import Request
+from tiffin.errors import UnclearQuestionError
 
 
 @pytest.mark.parametrize(

@@ -4,15 +4,15 @@ import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.samples import AWKWARD, feed_row, to_frame
+from tiffin.errors import FeedLayoutError, IntegrityError, MissingTableError
 from tiffin.plans import duckdb_sql, loading, rehearsals
 from tiffin.plans.cleaning import valid_rows
 from tiffin.plans.inserting import append_rows, insert_if_absent
 from tiffin.plans.key_audits import audit_foreign_keys
 from tiffin.plans.normalizing import Normalizer
-from tiffin.plans.validation import IntegrityError, check_added_rows
+from tiffin.plans.validation import check_added_rows
 from tiffin.schema import CUSTOMERS, FEEDBACK, ITEMS, LOCATIONS, ORDERS, ROUTES, TABLES
-from tiffin.sources.feeds import FeedLayoutError, read_order_feed
-from tiffin.sources.store import MissingTableError
+from tiffin.sources.feeds import read_order_feed
 from tiffin.sources.warehouse import Warehouse, open_tables, working_copy
 
 

@@ -4,10 +4,11 @@ import pytest
 
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import AWKWARD, to_frame, to_table
+from tiffin.errors import IntegrityError
 from tiffin.plans import deleting, maintenance, rekeying
 from tiffin.plans.feed_quality import REJECTED_ROWS, quarantine_rejected_rows
 from tiffin.plans.key_audits import REPEATED_KEYS, audit_unchecked_append
-from tiffin.plans.validation import IntegrityError, check_primary_keys
+from tiffin.plans.validation import check_primary_keys
 from tiffin.schema import ORDERS, TABLES
 from tiffin.sources.feeds import read_key_changes, read_order_feed
 from tiffin.sources.store import TableStore

@@ -20,10 +20,11 @@ from tiffin.analytics import (
     satisfaction,
     views,
 )
-from tiffin.analytics.procedures import ReportCallError, call_report
+from tiffin.analytics.procedures import call_report
+from tiffin.errors import MissingTableError, ReportCallError
 from tiffin.plans.loading import load_feed
 from tiffin.schema import CUSTOMERS, DELIVERIES, ORDERS, RESTAURANTS
-from tiffin.sources.store import MissingTableError, TableStore
+from tiffin.sources.store import TableStore
 from tiffin.sources.warehouse import open_tables, working_copy
 
 

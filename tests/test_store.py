@@ -5,9 +5,10 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_same_rows
+from tiffin.errors import ConcurrentWriteError, MissingTableError
 from tiffin.schema import ORDERS, RESTAURANTS
 from tiffin.sources.scratch import Scratch, shared_folder
-from tiffin.sources.store import ConcurrentWriteError, MissingTableError, TableStore
+from tiffin.sources.store import TableStore
 from tiffin.sources.warehouse import Warehouse, open_tables, working_copy
 
 

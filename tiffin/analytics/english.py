@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tiffin.analytics.catalog import query_views, register_views
 from tiffin.analytics.views import VIEWS
+from tiffin.errors import UnclearQuestionError
 from tiffin.functions.figures import Figure, Figures, mean, row_count, total
 from tiffin.schema import CUISINES, CUSTOMERS, DELIVERIES, FEEDBACK, ITEMS, LOCATIONS, ORDERS, ROUTES, TABLES, TEXT
 from tiffin.sources.scratch import checkpointed
@@ -72,10 +73,6 @@ _JOINS = {
 }
 
 
-class UnclearQuestionError(ValueError):
-    """A question could not be turned into a query."""
-
-
 @dataclass(frozen=True)
 class Request:
     """What a translator is told: the question, the schema, and its failed tries with the errors."""
@@ -87,7 +84,7 @@ class Request:
 
 @dataclass(frozen=True)
 class Answer:
-    """The query that was run for a question, all its rows, and a sentence on the first."""
+    """The query that was run for a question, all its rows, and a sentence on the first two."""
 
     question: str
     sql: str
@@ -181,8 +178,9 @@ def _tables_for(expressions: str) -> str:
 
 
 def _summarize(rows: DataFrame) -> str:
-    first = rows.take(2)
-    if not first:
+    leaders = [", ".join(f"{name} {value}" for name, value in row.asDict().items()) for row in rows.take(2)]
+    if not leaders:
         return "No rows match the question."
-    figures = ", ".join(f"{name} {value}" for name, value in first[0].asDict().items())
-    return f"{'The answer is' if len(first) == 1 else 'First comes'} {figures}."
+    if len(leaders) == 1:
+        return f"The answer is {leaders[0]}."
+    return f"First comes {leaders[0]}; then {leaders[1]}."

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.analytics import reports
+from tiffin.errors import ReportCallError
 from tiffin.operators.concurrency import for_each
 from tiffin.operators.rows import union_all
 from tiffin.sources.warehouse import Source, open_tables
@@ -23,10 +24,6 @@ SAMPLE_CALLS = {
 }
 
 
-class ReportCallError(ValueError):
-    """A report's name is unknown, or its argument is missing, surplus or of the wrong type."""
-
-
 def _integer_in(low: int, high: int) -> Callable[[object], int]:
     def convert(argument: object) -> int:
         if not re.fullmatch(r"[+-]?[0-9]{1,19}", str(argument)) or not low <= int(argument) <= high:

@@ -20,6 +20,7 @@ from tiffin.analytics import (
     satisfaction,
     views,
 )
+from tiffin.errors import TiffinError
 from tiffin.models import customers, effects, prediction
 from tiffin.models.satisfaction import satisfaction_regression
 from tiffin.plans import cleaning, deleting, feed_quality, key_audits, loading, maintenance, rekeying
@@ -103,7 +104,7 @@ def copy(spark: SparkSession, args: Arguments) -> None:
 
 def load_csv(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load a folder of CSV exports."""
-    return loading.load_csv_folder(spark, args.folder, args.warehouse).to_frame(spark)
+    return loading.load_csv_folder(spark, args.folder, args.warehouse, multi_line=args.multi_line).to_frame(spark)
 
 
 def load(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -230,7 +231,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(create, "warehouse", options=[changing])
     add(copy, "warehouse", "target")
-    add(load_csv, "warehouse", "folder", options=[changing])
+    from_csv = add(load_csv, "warehouse", "folder", options=[changing])
+    from_csv.add_argument("--multi-line", action="store_true", help="quoted fields may hold line breaks")
     add(load, "warehouse", "feed", options=[changing])
     add(load_batches, "warehouse", "feed", options=[changing])
     add(restore_csv, "archive", "folder")
@@ -263,7 +265,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session()
     if args.dry_run:
         args.warehouse = working_copy(spark, args.warehouse)
-    result = args.command(spark, args)
+    try:
+        result = args.command(spark, args)
+    except (TiffinError, FileNotFoundError, FileExistsError) as error:
+        raise SystemExit(f"tiffin: {error}") from error
     if result is not None and args.save:
         result.write.parquet(args.save)
     elif result is not None:

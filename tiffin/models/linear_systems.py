@@ -7,13 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.errors import NoConvergenceError
 from tiffin.sources.scratch import Scratch
 
 
-class NoConvergenceError(RuntimeError):
-    """An iteration did not reach the accuracy asked for."""
-
-
 def conjugate_gradient(
     system: DataFrame,
     multiply: Callable[[DataFrame], DataFrame],

@@ -6,7 +6,7 @@ tables at once. A load that fails shows nothing, and repeating a load adds nothi
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from tiffin.plans.cleaning import IS_VALID, clean_rows
 from tiffin.plans.normalizing import Normalizer, feed_columns_for, measure_targets
 from tiffin.plans.validation import check_added_rows
 from tiffin.schema import ITEMS, TABLES, foreign_keys_of, lookups_of
-from tiffin.sources.csv_files import scan_csv_folder
+from tiffin.sources.csv_files import read_multi_line_csv, scan_csv_folder
 from tiffin.sources.feeds import require_feed_columns
 from tiffin.sources.scratch import Scratch
 from tiffin.sources.store import Draft
@@ -33,7 +33,10 @@ Progress = Callable[[str], None]
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load did with the feed's rows, and the row counts of each table."""
+    """What a load did with the feed's rows, and the row counts of each table.
+
+    ``n_malformed`` counts CSV lines that never became feed rows.
+    """
 
     n_in: int
     n_missing_key: int
@@ -41,6 +44,7 @@ class LoadReport:
     n_before: dict[str, int]
     n_offered: dict[str, int]
     n_inserted: dict[str, int]
+    n_malformed: int = 0
 
     @property
     def n_after(self) -> dict[str, int]:
@@ -146,26 +150,28 @@ def load_feed(feed: DataFrame, location: str, on_written: Progress | None = None
         inserted = insert_batch(batch, draft, on_written)
         offered = for_each(spark, lambda table: batch.count_offered(table, inserted[table]), TABLES)
     report = LoadReport(n_in, n_in - n_valid, n_valid - batch.size, batch.targets.n_rows, offered, inserted)
-    log.info("loaded into %s: %s", location, report)
+    log.info("of %d rows, %d lack a key and %d repeat an order", n_in, report.n_missing_key, report.n_duplicate)
+    log.info("rows now in %s: %s", location, report.n_after)
     return report
 
 
 def load_csv_folder(
-    spark: SparkSession, folder: str, location: str, quarantine: str | None = None
+    spark: SparkSession, folder: str, location: str, quarantine: str | None = None, multi_line: bool = False
 ) -> LoadReport:
     """Load all CSV files of a folder as one feed. Fails before any write if there is none.
 
     Malformed lines go to the table ``malformed_lines`` of the quarantine store, by default the
-    folder ``quarantine`` in the warehouse.
+    folder ``quarantine`` in the warehouse. With ``multi_line``, quoted fields may hold line breaks
+    and a malformed record fails the load.
     """
+    quarantine = quarantine or f"{location}/quarantine"
     with Scratch(spark) as scratch:
+        if multi_line:
+            return load_feed(read_multi_line_csv(spark, folder, scratch), location)
         scan = scan_csv_folder(spark, folder, scratch)
-        report, _ = together(
-            spark,
-            lambda: load_feed(scan.feed, location),
-            lambda: scan.set_malformed_aside(quarantine or f"{location}/quarantine"),
-        )
-    return report
+        n_malformed = scan.set_malformed_aside(quarantine).count()
+        log.info("set %d malformed lines aside in %s", n_malformed, quarantine)
+        return replace(load_feed(scan.feed, location), n_malformed=n_malformed)
 
 
 def load_batches(feed: DataFrame, location: str, max_batches: int | None = None) -> DataFrame:

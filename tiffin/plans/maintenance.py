@@ -5,10 +5,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.errors import IntegrityError
 from tiffin.functions.labels import label_key
 from tiffin.operators.concurrency import for_each
 from tiffin.operators.rows import count_rows, literal_frame
-from tiffin.plans.validation import IntegrityError
 from tiffin.schema import ITEMS, KEY_HOLDERS, TABLES
 from tiffin.sources.buckets import Buckets
 from tiffin.sources.scratch import Scratch

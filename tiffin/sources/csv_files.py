@@ -23,7 +23,7 @@ from tiffin.operators.numbering import number_rows
 from tiffin.schema import FEED_COLUMNS
 from tiffin.sources.files import FileSystem
 from tiffin.sources.scratch import Scratch
-from tiffin.sources.store import publish_table
+from tiffin.sources.store import TableStore
 
 MALFORMED_LINES = "malformed_lines"
 
@@ -69,8 +69,9 @@ class CsvScan:
         return self.lines.where("line_text IS NOT NULL").select("file_name", "src_pos", "line_text")
 
     def set_malformed_aside(self, location: str) -> DataFrame:
-        """Write the malformed lines to the store at a location, and return them as written."""
-        return publish_table(self.malformed, location, MALFORMED_LINES)
+        """Add the malformed lines to those in the store at a location, and return them as written."""
+        with TableStore(self.lines.sparkSession, location).draft() as draft:
+            return draft.append(MALFORMED_LINES, self.malformed.withColumn("scan_no", F.lit(draft.version)))
 
     def _records(self) -> DataFrame:
         return self.lines.where("line_text IS NULL")
@@ -84,6 +85,29 @@ def scan_csv_folder(spark: SparkSession, folder: str, scratch: Scratch) -> CsvSc
         return CsvScan(scratch.keep(_parse(lines, staging.keep(_split_layouts(lines, staging)))))
 
 
+def read_multi_line_csv(spark: SparkSession, folder: str, scratch: Scratch) -> DataFrame:
+    """A raw feed from files whose quoted fields may hold line breaks, read by Spark's CSV reader.
+
+    Such a file cannot be split, so a large export should come as many files. They must share one
+    header, and a record with another number of fields fails the read.
+    """
+    _require_files(spark, folder)
+    options = {"multiLine": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
+    files = spark.read.csv(folder, header=True, recursiveFileLookup=True, **options)
+    values = [f"{without_token(c) if c in files.columns else 'string(NULL)'} AS {c}" for c in FEED_COLUMNS]
+    origin = ["_metadata.file_path AS path", "monotonically_increasing_id() AS id"]
+    records = scratch.keep(files.selectExpr(*origin, *values))
+    firsts = scratch.keep(records.groupBy("path").agg(F.min("id").alias("first_id")))
+    numbered = number_rows(firsts, ["path"], "file_no", scratch, at_most=firsts.count())
+    position = f"shiftleft(file_no, {_LINE_BITS}) + id - first_id AS src_pos"
+    return records.join(broadcast_if_small(numbered), "path").selectExpr(position, *FEED_COLUMNS)
+
+
+def _require_files(spark: SparkSession, folder: str) -> None:
+    if not FileSystem(spark, folder).has_visible_file(folder):
+        raise FileNotFoundError(f"there is no input file in {folder}")
+
+
 def _parse(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Each line but the headers with its feed columns or, if it is malformed, its ``line_text``."""
     is_header = "has_header AND line_id = first_id"
@@ -107,8 +131,7 @@ def _parse(lines: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The non-empty lines with their split and an id that rises within the split."""
-    if not FileSystem(spark, folder).has_visible_file(folder):
-        raise FileNotFoundError(f"there is no input file in {folder}")
+    _require_files(spark, folder)
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     return text.selectExpr(
         "_metadata.file_path AS path",

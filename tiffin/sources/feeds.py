@@ -2,13 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiffin.errors import FeedLayoutError
 from tiffin.schema import FEED_COLUMNS, KEY_CHANGE_SCHEMA
 
 
-class FeedLayoutError(ValueError):
-    """A feed lacks columns that the warehouse needs."""
-
-
 def read_order_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The flat order export, with the columns that its files really have."""
     return spark.read.parquet(f"{folder}/order_feed.parquet")

@@ -15,19 +15,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tiffin.errors import ConcurrentWriteError, MissingTableError
 from tiffin.operators.rows import empty_frame
 from tiffin.sources.buckets import Buckets
 from tiffin.sources.files import FileSystem, FreshFolder
 
 
-class MissingTableError(KeyError):
-    """A table that a job needs is not there."""
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another writer published while this one was working; nothing of this one is visible."""
-
-
 class Snapshot(Mapping[str, DataFrame]):
     """The tables of a store at one version, by name. Later changes don't affect it."""
 

@@ -5,9 +5,10 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiffin.errors import MissingTableError
 from tiffin.schema import TABLES
 from tiffin.sources.scratch import Scratch
-from tiffin.sources.store import Draft, MissingTableError, TableStore
+from tiffin.sources.store import Draft, TableStore
 
 Tables = Mapping[str, DataFrame]
 

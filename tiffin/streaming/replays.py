@@ -14,7 +14,6 @@ from tiffin.analytics.views import order_summary
 from tiffin.operators.concurrency import for_each
 from tiffin.schema import DELIVERIES, ORDERS
 from tiffin.sources.feeds import read_order_feed, require_feed_columns
-from tiffin.sources.files import FileSystem
 from tiffin.sources.scratch import Scratch
 from tiffin.sources.store import TableStore
 from tiffin.sources.warehouse import open_tables
