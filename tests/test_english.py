@@ -34,7 +34,29 @@ def test_a_question_without_a_dimension_has_one_row(spark, awkward):
     assert english.ask(spark, awkward, "How many orders are there?").summary == "The answer is n_orders 8."
 
 
-@pytest.mark.parametrize("question", ["What was the revenue last Tuesday?", "Which city?", ""])
+@pytest.mark.parametrize(
+    "question, ending",
+    [
+        ("Which restaurant has the best rating?", "avg_rating DESC NULLS LAST, restaurant_id"),
+        ("Which restaurant is rated worst?", "avg_rating ASC NULLS LAST, restaurant_id"),
+        ("Which weather causes the worst delays?", "avg_delay_min DESC NULLS LAST, weather_condition"),
+        ("Which 5 cities have the fewest orders?", "n_orders ASC NULLS LAST, city LIMIT 5"),
+        ("Compare the delay across the 5 routes", "avg_delay_min DESC NULLS LAST, route_name"),
+    ],
+)
+def test_the_wording_decides_order_and_length(question, ending):
+    assert english.match_phrases(Request(question, "")).endswith(f"ORDER BY {ending}")
+
+
+def test_late_orders_are_counted_by_month(spark, awkward):
+    rows = english.ask(spark, awkward, "How many orders were late in each month?").rows
+    assert [(month.month, n_late) for month, n_late in rows_of(rows)] == [(1, 1), (4, 1), (11, 1), (3, 0), (12, 0)]
+
+
+@pytest.mark.parametrize(
+    "question",
+    ["What was the revenue last Tuesday?", "Show the 2023 sales", "What is the longest delay?", "Which city?", ""],
+)
 def test_what_is_not_understood_is_refused(question):
     with pytest.raises(UnclearQuestionError):
         english.match_phrases(Request(question, ""))

@@ -20,6 +20,8 @@ REVENUE = f"sum(order_value)::DOUBLE AS total_revenue, {mean('order_value')} AS
 DELAY_FIGURES = f"count(*) AS n_orders, {_DELAY}, max(delivery_delay)::DOUBLE AS max_delay_min, {_RATING}"
 ORDERS_WITH_CITY = f"wh_orders JOIN wh_customers USING (customer_id) JOIN {_LOCATIONS} USING (location_id)"
 
+# Views.
+
 ORDER_SUMMARY = """
 SELECT order_id, order_time, order_value, delivery_method, restaurant_id, food_item, c.customer_id,
        age, gender, loyalty_program, order_history, order_frequency, city,
@@ -67,6 +69,8 @@ FROM {_CUSTOMER_ORDERS} JOIN {_LOCATIONS} USING (location_id) LEFT JOIN wh_deliv
 GROUP BY ALL
 """
 
+# Reports, and calling them and the views by name.
+
 RESTAURANT_SCORECARDS = f"""
 SELECT restaurant_id, count(*) AS n_orders, {REVENUE}, {_DELAY}, {_RATING}, {_SATISFACTION}
 FROM wh_orders LEFT JOIN wh_deliveries USING (order_id) LEFT JOIN wh_feedback USING (order_id)
@@ -149,6 +153,8 @@ SELECT restaurant_id, loyalty_program, count(DISTINCT order_id) AS n_orders, cou
 FROM ({ORDER_SUMMARY}) GROUP BY ALL
 """
 
+# Breakdowns and chart data.
+
 TABLE_ROW_COUNTS = " UNION ALL ".join(
     f"SELECT '{table}' AS table_name, count(*) AS n_rows FROM {table}" for table in TABLES
 )
@@ -206,6 +212,8 @@ SELECT *, printf('%.2f', value) AS label FROM (
     UNION ALL SELECT 'loyalty_revenue', loyalty_program::VARCHAR, total_revenue FROM ({LOYALTY_ANALYSIS}))
 """
 
+# The standing questions.
+
 SLOWEST_METHOD = f"{DELIVERY_STATS_BY_METHOD} ORDER BY avg_delay_min DESC, delivery_method LIMIT 1"
 
 ROUTE_RANK_COMPARISON = f"""
@@ -249,6 +257,8 @@ def _factor_ranking(rows: str, target: str, factors: dict[str, str]) -> str:
     return f"SELECT *, (rank() OVER (ORDER BY round(eta_squared, 4) DESC))::INT AS rank FROM ({per_factor})"
 
 
+# Delay, satisfaction and loyalty in depth.
+
 DELAY_FACTOR_RANKING = _factor_ranking(
     "wh_deliveries LEFT JOIN wh_orders USING (order_id) LEFT JOIN wh_routes USING (route_id)",
     "delivery_delay",

@@ -1,11 +1,8 @@
 """Answering English questions: a translator writes SQL, Spark runs it, and the rows are summed up.
 
 A translator is any function from a :class:`Request` to SQL, such as a call to a language model.
-The built-in one needs no service. It knows questions for measures by dimensions, and refuses those
-with words that it does not know rather than answer something else.
 """
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -14,64 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.analytics.catalog import query_views, register_views
+from tiffin.analytics.phrases import question_to_sql
 from tiffin.analytics.views import VIEWS
 from tiffin.errors import UnclearQuestionError
-from tiffin.functions.figures import Figure, Figures, mean, row_count, total
-from tiffin.schema import CUISINES, CUSTOMERS, DELIVERIES, FEEDBACK, ITEMS, LOCATIONS, ORDERS, ROUTES, TABLES, TEXT
+from tiffin.schema import TABLES
 from tiffin.sources.scratch import checkpointed
 
 SAMPLE_QUESTION = "Which city brings the most revenue, and what is its average delay?"
 
-# The phrases that name each measure, and each column to group by. Earlier ones are tried first.
-_MEASURES: dict[str, tuple[str, Figure]] = {
-    "n_orders": ("(how many|number of|(?<=most)|(?<=fewest)) orders|ordered|popular", row_count()),
-    "total_revenue": ("(total )?(revenue|sales)|total spend", total("order_value")),
-    "avg_order_value": ("order values?|spends?( per order)?", mean("order_value")),
-    "avg_delay_min": ("(delivery )?delays?|slowest|fastest", mean("delivery_delay")),
-    "avg_efficiency": ("(route )?efficiency( scores?)?", mean("route_efficiency", places=3)),
-    "avg_distance_km": ("(delivery )?distances?", mean("delivery_distance")),
-    "avg_satisfaction": ("(customer )?satisfaction", mean("customer_satisfaction")),
-    "avg_rating": ("(customer )?ratings?|rated", mean("customer_rating")),
-    "avg_freshness": ("(food )?freshness", mean("food_freshness")),
-    "avg_packaging": ("packaging( quality)?", mean("packaging_quality")),
-}
-_DIMENSIONS = {
-    "delivery_method": "(delivery )?methods?|vehicles?",
-    "traffic_condition": "traffic( conditions?)?",
-    "weather_condition": "weather( conditions?)?",
-    "food_temperature": "(food )?temperatures?",
-    "food_condition": "food conditions?",
-    "food_item": "(food )?items?|dish(es)?",
-    "route_type": "route types?",
-    "route_name": r"((?<=the )\d+ )?routes?",
-    "city": "city|cities",
-    "cuisine_name": "(preferred )?cuisines?",
-    "restaurant_id": "restaurants?",
-    "loyalty_program": "loyalty( program(me)?)?( members)?|(non )?members",
-    "gender": "genders?",
-}
-_ASCENDING = "lowest|least|fewest|shortest|smallest|fastest"
-_DESCENDING = "highest|most|longest|largest|slowest|top"
-
-# Words that add nothing to what is computed.
-_FILLERS = set(
-    """a across all an and are average between bring brings by compare do does each for generate
-    generates get gets give gives has have higher how in is it its list longer lower me mean more
-    much numbers of on order orders others our overall per predict predicts s shorter show tell than
-    the their there us was we were what which with""".split()
-)
-
-# How each table is reached from the orders: the table before it, and the column that they share.
-_JOINS = {
-    DELIVERIES: (ORDERS, "order_id"),
-    FEEDBACK: (ORDERS, "order_id"),
-    ITEMS: (ORDERS, "order_id"),
-    ROUTES: (DELIVERIES, "route_id"),
-    CUSTOMERS: (ORDERS, "customer_id"),
-    LOCATIONS: (CUSTOMERS, "location_id"),
-    CUISINES: (CUSTOMERS, "cuisine_id"),
-}
-
 
 @dataclass(frozen=True)
 class Request:
@@ -93,21 +40,8 @@ class Answer:
 
 
 def match_phrases(request: Request) -> str:
-    """Translate a question that names measures and dimensions. The first measure ranks the rows."""
-    text = " ".join(re.findall(r"[^\W_]+", request.question.lower()))
-    direction = re.search(rf"\b(?:({_ASCENDING})|{_DESCENDING})\b", text)
-    limit = re.search(r"\btop (\d+)\b", text)
-    measures, rest = _take_phrases(text, {name: entry[0] for name, entry in _MEASURES.items()})
-    dimensions, rest = _take_phrases(rest, _DIMENSIONS)
-    rest = re.sub(rf"\b(top \d+|{_ASCENDING}|{_DESCENDING})\b", " ", rest)
-    unknown = [word for word in rest.split() if word not in _FILLERS]
-    if unknown or not measures:
-        problem = f"cannot interpret {', '.join(unknown)}" if unknown else "found no measure"
-        raise UnclearQuestionError(f"{problem} in {request.question!r}")
-
-    order = f"{measures[0]} {'ASC' if direction and direction[1] else 'DESC'} NULLS LAST"
-    query = _grouped_query(Figures(**{name: _MEASURES[name][1] for name in measures}), dimensions)
-    return f"{query}\nORDER BY {', '.join([order, *dimensions])}" + (f" LIMIT {limit[1]}" if limit else "")
+    """The built-in translator, which knows the phrases of :mod:`tiffin.analytics.phrases`."""
+    return question_to_sql(request.question)
 
 
 def ask(
@@ -139,44 +73,6 @@ def answer_question(spark: SparkSession, location: str, question: str = SAMPLE_Q
     return answer.rows.select(*texts, "*")
 
 
-def _take_phrases(text: str, phrases: dict[str, str]) -> tuple[list[str], str]:
-    """The names whose phrase occurs, in the order of the text, and the text without those."""
-    starts = {}
-    for name, phrase in phrases.items():
-        pattern = re.compile(rf"\b(?:{phrase})\b")
-        if found := pattern.search(text):
-            starts[name] = found.start()
-            text = pattern.sub(lambda match: " " * len(match[0]), text)
-    return sorted(starts, key=starts.get), text
-
-
-def _grouped_query(figures: Figures, dimensions: list[str]) -> str:
-    """Aggregate by spelling over only the tables needed, then merge the spellings of a label."""
-    partial = ", ".join([*dimensions, *figures.partial_sql()])
-    labels = {field.name for table in TABLES.values() for field in table.fields if field.data_type == TEXT}
-    keys = [f"label_key({column})" if column in labels else column for column in dimensions]
-    merged = ", ".join([*(f"min({column}) AS {column}" for column in dimensions), *figures.merge_sql()])
-    known = " AND ".join(f"{column} IS NOT NULL" for column in dimensions) or "true"
-    return (
-        f"WITH by_spelling AS (SELECT {partial} FROM {_tables_for(partial)}\n"
-        f"                     WHERE {known} GROUP BY ALL),\n"
-        f"     by_label AS (SELECT {merged} FROM by_spelling GROUP BY {', '.join(keys) or 'ALL'})\n"
-        f"SELECT {', '.join([*dimensions, *figures.values()])} FROM by_label"
-    )
-
-
-def _tables_for(expressions: str) -> str:
-    """The one table that has all columns used, or else the orders joined to those that do."""
-    used = set(re.findall(r"\w+", expressions))
-    needed = {table for table in (ORDERS, *_JOINS) if used & set(TABLES[table].columns)}
-    counts_orders = row_count().parts[0].name in used
-    if len(needed) == 1 and not counts_orders:
-        return needed.pop()
-    needed |= {before for table, (before, _) in _JOINS.items() if table in needed}
-    joins = [f"LEFT JOIN {table} USING ({key})" for table, (_, key) in _JOINS.items() if table in needed]
-    return " ".join([ORDERS, *joins])
-
-
 def _summarize(rows: DataFrame) -> str:
     leaders = [", ".join(f"{name} {value}" for name, value in row.asDict().items()) for row in rows.take(2)]
     if not leaders:

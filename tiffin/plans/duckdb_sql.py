@@ -28,6 +28,7 @@ _DEFAULTS = {
 
 
 def _each(template: str, columns=FEED_COLUMNS, between: str = ", ") -> str:
+    """A template repeated for each column, which ``$`` stands for."""
     return between.join(template.replace("$", column) for column in columns)
 
 
@@ -44,6 +45,7 @@ def _cleaning(feed: str) -> str:
 
 
 def _new_names(table: str, attributes: str = "") -> str:
+    """The rows that the clean rows add to a lookup."""
     lookup = LOOKUPS[table]
     name = lookup.feed_column
     return f"""
@@ -55,11 +57,13 @@ def _new_names(table: str, attributes: str = "") -> str:
 
 
 def _id_in(names: str, table: str) -> str:
+    """The id of a clean row's name in ``names``, a table with the columns of a lookup."""
     lookup = LOOKUPS[table]
     is_alike = f"{key(lookup.name_column)} = {key(lookup.feed_column)}"
     return f"(SELECT min({lookup.id_column}) FROM {names} WHERE {is_alike}) AS {lookup.id_column}"
 
 
+# The rows that the clean rows add to each table.
 _NEW_ROWS = {
     "wh_locations": _new_names("wh_locations"),
     "wh_cuisines": _new_names("wh_cuisines"),
@@ -87,6 +91,7 @@ _NEW_ROWS = {
         SELECT {_each('$', TABLES['wh_feedback'].columns)} FROM clean ANTI JOIN wh_feedback USING (order_id)""",
 }
 
+# The key that a clean row offers to each table.
 _OFFERED = dict.fromkeys(TABLES, "order_id") | {
     "wh_restaurants": "restaurant_id",
     "wh_customers": "customer_id",
@@ -100,6 +105,8 @@ _WITH_MERGED = WITH_CLEAN + "".join(
     for table, rows in _NEW_ROWS.items()
 )
 
+# Cleaning, as a whole and step by step.
+
 CLEAN_FEED = f"{WITH_CLEAN} SELECT * FROM clean"
 
 TRIMMED_FIELDS = f"{WITH_CLEAN} SELECT * FROM trimmed"
@@ -130,6 +137,8 @@ FROM (SELECT (SELECT count(*) FROM typed) AS n_in, (SELECT count(*) FROM valid)
              (SELECT count(*) FROM clean) AS n_out)
 """
 
+# The quality of the feed.
+
 REJECTED_ROWS = f"""{WITH_CLEAN}
 SELECT src_pos, order_id, 'missing_key' AS reason,
        concat_ws(',', {_each("CASE WHEN $ IS NULL THEN '$' END", _KEYS)}) AS missing_columns,
@@ -205,6 +214,8 @@ SELECT src_pos, order_id, kept_from,
 FROM valid v JOIN kept k USING (order_id) WHERE changed_columns <> ''
 """
 
+# Loads.
+
 MERGED_LOCATIONS = f"{_WITH_MERGED} SELECT * FROM merged_wh_locations"
 MERGED_CUISINES = f"{_WITH_MERGED} SELECT * FROM merged_wh_cuisines"
 MERGED_ROUTES = f"{_WITH_MERGED} SELECT * FROM merged_wh_routes"
@@ -279,6 +290,8 @@ FROM merged_wh_customers JOIN {shown('merged_wh_locations', 'city')} USING (loca
 GROUP BY city
 """
 
+# CSV files.
+
 _CSV_FIELD = r'(?:"(?:[^"\r\n]|"")*"|[^",\r\n]*)'
 _CSV_VALUE = "fields[list_position(header, '$')]"
 _CSV_RECORDS = f"""
@@ -314,6 +327,8 @@ WINDOW customer AS (PARTITION BY customer_id ORDER BY src_pos),
        route AS (PARTITION BY route_taken ORDER BY src_pos)
 """
 
+# Audits of keys.
+
 _APPENDED_KEYS = {
     **{(table, TABLES[table].key.name): "NULL" for table in (*LOOKUPS, "wh_order_items")},
     **{(table, "order_id"): "order_id" for table in ("wh_orders", "wh_deliveries", "wh_feedback")},
@@ -340,6 +355,8 @@ MISSING_PARENTS = " UNION ALL ".join(
     for link in FOREIGN_KEYS
 )
 
+# Deletions, key changes and repairs.
+
 _DELETED_KEYS = "SELECT old_key FROM key_changes WHERE change_kind = 'delete' AND table_name"
 
 ROWS_AFTER_ORDER_DELETION = f"""

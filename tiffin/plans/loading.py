@@ -108,15 +108,18 @@ def write_new_rows(batch: Normalizer, draft: Draft, on_written: Progress | None
     spark, added = draft.store.spark, {}
 
     def write(table: str) -> None:
-        for_each(spark, write, [lookup.table for lookup in lookups_of(table)])
         if batch.may_add_to(table):
             added[table] = draft.append(table, batch.new_rows(table, added))
         if on_written:
             on_written(table)
 
+    def write_after_its_lookups(table: str) -> None:
+        for_each(spark, write, [lookup.table for lookup in lookups_of(table)])
+        write(table)
+
     tables = batch.targets.tables
-    written_on_demand = {lookup.table for table in tables for lookup in lookups_of(table)}
-    for_each(spark, write, [table for table in tables if table not in written_on_demand])
+    used_lookups = {lookup.table for table in tables for lookup in lookups_of(table)}
+    for_each(spark, write_after_its_lookups, [table for table in tables if table not in used_lookups])
     return added
 
 
@@ -124,6 +127,7 @@ def insert_batch(batch: Normalizer, draft: Draft, on_written: Progress | None =
     """Add a batch to the nine tables of a draft and validate it. Returns the rows written."""
     added, stored_keys = write_new_rows(batch, draft, on_written), dict(batch.known)
     if ITEMS in added:
+        # Item ids are generated rather than offered; no stored id below the first new one can clash.
         first_id = added[ITEMS].agg(F.min("order_item_id")).scalar()
         stored_keys[ITEMS] = batch.targets.tables[ITEMS].where(F.col("order_item_id") >= first_id)
     inserted = check_added_rows(draft.store.spark, added, stored_keys)
@@ -148,7 +152,7 @@ def load_feed(feed: DataFrame, location: str, on_written: Progress | None = None
             lambda: feed.selectExpr("count(*)", f"count_if({IS_VALID})").first(),
         )
         inserted = insert_batch(batch, draft, on_written)
-        offered = for_each(spark, lambda table: batch.count_offered(table, inserted[table]), TABLES)
+    offered = {table: batch.count_offered(table, inserted[table]) for table in TABLES}
     report = LoadReport(n_in, n_in - n_valid, n_valid - batch.size, batch.targets.n_rows, offered, inserted)
     log.info("of %d rows, %d lack a key and %d repeat an order", n_in, report.n_missing_key, report.n_duplicate)
     log.info("rows now in %s: %s", location, report.n_after)

@@ -8,7 +8,6 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tiffin.functions.labels import label_key
 from tiffin.operators.concurrency import together
@@ -33,15 +32,14 @@ class Targets:
 
 
 def measure_targets(tables: Tables) -> Targets:
-    """Measure all tables in one job."""
+    """Measure all tables in one stage, which reads no column but the item ids."""
     ids = union_all(
-        rows.selectExpr(f"'{table}' AS table_name", "order_item_id AS id" if table == ITEMS else "0L AS id")
-        for table, rows in tables.items()
+        rows.selectExpr(f"{number} AS table_no", "order_item_id" if table == ITEMS else "NULL AS order_item_id")
+        for number, (table, rows) in enumerate(tables.items())
     )
-    n_rows, last_ids = dict.fromkeys(tables, 0), {ITEMS: 0}
-    for table, size, last_id in ids.groupBy("table_name").agg(F.count("*"), F.max("id")).collect():
-        n_rows[table], last_ids[table] = size, last_id
-    return Targets(tables, n_rows, last_ids[ITEMS])
+    counts = (f"count_if(table_no = {number})" for number in range(len(tables)))
+    *sizes, last_item_id = ids.selectExpr(*counts, "max(order_item_id)").first()
+    return Targets(tables, dict(zip(tables, sizes)), last_item_id or 0)
 
 
 def feed_columns_for(tables: Iterable[str]) -> list[str]:
