@@ -10,7 +10,7 @@ from tiffin.schema import DELIVERIES, ITEMS, LOCATIONS, ORDERS
 from tiffin.sources.feeds import read_order_feed
 from tiffin.sources.store import TableStore
 from tiffin.sources.warehouse import open_tables
-from tiffin.streaming import duckdb_sql, feed_jobs, order_jobs, replays
+from tiffin.streaming import duckdb_sql, feed_jobs, order_jobs, replays, sinks
 from tiffin.streaming.inputs import stream_feed, stream_table
 from tiffin.streaming.sinks import write_batches
 
@@ -69,3 +69,19 @@ def test_a_streamed_load_keeps_the_ids_of_earlier_batches(spark, awkward, tmp_pa
 def test_batch_boundaries_do_not_matter(spark, awkward, drops):
     assert_matches_sql(replays.delay_figures(spark, awkward, drops), awkward, duckdb_sql.FEED_DELAY_DRIVERS)
     assert_matches_sql(replays.daily_revenue(spark, awkward, drops), awkward, duckdb_sql.CITY_DAILY_REVENUE)
+
+
+def test_small_parts_are_merged_as_a_stream_goes_on(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "PARTS_PER_MERGE", 3)
+    store = TableStore(spark, str(tmp_path / "out"))
+    for row in AWKWARD[ORDERS][:7]:
+        orders = land(spark, tmp_path / "in", ORDERS, [row])
+        write_batches(orders, store, "copy", lambda batch, draft, _: draft.append("t", batch)).awaitTermination()
+    assert len(store.snapshot().paths("t")) == 3
+    assert_same_rows(store.snapshot()["t"], to_frame(spark, ORDERS, AWKWARD[ORDERS][:7]))
+
+
+def test_merging_parts_changes_no_result(spark, hostile, monkeypatch):
+    monkeypatch.setattr(sinks, "PARTS_PER_MERGE", 2)
+    assert_matches_sql(replays.delay_figures(spark, hostile), hostile, duckdb_sql.FEED_DELAY_DRIVERS)
+    assert_matches_sql(replays.order_completion(spark, hostile), hostile, duckdb_sql.ORDER_STATUS)

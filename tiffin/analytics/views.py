@@ -108,7 +108,7 @@ def loyalty_analysis(spark: SparkSession, source: Source) -> DataFrame:
         total_revenue=total("order_value"),
         avg_rating=mean("customer_rating"),
     )
-    weight = f"greatest({row_count().value}, 1)"
+    weight = f"CAST(greatest({row_count().value}, 1) AS DECIMAL(15))"
     history = rounded_ratio(
         f"sum(order_history * {weight})", f"sum({weight}) FILTER (WHERE order_history IS NOT NULL)"
     )

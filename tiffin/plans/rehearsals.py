@@ -8,10 +8,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.analytics.catalog import register_views
-from tiffin.analytics.exploration import city_revenue, table_row_counts
+from tiffin.analytics.exploration import table_row_counts
 from tiffin.operators.rows import literal_frame, union_all
-from tiffin.plans import deleting, inserting, loading, maintenance, rekeying
+from tiffin.plans import deleting, inserting, loading, maintenance, rekeying, workflows
 from tiffin.plans.cleaning import clean_rows, valid_rows
 from tiffin.schema import (
     CUISINES,
@@ -58,8 +57,7 @@ def csv_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the archived CSV files into a new warehouse, serve its views and return the master one."""
     location = Scratch(spark).path
     with Scratch(spark) as files:
-        loading.load_csv_folder(spark, _restore_archive(spark, folder, files), location)
-    register_views(spark, location)
+        workflows.set_up_from_csv(spark, _restore_archive(spark, folder, files), location)
     return spark.table("vw_order_summary")
 
 
@@ -110,28 +108,7 @@ def backlog_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_and_report(spark: SparkSession, folder: str) -> DataFrame:
     """Serve the views, load the feed, and return the city figures with the orders it added."""
-    location = working_copy(spark, folder)
-    register_views(spark, location)
-    before = Warehouse(spark, location).snapshot()
-    loading.load_feed(read_order_feed(spark, folder), location)
-
-    after = Warehouse(spark, location).snapshot()
-    only_new_orders = {table: after[table] for table in (CUSTOMERS, LOCATIONS)}
-    only_new_orders[ORDERS] = after.added_since(before, ORDERS)
-    added = city_revenue(spark, only_new_orders).selectExpr("city", "n_orders AS n_new_orders")
-    return (
-        spark.table("vw_city_metrics")
-        .join(added, "city", "left")
-        .selectExpr(
-            "city",
-            "n_orders",
-            "coalesce(n_new_orders, 0) AS n_new_orders",
-            "total_revenue",
-            "avg_order_value",
-            "avg_delay_min",
-            "avg_satisfaction",
-        )
-    )
+    return workflows.load_and_refresh_cities(read_order_feed(spark, folder), working_copy(spark, folder))
 
 
 def merge_locations(spark: SparkSession, folder: str) -> DataFrame:

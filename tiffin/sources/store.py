@@ -20,6 +20,8 @@ from tiffin.operators.rows import empty_frame
 from tiffin.sources.buckets import Buckets
 from tiffin.sources.files import FileSystem, FreshFolder
 
+_APPENDED = "appended-"
+
 
 class Snapshot(Mapping[str, DataFrame]):
     """The tables of a store at one version, by name. Later changes don't affect it."""
@@ -93,7 +95,7 @@ class Draft(Snapshot):
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be. Returns them as written."""
-        return self.replace_part(table, uuid4().hex[:12], rows)
+        return self.replace_part(table, _APPENDED + uuid4().hex[:12], rows)
 
     def replace(self, table: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
         """Make these rows the whole table, in the given buckets or those it had. Returns them as written."""
@@ -101,7 +103,16 @@ class Draft(Snapshot):
         self.listing.pop(table, None)
         if buckets:
             self.declare(table, rows.schema, buckets)
-        return self.append(table, rows)
+        return self.replace_part(table, "whole", rows)
+
+    def merge_appended(self, table: str, at_least: int) -> None:
+        """Rewrite a table's appended parts as one, if there are that many. No row is merged twice."""
+        parts = self.listing[table]["parts"]
+        appended = [part for part in parts if part.startswith(_APPENDED)]
+        if len(appended) >= at_least:
+            self.replace_part(table, f"merged-{appended[0]}", self.read_parts(table, appended).hint("rebalance"))
+            for part in appended:
+                del parts[part]
 
     def replace_part(self, table: str, part: str, rows: DataFrame) -> DataFrame:
         """Make these rows the named part of a table. Returns them as written."""

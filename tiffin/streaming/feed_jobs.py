@@ -9,7 +9,6 @@ from tiffin.analytics.common import DELAY_CONDITIONS
 from tiffin.analytics.views import DELAY_FIGURES
 from tiffin.operators.concurrency import together
 from tiffin.operators.grouping import merge_spellings
-from tiffin.operators.rows import narrowed
 from tiffin.plans.cleaning import KEY_COLUMNS, clean_rows, read_fields
 from tiffin.plans.loading import ensure_tables, insert_batch, stage_batch
 from tiffin.schema import FEED_COLUMNS, ORDERS
@@ -43,13 +42,16 @@ def start_feed_load(feed: DataFrame, location: str, every: str | None = None) ->
     return write_batches(feed, Warehouse(feed.sparkSession, location), "feed_load", load, every)
 
 
-def start_delay_figures(feed: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
+def start_delay_figures(
+    feed: DataFrame, location: str, every: str | None = None, n_buckets: int | None = None
+) -> StreamingQuery:
     """Keep the table ``delay_drivers`` of a store current, straight from a feed stream.
 
     Sums and counts are kept per spelling, so a smaller spelling may still arrive at any time. The
     ids of the orders counted so far lie in buckets, so a batch of any size never shuffles them.
+    The first batch fixes ``n_buckets``, by default at one per core.
     """
-    n_buckets = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = Buckets("order_id", n_buckets or feed.sparkSession.sparkContext.defaultParallelism)
 
     def update_figures(orders: DataFrame, draft: Draft) -> None:
         parts = DELAY_FIGURES.partial(orders, *DELAY_CONDITIONS)
@@ -59,7 +61,7 @@ def start_delay_figures(feed: DataFrame, location: str, every: str | None = None
         draft.replace(DELAY_DRIVERS, DELAY_FIGURES.finish(merged, *DELAY_CONDITIONS))
 
     def update(batch: DataFrame, draft: Draft, scratch: Scratch) -> None:
-        draft.declare(_COUNTED_ORDERS, batch.select("order_id").schema, Buckets("order_id", n_buckets))
+        draft.declare(_COUNTED_ORDERS, batch.select("order_id").schema, buckets)
         unseen = scratch.keep(_unseen_orders(batch, ["order_id", *_DELAY_COLUMNS], draft, _COUNTED_ORDERS, scratch))
         together(
             feed.sparkSession,
@@ -71,14 +73,14 @@ def start_delay_figures(feed: DataFrame, location: str, every: str | None = None
     return write_batches(feed.select(*DELAY_INPUTS), store, DELAY_DRIVERS, update, every)
 
 
-def _unseen_orders(
-    batch: DataFrame, columns: Sequence[str], draft: Draft, seen: str, scratch: Scratch
-) -> DataFrame:
+def _unseen_orders(batch: DataFrame, columns: Sequence[str], draft: Draft, seen: str, scratch: Scratch) -> DataFrame:
     """The clean rows whose order the table ``seen`` lacks."""
     clean = clean_rows(batch, columns)
-    if seen in draft and draft.paths(seen):
-        ids = read_fields(batch.select("order_id"), ["order_id"])
-        # Once written, the repeats have a known size, and few of them need no shuffle of the batch.
-        repeats = scratch.keep(narrowed(draft[seen].select("order_id"), ids, "order_id"))
-        clean = clean.join(repeats, "order_id", "left_anti")
-    return clean
+    if not draft.paths(seen):
+        return clean
+    ids = read_fields(batch.select("order_id"), ["order_id"]).distinct()
+    if buckets := draft.buckets(seen):
+        ids = ids.repartition(buckets.number, buckets.column)
+    # Once written, the repeats have a known size, and few of them need no shuffle of the batch.
+    repeats = scratch.keep(draft[seen].select("order_id").join(ids, "order_id", "left_semi"))
+    return clean.join(repeats, "order_id", "left_anti")

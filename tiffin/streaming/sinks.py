@@ -13,6 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tiffin.sources.scratch import Scratch
 from tiffin.sources.store import Draft, TableStore
 
+# Each batch appends small files. They are merged whenever a table has this many such parts.
+PARTS_PER_MERGE = 100
+
 
 def write_batches(
     stream: DataFrame,
@@ -36,6 +39,8 @@ def write_batches(
             if number > draft.notes.get(note, -1):
                 apply(batch, draft, scratch)
                 draft.notes[note] = number
+                for table in draft:
+                    draft.merge_appended(table, PARTS_PER_MERGE)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
