@@ -8,14 +8,15 @@ BROADCAST_BYTES = "spark.tiffin.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 4 * 2**20
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all sources of a frame together are small. The frame must not multiply their rows.
-
-    Files count with their size on disk, and a source of unknown size is never small.
-    """
+def source_bytes(rows: DataFrame) -> int:
+    """The size of all sources of a frame. Files count with their size on disk, and unknown sizes as huge."""
     sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    size = sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
-    return size <= int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all sources of a frame together are small. The frame must not multiply their rows."""
+    return source_bytes(rows) <= int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
