@@ -40,8 +40,8 @@ def fit_language_model(
         queued = rows.join(sizes, "lang").selectExpr("lot * count AS turn", "lang", "text")
         queued = queued.where(F.col("text").cast("string").rlike(r"\p{L}"))
         last_turn = queued.select("turn").orderBy("turn").limit(max_docs).agg(F.max("turn")).first()[0]
-        drawn = queued.where(F.col("turn") <= last_turn).select("turn", "lang", map_texts(spark, draw, "binary").alias("buckets"))
-        sample = work.keep(drawn).orderBy("turn", "lang", "buckets").take(max_docs)
+        drawn = queued.where(F.col("turn") <= last_turn).withColumn("buckets", map_texts(spark, draw, "binary"))
+        sample = work.keep(drawn.drop("text")).orderBy("turn", "lang", "buckets").take(max_docs)
 
     examples = [(row.lang, np.frombuffer(row.buckets, np.uint32)) for row in sample if row.buckets]
     return train(examples, n_steps) if examples else None

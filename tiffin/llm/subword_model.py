@@ -17,9 +17,12 @@ _CHARS_AT_ONCE = 2**13
 _LEARNING_RATE = 0.5
 _SHORTEST_STEP, _LONGEST_STEP = 16, 512
 _CALIBRATION_SHARE = 5
-_CALIBRATION_LENGTHS = 2 ** np.arange(3, 11)
-_SHARPNESSES = np.geomspace(0.125, 16, 22)
-_HALF_TRUST_LENGTHS = (0, 4, 8, 16, 32, 64, 128, 256, 512)
+_CALIBRATION_LENGTHS, _CALIBRATION_STRIDE = (4, 8, 16, 64, 256, 1024), 256
+_SHARPNESSES = np.geomspace(0.125, 16, 15)
+_HALF_TRUST_LENGTHS = (0, 4, 8, 16, 32, 64, 128, 256)
+
+# The least chance that calibration grants any label, which limits the sway of a wrongly labelled text.
+_MISLABELLED = 1e-4
 
 
 def subwords(text: bytes) -> Iterator[np.ndarray]:
@@ -34,7 +37,7 @@ def subwords(text: bytes) -> Iterator[np.ndarray]:
         n_places = min(_CHARS_AT_ONCE, len(letters) + 1 - start)
         symbols = padded[start : start + n_places + _LONGEST_SUBWORD]
         is_letter = symbols != SPACE
-        hashes, in_word = np.empty((_LONGEST_SUBWORD, n_places), np.uint32), np.empty((_LONGEST_SUBWORD, n_places), bool)
+        hashes, in_word = (np.empty((_LONGEST_SUBWORD, n_places), kind) for kind in (np.uint32, bool))
         hashes[0], in_word[0] = symbols[:n_places] * GOLDEN_32, is_letter[:n_places]
         in_word[1] = is_letter[:n_places] | is_letter[1 : n_places + 1]
         for last in range(1, _LONGEST_SUBWORD):
@@ -75,16 +78,25 @@ class SubwordModel:
         return np.einsum("ij->j", self.embeddings.take(buckets, axis=0))
 
     def calibrated(self, examples: Sequence[tuple[int, np.ndarray]]) -> "SubwordModel":
-        """The model with the scaling that best predicts unseen examples, each cut to several lengths."""
-        cuts = [(label, buckets[:length]) for label, buckets in examples for length in _CALIBRATION_LENGTHS]
+        """The model with the scaling that best predicts stretches of unseen examples, short and long.
+
+        The targets leave a little doubt (Platt, 1999), so that a sample without mistakes can't justify certainty.
+        """
+        cuts = [
+            (label, buckets[start : start + length])
+            for label, buckets in examples
+            for length in _CALIBRATION_LENGTHS
+            for start in range(0, len(buckets), max(length, _CALIBRATION_STRIDE))
+        ]
         if not cuts:
             return self
         sums = np.array([self._sum(buckets) for _, buckets in cuts], np.float64) @ self.weights.T
-        sizes, truth = np.array([[len(buckets)] for _, buckets in cuts]), [label for label, _ in cuts]
+        sizes, doubt = np.array([[len(buckets)] for _, buckets in cuts]), 1 / (len(cuts) + 2)
+        targets = np.eye(len(self.labels))[[label for label, _ in cuts]] * (1 - doubt) + doubt / len(self.labels)
 
         def log_loss(scaling: tuple[float, float]) -> float:
-            chances = _softmax(sums * scaling[0] / (sizes + scaling[1]))[np.arange(len(cuts)), truth]
-            return -np.log(np.maximum(chances, 1e-4)).mean()
+            chances = _softmax(sums * scaling[0] / (sizes + scaling[1]))
+            return -(targets * np.log(chances + _MISLABELLED)).sum()
 
         sharpness, half_trust = min(product(_SHARPNESSES.tolist(), _HALF_TRUST_LENGTHS), key=log_loss)
         return replace(self, sharpness=sharpness, half_trust=half_trust)
