@@ -41,7 +41,7 @@ DETECTORS = (
     Detector("key", SECRET, rf"""(?i)(?:pwd|pass(?:phrase)?|(?:secret|access|private)_?key){_IS}[^\s"',;]{{4,}}"""),
     Detector("opaque", SECRET, r"(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/]))(?![a-z0-9]{40})[^ ]{40}"),
     Detector("account", IDENTIFIER, rf"(?i)(?:user(?:_?name|_?id)?|login|account|client_?id|uid){_IS}[\w.@+-]+"),
-    Detector("url", ENDPOINT, r"""\b[a-z][a-z0-9+]{1,15}://[^\s"'<>]+"""),
+    Detector("url", ENDPOINT, r"""(?<![a-z])[a-z][a-z0-9+]{1,15}://[^\s"'<>]+"""),
     Detector("host", ENDPOINT, rf"(?i)(?:host(?:name)?|server|endpoint){_IS}[\w-]+\.[\w.-]+(?::\d+)?"),
     Detector("scope_end", SCOPE_END, r"\n[\x20\t\r]*(?:\n|\[[^\[\]\n]+\])"),
 )
