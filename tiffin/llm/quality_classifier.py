@@ -24,7 +24,7 @@ def fit_quality_model(
     A larger ``penalty`` keeps fewer rules. Null labels and labels without a document are ignored, and an
     id with several labels takes their mean. Without any label, the model scores everything 0.5.
     """
-    known = labels.where("quality IS NOT NULL").groupBy(doc_id()).agg(F.avg(F.col("quality").cast("double")).alias("label"))
+    known = labels.where("quality IS NOT NULL").groupBy(doc_id()).agg(F.expr("avg(double(quality)) AS label"))
     present = docs.select(doc_id()).join(broadcast_if_small(known), "doc_id").distinct()
     chosen = F.broadcast(present.orderBy(F.xxhash64("doc_id")).limit(max_docs))
 

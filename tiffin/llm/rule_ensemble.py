@@ -72,7 +72,7 @@ def fit_rule_ensemble(
 
 
 def propose_rules(features: Mapping[str, np.ndarray], labels: np.ndarray, n_trees: int, depth: int) -> list[Rule]:
-    """The paths of boosted trees, each grown on a random half of the rows. Of rules true for the same rows, one stays."""
+    """The paths of boosted trees, each grown on a random half of the rows. Of equivalent rules, one stays."""
     if not len(labels):
         return []
     cuts = {name: _cuts(values) for name, values in features.items()}
@@ -120,32 +120,33 @@ def fit_lasso_logistic(design: np.ndarray, labels: np.ndarray, penalty: float) -
     raise NoConvergenceError(f"the lasso did not settle in {_MAX_STEPS} steps")
 
 
+@dataclass(frozen=True)
 class _Tree:
     """A regression tree on the gradients of the log loss, over binned features."""
 
-    def __init__(
-        self, cuts: Mapping[str, np.ndarray], bins: Mapping[str, np.ndarray], residuals: np.ndarray, variances: np.ndarray
-    ):
-        self._cuts, self._bins, self._residuals, self._variances = cuts, bins, residuals, variances
+    cuts: Mapping[str, np.ndarray]
+    bins: Mapping[str, np.ndarray]
+    residuals: np.ndarray
+    variances: np.ndarray
 
     def grow(self, rows: np.ndarray, path: Rule, depth: int) -> Iterator[tuple[Rule, float]]:
         """The path to every node but the root, with its value if it is a leaf and 0 otherwise."""
-        splits = [self._best_split(name, rows) for name in self._cuts] if depth else []
+        splits = [self._best_split(name, rows) for name in self.cuts] if depth else []
         gain, name, last_bin = max(splits, default=(0.0, "", 0))
         if path:
-            yield path, 0.0 if gain > _MIN_GAIN else self._residuals[rows].sum() / (self._variances[rows].sum() + 1)
+            yield path, 0.0 if gain > _MIN_GAIN else self.residuals[rows].sum() / (self.variances[rows].sum() + 1)
         if gain > _MIN_GAIN:
             for is_above in (False, True):
-                condition = Condition(name, is_above, float(self._cuts[name][last_bin]))
+                condition = Condition(name, is_above, float(self.cuts[name][last_bin]))
                 looser_dropped = [earlier for earlier in path if earlier[:2] != condition[:2]]
-                side = rows[(self._bins[name][rows] > last_bin) == is_above]
+                side = rows[(self.bins[name][rows] > last_bin) == is_above]
                 yield from self.grow(side, (*looser_dropped, condition), depth - 1)
 
     def _best_split(self, name: str, rows: np.ndarray) -> tuple[float, str, int]:
-        bins = self._bins[name][rows]
+        bins = self.bins[name][rows]
         sizes, residuals, variances = (
             np.bincount(bins, weights, minlength=1).cumsum()
-            for weights in (None, self._residuals[rows], self._variances[rows])
+            for weights in (None, self.residuals[rows], self.variances[rows])
         )
         scores = residuals**2 / (variances + 1) + (residuals[-1] - residuals) ** 2 / (variances[-1] - variances + 1)
         gains = (scores - scores[-1]) * (np.minimum(sizes, len(rows) - sizes) >= _MIN_LEAF_ROWS)
