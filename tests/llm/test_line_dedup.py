@@ -41,11 +41,11 @@ def rows_with_shared_lines():
     return [*ODD_ROWS, *rows, *rows[:5], (44, "\n".join([SHARED[0]] * 20_000))]
 
 
-@pytest.mark.parametrize("keep, choose, max_filter_bytes", [("first", min, 2**20), ("last", max, 2)])
-def test_the_result_is_exact_however_small_the_filters(spark, as_if_large, keep, choose, max_filter_bytes):
+@pytest.mark.parametrize("keep, choose, bound", [("first", min, 2**20), ("last", max, 2**20), ("last", max, 2)])
+def test_the_result_is_exact_however_little_is_broadcast(spark, as_if_large, keep, choose, bound):
     rows = rows_with_shared_lines()
     docs = texts.with_clashing_columns(documents(spark, rows))
-    result = drop_repeated_lines(docs, 40, 5, keep, max_filter_bytes=max_filter_bytes)
+    result = drop_repeated_lines(docs, 40, 5, keep, max_filter_bytes=bound, max_broadcast_lines=bound)
     expected = in_any_order(brute_force(rows, 40, 5, choose))
     assert in_any_order(result.select("doc_id", "text", "n_lines", "n_dropped").collect()) == expected
     assert sum(row[-1] > 0 for row in expected) > 30

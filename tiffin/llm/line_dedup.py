@@ -11,14 +11,14 @@ from typing import Literal
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.arrays import offsets, split
 from tiffin.llm.bloom import seen_twice
-from tiffin.llm.corpus import attach, doc_key, unused_name, whole_text
+from tiffin.llm.corpus import attach, doc_id, doc_key, hashed, unused_name, whole_text
 from tiffin.llm.workers import map_texts
-from tiffin.operators.broadcasting import broadcast_if_small, source_bytes
+from tiffin.operators.broadcasting import source_bytes
 from tiffin.sources.scratch import Scratch
 
 _INPUT_BYTES_PER_FILTER_BYTE = 256
@@ -33,6 +33,7 @@ def drop_repeated_lines(
     keep: Literal["first", "last"] = "first",
     *,
     max_filter_bytes: int = 2**26,
+    max_broadcast_lines: int = 500_000,
 ) -> DataFrame:
     """Rewrite ``text`` without shared lines, and add ``n_lines`` (before) and ``n_dropped``.
 
@@ -40,7 +41,8 @@ def drop_repeated_lines(
     lines, except in the document with the smallest id (``keep="first"``) or the largest.
 
     The filters grow with the input up to ``max_filter_bytes``, which bounds their broadcast. Beyond
-    that they suspect more lines, which costs shuffle but never changes the result.
+    that they suspect more lines. Up to ``max_broadcast_lines`` distinct shared lines are sent to the
+    texts; with more, the texts are shuffled to meet them. Neither bound changes the result.
 
     Every row is returned. A null or empty text has one line and stays as it is; a text that loses all
     its lines becomes empty. Rows that share an id count as one document. Rows without an id count as
@@ -60,21 +62,20 @@ def drop_repeated_lines(
             .agg(F.count("*").alias("n_docs"), _KEEPERS[keep]("doc_id").alias("keeper"))
             .where(F.col("n_docs") >= min_docs)
         )
-        drops = Scratch(docs.sparkSession).keep(
-            suspects.join(broadcast_if_small(shared), "digest")
-            .where("NOT doc.doc_id <=> keeper")
-            .groupBy("doc")
-            .agg(F.collect_set("line").alias(dropped))
-        )
+        if shared.count() <= max_broadcast_lines:
+            marked = docs.withColumn(dropped, _lines_to_drop(shared, min_chars))
+        else:
+            surplus = suspects.join(hashed(shared), "digest").where("NOT doc.doc_id <=> keeper")
+            per_doc = surplus.groupBy("doc").agg(F.collect_set("line").alias(dropped))
+            marked = attach(docs, Scratch(docs.sparkSession).keep(per_doc))
 
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
     rewritten = F.array_join(F.transform(staying, lambda line: F.col(lines)[line]), "\n")
     return (
-        attach(docs, drops)
-        .withColumn(lines, F.split(whole_text(), "\n"))
+        marked.withColumn(lines, F.split(whole_text(), "\n"))
         .withColumns(
             {
-                "text": F.when(F.isnull(dropped), F.col("text")).otherwise(rewritten),
+                "text": F.when(F.array_size(dropped) > 0, rewritten).otherwise(F.col("text")),
                 "n_lines": F.size(lines).cast("bigint"),
                 "n_dropped": F.coalesce(F.array_size(dropped), F.lit(0)).cast("bigint"),
             }
@@ -90,8 +91,8 @@ def suspected_lines(docs: DataFrame, min_chars: int, filter_bytes: int) -> DataF
     def hash_lines(texts: list[bytes]) -> Iterator[np.ndarray]:
         return (_hashes(_long_keys(text, min_chars)).view(np.int64) for text in texts)
 
-    hashed = docs.select(map_texts(spark, hash_lines, "array<bigint>").alias("hashes"))
-    twice = spark.sparkContext.broadcast(seen_twice(hashed, filter_bytes))
+    hashes = docs.select(map_texts(spark, hash_lines, "array<bigint>").alias("hashes"))
+    twice = spark.sparkContext.broadcast(seen_twice(hashes, filter_bytes))
 
     def find_suspects(texts: list[bytes]) -> Iterator[list[tuple[int, bytes]]]:
         keyed = [_long_keys(text, min_chars) for text in texts]
@@ -102,6 +103,21 @@ def suspected_lines(docs: DataFrame, min_chars: int, filter_bytes: int) -> DataF
     return docs.select(doc_key(), F.inline(map_texts(spark, find_suspects, "array<struct<line int, digest binary>>")))
 
 
+def _lines_to_drop(shared: DataFrame, min_chars: int) -> Column:
+    """The numbers of a text's lines that another document keeps."""
+    table = shared.toArrow()
+    keepers = dict(zip(table["digest"].to_pylist(), table["keeper"].to_pylist()))
+    keeper_of = shared.sparkSession.sparkContext.broadcast(keepers)
+
+    def find_shared(texts: list[bytes]) -> Iterator[list[tuple[int, int]]]:
+        for text in texts:
+            digests = ((line, hashlib.sha256(key).digest()) for line, key in _long_keys(text, min_chars))
+            yield [(line, keeper_of.value[digest]) for line, digest in digests if digest in keeper_of.value]
+
+    found = map_texts(shared.sparkSession, find_shared, "array<struct<line int, keeper bigint>>")
+    return F.filter(found, lambda line: ~line.keeper.eqNullSafe(doc_id())).line
+
+
 def _long_keys(text: bytes, min_chars: int) -> list[tuple[int, bytes]]:
     """The number and key of each line whose key is long enough."""
     keys = enumerate(map(bytes.strip, text.lower().split(b"\n")))
