@@ -137,14 +137,14 @@ def _confirmed_links(
     crowded = candidates.join(crowds.where("n_cells > 1"), "crowd")
     own_cell, every_cell = F.array(F.pmod("node", "n_cells")), F.expr("sequence(0, n_cells - 1)")
     seats = crowded.withColumn("cell", F.explode(F.when(F.expr("node = centre"), every_cell).otherwise(own_cell)))
-    core_links = work.keep(
-        verify(seats.selectExpr("node", "xxhash64(crowd, cell) AS tile", "node = centre AS is_left", "node != centre AS is_right"))
-    )
+    seats = seats.selectExpr("node", "xxhash64(crowd, cell) AS tile", "node = centre AS is_left")
+    core_links = work.keep(verify(seats.withColumn("is_right", ~F.col("is_left"))))
 
     core = broadcast_if_small(core_links.select("node", F.lit(True).alias("is_core")).distinct())
     sided = candidates.join(core, "node", "left").withColumn("side", F.xxhash64("crowd", F.isnull("is_core")))
-    placed = work.keep(sided.join(sided.groupBy("side").agg(n_cells), "side").select("node", "side", "is_core", "n_cells"))
-    links = verify(_seats_by_shared_buckets(members.select("bucket", "node").join(broadcast_if_small(placed), "node")))
+    sized = sided.join(sided.groupBy("side").agg(n_cells), "side")
+    placed = broadcast_if_small(work.keep(sized.select("node", "side", "is_core", "n_cells")))
+    links = verify(_seats_by_shared_buckets(members.select("bucket", "node").join(placed, "node")))
     return links.unionByName(core_links).select("doc_id", "linked_id")
 
 
