@@ -83,8 +83,29 @@ def find_chains(anchors: Sequence[Anchor], max_gap: int) -> Iterator[list[Anchor
             yield chain[::-1]
 
 
+def covering(spans: Sequence[tuple[int, int]]) -> list[int]:
+    """The indices of as few spans as cover all that any of them covers."""
+    chosen: list[int] = []
+    covered_without_last = 0
+    for index in sorted(range(len(spans)), key=lambda i: (spans[i][0], -spans[i][1])):
+        start, end = spans[index]
+        if chosen and end <= spans[chosen[-1]][1]:
+            continue
+        if chosen and start <= covered_without_last:
+            chosen[-1] = index
+        else:
+            covered_without_last = max(start, spans[chosen[-1]][1]) if chosen else start
+            chosen.append(index)
+    return chosen
+
+
 def align_chain(
-    words: list[int], source: list[int], chain: Sequence[Anchor], words_per_edit: int, max_gap_edits: int
+    words: list[int],
+    source: list[int],
+    chain: Sequence[Anchor],
+    seed_words: int,
+    words_per_edit: int,
+    max_gap_edits: int,
 ) -> Iterator[Alignment]:
     """Grow a chain's anchors into alignments that have at most one edit in ``words_per_edit`` words.
 
@@ -94,8 +115,13 @@ def align_chain(
     backwards, source_backwards = words[::-1], source[::-1]
     current = None
     for place, source_place in chain:
-        if current and (place < current.end or source_place < current.source_end):
+        if current and place + seed_words <= current.end:
             continue
+        overlap = max(current.end - place, current.source_end - source_place, 0) if current else 0
+        if overlap >= seed_words:
+            yield current
+            current, overlap = None, 0
+        place, source_place = place + overlap, source_place + overlap
         end, source_end, n_edits = _extend(words, source, place, source_place, words_per_edit)
         if current:
             gap_edits = edit_distance(words[current.end : place], source[current.source_end : source_place])
@@ -129,17 +155,19 @@ def edit_distance(first: Sequence[int], second: Sequence[int]) -> int:
     return len(second) + rises.bit_count() - falls.bit_count()
 
 
-def _extend(words: list[int], source: list[int], place: int, source_place: int, words_per_edit: int) -> tuple[int, int, int]:
+def _extend(
+    words: list[int], source: list[int], place: int, source_place: int, words_per_edit: int
+) -> tuple[int, int, int]:
     """Go forward while the texts agree, and over small edits that the agreement after them pays for."""
     n_edits = 0
     while True:
         while place < len(words) and source_place < len(source) and words[place] == source[source_place]:
             place, source_place = place + 1, source_place + 1
         for skip, source_skip in _SKIPS:
-            cost = max(skip, source_skip)
-            proof = words[place + skip : place + skip + cost * words_per_edit]
-            if len(proof) == cost * words_per_edit and proof == source[source_place + source_skip :][: len(proof)]:
-                place, source_place, n_edits = place + skip, source_place + source_skip, n_edits + cost
+            cost, beyond, source_beyond = max(skip, source_skip), place + skip, source_place + source_skip
+            proof = words[beyond : beyond + cost * words_per_edit]
+            if len(proof) == cost * words_per_edit and proof == source[source_beyond : source_beyond + len(proof)]:
+                place, source_place, n_edits = beyond, source_beyond, n_edits + cost
                 break
         else:
             return place, source_place, n_edits

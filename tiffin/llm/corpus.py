@@ -49,6 +49,11 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     return docs.withColumn(key, doc_key()).join(results, key, "left").drop(key)
 
 
+def hashed(rows: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join if it grows with the corpus: it isn't broadcast, nor the wide side sorted."""
+    return rows.hint("shuffle_hash")
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """The name, lengthened until no column has it."""
     taken = {column.lower() for column in rows.columns}

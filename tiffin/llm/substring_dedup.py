@@ -3,29 +3,31 @@
 1. Each text gives sparse *seeds*: of every few consecutive word k-mers, the one with the least hash.
 2. Every occurrence of a seed is joined to the first one in the corpus, so a passage that a million
    documents share makes a million *anchors* and no pairs.
-3. The anchors between two documents are chained, and each chain is aligned on just the words around it.
-4. The first holder of a seed may have only a fragment of a passage. So around seeds that no passage
-   explains, steps 2 and 3 run again with every run of ``min_words`` words as a seed, which misses none.
+3. A document's anchors are chained per source. As few chains as cover it are aligned, each on just the
+   words around it.
+4. The first holder of a seed may have only a fragment of a passage. So around seeds that aren't deep inside
+   a passage, steps 2 and 3 run again with every run of ``min_words`` words as a seed, which misses none.
 
 Words are runs without ASCII white space, and are compared with A-Z in lower case.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.llm.arrays import ranges, run_bounds, split
-from tiffin.llm.chaining import align_chain, find_chains
-from tiffin.llm.corpus import attach, doc_key, unused_name, whole_text
-from tiffin.llm.words import Words, find_words
+from tiffin.llm.arrays import mix, offsets, ranges, run_bounds, split
+from tiffin.llm.chaining import align_chain, covering, find_chains
+from tiffin.llm.corpus import attach, doc_key, hashed, unused_name, whole_text
+from tiffin.llm.words import find_words, hash_windows
 from tiffin.llm.workers import map_rows, map_texts
-from tiffin.operators.broadcasting import broadcast_if_small
 from tiffin.sources.scratch import Scratch
 
 _SEEDS = "seed array<bigint>, place array<int>"
+_CHAINS = "array<struct<source struct<doc_id bigint, text_hash bigint>, places array<int>, source_places array<int>>>"
 _ALIGNMENTS = "array<struct<start int, end int, source_start int, source_end int, n_edits int>>"
 _WORD_BYTES = 4
 
@@ -55,29 +57,41 @@ class PassageRule:
         """The fewest words that the seeds of an unedited passage span."""
         return self.min_words - 2 * (self.window - 1)
 
+    def could_span_passage(self, places: str, seed_words: int) -> Column:
+        return F.array_max(places) - F.array_min(places) + seed_words >= self.min_chain_words
+
 
 def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """One row per passage that a document repeats from one with a smaller id.
 
     The columns are the keys ``doc`` and ``source``, the word ranges from ``start`` to ``end`` and from
     ``source_start`` to ``source_end`` (from 0, without the ends), and the ``n_edits`` of their alignment.
-    Every run of ``min_words`` words that an earlier document has too overlaps a reported passage.
-    Passages may overlap each other.
+    Every run of ``min_words`` words that an earlier document has too lies within reported passages.
+    A document's passages may overlap, but none lies inside another.
 
     Null, empty and short texts have no passages. Rows without an id take no part. Rows that share an id
     aren't compared with each other, and repeated rows count once. Other columns are ignored.
     """
-    spark, results = docs.sparkSession, Scratch(docs.sparkSession)
+    spark = docs.sparkSession
     texts = docs.where("doc_id IS NOT NULL").select(doc_key(), "text")
     with Scratch(spark) as work:
         sparse = map_texts(spark, lambda block: _sparse_seeds(block, rule), _SEEDS)
         shared = _shared_seeds(texts.select("doc", sparse.alias("seeds")), work)
-        passages = results.keep(_align(_chains(shared, rule.seed_words, rule, work), texts, rule))
+        involved = texts.join(hashed(_places_per_doc(shared, rule).select("doc")), "doc")
+        words = work.keep(involved.select("doc", map_texts(spark, _packed_words, "binary").alias("words")))
+        passages = work.keep(_align(_chains(shared, rule.seed_words, rule, work), words, rule.seed_words, rule))
+
+        doubtful = _not_inside(shared.where("NOT first"), passages, rule.min_words - rule.seed_words, rule.min_words)
+        wanted = _places_per_doc(shared.join(hashed(work.keep(doubtful.select("seed").distinct())), "seed"), rule)
+        dense = map_rows(spark, lambda packed, places: _dense_seeds(packed, places, rule), _SEEDS, "words", "places")
+        shared = _shared_seeds(words.join(hashed(wanted), "doc").select("doc", dense.alias("seeds")), work)
+        shared = shared.where("first").unionByName(_not_inside(shared.where("NOT first"), passages, 0, rule.min_words))
+        passages = passages.union(_align(_chains(shared, rule.min_words, rule, work), words, rule.min_words, rule))
 
-        doubtful = texts.join(broadcast_if_small(_unexplained_places(shared, passages, rule, work)), "doc")
-        dense = map_rows(spark, lambda text, places: _dense_seeds(text, places, rule), _SEEDS, _utf8(), "places")
-        shared = _shared_seeds(doubtful.select("doc", dense.alias("seeds")), work)
-        return passages.union(results.keep(_align(_chains(shared, rule.min_words, rule, work), texts, rule))).distinct()
+        outermost_first = Window.partitionBy("doc").orderBy("start", F.desc("end"), "n_edits", "source", "source_start")
+        reached = F.max("end").over(outermost_first.rowsBetween(Window.unboundedPreceding, -1))
+        outermost = passages.withColumn("reached", reached).where("reached IS NULL OR reached < end")
+        return Scratch(spark).keep(outermost.drop("reached"))
 
 
 def drop_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -88,7 +102,7 @@ def drop_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
     spans, result = unused_name(docs, "_spans"), unused_name(docs, "_result")
     edges = F.flatten(F.collect_set(F.array("start", "end"))).alias(spans)
     per_doc = Scratch(docs.sparkSession).keep(find_repeated_passages(docs, rule).groupBy("doc").agg(edges))
-    affected = F.when(F.isnotnull(spans), _utf8())
+    affected = F.when(F.isnotnull(spans), whole_text().cast("binary"))
     return (
         attach(docs, per_doc)
         .withColumn(result, map_rows(docs.sparkSession, _cut_out, "text string, n_words bigint", affected, spans))
@@ -101,88 +115,94 @@ def _shared_seeds(seeded: DataFrame, work: Scratch) -> DataFrame:
     """The occurrences (``seed``, ``doc``, ``place``) of seeds that several ids hold, marked if in the ``first``."""
     with Scratch(seeded.sparkSession) as all_seeds:
         occurrences = all_seeds.keep(seeded).select("doc", F.inline(F.arrays_zip("seeds.seed", "seeds.place")))
-        holders = occurrences.groupBy("seed").agg(F.min("doc.doc_id").alias("first_id"), F.max("doc.doc_id").alias("last_id"))
-        shared = all_seeds.keep(holders.where("first_id < last_id").drop("last_id"))
-        return work.keep(
-            occurrences.join(broadcast_if_small(shared), "seed").selectExpr(
-                "seed", "doc", "place", "doc.doc_id = first_id AS first"
-            )
-        )
+        ids = F.min("doc.doc_id").alias("first_id"), F.max("doc.doc_id").alias("last_id")
+        shared = all_seeds.keep(occurrences.groupBy("seed").agg(*ids).where("first_id < last_id").drop("last_id"))
+        marked = occurrences.join(hashed(shared), "seed").withColumn("first", F.expr("doc.doc_id = first_id"))
+        return work.keep(marked.drop("first_id"))
 
 
-def _chains(shared: DataFrame, seed_words: int, rule: PassageRule, work: Scratch) -> DataFrame:
-    """``doc``, ``source`` and the ``places`` and ``source_places`` of each chain that could be a passage."""
+def _places_per_doc(occurrences: DataFrame, rule: PassageRule) -> DataFrame:
+    """The ``places`` of each ``doc`` whose sparse seeds lie far enough apart for a passage."""
+    per_doc = occurrences.groupBy("doc").agg(F.collect_set("place").alias("places"))
+    return per_doc.where(rule.could_span_passage("places", rule.seed_words))
+
 
-    def is_long_enough(first: int | Column, last: int | Column) -> bool | Column:
-        return last - first + seed_words >= rule.min_chain_words
+def _not_inside(occurrences: DataFrame, passages: DataFrame, before: int, after: int) -> DataFrame:
+    """The occurrences for which no passage holds all words from ``before`` their place until ``after`` it."""
+    spans = passages.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    is_inside = f"exists(spans, span -> span.start <= greatest(place - {before}, 0) AND place + {after} <= span.end)"
+    return occurrences.join(hashed(spans), "doc", "left").where(f"spans IS NULL OR NOT {is_inside}").drop("spans")
 
-    def chain(places: np.ndarray, source_places: np.ndarray) -> list[tuple]:
-        chains = find_chains(list(zip(places.tolist(), source_places.tolist())), rule.max_gap)
-        return [tuple(zip(*anchors)) for anchors in chains if is_long_enough(anchors[0][0], anchors[-1][0])]
+
+def _chains(shared: DataFrame, seed_words: int, rule: PassageRule, work: Scratch) -> DataFrame:
+    """``doc``, ``source``, ``places`` and ``source_places`` of the chains that are worth aligning."""
+
+    def chain(*anchors: np.ndarray) -> list[tuple]:
+        by_source = groupby(zip(*(field.tolist() for field in anchors)), key=lambda anchor: anchor[:2])
+        chains = [
+            (source, *zip(*found))
+            for source, own in by_source
+            for found in find_chains([anchor[2:] for anchor in own], rule.max_gap)
+            if found[-1][0] - found[0][0] + seed_words >= rule.min_chain_words
+        ]
+        return [chains[index] for index in covering([(places[0], places[-1] + seed_words) for _, places, _ in chains])]
 
     firsts = work.keep(shared.where("first").groupBy("seed").agg(F.min(F.struct("doc", "place")).alias("origin")))
-    # A pair of documents has at most one anchor per word of the later one.
-    pairs = (
+    anchor = F.expr("struct(origin.doc.doc_id, origin.doc.text_hash, place, origin.place AS source_place)")
+    fields = [f"anchors.{name}" for name in ("doc_id", "text_hash", "place", "source_place")]
+    # A document has at most one anchor per word.
+    return work.keep(
         shared.where("NOT first")
-        .join(broadcast_if_small(firsts), "seed")
-        .groupBy("doc", F.col("origin.doc").alias("source"))
-        .agg(F.sort_array(F.collect_set(F.struct("place", F.col("origin.place").alias("source_place")))).alias("anchors"))
-        .select("doc", "source", "anchors.place", "anchors.source_place")
-        .where(is_long_enough(F.array_min("place"), F.array_max("place")))
+        .join(hashed(firsts), "seed")
+        .groupBy("doc")
+        .agg(F.sort_array(F.collect_set(anchor)).alias("anchors"))
+        .where(rule.could_span_passage("anchors.place", seed_words))
+        .select("doc", F.inline(map_rows(shared.sparkSession, chain, _CHAINS, *fields)))
     )
-    chains = "array<struct<places array<int>, source_places array<int>>>"
-    return work.keep(pairs.select("doc", "source", F.inline(map_rows(shared.sparkSession, chain, chains, "place", "source_place"))))
 
 
-def _align(chains: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+def _align(chains: DataFrame, words: DataFrame, seed_words: int, rule: PassageRule) -> DataFrame:
     """Fetch the words around each chain from both of its documents, and align them."""
-    spark = chains.sparkSession
 
-    def hash_words(block: list[bytes]) -> Iterator[bytes]:
-        words = _lower_case_words(block)
-        return (hashes.tobytes() for hashes in split(words.hashes.astype(np.uint32), words.bounds))
-
-    def with_words(rows: DataFrame, key: str, places: str, name: str) -> DataFrame:
-        needed = texts.withColumnRenamed("doc", key).join(broadcast_if_small(chains.select(key)), key, "left_semi")
+    def around(places: str) -> Column:
         first = F.greatest(F.array_min(places) - rule.max_gap, F.lit(0))
-        size = F.array_max(places) + rule.min_words + rule.max_gap - first
-        around = F.substring(name, first * _WORD_BYTES + 1, size * _WORD_BYTES)
-        return rows.join(needed.select(key, map_texts(spark, hash_words, "binary").alias(name)), key).withColumn(name, around)
+        size = F.array_max(places) + seed_words + rule.max_gap - first
+        return F.substring("words", first * _WORD_BYTES + 1, size * _WORD_BYTES)
 
-    def align(places: np.ndarray, source_places: np.ndarray, words: bytes, source: bytes) -> list[tuple[int, ...]]:
+    def align(places: np.ndarray, source_places: np.ndarray, *packed: bytes) -> list[tuple[int, ...]]:
         shift, source_shift = (max(int(own[0]) - rule.max_gap, 0) for own in (places, source_places))
         anchors = list(zip((places - shift).tolist(), (source_places - source_shift).tolist()))
-        around = (np.frombuffer(own, np.uint32).tolist() for own in (words, source))
+        own, source = (np.frombuffer(side, np.uint32).tolist() for side in packed)
         return [
             (start + shift, end + shift, source_start + source_shift, source_end + source_shift, n_edits)
             for start, end, source_start, source_end, n_edits in align_chain(
-                *around, anchors, rule.words_per_edit, rule.max_gap_edits
+                own, source, anchors, seed_words, rule.words_per_edit, rule.max_gap_edits
             )
             if end - start >= rule.min_words
         ]
 
-    sides = with_words(with_words(chains, "source", "source_places", "source_words"), "doc", "places", "words")
-    alignments = map_rows(spark, align, _ALIGNMENTS, "places", "source_places", "words", "source_words")
-    return sides.select("doc", "source", F.inline(alignments))
+    sources = words.withColumnRenamed("doc", "source").hint("merge")
+    with_source = chains.join(sources, "source").select(*chains.columns, around("source_places").alias("source_words"))
+    arguments = ("places", "source_places", around("places"), "source_words")
+    alignments = map_rows(chains.sparkSession, align, _ALIGNMENTS, *arguments)
+    return with_source.join(words.hint("merge"), "doc").select("doc", "source", F.inline(alignments))
 
 
-def _unexplained_places(shared: DataFrame, passages: DataFrame, rule: PassageRule, work: Scratch) -> DataFrame:
-    """Per ``doc``, the ``places`` of the seeds that some later document holds outside all its passages."""
-    spans = passages.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    is_explained = F.exists("spans", lambda span: (span.start <= F.col("place")) & (F.col("place") < span.end))
-    later = shared.where("NOT first").join(broadcast_if_small(spans), "doc", "left")
-    unexplained = work.keep(later.where(F.isnull("spans") | ~is_explained).select("seed").distinct())
-    return work.keep(
-        shared.join(broadcast_if_small(unexplained), "seed")
-        .groupBy("doc")
-        .agg(F.collect_set("place").alias("places"))
-        .where(F.array_max("places") - F.array_min("places") + rule.seed_words >= rule.min_chain_words)
-    )
+def _packed_words(texts: list[bytes]) -> list[bytes]:
+    """Each text as one 32-bit hash per word."""
+    words = find_words([text.lower() for text in texts])
+    return [hashes.tobytes() for hashes in split(words.hashes.astype(np.uint32), words.bounds)]
+
+
+def _runs(packed: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for every run of ``size`` words in packed texts, and each text's bounds."""
+    hashes = mix(np.frombuffer(b"".join(packed), np.uint32).astype(np.uint64))
+    return hash_windows(hashes, offsets(list(map(len, packed))) // _WORD_BYTES, size)
 
 
 def _sparse_seeds(texts: list[bytes], rule: PassageRule) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The hashes and word positions of each text's minimizers."""
-    hashes, bounds = _lower_case_words(texts).windows(rule.seed_words)
+    hashes, bounds = _runs(_packed_words(texts), rule.seed_words)
     least = _least_in_windows(hashes, bounds, rule.window)
     chosen = least[run_bounds(least)[:-1]]
     chosen_bounds = np.searchsorted(chosen, bounds)
@@ -191,10 +211,9 @@ def _sparse_seeds(texts: list[bytes], rule: PassageRule) -> Iterator[tuple[np.nd
         yield _thin_out(*seeds, max(rule.window // 2, 1))
 
 
-def _dense_seeds(text: bytes, wanted: np.ndarray, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
+def _dense_seeds(packed: bytes, wanted: np.ndarray, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
     """The runs of ``min_words`` words whose minimizers all equal the seed at one of the wanted places."""
-    words = _lower_case_words([text])
-    (short, bounds), (long, _) = words.windows(rule.seed_words), words.windows(rule.min_words)
+    (short, bounds), (long, _) = _runs([packed], rule.seed_words), _runs([packed], rule.min_words)
     n_unwanted = np.append(0, np.cumsum(~np.isin(short[_least_in_windows(short, bounds, rule.window)], short[wanted])))
     per_run = rule.min_words - (rule.seed_words + rule.window - 1) + 1
     places = np.flatnonzero(n_unwanted[per_run:] == n_unwanted[: len(long)])
@@ -227,11 +246,3 @@ def _cut_out(text: bytes | None, edges: np.ndarray | None) -> tuple[str | None,
     firsts, ends = np.flatnonzero(np.diff(depth > 0, prepend=False)).reshape(-1, 2).T
     kept = zip([0, *words.ends[ends - 1]], [*words.starts[firsts], len(text)])
     return b"".join(text[start:end] for start, end in kept).decode(), int((ends - firsts).sum())
-
-
-def _lower_case_words(texts: list[bytes]) -> Words:
-    return find_words([text.lower() for text in texts])
-
-
-def _utf8() -> Column:
-    return whole_text().cast("binary")

@@ -26,16 +26,22 @@ class Words:
     ends: np.ndarray
 
     def windows(self, size: int, whole_if_shorter: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """A hash for every run of ``size`` words within a text, in order, and each text's bounds."""
-        n_words = np.diff(self.bounds)
-        counts = np.maximum(n_words - size + 1, np.minimum(n_words, int(whole_if_shorter)))
-        firsts = ranges(self.bounds[:-1], counts)
-        ends = firsts + np.repeat(np.minimum(n_words, size), counts)
-
-        sums = np.zeros(len(self.hashes) + 1, np.uint64)
-        np.cumsum(self.hashes * np.full(len(self.hashes), GOLDEN).cumprod(), out=sums[1:])
-        shifts_back = np.full(len(self.hashes), _GOLDEN_INVERSE).cumprod()
-        return mix((sums[ends] - sums[firsts]) * shifts_back[firsts]), offsets(counts)
+        return hash_windows(self.hashes, self.bounds, size, whole_if_shorter)
+
+
+def hash_windows(
+    hashes: np.ndarray, bounds: np.ndarray, size: int, whole_if_shorter: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for every run of ``size`` words within a text, in order, and each text's bounds."""
+    n_words = np.diff(bounds)
+    counts = np.maximum(n_words - size + 1, np.minimum(n_words, int(whole_if_shorter)))
+    firsts = ranges(bounds[:-1], counts)
+    ends = firsts + np.repeat(np.minimum(n_words, size), counts)
+
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * np.full(len(hashes), GOLDEN).cumprod(), out=sums[1:])
+    shifts_back = np.full(len(hashes), _GOLDEN_INVERSE).cumprod()
+    return mix((sums[ends] - sums[firsts]) * shifts_back[firsts]), offsets(counts)
 
 
 def find_words(texts: list[bytes]) -> Words:
