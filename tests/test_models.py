@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of, run_duckdb
 from tests.samples import to_frame
 from tiffin.functions.duckdb_sql import key, shown
-from tiffin.models import additive
 from tiffin.models.customers import customer_segments, loyalty_propensity
 from tiffin.models.effects import adjusted_delay_effects, adjusted_restaurant_ratings
 from tiffin.models.prediction import delay_prediction, late_risk_prediction
@@ -19,17 +18,11 @@ from tiffin.sources.warehouse import open_tables
 DELAY_FACTORS = ["traffic_condition", "weather_condition", "delivery_method", "route_id", "restaurant_id"]
 
 
-@pytest.fixture(params=["direct", "iterative"])
-def either_solver(request, monkeypatch):
-    if request.param == "iterative":
-        monkeypatch.setattr(additive, "MAX_DIRECT_LEVELS", 0)
-
-
 def read(folder, sql):
     return run_duckdb(folder, sql).to_pandas()
 
 
-def test_delay_effects_give_the_least_squares_fit(spark, folder, either_solver):
+def test_delay_effects_give_the_least_squares_fit(spark, folder):
     levels = ", ".join(f"coalesce({factor}::VARCHAR, 'null') AS {factor}" for factor in DELAY_FACTORS)
     data = read(
         folder,
@@ -52,7 +45,7 @@ def test_delay_effects_give_the_least_squares_fit(spark, folder, either_solver):
     np.testing.assert_allclose(fitted, design @ np.linalg.lstsq(design, data.y)[0], atol=1e-4)
 
 
-def test_adjusted_ratings_are_the_ridge_solution(spark, folder, either_solver):
+def test_adjusted_ratings_are_the_ridge_solution(spark, folder):
     data = read(
         folder,
         """SELECT customer_id, restaurant_id, customer_rating::DOUBLE AS y
@@ -83,28 +76,38 @@ def test_satisfaction_coefficients_are_ordinary_least_squares(spark, generated):
     assert_same_rows(satisfaction_regression(spark, generated), expected)
 
 
-def fit_scores(spark, scores):
+def fit_scores(spark, scores, n_partitions):
     rows = [(str(n), None, y, warmth, fresh, packed, None) for n, (y, warmth, fresh, packed) in enumerate(scores)]
-    return satisfaction_regression(spark, {FEEDBACK: to_frame(spark, FEEDBACK, rows).coalesce(1)})
+    return satisfaction_regression(spark, {FEEDBACK: to_frame(spark, FEEDBACK, rows).repartition(n_partitions)})
 
 
+@pytest.mark.parametrize("n_rows, n_partitions", [(0, 1), (49, 1), (147, 3), (300, 4)])
 @pytest.mark.parametrize(
-    "scores",
+    "scores_of",
     [
-        [],
-        [(n % 4, "Hot", n % 5, 3 * (n % 5) + 1) for n in range(49)],
-        [(n % 4, "Hot", 1, n % 5) for n in range(49)],
-        [(n % 4, f"T{n % 2}", 1 + n % 2, n % 5) for n in range(98)],
+        lambda n: (n % 4, "Hot", n % 5, 3 * (n % 5) + 1),
+        lambda n: (n % 4, "Hot", 1, n % 5),
+        lambda n: (n % 4, "Hot", n % 5, 3),
+        lambda n: (n % 4, f"T{n % 2}", 1 + n % 2, n % 5),
+        lambda n: (n % 4, f"T{n % 11}", n % 5, n % 11 - 7 * (n % 5)),
     ],
 )
-def test_no_coefficients_without_a_unique_fit(spark, scores):
-    assert fit_scores(spark, scores).isEmpty()
+def test_no_coefficients_without_a_unique_fit(spark, scores_of, n_rows, n_partitions):
+    assert fit_scores(spark, map(scores_of, range(n_rows)), n_partitions).isEmpty()
 
 
-def test_constant_satisfaction_has_no_r2(spark):
-    fit = fit_scores(spark, [(1, "hot" if n % 2 else "Cold", n % 3, n % 5) for n in range(98)])
+@pytest.mark.parametrize("n_rows, n_partitions", [(98, 1), (147, 3), (300, 4)])
+def test_constant_satisfaction_has_no_r2(spark, n_rows, n_partitions):
+    fit = fit_scores(spark, [(1, "hot" if n % 2 else "Cold", n % 3, n % 5) for n in range(n_rows)], n_partitions)
     terms = [("intercept", None, 1.0), ("food_freshness", None, 0.0), ("packaging_quality", None, 0.0)]
-    assert_same_rows(fit, [(*term, None, 98) for term in [*terms, ("food_temperature", "hot", 0.0)]])
+    assert_same_rows(fit, [(*term, None, n_rows) for term in [*terms, ("food_temperature", "hot", 0.0)]])
+
+
+def test_a_barely_unique_fit_of_huge_scores_is_exact(spark):
+    top = 2**31 - 1
+    fit = fit_scores(spark, [(3, "Hot", -top, -top), (3, "Hot", top, top), (4, "Hot", top, top - 1)], 2)
+    terms = [("intercept", 3.0), ("food_freshness", 1.0), ("packaging_quality", -1.0)]
+    assert_same_rows(fit, [(term, None, coefficient, 1.0, 3) for term, coefficient in terms])
 
 
 def test_propensity_gaps_follow_the_maximum_likelihood_fit(spark, generated):
@@ -184,6 +187,24 @@ def test_predictions_from_one_past_delivery_or_none(spark, awkward, predict, pas
     assert len(predictions) == n_rows and np.isfinite(predictions).all()
 
 
+def test_every_method_gets_an_effect_and_no_delay_is_clipped(spark, as_if_large):
+    rows = spark.range(1_500 * 8).selectExpr(
+        "string(id) AS order_id",
+        "id % 7 AS restaurant_id",
+        "IF(id < 1500 * 7, TIMESTAMP_NTZ '2023-01-01', TIMESTAMP_NTZ '2023-12-01') AS order_time",
+        "'method ' || id % 1500 AS delivery_method",
+        "IF(id % 1501 = 7, 400, pmod(hash(id), 10)) AS delivery_distance",
+        "IF(id % 1500 = 0, 900, id % 1500 % 40) + 2 * delivery_distance AS delivery_delay",
+    )
+    alike = ("'Low' AS traffic_condition", "'Dry' AS weather_condition", "1 AS route_id", "false AS traffic_avoidance")
+    tables = {
+        ORDERS: rows.drop("delivery_distance", "delivery_delay"),
+        DELIVERIES: rows.selectExpr("order_id", "delivery_distance", "delivery_delay", "0.5 AS route_efficiency", *alike),
+    }
+    errors = delay_prediction(spark, tables).selectExpr("count(*)", "max(abs(predicted_delay - delivery_delay))").first()
+    assert errors[0] == 1_500 and errors[1] < 3
+
+
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
 def test_segments_are_tight_and_stable(spark, data_root, size):
     folder = str(data_root / size)
@@ -206,3 +227,12 @@ def test_segments_are_tight_and_stable(spark, data_root, size):
 def test_fewer_customers_than_segments(spark, awkward, empty):
     assert sorted(row.segment for row in customer_segments(spark, awkward).collect()) == [0, 1, 2]
     assert customer_segments(spark, empty).isEmpty()
+
+
+def test_one_outlier_leaves_four_segments_to_the_others(spark):
+    values = [f"{20 + cents / 100:.2f}" for cents in range(200)] + ["99999999.99"]
+    orders = [(f"O{n}", f"C{n}", 1, "2023-05-05", value, "Bike") for n, value in enumerate(values)]
+    customers = [(f"C{n}", None, None, None, None, None, False, None) for n in range(len(values))]
+    tables = {ORDERS: to_frame(spark, ORDERS, orders), CUSTOMERS: to_frame(spark, CUSTOMERS, customers)}
+    sizes = customer_segments(spark, tables).groupBy("segment").count().collect()
+    assert sorted(segment for segment, _ in sizes) == list(range(5)) and min(size for _, size in sizes) == 1

@@ -47,16 +47,23 @@ def efficiency_tiers(
 def efficiency_delay_fit(spark: SparkSession, source: Source) -> DataFrame:
     """The correlation and least-squares line of delay on the efficiency score.
 
-    A figure that a constant column leaves undefined is null.
+    A figure that a constant column leaves undefined is null. Rounding can leave a constant column a tiny
+    variance, so its extremes decide whether it is one.
     """
-    pairs = (
+    return (
         open_tables(spark, source)[DELIVERIES]
         .where("route_efficiency IS NOT NULL AND delivery_delay IS NOT NULL")
         .selectExpr("double(route_efficiency) AS x", "double(delivery_delay) AS y")
+        .selectExpr(
+            "count(*) AS n",
+            *(
+                f"CASE WHEN min(x) = max(x) THEN NULL WHEN min(y) = max(y) THEN {if_level} ELSE {fitted} END AS {name}"
+                for name, if_level, fitted in (
+                    ("corr", "NULL", "try_divide(covar_pop(y, x), stddev_pop(x) * stddev_pop(y))"),
+                    ("slope", "0", "regr_slope(y, x)"),
+                    ("intercept", "min(y)", "regr_intercept(y, x)"),
+                )
+            ),
+        )
+        .selectExpr("*", "corr * corr AS r2")
     )
-    return pairs.selectExpr(
-        "count(*) AS n",
-        "try_divide(covar_pop(y, x), stddev_pop(x) * stddev_pop(y)) AS corr",
-        "regr_slope(y, x) AS slope",
-        "regr_intercept(y, x) AS intercept",
-    ).selectExpr("*", "corr * corr AS r2")

@@ -1,169 +1,162 @@
-"""Least squares for a target that is its mean plus one effect per categorical factor.
+"""Least squares for a target that is its mean plus one effect per categorical factor and a slope per measure.
 
 The factor with the most levels, the *group*, is eliminated exactly: given the other effects, a
 group's own is its shrunken mean residual (Frisch and Waugh, 1933; Lovell, 1963). What remains is
-one equation per *level* of the other factors. While these are few, Spark sums up their matrix and
-it is solved directly. Beyond that they stay distributed and are solved by conjugate gradients.
+one equation per *level* of the other factors and per measure. However many these are, they stay
+distributed and are solved by conjugate gradients.
 """
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from collections.abc import Iterable, Sequence
+from itertools import combinations_with_replacement
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.models.linear_systems import conjugate_gradient, gram_matrix
+from tiffin.models.linear_systems import conjugate_gradient
 from tiffin.operators.concurrency import together
-from tiffin.operators.rows import literal_frame
 from tiffin.operators.skew import hot_keys, salted_join
 from tiffin.sources.scratch import Scratch
 
-MAX_DIRECT_LEVELS = 500
-
 
 class AdditiveModel:
-    """A fit to observations with a ``group``, an array of ``levels`` and a ``target``.
+    """A fit to observations with a ``group``, an array of ``levels``, a ``target`` and maybe ``measures``.
 
-    The array has one non-null level for each of the other factors, and factors share no level.
-    ``penalty`` weighs the sum of all squared effects against the sum of squared errors.
+    The array has one non-null level for each of the other factors, and factors share no level. A measure
+    is a non-null double; its slope is the effect of the level that bears its name. ``penalty`` weighs the
+    sum of all squared effects against the sum of squared errors, unless groups have their own.
     """
 
-    def __init__(self, observations: DataFrame, n_factors: int, penalty: float, scratch: Scratch):
-        self._spark, self._scratch = observations.sparkSession, scratch
-        self._n_factors, self._penalty = n_factors, float(penalty)
-        cells = scratch.keep(
-            observations.groupBy("group", "levels").agg(
-                F.count("*").alias("n"), F.sum("target").cast("double").alias("total")
-            )
+    def __init__(
+        self,
+        observations: DataFrame,
+        scratch: Scratch,
+        penalty: float = 0,
+        group_penalty: float | None = None,
+        measures: Sequence[str] = (),
+    ):
+        self._scratch, self._penalty = scratch, float(penalty)
+        cells = _Cells(observations, measures, scratch)
+        weight = F.sum("n") + float(penalty if group_penalty is None else group_penalty)
+        self._groups = cells.rows.groupBy("group").agg(*_sums("n", "total"), weight.alias("weight"))
+
+        def store_links() -> DataFrame:
+            groups = self._groups.selectExpr("group", "n AS group_n", "total AS group_total", "weight")
+            return scratch.keep(salted_join(cells.links(), groups, "group", spread_by="level"))
+
+        self._links, self._overlaps, self.mean = together(
+            observations.sparkSession,
+            store_links,
+            lambda: scratch.keep(cells.overlaps()),
+            lambda: cells.rows.agg(F.sum("total") / F.sum("n")).first()[0] or 0.0,
         )
-        # A link holds the observations that a group shares with a level, an overlap those of two levels.
-        links = cells.select("group", F.explode("levels").alias("level"), "n", "total")
-        self._links = links if n_factors == 1 else scratch.keep(_totals(links, "group", "level"))
-        self._overlaps = (
-            _totals(cells, "levels")
-            .withColumn("level", F.explode("levels"))
-            .withColumn("other", F.explode(F.array_remove("levels", F.col("level"))))
-            .groupBy("level", "other")
-            .agg(F.sum("n").alias("n"))
-            .where(F.lit(n_factors > 1))
-        )
-        self.mean, self._hot_groups, self._hot_levels = together(
-            self._spark,
-            lambda: cells.agg(F.sum("total") / F.sum("n")).first()[0] or 0.0,
-            lambda: hot_keys(self._links, "group"),
-            lambda: hot_keys(self._links, "level"),
+        self._hot_groups, self._hot_levels = together(
+            observations.sparkSession, lambda: hot_keys(self._links, "group"), lambda: hot_keys(self._links, "level")
         )
 
     def level_effects(self, is_solved: Column) -> DataFrame:
         """One row per level: ``n`` observations, their ``total`` target and the level's ``effect``.
 
-        ``is_solved`` ends the iteration, if one is needed. It is an aggregate condition on
-        ``solution``, ``residual``, ``n`` and, for a single factor, ``slack``: no effect is then
-        further from the exact one than the largest ratio of residual to slack.
+        ``is_solved`` ends the iteration. It is an aggregate condition on ``solution``, ``residual``, ``n``,
+        ``diagonal`` and, for a single factor, ``slack``: no effect is then further from the exact one
+        than the largest ratio of residual to slack.
         """
         system = self._scratch.keep(self._reduced_system())
-        levels = system.take(MAX_DIRECT_LEVELS + 1)
-        if len(levels) <= MAX_DIRECT_LEVELS:
-            return self._solve_directly(levels, dict(system.dtypes)["level"])
-        if self._n_factors > 1:
-            self._overlaps = self._scratch.keep(self._overlaps)
         solved = conjugate_gradient(system, self._multiply, is_solved, self._scratch)
-        return solved.select("level", "n", "total", F.col("solution").alias("effect"))
+        return solved.selectExpr("level", "bigint(n) AS n", "total", "solution AS effect")
 
     def group_effects(self, level_effects: DataFrame) -> DataFrame:
         """One row per group, with the columns of :meth:`level_effects`."""
-        return self._absorb(level_effects, "effect").select(
-            "group",
-            F.col("group_n").alias("n"),
-            F.col("group_total").alias("total"),
-            (self._lone_group_effect - F.col("absorbed")).alias("effect"),
-        )
-
-    @property
-    def _group_weight(self) -> Column:
-        return F.col("group_n") + self._penalty
-
-    @property
-    def _lone_group_effect(self) -> Column:
-        """A group's effect if no level had any."""
-        return (F.col("group_total") - F.col("group_n") * self.mean) / self._group_weight
-
-    def _group_totals(self) -> list[Column]:
-        """A group's links repeat each observation once per factor."""
-        return [
-            F.expr(f"sum(n) div {self._n_factors}").alias("group_n"),
-            (F.sum("total") / self._n_factors).alias("group_total"),
-        ]
+        effect = (F.col("total") - F.col("n") * self.mean) / F.col("weight") - F.col("absorbed")
+        absorbed = self._absorb(level_effects, "effect")
+        return self._groups.join(absorbed, "group").select("group", "n", "total", effect.alias("effect"))
 
     def _absorb(self, per_level: DataFrame, shift: str) -> DataFrame:
         """Per group, by how much its effect gives way (``absorbed``) when each level's is shifted."""
         shifts = per_level.select("level", shift)
-        return (
-            salted_join(self._links, shifts, "level", spread_by="group", hot=self._hot_levels)
-            .groupBy("group")
-            .agg(*self._group_totals(), F.sum(F.col("n") * F.col(shift)).alias("shifted"))
-            .withColumn("absorbed", F.col("shifted") / self._group_weight)
-        )
-
-    def _join_groups(self, per_group: DataFrame) -> DataFrame:
-        return salted_join(self._links, per_group, "group", spread_by="level", hot=self._hot_groups)
+        shifted = salted_join(self._links, shifts, "level", spread_by="group", hot=self._hot_levels)
+        return shifted.groupBy("group").agg(F.expr(f"sum(n * {shift} / weight) AS absorbed"))
 
     def _reduced_system(self) -> DataFrame:
         """The equations of the levels once the groups are eliminated, but for their off-diagonal terms."""
-        n = F.col("n")
-        own, share_of_group = F.sum(n) + self._penalty, n / self._group_weight
+        n, share_of_group, own = F.col("n"), F.col("n") / F.col("weight"), F.col("own") + self._penalty
+        group_surplus = F.col("group_total") - F.col("group_n") * self.mean
         return (
-            self._join_groups(self._links.groupBy("group").agg(*self._group_totals()))
-            .groupBy("level")
+            self._links.groupBy("level")
             .agg(
-                F.sum(n).alias("n"),
-                F.sum("total").alias("total"),
-                F.sum(F.col("total") - n * (self.mean + self._lone_group_effect)).alias("rhs"),
-                F.greatest(own - F.sum(share_of_group * n), F.lit(0.5)).alias("diagonal"),
-                (own - F.sum(share_of_group * F.col("group_n"))).alias("slack"),
+                *_sums("n", "total"),
+                F.sum(F.col("total") - n * self.mean - share_of_group * group_surplus).alias("rhs"),
+                F.sum(share_of_group * n).alias("diagonal"),
+                F.sum(share_of_group * F.col("group_n")).alias("slack"),
             )
+            .join(self._overlaps.where("level = other").selectExpr("level", "n AS own"), "level")
+            .withColumns({"diagonal": F.greatest(own - F.col("diagonal"), F.lit(0.5)), "slack": own - F.col("slack")})
         )
 
     def _multiply(self, state: DataFrame) -> DataFrame:
         """Add ``product``, the reduced matrix times ``direction``, without ever forming that matrix."""
-        n, direction = F.col("n"), F.col("direction")
-        absorbed = self._absorb(state, "direction").select("group", "absorbed")
-        through_groups = self._join_groups(absorbed).select("level", (-n * F.col("absorbed")).alias("term"))
-        of_others = state.select(F.col("level").alias("other"), direction)
-        through_levels = self._overlaps.join(of_others, "other").select("level", (n * direction).alias("term"))
-        terms = through_groups.union(through_levels).groupBy("level").agg(F.sum("term").alias("terms"))
-        product = (n + self._penalty) * direction + F.col("terms")
-        return state.join(terms, "level").select(*state.columns, product.alias("product"))
-
-    def _solve_directly(self, levels: list[Row], level_type: str) -> DataFrame:
-        index = {row.level: position for position, row in enumerate(levels)}
-        positions = literal_frame(self._spark, index.items(), f"level {level_type}, position int")
-        # A group has one link per level, so its list is no longer than the checked number of those.
-        vectors = (
-            self._links.join(F.broadcast(positions), "level")
-            .groupBy("group")
-            .agg(*self._group_totals(), F.collect_list(F.struct("position", "n")).alias("links"))
-            .select(
-                F.col("links.position").alias("indices"),
-                F.transform("links.n", lambda n: n / F.sqrt(self._group_weight)).alias("values"),
-            )
-        )
-        absorbed, overlaps = together(
-            self._spark, lambda: gram_matrix(vectors, len(levels)), self._overlaps.collect
+        absorbed = self._absorb(state, "direction")
+        through_groups = salted_join(self._links, absorbed, "group", spread_by="level", hot=self._hot_groups)
+        of_others = state.selectExpr("level AS other", "direction")
+        directly = salted_join(self._overlaps, of_others, "other", spread_by="level", hot=self._hot_levels)
+        terms = through_groups.selectExpr("level", "-n * absorbed AS term").union(
+            directly.selectExpr("level", "n * direction")
         )
-        matrix = np.diag([row.n + self._penalty for row in levels]) - absorbed
-        for level, other, n in overlaps:
-            matrix[index[level], index[other]] += n
-
-        # Scaled by the levels' sizes, a direction that the data leave open has an eigenvalue of 0.
-        scale = np.sqrt([row.n + self._penalty for row in levels])
-        eigenvalues, axes = np.linalg.eigh(matrix / np.outer(scale, scale))
-        eigenvalues, axes = eigenvalues[eigenvalues > 1e-11], axes[:, eigenvalues > 1e-11]
-        effects = axes @ (axes.T @ ([row.rhs for row in levels] / scale) / eigenvalues) / scale
-        return literal_frame(
-            self._spark,
-            [(row.level, row.n, row.total, effect) for row, effect in zip(levels, effects)],
-            f"level {level_type}, n bigint, total double, effect double",
+        product = F.col("term") + self._penalty * F.col("direction")
+        summed = terms.groupBy("level").agg(*_sums("term"))
+        return state.join(summed, "level").select(*state.columns, product.alias("product"))
+
+
+class _Cells:
+    """The observations summed per group and combination of levels, which is all that least squares needs.
+
+    Each term of the model multiplies one *variable*: number 0, which is always 1, for a level, and
+    number 1, 2, ... for a measure. ``rows`` has the sums of all products of variables and the target.
+    """
+
+    def __init__(self, observations: DataFrame, measures: Sequence[str], scratch: Scratch):
+        variables = ["1", *measures]
+        self._numbers = range(len(variables))
+        sums = {_total(i): f"double(sum({name} * target))" for i, name in enumerate(variables)}
+        for i, j in combinations_with_replacement(self._numbers, 2):
+            sums[_moment(i, j)] = f"sum({variables[i]} * {variables[j]})"
+        self._names = list(sums)
+        aggregates = (F.expr(sql).alias(name) for name, sql in sums.items())
+        self.rows = scratch.keep(observations.groupBy("group", "levels").agg(*aggregates))
+
+        slopes = (f" || array(struct('{name}' AS level, {i} AS variable))" for i, name in enumerate(measures, 1))
+        self._terms = f"transform(levels, one -> struct(one AS level, 0 AS variable)){''.join(slopes)}"
+
+    def links(self) -> DataFrame:
+        """What each ``group`` shares with each ``level``: its variable's sum ``n``, and ``total`` with the target."""
+        n = _pick("variable", (_moment(0, i) for i in self._numbers))
+        total = _pick("variable", map(_total, self._numbers))
+        terms = self.rows.selectExpr("*", f"inline({self._terms})")
+        return terms.groupBy("group", "level").agg(F.sum(F.expr(n)).alias("n"), F.sum(F.expr(total)).alias("total"))
+
+    def overlaps(self) -> DataFrame:
+        """For each ``level`` and each ``other`` that it meets, itself included, the sum ``n`` of their product."""
+        by_other = (_pick("other_variable", (_moment(i, j) for j in self._numbers)) for i in self._numbers)
+        return (
+            self.rows.groupBy("levels")
+            .agg(*_sums(*self._names))
+            .selectExpr("*", f"inline({self._terms})")
+            .selectExpr("*", f"inline({self._terms}) AS (other, other_variable)")
+            .groupBy("level", "other")
+            .agg(F.sum(F.expr(_pick("variable", by_other))).alias("n"))
         )
 
 
-def _totals(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+def _moment(i: int, j: int) -> str:
+    return f"n_{min(i, j)}_{max(i, j)}" if i or j else "n"
+
+
+def _total(i: int) -> str:
+    return f"total_{i}" if i else "total"
+
+
+def _pick(index: str, choices: Iterable[str]) -> str:
+    return f"array({', '.join(choices)})[{index}]"
+
+
+def _sums(*columns: str) -> list[Column]:
+    return [F.sum(column).alias(column) for column in columns]

@@ -1,5 +1,6 @@
 """k-means for very many rows with a few coordinates."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -10,14 +11,20 @@ from pyspark.sql import functions as F
 from tiffin.operators.concurrency import for_each
 from tiffin.sources.scratch import Scratch
 
-# The side of a grid cell is one standard deviation divided by this.
-_CELLS_PER_DEVIATION = 16
 _STARTS = 4
+_MAX_STEPS = 200
+
+# A run ends when no centre moves by more standard deviations than this.
+_TOLERANCE = 5e-4
+
+log = logging.getLogger(__name__)
 
 
 def standardize(rows: DataFrame, coordinates: Sequence[Column]) -> list[Column]:
     """Each coordinate in standard deviations from its mean over the rows; 0 if it is constant."""
-    spreads = rows.agg(*(F.array(F.avg(value), F.stddev_pop(value)) for value in coordinates)).first()
+    spreads = rows.agg(
+        *(F.array(F.avg(value), F.when(F.min(value) < F.max(value), F.stddev_pop(value))) for value in coordinates)
+    ).first()
     return [
         (value - mean) / deviation if deviation else F.lit(0.0)
         for value, (mean, deviation) in zip(coordinates, spreads)
@@ -27,8 +34,8 @@ def standardize(rows: DataFrame, coordinates: Sequence[Column]) -> list[Column]:
 def nearest_centre(rows: DataFrame, position: Sequence[Column], n_centres: int) -> Column:
     """Find centres among standardized positions, and return the number of the nearest as an expression.
 
-    Rows are merged into the cells of a fine grid, of which there are far fewer than rows at scale.
-    k-means runs on the weighted cells from several starts. Centres are numbered by first coordinate.
+    k-means runs from several starts on the distinct positions, each weighted by its number of rows.
+    Centres are numbered by first coordinate.
     """
     distances = F.array(
         [
@@ -41,16 +48,21 @@ def nearest_centre(rows: DataFrame, position: Sequence[Column], n_centres: int)
 
 def _find_centres(rows: DataFrame, position: Sequence[Column], n_centres: int) -> list[list[float]]:
     with Scratch(rows.sparkSession) as scratch:
-        cells = scratch.keep(
-            rows.groupBy(*(F.floor(value * _CELLS_PER_DEVIATION) for value in position))
-            .agg(F.count("*").alias("weight"), F.array(*map(F.avg, position)).alias("position"))
+        points = scratch.keep(
+            rows.groupBy(F.array(*position).alias("position"))
+            .agg(F.count("*").alias("weight"))
             .select("weight", array_to_vector("position").alias("features"))
         )
-        if cells.isEmpty():
+        if points.isEmpty():
             return [[0.0] * len(position)]
 
-        def cost_and_centres(seed: int) -> tuple[float, list[list[float]]]:
-            model = KMeans(k=n_centres, weightCol="weight", seed=seed, maxIter=60, tol=0.01).fit(cells)
-            return model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters())
+        def run(seed: int) -> tuple[float, int, list[list[float]]]:
+            settings = {"initSteps": 3, "maxIter": _MAX_STEPS, "tol": _TOLERANCE}
+            model = KMeans(k=n_centres, weightCol="weight", seed=seed, **settings).fit(points)
+            centres = sorted(centre.tolist() for centre in model.clusterCenters())
+            return model.summary.trainingCost, model.summary.numIter, centres
 
-        return min(for_each(rows.sparkSession, cost_and_centres, range(_STARTS)).values())[1]
+        _, n_steps, centres = min(for_each(rows.sparkSession, run, range(_STARTS)).values())
+    if n_steps >= _MAX_STEPS:
+        log.warning("the centres had not settled after %d steps", _MAX_STEPS)
+    return centres

@@ -37,7 +37,7 @@ def adjusted_delay_effects(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     with Scratch(spark) as scratch:
-        model = AdditiveModel(observations, len(_DELAY_FACTORS), 0, scratch)
+        model = AdditiveModel(observations, scratch)
         levels = model.level_effects(F.max(F.abs("residual") / F.col("n")) < 1e-8)
         named = levels.join(_level_names(tables), "level")
         restaurants = model.group_effects(levels).selectExpr(
@@ -71,7 +71,7 @@ def adjusted_restaurant_ratings(spark: SparkSession, source: Source, penalty: fl
         .selectExpr("customer_id AS group", "array(restaurant_id) AS levels", "customer_rating AS target")
     )
     with Scratch(spark) as scratch:
-        model = AdditiveModel(observations, 1, penalty, scratch)
+        model = AdditiveModel(observations, scratch, penalty)
         tolerance = F.greatest(5e-4 * F.min(F.abs(model.mean + F.col("solution"))), F.lit(1e-9))
         ratings = model.level_effects(F.max(F.abs("residual") / F.col("slack")) <= tolerance).select(
             F.col("level").alias("restaurant_id"),

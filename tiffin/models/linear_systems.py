@@ -1,9 +1,7 @@
-"""Distributed building blocks for least squares with very many unknowns."""
+"""Solving linear systems whose unknowns are rows of a table."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,26 +37,3 @@ def conjugate_gradient(
         moved = {"solution": solution + step * direction, "residual": residual - step * product}
         state, energy_before = state.withColumns(moved).drop("product"), energy
     raise NoConvergenceError(f"no solution within {max_steps} steps")
-
-
-def gram_matrix(vectors: DataFrame, size: int) -> np.ndarray:
-    """The sum of the outer products of sparse vectors, given as ``indices`` and ``values`` arrays.
-
-    Each task adds up its own vectors and Spark adds up the tasks' ``size`` x ``size`` matrices.
-    """
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
-        for batch in batches:
-            indices, values = batch.columns
-            dense = np.zeros((batch.num_rows, size))
-            dense[indices.value_parent_indices(), indices.flatten()] = values.flatten()
-            total += dense.T @ dense
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "value": total.flat[cells]})
-
-    partial = vectors.select("indices", "values").mapInArrow(add_up, "cell bigint, value double")
-    cells = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    matrix = np.zeros((size, size))
-    matrix.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
-    return matrix

@@ -1,7 +1,7 @@
 """Predicting the delay of new orders, and their risk of being late, from earlier deliveries.
 
-A ridge regression covers the conditions, method, route, distance and efficiency score. What it
-leaves unexplained at a restaurant, such as a slow kitchen, becomes that restaurant's own effect.
+A ridge regression covers the conditions, method, route, distance and efficiency score, and each
+restaurant's own effect, such as a slow kitchen. Every value gets an effect, however many there are.
 Only delays of orders before the cutoff are ever used for learning.
 """
 
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tiffin.analytics.common import delivered_orders, is_late
 from tiffin.functions.labels import label_key
 from tiffin.functions.times import day_of
-from tiffin.models.regression import fit_mean, fit_probability
-from tiffin.operators.skew import salted_join
+from tiffin.models.additive import AdditiveModel
+from tiffin.models.regression import fit_probability
+from tiffin.operators.skew import hot_keys_in_plan, salted_join
 from tiffin.sources.scratch import Scratch
 from tiffin.sources.warehouse import Source, open_tables
 
@@ -29,10 +30,11 @@ _CATEGORIES = (
     ("traffic_condition", "traffic_avoidance"),
 )
 _MEASURES = ("delivery_distance", "route_efficiency")
-_STEPS_PER_MEASURE = 4
 
-# Numbers are capped at the outer two of these quantiles, and gaps are filled with the middle one.
-_QUANTILES = [0.005, 0.5, 0.995]
+_RIDGE_PENALTY = 0.02
+
+# The fit ends when no term, adjusted alone, would move by more minutes than this.
+_TOLERANCE = 1e-3
 
 # A restaurant's effect is shrunk as if it had this many more deliveries that went as expected.
 _RESTAURANT_PRIOR = 10
@@ -71,32 +73,37 @@ def predict_delays(deliveries: DataFrame, cutoff: date) -> DataFrame:
         .where("NOT is_past OR delivery_delay IS NOT NULL")
         .select(*shown, "restaurant_id", *labels, *_MEASURES)
     )
-    scored = _regress(examples).select(*shown, "restaurant_id", "expected", "residual")
-    restaurants = scratch.keep(
-        scored.groupBy("restaurant_id").agg(F.sum("residual").alias("residuals"), F.count_if("is_past").alias("n_past"))
-    )
-    n_others = F.col("n_past") - F.col("is_past").cast("int")
-    effect = (F.col("residuals") - F.col("residual")) / (n_others + _RESTAURANT_PRIOR)
-    return salted_join(scored, restaurants, "restaurant_id", spread_by="order_id").select(
-        *shown, (F.col("expected") + effect).alias("predicted_delay")
+    past = examples.where("is_past")
+    n_past, *means = past.agg(F.count("*"), *(F.avg(F.col(name).cast("double")) for name in _MEASURES)).first()
+    if not n_past:
+        return examples.limit(0).select(*shown, F.lit(0.0).alias("predicted_delay"))
+
+    # A missing measure counts as the mean.
+    centred = {name: F.coalesce(F.col(name) - F.lit(mean), F.lit(0.0)) for name, mean in zip(_MEASURES, means)}
+    levels = F.array([F.concat_ws(":", F.lit(str(number)), *columns) for number, columns in enumerate(_CATEGORIES)])
+    examples = examples.withColumns({**centred, "levels": levels, "target": F.col("delivery_delay").cast("double")})
+    examples = examples.selectExpr(*shown, "restaurant_id AS group", "levels", *_MEASURES, "target")
+    with Scratch(deliveries.sparkSession) as work:
+        model = AdditiveModel(examples.where("is_past"), work, _RIDGE_PENALTY, _RESTAURANT_PRIOR, _MEASURES)
+        effects = scratch.keep(model.level_effects(F.max(F.abs("residual") / F.col("diagonal")) < _TOLERANCE))
+        restaurants = scratch.keep(model.group_effects(effects))
+
+    scored = _with_expected(examples, model.mean, effects)
+    weight, residual = F.col("n") + _RESTAURANT_PRIOR, F.col("target") - F.col("expected")
+    effect = F.when(F.col("is_past"), (F.col("effect") * weight - residual) / (weight - 1)).otherwise(F.col("effect"))
+    return salted_join(scored, restaurants, "group", "left", spread_by="order_id").select(
+        *shown, (F.col("expected") + F.coalesce(effect, F.lit(0.0))).alias("predicted_delay")
     )
 
 
-def _regress(examples: DataFrame) -> DataFrame:
-    """Add the ``expected`` delay, and the ``residual`` of each past delay; that of other rows is 0."""
-    numbers = {"delay": F.col("delivery_delay").cast("double")} | {m: F.col(m).cast("double") for m in _MEASURES}
-    sketches = [F.percentile_approx(value, _QUANTILES, 1000).alias(name) for name, value in numbers.items()]
-    quantiles = examples.where("is_past").agg(*sketches).first()
-    if quantiles.delay is None:
-        return examples.limit(0).withColumns({"expected": F.lit(0.0), "residual": F.lit(0.0)})
-
-    steps = {}
-    for name, value in numbers.items():
-        low, middle, high = quantiles[name] or (0.0, 0.0, 0.0)
-        capped = F.least(F.greatest(F.coalesce(value, F.lit(middle)), F.lit(low)), F.lit(high))
-        examples = examples.withColumn(name, capped)
-        steps[name] = (high - low) / _STEPS_PER_MEASURE
-    categories = [F.concat_ws(":", *columns) for columns in _CATEGORIES]
-    expected = fit_mean(examples.where("is_past"), "delay", categories, {name: steps[name] for name in _MEASURES})
-    residual = F.when(F.col("is_past"), F.col("delay") - F.col("expected")).otherwise(0.0)
-    return examples.withColumn("expected", expected).withColumn("residual", residual)
+def _with_expected(examples: DataFrame, mean: float, effects: DataFrame) -> DataFrame:
+    """Add the delay that is ``expected`` at an average restaurant. A value never seen before has no effect."""
+    slopes = effects.where(F.col("level").isin(*_MEASURES)).collect()
+    scored = examples.withColumn("expected", sum((F.col(row.level) * row.effect for row in slopes), F.lit(mean)))
+    for number in range(len(_CATEGORIES)):
+        level = F.col("levels")[number]
+        hot = hot_keys_in_plan(examples.withColumn("level", level), "level", spread_by="order_id")
+        scored = salted_join(
+            scored.withColumn("level", level), effects, "level", "left", spread_by="order_id", hot=hot
+        ).selectExpr(*examples.columns, "expected + coalesce(effect, 0) AS expected")
+    return scored

@@ -1,67 +1,35 @@
-"""Linear and logistic regression whose fitted models are plain column expressions.
+"""Logistic regression whose fitted model is a plain column expression.
 
 Like rows are merged into weighted cells first. MLlib then iterates over the cells, whose number
 levels off as the data grow, and predicting needs neither vectors nor a join.
 """
 
-import json
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.sources.scratch import Scratch
 
-# Only this many category values, the most widespread, get a coefficient. The rows of others still count.
-_MAX_CATEGORY_VALUES = 1_000
+log = logging.getLogger(__name__)
 
-_RIDGE_PENALTY = 0.02
 
+def fit_probability(rows: DataFrame, outcome: str, features: Sequence[str], max_steps: int = 50) -> Column:
+    """Fit a boolean column on discrete features by maximum likelihood, and return its probability.
 
-def fit_mean(rows: DataFrame, target: str, categories: Sequence[Column], measures: Mapping[str, float]) -> Column:
-    """Fit a number by ridge regression, and return its expected value as an expression.
-
-    Each value of the ``categories``, which are non-null texts, gets a coefficient, and each of the
-    ``measures`` a slope. They are given with the width of the steps within which they are averaged.
+    If the features separate the outcomes perfectly, no fit is best. The last one is used, with a warning.
     """
-    values = F.array([F.concat(F.lit(f"{number}="), category) for number, category in enumerate(categories)])
-    steps = [F.floor(F.col(name) / width).alias(f"{name}_step") for name, width in measures.items() if width]
-    stages = [
-        CountVectorizer(inputCol="values", outputCol="flags", vocabSize=_MAX_CATEGORY_VALUES),
-        VectorAssembler(inputCols=[*measures, "flags"], outputCol="features"),
-        LinearRegression(labelCol=target, weightCol="weight", solver="normal", regParam=_RIDGE_PENALTY),
-    ]
-    with Scratch(rows.sparkSession) as scratch:
-        cells = rows.groupBy(values.alias("values"), *steps).agg(
-            F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in (target, *measures))
-        )
-        flags, _, model = Pipeline(stages=stages).fit(scratch.keep(cells)).stages
-
-    coefficients = model.coefficients.toArray().tolist()
-    effects = [{} for _ in categories]
-    for flag, coefficient in zip(flags.vocabulary, coefficients[len(measures) :]):
-        number, _, value = flag.partition("=")
-        effects[int(number)][value] = coefficient
-    terms = [F.col(name) * slope for name, slope in zip(measures, coefficients)]
-    return sum([*terms, *map(_effect_of, categories, effects)], F.lit(model.intercept))
-
-
-def fit_probability(rows: DataFrame, outcome: str, features: Sequence[str]) -> Column:
-    """Fit a boolean column on discrete features by maximum likelihood, and return its probability."""
-    regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", tol=1e-9, maxIter=50)
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", tol=1e-9, maxIter=max_steps)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     with Scratch(rows.sparkSession) as scratch:
         cells = rows.groupBy(*features).agg(
             F.count("*").alias("weight"), F.avg(F.col(outcome).cast("int")).alias("label")
         )
         model = regression.fit(assembler.transform(scratch.keep(cells)))
+    if model.summary.numIterations >= max_steps:
+        log.warning("the fit of %s had not settled after %d steps", outcome, max_steps)
     terms = [F.col(name) * float(slope) for name, slope in zip(features, model.coefficients)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
-
-
-def _effect_of(category: Column, effects: dict[str, float]) -> Column:
-    by_value = F.from_json(F.lit(json.dumps(effects)), "map<string, double>")
-    return F.coalesce(F.try_element_at(by_value, category), F.lit(0.0))

@@ -1,6 +1,8 @@
 """By how much each side of food quality moves satisfaction when the others are held fixed."""
 
-import numpy as np
+from fractions import Fraction
+from itertools import combinations_with_replacement
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,10 @@ from tiffin.schema import FEEDBACK
 from tiffin.sources.scratch import Scratch
 from tiffin.sources.warehouse import Source, open_tables
 
-_SCORES = ("food_freshness", "packaging_quality")
-_TARGET = "customer_satisfaction"
-_VARIABLES = (*_SCORES, _TARGET)
+# The two scores and the target, by the letters that name their sums: ``f`` sums freshness, and ``fy``
+# its product with satisfaction.
+_VARIABLES = {"f": "food_freshness", "p": "packaging_quality", "y": "customer_satisfaction"}
+_PAIRS = [a + b for a, b in combinations_with_replacement(_VARIABLES, 2)]
 
 _COLUMNS = "term string, level string, coefficient double, r2 double, n_rows bigint"
 
@@ -23,49 +26,54 @@ def satisfaction_regression(spark: SparkSession, source: Source) -> DataFrame:
 
     Each temperature's coefficient is its lead over the most frequent one. The two slopes follow
     from the scatter within temperatures, so one pass suffices however many temperatures there are.
-    Only complete feedback counts; without a unique fit there are no rows.
+    Only complete feedback counts. Whether the fit is unique is decided exactly; if not, there are no rows.
     """
-    levels = Scratch(spark).keep(_moments_per_temperature(open_tables(spark, source)[FEEDBACK]))
-    n = F.col("n")
-    totals = levels.agg(
-        F.sum(n).alias("n_rows"),
-        F.array([F.sum(F.col("scatter")[i]) for i in range(len(_VARIABLES) ** 2)]).alias("scatter"),
-        F.min(F.struct(-n, "food_temperature", *_VARIABLES)).alias("most_frequent"),
-        (F.sum(n * F.col(_TARGET)) / F.sum(n)).alias("mean"),
-        (F.min(_TARGET) < F.max(_TARGET)).alias("levels_differ"),
-    ).first()
-    within = np.reshape([cell or 0.0 for cell in totals.scatter], (len(_VARIABLES), -1))
-    among_scores, with_target, of_target = within[:-1, :-1], within[:-1, -1], within[-1, -1]
-    if np.linalg.det(among_scores) <= 1e-12 * among_scores.diagonal().prod():
+    levels = Scratch(spark).keep(_sums_per_temperature(open_tables(spark, source)[FEEDBACK]))
+    # Temperatures of one size share a denominator, and N rows allow fewer than √(2N) sizes.
+    sizes = (
+        levels.groupBy("n")
+        .agg(
+            F.sum("n").alias("n_rows"),
+            F.sum("y").alias("y"),
+            *(F.sum(pair).alias(pair) for pair in _PAIRS),
+            *(F.expr(f"sum({a} * {b}) AS {a}_times_{b}") for a, b in _PAIRS),
+            F.min(F.struct("food_temperature", *_VARIABLES)).alias("first"),
+        )
+        .collect()
+    )
+    ff, fp, fy, pp, py, yy = (
+        sum(Fraction(size[a + b]) - Fraction(size[f"{a}_times_{b}"]) / size.n for size in sizes) for a, b in _PAIRS
+    )
+    if not (determinant := ff * pp - fp * fp):
         return literal_frame(spark, [], _COLUMNS)
+    slopes = {"f": (fy * pp - py * fp) / determinant, "p": (py * ff - fy * fp) / determinant}
 
-    slopes = np.linalg.solve(among_scores, with_target).tolist()
-    r2 = None
-    if totals.levels_differ or of_target > 0:
-        between = levels.agg(F.sum(n * (F.col(_TARGET) - totals.mean) ** 2)).first()[0]
-        r2 = float((between + slopes @ with_target) / (between + of_target))
+    n_rows, total, squares = (sum(int(size[name]) for size in sizes) for name in ("n_rows", "y", "yy"))
+    variation = squares - Fraction(total * total, n_rows)
+    r2 = float(1 - (yy - slopes["f"] * fy - slopes["p"] * py) / variation) if variation else None
 
-    base = totals.most_frequent
-    intercept = base[_TARGET] - sum(slope * base[score] for score, slope in zip(_SCORES, slopes))
-    own_intercept = F.col(_TARGET) - sum(slope * F.col(score) for score, slope in zip(_SCORES, slopes))
+    largest = max(sizes, key=lambda size: size.n)
+    base = largest.first
+    intercept = float((int(base.y) - sum(slope * int(base[score]) for score, slope in slopes.items())) / largest.n)
+    own_intercept = (F.col("y") - sum(float(slope) * F.col(score) for score, slope in slopes.items())) / F.col("n")
     temperatures = levels.where(F.col("food_temperature") != base.food_temperature).select(
-        F.lit("food_temperature"), "food_temperature", own_intercept - intercept, F.lit(r2), F.lit(totals.n_rows)
+        F.lit("food_temperature"), "food_temperature", own_intercept - intercept, F.lit(r2), F.lit(n_rows)
     )
-    terms = zip(("intercept", *_SCORES), (intercept, *slopes))
-    fixed = [(term, None, coefficient, r2, totals.n_rows) for term, coefficient in terms]
+    terms = {"intercept": intercept} | {_VARIABLES[score]: float(slope) for score, slope in slopes.items()}
+    fixed = [(term, None, coefficient, r2, n_rows) for term, coefficient in terms.items()]
     return literal_frame(spark, fixed, _COLUMNS).union(temperatures)
 
 
-def _moments_per_temperature(feedback: DataFrame) -> DataFrame:
-    """Per temperature: ``n`` complete rows, each variable's mean, and their flat ``scatter`` matrix."""
-    scatter = [F.count("*") * F.covar_pop(*sorted((x, y))) for x in _VARIABLES for y in _VARIABLES]
+def _sums_per_temperature(feedback: DataFrame) -> DataFrame:
+    """Per temperature: ``n`` complete rows, and the exact sums of the variables and of their products."""
+    value = {letter: F.col(name).cast("decimal(18)") for letter, name in _VARIABLES.items()}
     return (
-        feedback.dropna(subset=[*_VARIABLES, "food_temperature"])
+        feedback.dropna(subset=[*_VARIABLES.values(), "food_temperature"])
         .groupBy(label_key("food_temperature").alias("label_key"))
         .agg(
             F.count("*").alias("n"),
-            F.array(scatter).alias("scatter"),
-            *(F.avg(variable).alias(variable) for variable in _VARIABLES),
+            *(F.sum(value[letter]).alias(letter) for letter in _VARIABLES),
+            *(F.sum(value[a] * value[b]).alias(a + b) for a, b in _PAIRS),
         )
         .join(spellings(feedback, "food_temperature"), "label_key")
     )

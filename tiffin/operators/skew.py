@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.broadcasting import is_small
@@ -23,17 +23,18 @@ def hot_keys(rows: DataFrame, column: str) -> list:
     The list only steers how work is spread, never the result. A key that is not on it, being too
     rare or outside the heaviest thousand, takes the ordinary path.
     """
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    heaviest = (
-        rows.sample(fraction, seed=0)
-        .groupBy(F.expr(column).alias("key"))
-        .agg(F.count(F.expr(column)).alias("n_sampled"))
-        .where(F.col("n_sampled") >= hot_rows * fraction)
-        .orderBy(F.desc("n_sampled"))
-        .take(_MAX_HOT_KEYS)
-    )
-    return [row.key for row in heaviest]
+    fraction, n_sampled = _sampling(rows)
+    return [row.key for row in _heaviest(rows.sample(fraction, seed=0), column, n_sampled).collect()]
+
+
+def hot_keys_in_plan(rows: DataFrame, column: str, spread_by: str) -> Column:
+    """Like :func:`hot_keys`, but as an array that a subquery finds once the query runs.
+
+    Rows are sampled by a hash of their ``spread_by`` column, so every evaluation gives the same keys.
+    """
+    fraction, n_sampled = _sampling(rows)
+    sample = rows.where(F.pmod(F.xxhash64(spread_by), F.lit(2**32)) < fraction * 2**32)
+    return _heaviest(sample, column, n_sampled).agg(F.collect_list("key")).scalar()
 
 
 def salted_join(
@@ -43,7 +44,7 @@ def salted_join(
     how: str = "inner",
     *,
     spread_by: str,
-    hot: Sequence | None = None,
+    hot: Sequence | Column | None = None,
     also_on: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``many`` to ``one``, spreading the rows of each hot key over many tasks.
@@ -61,14 +62,14 @@ def salted_join(
     if is_small(one):
         return many.join(F.broadcast(one), [key, *also_on], how)
     hot = hot_keys(many, key) if hot is None else hot
-    if not hot:
+    if not isinstance(hot, Column) and not hot:
         return many.join(one, [key, *also_on], how)
     salted, repeated = _add_salts(many, one, key, spread_by, hot)
     return salted.join(repeated, [key, *also_on, "_salt"], how).drop("_salt")
 
 
 def join_children(
-    parents: DataFrame, children: DataFrame, key: str, *, spread_by: str, hot: Sequence | None = None
+    parents: DataFrame, children: DataFrame, key: str, *, spread_by: str, hot: Sequence | Column | None = None
 ) -> DataFrame:
     """Left join unique parents to their children, spreading the children of each hot parent.
 
@@ -78,10 +79,10 @@ def join_children(
     if is_small(children):
         return parents.join(F.broadcast(children), key, "left")
     hot = hot_keys(children, key) if hot is None else hot
-    if not hot:
+    if not isinstance(hot, Column) and not hot:
         return parents.join(children, key, "left")
     salted, repeated = _add_salts(children, parents, key, spread_by, hot)
-    is_spare_copy = F.isnull(spread_by) & is_among(key, hot)
+    is_spare_copy = F.isnull(spread_by) & _is_hot(key, hot)
     return repeated.join(salted, [key, "_salt"], "left").where(~is_spare_copy).drop("_salt")
 
 
@@ -100,12 +101,33 @@ def with_least(rows: DataFrame, key: str, value: str, name: str, hot: Sequence)
     return rows.where(~is_hot).withColumn(name, least).unionByName(crowded.join(per_hot_key, key))
 
 
+def _sampling(rows: DataFrame) -> tuple[float, float]:
+    """The share of rows to sample, and how many of them make a key hot."""
+    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+    return fraction, hot_rows * fraction
+
+
+def _heaviest(sample: DataFrame, column: str, n_sampled: float) -> DataFrame:
+    return (
+        sample.groupBy(F.expr(column).alias("key"))
+        .agg(F.count(F.expr(column)).alias("n_sampled"))
+        .where(F.col("n_sampled") >= n_sampled)
+        .orderBy(F.desc("n_sampled"), "key")
+        .limit(_MAX_HOT_KEYS)
+    )
+
+
+def _is_hot(key: str, hot: Sequence | Column) -> Column:
+    return F.array_contains(hot, F.col(key)) if isinstance(hot, Column) else is_among(key, hot)
+
+
 def _add_salts(
-    many: DataFrame, one: DataFrame, key: str, spread_by: str, hot: Sequence
+    many: DataFrame, one: DataFrame, key: str, spread_by: str, hot: Sequence | Column
 ) -> tuple[DataFrame, DataFrame]:
     partitions = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = F.when(is_among(key, hot), min(8 * partitions, _MAX_SALTS)).otherwise(1)
+    copies = F.when(_is_hot(key, hot), min(8 * partitions, _MAX_SALTS)).otherwise(1)
     return (
         many.withColumn("_salt", F.pmod(F.hash(spread_by), copies)),
-        one.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1))),
+        one.withColumn("_salt", copies).withColumn("_salt", F.expr("explode(sequence(0, _salt - 1))")),
     )

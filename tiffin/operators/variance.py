@@ -16,12 +16,15 @@ def rank_factors(rows: DataFrame, target: str, factors: Sequence[str]) -> DataFr
     ``spread`` is the largest level mean minus the smallest, and ``eta_squared`` the sum of squares
     between levels over the total one. Both show association, not cause.
 
-    Rows are reduced to one per combination of factors before each factor gets its own copy. Squares
-    are taken around means, which keeps a small variation of large values accurate.
+    Rows are reduced to one per factor and spelling before the shuffle. Squares are taken around
+    means, which keeps a small variation of large values accurate.
     """
-    combinations = (
+    cells = (
         rows.where(F.isnotnull(target))
-        .groupBy(*factors)
+        .withColumns({factor: F.col(factor).cast("string") for factor in factors})
+        .unpivot([target], list(factors), "factor", "level")
+        .where(F.isnotnull("level"))
+        .groupBy("factor", "level")
         .agg(
             F.count("*").alias("n"),
             F.sum(target).alias("total"),
@@ -29,11 +32,6 @@ def rank_factors(rows: DataFrame, target: str, factors: Sequence[str]) -> DataFr
             F.min(target).alias("low"),
             F.max(target).alias("high"),
         )
-    )
-    cells = (
-        combinations.withColumns({factor: F.col(factor).cast("string") for factor in factors})
-        .unpivot(["n", "total", "within", "low", "high"], list(factors), "factor", "level")
-        .where(F.isnotnull("level"))
         .withColumn("level", label_key("level"))
     )
     every_factor = literal_frame(rows.sparkSession, zip(factors), "factor string")
