@@ -62,3 +62,9 @@ def test_scans_read_only_the_columns_needed(spark, awkward):
 
 def test_a_parameter_reaches_the_scan(spark, awkward):
     assert "EqualTo(restaurant_id,2)" in physical_plan(reports.restaurant_report(spark, awkward, 2), "formatted")
+
+
+def test_the_stored_spellings_of_a_customer_id_reach_the_scan_of_the_orders(spark, awkward):
+    plan = physical_plan(reports.customer_profile(spark, awkward, "Cust000001"), "formatted")
+    filters = re.findall(r"wh_orders.*\nPushedFilters: (.*)", plan)
+    assert filters and all("In(customer_id, [CUST000001,cust000001])" in pushed for pushed in filters)

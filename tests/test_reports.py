@@ -5,12 +5,14 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import ParseException
 
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, physical_plan, rows_of
 from tests.samples import AWKWARD, feed_row, to_frame, write_folder
+from tests.work import spark_work
 from tiffin.analytics import (
     analysis,
     catalog,
     charts,
+    common,
     delay,
     duckdb_sql,
     exploration,
@@ -22,6 +24,7 @@ from tiffin.analytics import (
 )
 from tiffin.analytics.procedures import call_report
 from tiffin.errors import MissingTableError, ReportCallError
+from tiffin.functions.labels import key_of
 from tiffin.plans.loading import load_feed
 from tiffin.schema import CUSTOMERS, DELIVERIES, ORDERS, RESTAURANTS
 from tiffin.sources.store import TableStore
@@ -83,11 +86,14 @@ def test_a_side_without_orders(spark, tmp_path, query, sql):
         ([("0.1", "1.00"), ("0.1", "2.00"), ("0.1", "7.00")], (3, None, None, None, None)),
         ([("0.1", "3.30"), ("0.2", "3.30"), ("0.7", "3.30")], (3, None, 0.0, 3.3, None)),
         ([("0.1", "9.00"), ("0.2", "8.00")], (2, -1.0, -10.0, 10.0, 1.0)),
+        ([("0.1", str(n % 17)) for n in range(300)], (300, None, None, None, None)),
+        ([(f"0.{n % 9}", "3.30") for n in range(147)], (147, None, 0.0, 3.3, None)),
     ],
 )
-def test_degenerate_lines(spark, pairs, expected):
+@pytest.mark.parametrize("n_partitions", [1, 3, 4])
+def test_degenerate_lines(spark, pairs, expected, n_partitions):
     rows = [delivery(str(number), minutes, score) for number, (score, minutes) in enumerate(pairs)]
-    tables = {DELIVERIES: to_frame(spark, DELIVERIES, rows).coalesce(1)}
+    tables = {DELIVERIES: to_frame(spark, DELIVERIES, rows).repartition(n_partitions)}
     assert_same_rows(delay.efficiency_delay_fit(spark, tables), [expected])
 
 
@@ -136,12 +142,49 @@ def test_views_show_a_later_load(spark, awkward):
     assert catalog.query_views(spark, by_label, method="velo").first()[0] == 3
 
 
+def test_views_show_what_another_application_publishes(spark, awkward):
+    location = working_copy(spark, awkward)
+    catalog.register_views(spark, location)
+    n_before = catalog.read_view(spark, "vw_order_summary").count()
+    # A plain store tells no session of its changes, just like a writer in another process.
+    with TableStore(spark, location).draft() as draft:
+        draft.append(ORDERS, to_frame(spark, ORDERS, [("NEW", *AWKWARD[ORDERS][0][1:])]))
+    assert catalog.read_view(spark, "vw_order_summary").count() == n_before + 1
+
+
+def test_defining_views_and_building_a_query_run_no_job(spark, generated, as_if_large):
+    with spark_work(spark) as work:
+        catalog.register_views(spark, generated)
+        catalog.run_sql(spark, generated, "SELECT * FROM vw_order_summary")
+    assert work.stages == []
+
+
+def test_short_table_names_ignore_case_and_accents_in_labels(spark, generated):
+    def groups(rows):
+        return [(label and key_of(label), *figures) for label, *figures in rows_of(rows)]
+
+    query = "SELECT traffic_condition, count(*), double(round(avg(delivery_delay), 2)) FROM {} GROUP BY 1"
+    expected = groups(exploration.delay_by_traffic(spark, generated))
+    assert sorted(groups(catalog.run_sql(spark, generated, query.format("deliveries"))), key=repr) == sorted(
+        expected, key=repr
+    )
+    assert catalog.run_sql(spark, generated, query.format("wh_deliveries")).count() > len(expected)
+
+
+@pytest.mark.parametrize("report", [reports.restaurant_report, reports.customer_profile])
+def test_a_report_on_many_orders_broadcasts_none(spark, generated, as_if_large, monkeypatch, report):
+    expected = rows_of(report(spark, generated))
+    monkeypatch.setattr(common, "_FEW_ORDERS", 0)
+    assert "Broadcast" not in physical_plan(report(spark, generated))
+    assert rows_of(report(spark, generated)) == expected
+
+
 def test_sql_may_call_reports_and_shorten_table_names(spark, awkward):
     assert catalog.run_sql(spark, awkward, "CALL sp_restaurant_report(2);").first().n_orders == 3
     assert catalog.run_sql(spark, awkward, "call sp_customer_profile ('C4')").first().age == 20
     assert catalog.run_sql(spark, awkward, "CALL sp_customer_profile('x'' OR ''1'' = ''1')").isEmpty()
     assert catalog.run_sql(spark, awkward, "CALL sp_delivery_stats_by_method()").count() == 4
-    cities = "SELECT l.city FROM customers c JOIN locations l ON c.location_id = l.location_id ORDER BY 1 DESC"
+    cities = "SELECT l.city FROM customers c JOIN wh_locations l ON c.location_id = l.location_id ORDER BY 1 DESC"
     assert rows_of(catalog.run_sql(spark, awkward, cities)) == [("Álder",), ("alder",), ("Birch",)]
 
 

@@ -1,6 +1,7 @@
 """Serving the nine tables and six views to SQL by name."""
 
 import re
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,20 @@ from tiffin.analytics.views import VIEWS
 from tiffin.functions.labels import label_key_sql
 from tiffin.operators.concurrency import for_each
 from tiffin.operators.rows import count_rows, literal_frame
-from tiffin.schema import TABLES
+from tiffin.schema import LABELS, TABLES
 from tiffin.sources.warehouse import Warehouse
 
 # ``CALL name(argument)``, the argument being a number, a quoted text or nothing.
 _CALL = re.compile(r"(?i)\s*CALL\s+(\w+)\s*\(\s*(?:([-+.\d]+)|'((?:[^']|'')*)')?\s*\)[\s;]*")
 
-_SHORT_NAMES = ", ".join(f"{table.removeprefix('wh_')} AS (TABLE {table})" for table in TABLES)
+_FOLDED = {label: f"{label} COLLATE UNICODE_CI_AI AS {label}" for label in LABELS}
+_SHORT_NAMES = ", ".join(
+    f"{name.removeprefix('wh_')} AS (SELECT {', '.join(_FOLDED.get(c, c) for c in table.columns)} FROM {name})"
+    for name, table in TABLES.items()
+)
+
+# The location and version of the warehouse that each session's names stand for.
+_SERVED: WeakKeyDictionary[SparkSession, tuple[str, int]] = WeakKeyDictionary()
 
 _ORDERS_BY_RESTAURANT_AND_LOYALTY = """
     SELECT restaurant_id, loyalty_program, count(*) AS n_orders, sum(n_items) AS n_items,
@@ -32,9 +40,10 @@ _ORDERS_BY_RESTAURANT_AND_LOYALTY = """
 def register_views(spark: SparkSession, location: str) -> None:
     """Make a warehouse's tables and views queryable by name, replacing older definitions.
 
-    The names are temporary views of the session and hold no data. They follow every load that this
-    application makes; call this again to see those of other applications. Texts compare exactly in
-    SQL; the function ``label_key(text)`` is there to ignore case and accents.
+    The names are temporary views of the session; they hold no data, and defining them runs no job.
+    They follow this application's loads at once, and those of other applications whenever they are
+    read through :func:`query_views` or :func:`read_view`. The function ``label_key(text)`` gives the
+    text that all spellings of a label share.
     """
     warehouse = Warehouse(spark, location)
     snapshot = warehouse.snapshot()
@@ -47,14 +56,30 @@ def register_views(spark: SparkSession, location: str) -> None:
         f"RETURN {label_key_sql('label')}"
     )
     warehouse.follow(register_views)
+    _SERVED[spark] = (warehouse.location, snapshot.version)
+
+
+def serve(spark: SparkSession, location: str) -> None:
+    """Register a warehouse's views, unless the session has those of its current version already."""
+    warehouse = Warehouse(spark, location)
+    if _SERVED.get(spark) != (warehouse.location, warehouse.latest_version()):
+        register_views(spark, location)
+
+
+def read_view(spark: SparkSession, name: str) -> DataFrame:
+    """A registered table or view, as last published by any application."""
+    return query_views(spark, "SELECT * FROM IDENTIFIER(:name)", name=name)
 
 
 def query_views(spark: SparkSession, text: str, **parameters: object) -> DataFrame:
     """Answer a query over the registered names. ``:name`` in the text takes a parameter.
 
-    Tables may also be named without their prefix ``wh_``. The text is parsed in parentheses, so a
-    statement that would change something is a syntax error.
+    The ``wh_`` tables compare texts exactly. Named without that prefix, they ignore case and accents
+    in labels, and a group shows any of its spellings. The text is parsed in parentheses, so a statement
+    that would change something is a syntax error.
     """
+    if spark in _SERVED:
+        serve(spark, _SERVED[spark][0])
     return spark.sql(f"WITH {_SHORT_NAMES} ({text.strip().rstrip(';')}\n)", args=parameters or None)
 
 
@@ -63,7 +88,7 @@ def run_sql(spark: SparkSession, location: str, text: str, **parameters: object)
     if call := _CALL.fullmatch(text):
         name, number, quoted = call.groups()
         return call_report(spark, location, name, number if quoted is None else quoted.replace("''", "'"))
-    register_views(spark, location)
+    serve(spark, location)
     return query_views(spark, text, **parameters)
 
 

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.analytics.catalog import query_views, register_views
+from tiffin.analytics.catalog import query_views, serve
 from tiffin.analytics.phrases import question_to_sql
 from tiffin.analytics.views import VIEWS
 from tiffin.errors import UnclearQuestionError
@@ -52,7 +52,7 @@ def ask(
     attempts: int = 3,
 ) -> Answer:
     """Answer a question from a warehouse. SQL that fails goes back to the translator."""
-    register_views(spark, location)
+    serve(spark, location)
     schema = "\n".join(f"{name}({spark.table(name).schema.toDDL()})" for name in (*TABLES, *VIEWS))
     request = Request(question, schema)
     for _ in range(attempts):

@@ -11,9 +11,9 @@ from tiffin.analytics.rollups import per_customer, per_delivery_kind
 from tiffin.functions.figures import Figures, largest, mean, row_count, smallest, total
 from tiffin.functions.labels import key_of, label_key
 from tiffin.operators.grouping import combine_by_labels
+from tiffin.operators.rows import is_among
 from tiffin.operators.skew import hot_keys, salted_join
 from tiffin.schema import CUISINES, CUSTOMERS, DELIVERIES, ITEMS, LOCATIONS, ORDERS
-from tiffin.sources.scratch import Scratch
 from tiffin.sources.warehouse import Source, Tables, open_tables
 
 # How many times more deliveries than asked for are shortlisted as the most delayed.
@@ -72,10 +72,11 @@ def late_deliveries(
     n_listed = _SHORTLIST_FACTOR * limit
     shortlist = _worst(late, n_listed)
     nearby = around_few_orders(tables, shortlist, n_listed)
-    found = Scratch(spark).keep(_worst(describe_deliveries(shortlist, nearby, []), limit))
-    if found.count() < limit and late.count() > n_listed:
-        found = describe_deliveries(late, tables, hot_keys(tables[ORDERS], "customer_id"))
-    return _worst(found, limit)
+    described = _worst(describe_deliveries(shortlist, nearby, []), limit)
+    found = described.toArrow()
+    if len(found) < limit and late.count() > n_listed:
+        return _worst(describe_deliveries(late, tables, hot_keys(tables[ORDERS], "customer_id")), limit)
+    return _worst(spark.createDataFrame(found, described.schema), limit)
 
 
 def customer_profiles(spark: SparkSession, source: Source) -> DataFrame:
@@ -94,9 +95,13 @@ def customer_profiles(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def customer_profile(spark: SparkSession, source: Source, customer_id: str = "CUST000001") -> DataFrame:
-    """The profile of the customer with this id, which may be typed in any case."""
+    """The profile of the customer with this id, which may be typed in any case.
+
+    The stored spellings of the id are looked up first, so that the scan of the orders can skip by them.
+    """
     tables = open_tables(spark, source)
-    is_asked = label_key("customer_id") == key_of(customer_id)
+    spellings = tables[CUSTOMERS].where(label_key("customer_id") == key_of(customer_id)).select("customer_id")
+    is_asked = is_among("customer_id", [row.customer_id for row in spellings.collect()])
     orders = tables[ORDERS].where(is_asked)
     nearby = around_few_orders(tables, orders, orders.count())
     theirs = ChainMap({CUSTOMERS: tables[CUSTOMERS].where(is_asked), ORDERS: orders}, nearby)

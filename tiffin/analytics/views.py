@@ -14,7 +14,7 @@ from tiffin.analytics.common import (
 from tiffin.analytics.rollups import per_customer, per_delivery_kind
 from tiffin.functions.figures import Figures, largest, mean, rounded_ratio, row_count, total
 from tiffin.operators.grouping import combine_by_labels, summarize_by_labels
-from tiffin.operators.skew import join_children, salted_join
+from tiffin.operators.skew import hot_keys_in_plan, join_children, salted_join
 from tiffin.schema import CUISINES, CUSTOMERS, DELIVERIES, FEEDBACK, ITEMS, LOCATIONS, ORDERS, ROUTES
 from tiffin.sources.warehouse import Source, open_tables
 
@@ -42,14 +42,17 @@ def order_summary(spark: SparkSession, source: Source) -> DataFrame:
 
     Whatever is absent gives nulls and drops no order; ``customer_id`` is null if the customer is
     not stored. The customer join comes first so that the three joins on the order share a shuffle.
+    Like all views, it runs no job until it is read.
     """
     tables = open_tables(spark, source)
     customers = with_lookups(tables[CUSTOMERS], tables, LOCATIONS, CUISINES).selectExpr(
         "*", "cuisine_name AS preferred_cuisine", "true AS is_stored"
     )
-    orders = salted_join(tables[ORDERS], customers, "customer_id", "left", spread_by="order_id")
+    hot_customers = hot_keys_in_plan(tables[ORDERS], "customer_id", spread_by="order_id")
+    hot_orders = hot_keys_in_plan(tables[ITEMS], "order_id", spread_by="order_item_id")
+    orders = salted_join(tables[ORDERS], customers, "customer_id", "left", spread_by="order_id", hot=hot_customers)
     details = with_feedback(with_delivery(orders, tables), tables)
-    items = join_children(details, tables[ITEMS], "order_id", spread_by="order_item_id")
+    items = join_children(details, tables[ITEMS], "order_id", spread_by="order_item_id", hot=hot_orders)
     return (
         with_lookups(items, tables, ROUTES)
         .withColumn("customer_id", F.when(F.col("is_stored"), F.col("customer_id")))

@@ -33,12 +33,14 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(schema))))
 
 
+def sql_literal(value: str | int) -> str:
+    """SQL for any text or integer."""
+    return f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value:d}L"
+
+
 def is_among(column: str, values: Sequence[str | int]) -> Column:
     """Like ``isin`` for texts or integers, but a long list reaches Spark in one call."""
-    literals = [
-        f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value:d}L" for value in values
-    ]
-    return F.expr(f"{column} IN ({', '.join(literals)})" if literals else "false")
+    return F.expr(f"{column} IN ({', '.join(map(sql_literal, values))})" if values else "false")
 
 
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:

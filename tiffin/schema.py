@@ -233,6 +233,9 @@ FEED_SCHEMA = StructType(
     + [StructField(column, TEXT) for column in FEED_COLUMNS]
 )
 
+# The text columns whose spellings mean the same if they differ only in case or accents: all but the keys.
+LABELS = {field.name for table in TABLES.values() for field in table.fields if field.data_type == TEXT} - {*KEY_HOLDERS}
+
 KEY_CHANGE_SCHEMA = StructType(
     [StructField("change_id", BIGINT)]
     + [StructField(column, TEXT) for column in ("change_kind", "table_name", "old_key", "new_key")]

@@ -7,16 +7,17 @@ A store takes one writer at a time; a writer that finds itself overtaken fails.
 """
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiffin.errors import ConcurrentWriteError, MissingTableError
-from tiffin.operators.rows import empty_frame
+from tiffin.operators.rows import empty_frame, union_all
 from tiffin.sources.buckets import Buckets
 from tiffin.sources.files import FileSystem, FreshFolder
 
@@ -52,6 +53,11 @@ class Snapshot(Mapping[str, DataFrame]):
         """The rows in those of the named parts that the table has."""
         return self._read(table, self.paths(table, parts))
 
+    def with_part_names(self, table: str) -> DataFrame:
+        """The rows of a table that has parts, each with the name of its ``part``."""
+        parts = self.listing[table]["parts"]
+        return union_all(self.read_parts(table, [part]).withColumn("part", F.lit(part)) for part in parts)
+
     def added_since(self, earlier: "Snapshot", table: str) -> DataFrame:
         """The rows that were appended to a table after an earlier snapshot."""
         known = set(earlier.paths(table))
@@ -107,12 +113,15 @@ class Draft(Snapshot):
 
     def merge_appended(self, table: str, at_least: int) -> None:
         """Rewrite a table's appended parts as one, if there are that many. No row is merged twice."""
-        parts = self.listing[table]["parts"]
-        appended = [part for part in parts if part.startswith(_APPENDED)]
+        appended = [part for part in self.listing[table]["parts"] if part.startswith(_APPENDED)]
         if len(appended) >= at_least:
             self.replace_part(table, f"merged-{appended[0]}", self.read_parts(table, appended).hint("rebalance"))
-            for part in appended:
-                del parts[part]
+            self.drop_parts(table, appended)
+
+    def drop_parts(self, table: str, parts: Iterable[str]) -> None:
+        """Take parts off a table's list, if they are on it. Their files stay."""
+        for part in parts:
+            self.listing[table]["parts"].pop(part, None)
 
     def replace_part(self, table: str, part: str, rows: DataFrame) -> DataFrame:
         """Make these rows the named part of a table. Returns them as written."""
@@ -177,12 +186,22 @@ class TableStore:
 
     def snapshot(self) -> Snapshot:
         """The tables as last published."""
-        version = self._latest_version()
+        version = self.latest_version()
         if version == 0:
             return Snapshot(self, 0, self._unversioned_listing(), {})
         content = json.loads(self.files.read_text(self._version_file(version)))
         return Snapshot(self, version, content["tables"], content["notes"])
 
+    def latest_version(self) -> int:
+        """The last published version, or 0. Versions have no gaps, so a few probes find it without a listing."""
+        version, step = 0, 1
+        while step:
+            if self.files.exists(self._version_file(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        return version
+
     @contextmanager
     def draft(self) -> Iterator[Draft]:
         """Collect changes and publish them all when the block ends, or none if it fails."""
@@ -210,16 +229,6 @@ class TableStore:
     def _version_file(self, version: int) -> str:
         return f"{self.location}/_versions/{version:010d}.json"
 
-    def _latest_version(self) -> int:
-        """Versions have no gaps, so a few probes find the last without listing them all."""
-        version, step = 0, 1
-        while step:
-            if self.files.exists(self._version_file(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        return version
-
 
 def publish_table(rows: DataFrame, location: str, table: str) -> DataFrame:
     """Write one table to a store, in place of an earlier one, and return it as written."""
