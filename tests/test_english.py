@@ -3,9 +3,41 @@
 import pytest
 
 from tests.compare import assert_same_rows, rows_of
+from tests.samples import write_folder
 from tiffin.analytics import english, questions, reports, views
 from tiffin.analytics.english import Request
 from tiffin.errors import UnclearQuestionError
+from tiffin.schema import CUSTOMERS, DELIVERIES, ITEMS, LOCATIONS, ORDERS, ROUTES
+
+SMALL_WAREHOUSE = {
+    LOCATIONS: [(1, "Alder"), (2, "Birch")],
+    ROUTES: [(1, "Loop", "Urban", True, True), (2, "Ramp", "Urban", True, True)],
+    CUSTOMERS: [(f"C{n}", None, None, city, None, None, False, None) for n, city in enumerate([1, 2, 2, 2])],
+    ORDERS: [(f"O{n}", f"C{n // 2}", 1, "2023-01-01", value, "Bike") for n, value in enumerate(["10", "20", "60"])],
+    ITEMS: [(1, "O0", "Soup"), (2, "O0", "Soup"), (3, "O2", "soup"), (4, "O1", "Rice")],
+    DELIVERIES: [
+        ("O0", None, None, "30", None, "Rainy", 1, None, None),
+        ("O1", None, None, "10", None, "Sunny", 1, None, None),
+        ("O2", None, None, "5", None, "RAINY", 2, None, None),
+    ],
+}
+
+
+@pytest.mark.parametrize(
+    "question, rows",
+    [
+        ("Which route has the shorter delay?", [("Ramp", 5.0), ("Loop", 20.0)]),
+        ("What is the average revenue per order?", [(30.0,)]),
+        ("What is the revenue per city?", [("Birch", 60.0), ("Alder", 30.0)]),
+        ("How many customers are there?", [(4,)]),
+        ("Which city has the fewest customers?", [("Alder", 1), ("Birch", 3)]),
+        ("What is the average delay in rainy weather?", [("RAINY", 17.5)]),
+        ("How many orders were there in bad weather?", []),
+        ("Show sales by dish and city", [("soup", "Birch", 60.0), ("Rice", "Alder", 20.0), ("Soup", "Alder", 20.0)]),
+    ],
+)
+def test_answers_worked_out_by_hand(spark, tmp_path, question, rows):
+    assert rows_of(english.ask(spark, write_folder(tmp_path, SMALL_WAREHOUSE), question).rows) == rows
 
 
 @pytest.mark.parametrize(
@@ -42,6 +74,10 @@ def test_a_question_without_a_dimension_has_one_row(spark, awkward):
         ("Which weather causes the worst delays?", "avg_delay_min DESC NULLS LAST, weather_condition"),
         ("Which 5 cities have the fewest orders?", "n_orders ASC NULLS LAST, city LIMIT 5"),
         ("Compare the delay across the 5 routes", "avg_delay_min DESC NULLS LAST, route_name"),
+        ("Show revenue and the lowest delay by city", "avg_delay_min ASC NULLS LAST, city"),
+        ("Does efficiency predict shorter delays across the 5 routes?", "avg_delay_min ASC NULLS LAST, route_name"),
+        ("Do members spend more per order on average?", "avg_order_value DESC NULLS LAST, loyalty_program"),
+        ("List the top 3 cities by sales", "total_revenue DESC NULLS LAST, city LIMIT 3"),
     ],
 )
 def test_the_wording_decides_order_and_length(question, ending):
@@ -55,7 +91,20 @@ def test_late_orders_are_counted_by_month(spark, awkward):
 
 @pytest.mark.parametrize(
     "question",
-    ["What was the revenue last Tuesday?", "Show the 2023 sales", "What is the longest delay?", "Which city?", ""],
+    [
+        "What was the revenue last Tuesday?",
+        "Show the 2023 sales",
+        "What is the longest delay?",
+        "Which city?",
+        "",
+        "Which city has the highest revenue and the lowest delay?",
+        "What is the average revenue by city?",
+        "What is the total delay?",
+        "What is the average number of orders per month?",
+        "How many orders per customer?",
+        "What is the number of restaurants by revenue?",
+        "How many customers are there by route?",
+    ],
 )
 def test_what_is_not_understood_is_refused(question):
     with pytest.raises(UnclearQuestionError):

@@ -1,6 +1,7 @@
 """A table of phrases that turns questions for measures by dimensions into SQL, without any service.
 
-A question with a word that is not listed here is refused, rather than answered as another one.
+Every word must belong to a phrase or be a filler that cannot change the answer. Any other question
+is refused, rather than answered as a different one.
 """
 
 import re
@@ -8,21 +9,30 @@ import re
 from tiffin.analytics.common import LATE_MINUTES
 from tiffin.errors import UnclearQuestionError
 from tiffin.functions.figures import Figure, Figures, mean, row_count, total, true_count
-from tiffin.schema import CUISINES, CUSTOMERS, DELIVERIES, FEEDBACK, ITEMS, LOCATIONS, ORDERS, ROUTES, TABLES, TEXT
+from tiffin.schema import CUISINES, CUSTOMERS, DELIVERIES, FEEDBACK, ITEMS, LABELS, LOCATIONS, ORDERS, ROUTES, TABLES
+
+
+def _mean(phrase: str, column: str, places: int = 2) -> tuple[str, Figure]:
+    return f"((average|mean) )?({phrase})( per order)?( on average)?", mean(column, places)
+
 
 # The phrases that name each measure, and each column to group by. Earlier ones are tried first.
 _MEASURES: dict[str, tuple[str, Figure]] = {
-    "n_late": ("(how many )?(late (orders|deliveries)|(orders|deliveries) (are|were) late)", true_count("is_late")),
-    "n_orders": ("(how many|number of|(?<=most)|(?<=fewest)) orders|ordered|popular", row_count()),
+    "n_late": (
+        "(how many |number of )?(late (orders|deliveries)|(orders|deliveries) (are|were) late)",
+        true_count("is_late"),
+    ),
+    "n_orders": ("(how many|number of|most|fewest|more|fewer) orders|ordered|popular", row_count()),
+    "n_customers": ("(how many|number of|most|fewest|more|fewer) customers", row_count()),
+    "avg_order_value": _mean("order values?|(revenue|sales) per order|spends?( more| less)? per order", "order_value"),
     "total_revenue": ("(total )?(revenue|sales)|total spend", total("order_value")),
-    "avg_order_value": ("order values?|spends?( per order)?", mean("order_value")),
-    "avg_delay_min": ("(delivery )?delays?|slowest|fastest", mean("delivery_delay")),
-    "avg_efficiency": ("(route )?efficiency( scores?)?", mean("route_efficiency", places=3)),
-    "avg_distance_km": ("(delivery )?distances?", mean("delivery_distance")),
-    "avg_satisfaction": ("(customer )?satisfaction", mean("customer_satisfaction")),
-    "avg_rating": ("(customer )?ratings?|rated", mean("customer_rating")),
-    "avg_freshness": ("(food )?freshness", mean("food_freshness")),
-    "avg_packaging": ("packaging( quality)?", mean("packaging_quality")),
+    "avg_delay_min": _mean("(delivery )?delays?|slowest|fastest|slower|faster", "delivery_delay"),
+    "avg_efficiency": _mean("(route )?efficiency( scores?)?", "route_efficiency", places=3),
+    "avg_distance_km": _mean("(delivery )?distances?", "delivery_distance"),
+    "avg_satisfaction": _mean("(customer )?satisfaction", "customer_satisfaction"),
+    "avg_rating": _mean("(customer )?ratings?|rated", "customer_rating"),
+    "avg_freshness": _mean("(food )?freshness", "food_freshness"),
+    "avg_packaging": _mean("packaging( quality)?", "packaging_quality"),
 }
 _DIMENSIONS = {
     "delivery_method": "(delivery )?methods?|vehicles?",
@@ -41,20 +51,25 @@ _DIMENSIONS = {
     "order_month": "months?|monthly",
 }
 
-_ASCENDING = {"lowest", "least", "fewest", "shortest", "smallest", "fastest"}
-_DIRECTIONS = {*_ASCENDING, "highest", "most", "longest", "largest", "slowest", "top", "best", "worst"}
+_ASCENDING = set("lowest lower least less fewest fewer shortest shorter smallest smaller fastest faster".split())
+_DESCENDING = set("highest higher most more longest longer largest larger slowest slower".split())
+_GOOD, _BAD = {"best", "better"}, {"worst", "worse"}
+_DIRECTIONS = _ASCENDING | _DESCENDING | _GOOD | _BAD
 _LOWER_IS_BETTER = {"n_late", "avg_delay_min", "avg_distance_km"}
 
 # A number of rows, as in "top 5", "which 5 cities" or "the 5 slowest routes".
 _ROW_COUNT = re.compile(r"\b(?:top|which|the) (\d{1,3})\b")
 
-# Words that add nothing to what is computed.
+# One value of a dimension, as in "in rainy weather".
+_ONLY = re.compile(r"(?<=\bin )(?!(?:each|which|what|the|all) )(\w+)(?= (weather|traffic)\b)")
+
+# Words that add nothing to what is computed. "Per" is one only before a dimension.
 _FILLERS = set(
-    """a across all an and are average between bring brings by cause causes compare do does each for
-    generate generates get gets give gives had has have higher how in is it its list longer lower me
-    mean more much number numbers of on order orders others our overall per predict predicts s
-    shorter show tell than the their there us was we were what which with""".split()
+    """a across all an and are between bring brings by cause causes compare do does each for generate
+    generates get gets give gives had has have how in is it its list me much numbers of our overall
+    predict predicts s show tell the their there top us was we were what which with""".split()
 )
+_PER_DIMENSION = re.compile(rf"\bper(?= ({'|'.join(_DIMENSIONS.values())})\b)")
 
 # The columns that are computed: the stored column that each needs, and its SQL.
 _COMPUTED = {
@@ -72,63 +87,94 @@ _JOINS = {
     LOCATIONS: (CUSTOMERS, "location_id"),
     CUISINES: (CUSTOMERS, "cuisine_id"),
 }
+_ONE_ROW_PER_ORDER = {ORDERS, DELIVERIES, FEEDBACK}
+_DISHES = f"(SELECT order_id, food_item, count(*) AS n_portions FROM {ITEMS} GROUP BY ALL)"
 
-_LABELS = {field.name for table in TABLES.values() for field in table.fields if field.data_type == TEXT}
+_Spans = dict[str, list[tuple[int, int]]]
 
 
 def question_to_sql(question: str) -> str:
-    """Translate a question that names measures and dimensions. The first measure ranks the rows."""
-    text = " ".join(re.findall(r"[^\W_]+", question.lower()))
-    directions, n_rows = _DIRECTIONS.intersection(text.split()), _ROW_COUNT.search(text)
-    measures, rest = _take_phrases(_ROW_COUNT.sub("", text), {name: entry[0] for name, entry in _MEASURES.items()})
-    dimensions, rest = _take_phrases(rest, _DIMENSIONS)
+    """Translate a question that names measures and dimensions, and at most one way to rank the rows."""
+    text = _PER_DIMENSION.sub("by", " ".join(re.findall(r"[^\W_]+", question.lower())))
+    measures, rest = _take_phrases(text, {name: entry[0] for name, entry in _MEASURES.items()})
+    dimensions, rest = _take_phrases(_ONLY.sub("", _ROW_COUNT.sub("", rest)), _DIMENSIONS)
     if unknown := [word for word in rest.split() if word not in _FILLERS | _DIRECTIONS]:
         raise UnclearQuestionError(f"cannot interpret {', '.join(unknown)} in {question!r}")
     if not measures:
         raise UnclearQuestionError(f"found no measure in {question!r}")
-    if directions and not dimensions:
+
+    rankings = {_ranking(word, measures) for word in re.finditer(r"\w+", text) if word[0] in _DIRECTIONS}
+    is_ranked, n_rows = bool(rankings) or "top" in text.split(), _ROW_COUNT.search(text)
+    if len(rankings) > 1:
+        raise UnclearQuestionError(f"cannot rank in several ways at once in {question!r}")
+    if is_ranked and len(dimensions) <= len(_ONLY.findall(text)):
         raise UnclearQuestionError(f"found nothing to rank in {question!r}")
 
-    is_ascending = directions & {*_ASCENDING, "best" if measures[0] in _LOWER_IS_BETTER else "worst"}
-    order = ", ".join([f"{measures[0]} {'ASC' if is_ascending else 'DESC'} NULLS LAST", *dimensions])
-    query = _grouped_query(Figures(**{name: _MEASURES[name][1] for name in measures}), dimensions)
-    return f"{query}\nORDER BY {order}" + (f" LIMIT {n_rows[1]}" if n_rows and directions else "")
+    only = [f"label_key({kind}_condition) = label_key('{value}')" for value, kind in _ONLY.findall(text)]
+    ranking = rankings.pop() if rankings else f"{next(iter(measures))} DESC"
+    order = [f"{ranking} NULLS LAST", *dimensions]
+    # "Across the 5 routes" names all of them, not the first five.
+    limit = f" LIMIT {n_rows[1]}" if n_rows and is_ranked and not text[: n_rows.start()].endswith("across ") else ""
+    return f"{_grouped_query(list(measures), list(dimensions), only)}\nORDER BY {', '.join(order)}{limit}"
 
 
-def _take_phrases(text: str, phrases: dict[str, str]) -> tuple[list[str], str]:
-    """The names whose phrase occurs, in the order of the text, and the text without those."""
-    starts = {}
+def _take_phrases(text: str, phrases: dict[str, str]) -> tuple[_Spans, str]:
+    """Where the phrase of each name occurs, in the order of the text, and the text with those blanked."""
+    spans = {}
     for name, phrase in phrases.items():
         pattern = re.compile(rf"\b(?:{phrase})\b")
-        if found := pattern.search(text):
-            starts[name] = found.start()
+        if found := [match.span() for match in pattern.finditer(text)]:
+            spans[name] = found
             text = pattern.sub(lambda match: " " * len(match[0]), text)
-    return sorted(starts, key=starts.get), text
+    return dict(sorted(spans.items(), key=lambda item: item[1])), text
+
 
+def _ranking(direction: re.Match, measures: _Spans) -> str:
+    """The sort key that a word asks for, on the measure that it is part of or precedes, or else on the last."""
+    mentions = sorted((end, name) for name, spans in measures.items() for _, end in spans)
+    name = next((name for end, name in mentions if end >= direction.end()), mentions[-1][1])
+    ascending = _ASCENDING | (_GOOD if name in _LOWER_IS_BETTER else _BAD)
+    return f"{name} {'ASC' if direction[0] in ascending else 'DESC'}"
 
-def _grouped_query(figures: Figures, dimensions: list[str]) -> str:
-    """Aggregate by spelling over only the tables needed, then merge the spellings of a label."""
+
+def _grouped_query(measures: list[str], dimensions: list[str], conditions: list[str]) -> str:
+    """Sum the orders up before they meet customers, routes or dishes, and merge the spellings of a label last."""
+    figures = Figures(**{name: _MEASURES[name][1] for name in measures})
     columns = figures.inputs | set(dimensions)
     computed = [f"{sql} AS {name}" for name, (_, sql) in _COMPUTED.items() if name in columns]
-    stored = {_COMPUTED[column][0] if column in _COMPUTED else column for column in columns}
-    known = " AND ".join(f"{column} IS NOT NULL" for column in dimensions) or "true"
-    partial = ", ".join([*dimensions, *figures.partial_sql()])
+    counted, others = _tables_for({_COMPUTED.get(column, [column])[0] for column in columns}, measures)
+
+    keys = [column for column in dimensions if not any(column in TABLES[table].columns for table in others)]
+    keys += [_JOINS[table][1] for table in others if _JOINS[table][0] in counted]
+    summed = [*dimensions, *figures.merge_sql(times="n_portions" if ITEMS in others else None)]
+    known = " AND ".join([*conditions, *(f"{column} IS NOT NULL" for column in dimensions)]) or "true"
     merged = ", ".join([*(f"min({column}) AS {column}" for column in dimensions), *figures.merge_sql()])
-    keys = ", ".join(f"label_key({column})" if column in _LABELS else column for column in dimensions)
+    labels = ", ".join(f"label_key({column})" if column in LABELS else column for column in dimensions)
     return (
-        f"WITH facts AS (SELECT {', '.join(['*', *computed])} FROM {_tables_for(stored)}),\n"
-        f"     by_spelling AS (SELECT {partial} FROM facts WHERE {known} GROUP BY ALL),\n"
-        f"     by_label AS (SELECT {merged} FROM by_spelling GROUP BY {keys or 'ALL'})\n"
+        f"WITH facts AS (SELECT {', '.join(['*', *computed])} FROM {_joined(*counted)}),\n"
+        f"     by_key AS (SELECT {', '.join([*keys, *figures.partial_sql()])} FROM facts GROUP BY ALL),\n"
+        f"     by_spelling AS (SELECT {', '.join(summed)} FROM {_joined('by_key', *others)}\n"
+        f"                     WHERE {known} GROUP BY ALL),\n"
+        f"     by_label AS (SELECT {merged} FROM by_spelling GROUP BY {labels or 'ALL'})\n"
         f"SELECT {', '.join([*dimensions, *figures.values()])} FROM by_label"
     )
 
 
-def _tables_for(columns: set[str]) -> str:
-    """The one table that has all the columns, or else the orders joined to those that do."""
+def _tables_for(columns: set[str], measures: list[str]) -> tuple[list[str], list[str]]:
+    """The tables whose rows are counted, and those that only describe them."""
     needed = {table for table in (ORDERS, *_JOINS) if columns & set(TABLES[table].columns)}
-    counts_orders = "*" in columns
-    if len(needed) == 1 and not counts_orders:
-        return needed.pop()
-    needed |= {before for table, (before, _) in _JOINS.items() if table in needed}
-    joins = [f"LEFT JOIN {table} USING ({key})" for table, (_, key) in _JOINS.items() if table in needed]
-    return " ".join([ORDERS, *joins])
+    if "n_customers" in measures:
+        if len(measures) > 1 or needed - {CUSTOMERS, LOCATIONS, CUISINES}:
+            raise UnclearQuestionError("customers are counted only on their own, and by their own traits")
+        counted = {CUSTOMERS}
+    else:
+        if len(needed) > 1 or "*" in columns:
+            needed |= {ORDERS, *(before for table, (before, _) in _JOINS.items() if table in needed)}
+        counted = needed & _ONE_ROW_PER_ORDER
+    in_order = (ORDERS, *_JOINS)
+    return sorted(counted, key=in_order.index), sorted(needed - counted, key=in_order.index)
+
+
+def _joined(first: str, *others: str) -> str:
+    joins = (f"LEFT JOIN {_DISHES if table == ITEMS else table} USING ({_JOINS[table][1]})" for table in others)
+    return " ".join([first, *joins])

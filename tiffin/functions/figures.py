@@ -95,9 +95,10 @@ class Figures:
         """The SQL that aggregates rows into parts."""
         return [f"{part.function}({part.column}) AS {part.name}" for part in self._parts]
 
-    def merge_sql(self) -> list[str]:
-        """The SQL that combines rows of parts."""
-        return [f"{part.merged_by}({part.name}) AS {part.name}" for part in self._parts]
+    def merge_sql(self, times: str | None = None) -> list[str]:
+        """The SQL that combines rows of parts, each counted once or as often as a column says."""
+        weights = {"sum": f" * {times}"} if times else {}
+        return [f"{p.merged_by}({p.name}{weights.get(p.merged_by, '')}) AS {p.name}" for p in self._parts]
 
     def partial(self, rows: DataFrame, *keys: Column | str) -> DataFrame:
         """Aggregate rows into one row of parts per key."""
