@@ -4,15 +4,16 @@ import pytest
 
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import AWKWARD, to_frame, to_table
+from tests.work import spark_work
 from tiffin.errors import IntegrityError
 from tiffin.plans import deleting, maintenance, rekeying
 from tiffin.plans.feed_quality import REJECTED_ROWS, quarantine_rejected_rows
 from tiffin.plans.key_audits import REPEATED_KEYS, audit_unchecked_append
 from tiffin.plans.validation import check_primary_keys
-from tiffin.schema import ORDERS, TABLES
+from tiffin.schema import CUSTOMERS, LOCATIONS, ORDERS, TABLES
 from tiffin.sources.feeds import read_key_changes, read_order_feed
 from tiffin.sources.store import TableStore
-from tiffin.sources.warehouse import open_tables, working_copy
+from tiffin.sources.warehouse import Warehouse, open_tables, working_copy
 
 
 @pytest.fixture
@@ -67,6 +68,35 @@ def test_new_keys_reach_every_child(spark, changes, location, as_if_large):
     assert_tables(spark, location, replaced=new_keys)
 
 
+@pytest.mark.parametrize(
+    "job", [deleting.delete_orders, deleting.delete_lookup_rows, deleting.delete_unused_parents, rekeying.change_keys]
+)
+def test_empty_and_repeated_requests_publish_nothing_and_untouched_parts_stay(spark, changes, location, job):
+    with Warehouse(spark, location).draft() as draft:
+        draft.append(CUSTOMERS, to_frame(spark, CUSTOMERS, [("APART", None, None, None, None, None, False, None)]))
+        draft.append(ORDERS, to_frame(spark, ORDERS, [("APART", "APART", 77, "2023-01-01", "1", "Bike")]))
+    job(changes.limit(0), location)
+    assert open_tables(spark, location).version == draft.version
+
+    verdicts = job(changes, location)
+    if job is rekeying.change_keys:
+        # A refused request may succeed later, once its new key has become free.
+        changes = verdicts.where("status = 'applied'").selectExpr("*", "'rekey' AS change_kind")
+    job(changes, location)
+    assert open_tables(spark, location).version == draft.version + 1
+    assert all(draft.paths(table)[-1] in open_tables(spark, location).paths(table) for table in (CUSTOMERS, ORDERS))
+
+
+def test_changing_a_city_id_reads_no_order(spark, generated, as_if_large):
+    location = working_copy(spark, generated)
+    before = open_tables(spark, location)
+    request = (1, "rekey", LOCATIONS, str(before[LOCATIONS].first().location_id), "999999")
+    with spark_work(spark) as work:
+        verdicts = rekeying.change_keys(to_frame(spark, "key_changes", [request]), location)
+    assert verdicts.first().status == "applied"
+    assert max(stage.rows_read for stage in work.stages) < before[ORDERS].count() / 2
+
+
 def test_repairing_items_twice_removes_nothing_more(spark, location):
     maintenance.repair_repeated_items(spark, location)
     assert maintenance.repair_repeated_items(spark, location).where("n_removed > 0").isEmpty()

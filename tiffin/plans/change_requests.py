@@ -4,7 +4,7 @@ Requests are rows of ``change_kind``, ``table_name``, ``old_key`` and ``new_key`
 exactly as written, and an integer key is its plain decimal text. Repeated requests count once.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from tiffin.operators.broadcasting import is_small
 from tiffin.operators.rows import count_per_key, union_all
 from tiffin.operators.skew import hot_keys, salted_join
 from tiffin.schema import TABLES, TEXT, foreign_keys_to
+from tiffin.sources.scratch import Scratch
+from tiffin.sources.store import Draft
 from tiffin.sources.warehouse import Tables
 
 
@@ -44,25 +46,47 @@ def old_keys(requests: DataFrame, table: str, *more: str) -> DataFrame:
     return mine.selectExpr(f"{as_key('old_key', table)} AS {key.name}", *more)
 
 
-def key_usage(tables: Tables, parents: Sequence[str], requests: DataFrame, *keys: str) -> DataFrame:
+def key_usage(tables: Tables, requests: DataFrame, scratch: Scratch, *keys: str) -> DataFrame:
     """One row per ``table_name`` and ``key`` (as text) that the requests name in a ``keys`` column.
 
     ``n_held`` rows of that table have the key, ``n_references`` child rows refer to it, and
-    ``n_<column>`` requests name it in that column. All tables share one shuffle.
+    ``n_<column>`` requests name it in that column. Tables without requests aren't read. The others
+    share one shuffle, which only the requested keys reach as long as these can be broadcast.
     """
+    requested = {f"n_{column}": requests.selectExpr("table_name", f"{column} AS key") for column in keys}
+    names, named = list(TABLES), union_all(requested.values())
+    numbered = named.select("key", F.array_position(F.lit(names), named.table_name).alias("number"))
+    wanted = {names[number - 1]: rows for number, rows in scratch.keep_apart(numbered, "number").items()}
 
     def keys_of(parent: str, table: str) -> DataFrame:
-        return tables[table].selectExpr(f"'{parent}' AS table_name", f"string({TABLES[parent].key.name}) AS key")
+        rows = tables[table].selectExpr(f"'{parent}' AS table_name", f"string({TABLES[parent].key.name}) AS key")
+        return roughly_among(rows, wanted[parent])
 
-    links = [link for parent in parents for link in foreign_keys_to(parent)]
-    requested = {f"n_{column}": requests.selectExpr("table_name", f"{column} AS key") for column in keys}
-    mentions = {
-        "n_held": union_all(keys_of(parent, parent) for parent in parents),
-        "n_references": union_all(keys_of(link.parent, link.child) for link in links),
-    }
+    held = [keys_of(parent, parent) for parent in wanted]
+    references = [keys_of(parent, link.child) for parent in wanted for link in foreign_keys_to(parent)]
+    mentions = {"n_held": union_all([named.limit(0), *held]), "n_references": union_all([named.limit(0), *references])}
     return count_per_key(mentions | requested, "table_name", "key").where(f"{' + '.join(requested)} > 0")
 
 
+def roughly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the keys if these can be broadcast, and otherwise all rows."""
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if is_small(keys) else rows
+
+
+def rewrite_hit_parts(
+    draft: Draft, table: str, keys: Mapping[str, DataFrame], change: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Apply a change to just the parts of a table in which some column has one of its listed keys."""
+    if not draft.paths(table):
+        return
+    rows = draft.with_part_names(table)
+    hits = (join_keys(rows, table, draft.base, listed, column, "left_semi") for column, listed in keys.items())
+    parts = [part for (part,) in union_all(hit.select("part") for hit in hits).distinct().collect()]
+    if parts:
+        draft.append(table, change(draft.read_parts(table, parts)))
+        draft.drop_parts(table, parts)
+
+
 def join_keys(rows: DataFrame, table: str, stored: Tables, keys: DataFrame, column: str, how: str) -> DataFrame:
     """Join a table's rows to unique keys. Only a column other than its primary key can be hot."""
     primary_key = TABLES[table].key.name

@@ -1,15 +1,18 @@
 """Deleting rows on request, with the consequences that the foreign keys declare.
 
-Each job publishes all the tables that it changes together.
+Each job rewrites only the parts of tables that hold an affected row, and publishes them together.
+If there is none, it publishes nothing.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.broadcasting import broadcast_if_small
 from tiffin.operators.concurrency import for_each
 from tiffin.operators.rows import count_per_key, union_all
-from tiffin.plans.change_requests import join_keys, key_usage, old_keys, select_requests
+from tiffin.plans.change_requests import join_keys, key_usage, old_keys, rewrite_hit_parts, select_requests
 from tiffin.schema import (
     DELIVERIES,
     FEEDBACK,
@@ -23,6 +26,7 @@ from tiffin.schema import (
     lookups_of,
 )
 from tiffin.sources.scratch import Scratch
+from tiffin.sources.store import Draft
 from tiffin.sources.warehouse import Tables, Warehouse
 
 
@@ -34,12 +38,8 @@ def delete_orders(changes: DataFrame, location: str) -> None:
     spark = changes.sparkSession
     with Scratch(spark) as scratch, Warehouse(spark, location).draft() as draft:
         doomed = scratch.keep(_rows_to_delete(changes, draft, ORDERS).select("order_id"))
-
-        def rewrite(table: str) -> None:
-            kept = join_keys(draft[table], table, draft.base, doomed, "order_id", "left_anti")
-            draft.replace(table, kept.select(*TABLES[table].columns))
-
-        for_each(spark, rewrite, [ORDERS, *(link.child for link in _links(OnDelete.CASCADE))])
+        tables = [ORDERS, *(link.child for link in _links(OnDelete.CASCADE))]
+        for_each(spark, lambda table: _remove_rows(draft, table, doomed), tables)
 
 
 def delete_lookup_rows(changes: DataFrame, location: str) -> DataFrame:
@@ -53,12 +53,11 @@ def delete_lookup_rows(changes: DataFrame, location: str) -> DataFrame:
         doomed = Scratch(spark).keep_all({table: _rows_to_delete(changes, before, table) for table in LOOKUPS})
 
         def rewrite(table: str) -> None:
-            rows = before[table]
             if table in LOOKUPS:
-                rows = rows.join(doomed[table], LOOKUPS[table].id_column, "left_anti")
-            for lookup in lookups_of(table):
-                rows = _set_null(rows, lookup.id_column, doomed[lookup.table])
-            draft.replace(table, rows.select(*TABLES[table].columns))
+                _remove_rows(draft, table, doomed[table].select(LOOKUPS[table].id_column))
+            else:
+                ids = {lookup.id_column: doomed[lookup.table] for lookup in lookups_of(table)}
+                rewrite_hit_parts(draft, table, ids, lambda rows: _set_null(rows, ids))
 
         for_each(spark, rewrite, {*LOOKUPS, *(link.child for link in links)})
 
@@ -87,18 +86,14 @@ def delete_unused_parents(changes: DataFrame, location: str) -> DataFrame:
     status = (
         F.when(F.col("n_held") == 0, "unknown").when(F.col("n_references") > 0, "blocked").otherwise("deleted")
     )
-    with Warehouse(spark, location).draft() as draft:
+    with Scratch(spark) as scratch, Warehouse(spark, location).draft() as draft:
         verdicts = Scratch(spark).keep(
-            key_usage(draft.base, parents, requests, "old_key")
+            key_usage(draft.base, requests, scratch, "old_key")
             .withColumn("status", status)
             .selectExpr("table_name", "key AS old_key", "status", "n_references AS n_orders")
         )
-
-        def rewrite(table: str) -> None:
-            doomed = old_keys(verdicts.where("status = 'deleted'"), table)
-            draft.replace(table, draft[table].join(doomed, TABLES[table].key.name, "left_anti"))
-
-        for_each(spark, rewrite, parents)
+        deleted = verdicts.where("status = 'deleted'")
+        for_each(spark, lambda table: _remove_rows(draft, table, old_keys(deleted, table)), parents)
     return verdicts
 
 
@@ -117,6 +112,17 @@ def _rows_to_delete(changes: DataFrame, tables: Tables, table: str) -> DataFrame
     return tables[table].join(keys, TABLES[table].key.name, "left_semi")
 
 
-def _set_null(rows: DataFrame, column: str, deleted: DataFrame) -> DataFrame:
-    marked = rows.join(broadcast_if_small(deleted.selectExpr(column, "true AS is_deleted")), column, "left")
-    return marked.withColumn(column, F.when(F.isnull("is_deleted"), F.col(column))).drop("is_deleted")
+def _remove_rows(draft: Draft, table: str, keys: DataFrame) -> None:
+    (column,) = keys.columns
+
+    def without_keys(rows: DataFrame) -> DataFrame:
+        return join_keys(rows, table, draft.base, keys, column, "left_anti")
+
+    rewrite_hit_parts(draft, table, {column: keys}, without_keys)
+
+
+def _set_null(rows: DataFrame, deleted: Mapping[str, DataFrame]) -> DataFrame:
+    for column, ids in deleted.items():
+        marked = rows.join(broadcast_if_small(ids.selectExpr(column, "true AS is_deleted")), column, "left")
+        rows = marked.withColumn(column, F.when(F.isnull("is_deleted"), F.col(column))).drop("is_deleted")
+    return rows

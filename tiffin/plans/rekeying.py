@@ -5,9 +5,18 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.concurrency import for_each, together
 from tiffin.operators.skew import hot_keys, salted_join
-from tiffin.plans.change_requests import as_key, fits_key, join_keys, key_usage, old_keys, select_requests
+from tiffin.plans.change_requests import (
+    as_key,
+    fits_key,
+    join_keys,
+    key_usage,
+    old_keys,
+    rewrite_hit_parts,
+    roughly_among,
+    select_requests,
+)
 from tiffin.plans.validation import check_primary_keys
-from tiffin.schema import FOREIGN_KEYS, TABLES, foreign_keys_of
+from tiffin.schema import FOREIGN_KEYS, KEY_HOLDERS, TABLES
 from tiffin.sources.scratch import Scratch
 from tiffin.sources.store import Draft
 from tiffin.sources.warehouse import Tables, Warehouse
@@ -21,15 +30,23 @@ def change_keys(changes: DataFrame, location: str) -> DataFrame:
     Returns each request with the number of child rows changed and its ``status``, the first that
     fits of: ``unknown`` (no such key), ``invalid`` (the new key doesn't fit the column), ``taken``
     (the table holds it), ``conflict`` (another request has the same old or new key, or child rows
-    already use the new one) and ``applied``.
+    already use the new one) and ``applied``. Only the parts of tables that hold an old key are rewritten.
     """
     spark = changes.sparkSession
     with Scratch(spark) as scratch, Warehouse(spark, location).draft() as draft:
         verdicts = Scratch(spark).keep(_judge(changes, draft.base, scratch))
         new_keys = _new_keys(verdicts.where("status = 'applied'"), scratch)
         affected = {*new_keys, *(link.child for link in FOREIGN_KEYS if link.parent in new_keys)}
-        written = for_each(spark, lambda table: _rewrite(draft, table, new_keys), affected)
-        check_primary_keys(spark, written)
+        by_column = {TABLES[table].key.name: keys for table, keys in new_keys.items()}
+        for_each(spark, lambda table: _rewrite(draft, table, by_column), affected)
+        check_primary_keys(
+            spark,
+            {
+                table: roughly_among(draft[table], keys.selectExpr(f"new_key AS {column}"))
+                for column, keys in by_column.items()
+                for table in KEY_HOLDERS[column]
+            },
+        )
     return verdicts
 
 
@@ -37,7 +54,7 @@ def _judge(changes: DataFrame, tables: Tables, scratch: Scratch) -> DataFrame:
     requests = select_requests(changes, "rekey", _PARENTS, "old_key", "new_key")
     usage, hot_old_keys, hot_new_keys = together(
         changes.sparkSession,
-        lambda: scratch.keep(key_usage(tables, _PARENTS, requests, "old_key", "new_key")),
+        lambda: scratch.keep(key_usage(tables, requests, scratch, "old_key", "new_key")),
         lambda: hot_keys(changes, "old_key"),
         lambda: hot_keys(changes, "new_key"),
     )
@@ -66,12 +83,14 @@ def _new_keys(applied: DataFrame, scratch: Scratch) -> dict[str, DataFrame]:
     )
 
 
-def _rewrite(draft: Draft, table: str, new_keys: Tables) -> DataFrame:
-    """Write a table with the new values of its own key and of its parents' keys."""
-    rows = draft[table]
-    for owner in (table, *(link.parent for link in foreign_keys_of(table))):
-        if owner in new_keys:
-            column = TABLES[owner].key.name
-            rows = join_keys(rows, table, draft.base, new_keys[owner], column, "left")
+def _rewrite(draft: Draft, table: str, by_column: dict[str, DataFrame]) -> None:
+    """Give a table the new values of its own key and of its parents' keys."""
+    changing = {column: keys for column, keys in by_column.items() if column in TABLES[table].columns}
+
+    def change(rows: DataFrame) -> DataFrame:
+        for column, keys in changing.items():
+            rows = join_keys(rows, table, draft.base, keys, column, "left")
             rows = rows.withColumn(column, F.coalesce("new_key", column)).drop("new_key")
-    return draft.replace(table, rows.select(*TABLES[table].columns))
+        return rows
+
+    rewrite_hit_parts(draft, table, changing, change)
