@@ -1,12 +1,15 @@
 """What loads write, and that they publish all of it or nothing."""
 
+from datetime import datetime
+
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.samples import AWKWARD, feed_row, to_frame
+from tests.work import spark_work
 from tiffin.errors import FeedLayoutError, IntegrityError, MissingTableError
 from tiffin.plans import duckdb_sql, loading, rehearsals
-from tiffin.plans.cleaning import valid_rows
+from tiffin.plans.cleaning import clean_rows, valid_rows
 from tiffin.plans.inserting import append_rows, insert_if_absent
 from tiffin.plans.key_audits import audit_foreign_keys
 from tiffin.plans.normalizing import Normalizer
@@ -164,3 +167,34 @@ def test_a_reset_leaves_exactly_nine_empty_tables(spark, awkward, tmp_path):
         loading.create_tables(spark, location)
         assert list(open_tables(spark, location)) == list(TABLES)
         assert_same_rows(loading.describe_tables(spark, location), catalog)
+
+
+def test_a_load_scans_its_feed_once(spark, tmp_path):
+    rows = to_frame(spark, "order_feed", [feed_row(n, f"O{n % 3}" if n % 10 else None) for n in range(5_000)])
+    rows.write.parquet(str(tmp_path / "feed"))
+    with spark_work(spark) as work:
+        report = loading.load_feed(spark.read.parquet(str(tmp_path / "feed")), str(tmp_path / "warehouse"))
+    assert (report.n_in, report.n_missing_key, report.n_duplicate) == (5_000, 500, 4_497)
+    assert 5_000 <= work.rows_read < 6_000
+
+
+def test_a_small_merge_reports_its_rows_and_never_gathers_the_stored_items(spark, generated):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    feed, location = read_order_feed(session, generated).where("src_pos % 15 = 0"), working_copy(session, generated)
+    with spark_work(session) as work:
+        merged = loading.merge_tables(feed, location, ITEMS)[ITEMS]
+    assert merged.n_offered == clean_rows(feed).count()
+    assert all(stage.rows_fetched <= merged.n_offered for stage in work.stages if stage.n_tasks == 1)
+
+
+def test_further_time_formats_are_read_on_request(spark, tmp_path):
+    times = [" 03/10/2024 02:30 ", "2024-01-02 10:00:59.987", "2024-01-03", "31/12/2024 10:00", None]
+    feed = to_frame(spark, "order_feed", [feed_row(n, f"O{n}", order_time=time) for n, time in enumerate(times)])
+    loading.load_feed(feed, str(tmp_path), time_formats=["MM/dd/yyyy HH:mm", "yyyy-MM-dd' 'HH:mm:ss.SSS"])
+    assert sorted(rows_of(open_tables(spark, str(tmp_path))[ORDERS].select("order_time"))) == [
+        (datetime(2024, 1, 2, 10, 0, 59),),
+        (datetime(2024, 1, 3),),
+        (datetime(2024, 3, 10, 2, 30),),
+    ]

@@ -104,12 +104,14 @@ def copy(spark: SparkSession, args: Arguments) -> None:
 
 def load_csv(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load a folder of CSV exports."""
-    return loading.load_csv_folder(spark, args.folder, args.warehouse, multi_line=args.multi_line).to_frame(spark)
+    options = {"multi_line": args.multi_line, "time_formats": args.time_format}
+    return loading.load_csv_folder(spark, args.folder, args.warehouse, **options).to_frame(spark)
 
 
 def load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load a raw feed that is stored as Parquet."""
-    return loading.load_feed(spark.read.parquet(args.feed), args.warehouse).to_frame(spark)
+    feed = spark.read.parquet(args.feed)
+    return loading.load_feed(feed, args.warehouse, time_formats=args.time_format).to_frame(spark)
 
 
 def load_batches(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -218,6 +220,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     changing = argparse.ArgumentParser(add_help=False)
     changing.add_argument("--dry-run", action="store_true", help="work on a throwaway copy of the warehouse")
+    parsing = argparse.ArgumentParser(add_help=False)
+    parsing.add_argument("--time-format", action="append", default=[], help="a further Spark pattern for times")
     streaming = argparse.ArgumentParser(add_help=False)
     streaming.add_argument("--every", metavar="INTERVAL", help="keep running; without it, stop when caught up")
 
@@ -231,9 +235,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(create, "warehouse", options=[changing])
     add(copy, "warehouse", "target")
-    from_csv = add(load_csv, "warehouse", "folder", options=[changing])
+    from_csv = add(load_csv, "warehouse", "folder", options=[changing, parsing])
     from_csv.add_argument("--multi-line", action="store_true", help="quoted fields may hold line breaks")
-    add(load, "warehouse", "feed", options=[changing])
+    add(load, "warehouse", "feed", options=[changing, parsing])
     add(load_batches, "warehouse", "feed", options=[changing])
     add(restore_csv, "archive", "folder")
     add(check_feed, "warehouse", "feed").add_argument("check", choices=_FEED_CHECKS)

@@ -1,17 +1,20 @@
 """What the text of a feed field means, as Spark SQL expressions.
 
 A field is *missing* if it is null, blank or a missing-value token, and *unreadable* if it is no
-number or time although it should be. Surrounding white space never counts.
+number or time although it should be. Surrounding white space never counts, except that a token must
+stand alone: " NA " is the text NA.
 
 Each function takes the name of a feed column and returns SQL that applies that column's rules. The
 SQL reads the column itself, or the expression ``text`` where the field has another name. It is text
 rather than a ``Column`` so that a projection of all 31 fields reaches the JVM in one call.
 """
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql.types import DecimalType, NumericType
 
+from tiffin.operators.rows import sql_literal
 from tiffin.schema import FEED_FIELDS, FLAG, INT, TEXT, TIME
 
 # The missing-value tokens that spreadsheet and data-frame exports write. They match exactly.
@@ -108,6 +111,14 @@ def read_value(column: str, text: str | None = None) -> str:
     return _read_number(column, text)
 
 
+def in_iso_form(column: str, formats: Sequence[str]) -> str:
+    """A time field as readable text if one of the Spark patterns reads it, and otherwise as it is."""
+    # Read as UTC, no time falls into a gap of the session's zone.
+    tries = (f"try_to_timestamp({trimmed(column)} || ' Z', {sql_literal(f'{pattern} X')})" for pattern in formats)
+    time = f"TIMESTAMP_NTZ '1970-01-01' + unix_micros(coalesce({', '.join(tries)})) * INTERVAL '0.000001' SECOND"
+    return f"IF({is_parsed(column)}, {column}, coalesce(left(string({time}), 19), {column}))"
+
+
 def nearest_double(column: str) -> str:
     """A number as it was sent, neither clamped nor fitted; null where missing or unreadable."""
     return f"IF({is_parsed(column)}, {_cast_padded(column, 'DOUBLE')}, NULL)"

@@ -24,11 +24,12 @@ def number_rows(
 
     The rows are sorted into ranges and written down with their place in their range, which fixes
     the ranges whatever is recomputed later. Each range is then shifted by the size of those before
-    it. ``at_most`` is a known bound on the number of rows; a small one saves these steps.
+    it. ``at_most`` is a known bound on the number of rows; a small one saves these steps. The rows
+    are still computed in parallel, and only then shuffled to one task.
     """
     if at_most is not None and at_most <= _SINGLE_TASK_ROWS:
         place = F.row_number().over(Window.orderBy(*order))
-        return rows.coalesce(1).withColumn(name, place.cast("bigint") + after)
+        return rows.withColumn(name, place.cast("bigint") + after)
 
     ranged = scratch.keep(
         rows.repartitionByRange(*order)

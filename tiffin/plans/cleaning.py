@@ -7,10 +7,11 @@ of each order, with read values and defaults for the required columns.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiffin.functions import fields
 from tiffin.operators.rows import keep_first
-from tiffin.schema import FEED_COLUMNS
+from tiffin.schema import FEED_COLUMNS, FEED_FIELDS, TIME
 from tiffin.sources.feeds import read_order_feed
 
 # The fields without which a row cannot be stored.
@@ -34,6 +35,15 @@ def value_or_default(column: str, text: str | None = None) -> str:
     return f"coalesce({value}, {DEFAULTS[column]})" if column in DEFAULTS else value
 
 
+def with_iso_times(feed: DataFrame, formats: Sequence[str]) -> DataFrame:
+    """Rewrite unreadable times in ISO form if one of the Spark patterns, such as ``MM/dd/yyyy HH:mm``, reads them.
+
+    The first pattern that fits counts. Fractions of a second are dropped.
+    """
+    times = [column for column in FEED_COLUMNS if FEED_FIELDS[column].data_type == TIME] if formats else []
+    return feed.withColumns({column: F.expr(fields.in_iso_form(column, formats)) for column in times})
+
+
 def read_fields(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace the named raw fields by their typed values, or by the column's default."""
     values = [f"{value_or_default(name)} AS {name}" if name in columns else name for name in feed.columns]

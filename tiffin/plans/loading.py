@@ -5,16 +5,17 @@ tables at once. A load that fails shows nothing, and repeating a load adds nothi
 """
 
 import logging
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.operators.concurrency import for_each, together
 from tiffin.operators.rows import count_rows, empty_frame, is_among, literal_frame
-from tiffin.plans.cleaning import IS_VALID, clean_rows
-from tiffin.plans.normalizing import Normalizer, feed_columns_for, measure_targets
+from tiffin.plans.cleaning import IS_VALID, clean_rows, with_iso_times
+from tiffin.plans.normalizing import Normalizer, Targets, feed_columns_for, measure_targets
 from tiffin.plans.validation import check_added_rows
 from tiffin.schema import ITEMS, TABLES, foreign_keys_of, lookups_of
 from tiffin.sources.csv_files import read_multi_line_csv, scan_csv_folder
@@ -26,6 +27,12 @@ from tiffin.sources.warehouse import Source, Tables, Warehouse, open_tables, req
 LOAD_LOG = "load_log"
 _LOAD_LOG_COLUMNS = "batch_no int, table_name string, n_inserted bigint, n_after bigint"
 
+# A backlog is cleaned and written down this many batches at a time.
+_BATCHES_PER_PASS = 100
+
+# The note in which a load leaves the sizes of the tables for the next one.
+_SIZES = "table sizes"
+
 log = logging.getLogger(__name__)
 
 Progress = Callable[[str], None]
@@ -35,7 +42,8 @@ Progress = Callable[[str], None]
 class LoadReport:
     """What a load did with the feed's rows, and the row counts of each table.
 
-    ``n_malformed`` counts CSV lines that never became feed rows.
+    ``n_malformed`` counts CSV lines that never became feed rows. The feed's rows are counted as they
+    pass, so those of a task that had to be run again count again; the counts per table are always exact.
     """
 
     n_in: int
@@ -60,6 +68,14 @@ class LoadReport:
         )
 
 
+@dataclass(frozen=True)
+class MergedTable:
+    """A table after a merge, with ``is_new`` true on the added rows, and the number of keys offered to it."""
+
+    rows: DataFrame
+    n_offered: int
+
+
 def create_tables(spark: SparkSession, location: str) -> None:
     """Reset the warehouse at a location: afterwards it has the nine tables, empty, and no other."""
     with Warehouse(spark, location).draft() as draft:
@@ -97,10 +113,25 @@ def describe_tables(spark: SparkSession, source: Source) -> DataFrame:
     return catalog.join(count_rows(frames), "table_name")
 
 
-def stage_batch(clean: DataFrame, stored: Tables, scratch: Scratch, shortlist: bool = True) -> Normalizer:
+def load_targets(draft: Draft) -> Targets:
+    """The nine tables with their sizes, which are measured only if the last version didn't note them."""
+    tables, noted = ensure_tables(draft), draft.notes.get(_SIZES)
+    if noted and noted["version"] == draft.base.version:
+        return Targets(tables, noted["n_rows"], noted["last_item_id"])
+    return measure_targets(tables)
+
+
+def note_sizes(draft: Draft, targets: Targets, inserted: dict[str, int]) -> None:
+    """Publish the sizes that the tables have after a batch along with it."""
+    n_rows = {table: targets.n_rows[table] + inserted[table] for table in TABLES}
+    last_item_id = targets.last_item_id + inserted[ITEMS]
+    draft.notes[_SIZES] = {"version": draft.version, "n_rows": n_rows, "last_item_id": last_item_id}
+
+
+def stage_batch(clean: DataFrame, measure: Callable[[], Targets], scratch: Scratch) -> Normalizer:
     """Write clean rows down while the stored tables are measured, and match the two."""
-    written, targets = together(clean.sparkSession, lambda: scratch.keep(clean), lambda: measure_targets(stored))
-    return Normalizer(written, targets, scratch, shortlist)
+    written, targets = together(clean.sparkSession, lambda: scratch.keep(clean), measure)
+    return Normalizer(written, targets, scratch)
 
 
 def write_new_rows(batch: Normalizer, draft: Draft, on_written: Progress | None = None) -> dict[str, DataFrame]:
@@ -134,24 +165,28 @@ def insert_batch(batch: Normalizer, draft: Draft, on_written: Progress | None =
     for table in added:
         if not inserted[table]:
             draft.revert(table)
+    if any(inserted.values()):
+        note_sizes(draft, batch.targets, inserted)
     return inserted
 
 
-def load_feed(feed: DataFrame, location: str, on_written: Progress | None = None) -> LoadReport:
+def load_feed(
+    feed: DataFrame, location: str, on_written: Progress | None = None, time_formats: Sequence[str] = ()
+) -> LoadReport:
     """Clean a raw feed and merge it into the warehouse at a location, creating that if need be.
 
     ``on_written`` hears the name of each table as it is written; if it raises, the load stops.
+    ``time_formats`` are Spark patterns to try on times that aren't in ISO form.
     """
     require_feed_columns(feed)
-    spark = feed.sparkSession
+    spark, seen = feed.sparkSession, Observation()
+    counts = F.expr("count(*) AS n_in"), F.expr(f"count_if({IS_VALID}) AS n_valid")
     with Scratch(spark) as scratch, Warehouse(spark, location).draft() as draft:
-        stored = ensure_tables(draft)
-        batch, (n_in, n_valid) = together(
-            spark,
-            lambda: stage_batch(clean_rows(feed), stored, scratch),
-            lambda: feed.selectExpr("count(*)", f"count_if({IS_VALID})").first(),
-        )
+        clean = clean_rows(with_iso_times(feed, time_formats).observe(seen, *counts))
+        batch = stage_batch(clean, lambda: load_targets(draft), scratch)
         inserted = insert_batch(batch, draft, on_written)
+    # Spark drops a stage that gave no rows from its plan, and what was observed there with it.
+    n_in, n_valid = (seen.get["n_in"], seen.get["n_valid"]) if batch.size else (feed.count(), 0)
     offered = {table: batch.count_offered(table, inserted[table]) for table in TABLES}
     report = LoadReport(n_in, n_in - n_valid, n_valid - batch.size, batch.targets.n_rows, offered, inserted)
     log.info("of %d rows, %d lack a key and %d repeat an order", n_in, report.n_missing_key, report.n_duplicate)
@@ -160,7 +195,12 @@ def load_feed(feed: DataFrame, location: str, on_written: Progress | None = None
 
 
 def load_csv_folder(
-    spark: SparkSession, folder: str, location: str, quarantine: str | None = None, multi_line: bool = False
+    spark: SparkSession,
+    folder: str,
+    location: str,
+    quarantine: str | None = None,
+    multi_line: bool = False,
+    time_formats: Sequence[str] = (),
 ) -> LoadReport:
     """Load all CSV files of a folder as one feed. Fails before any write if there is none.
 
@@ -171,11 +211,11 @@ def load_csv_folder(
     quarantine = quarantine or f"{location}/quarantine"
     with Scratch(spark) as scratch:
         if multi_line:
-            return load_feed(read_multi_line_csv(spark, folder, scratch), location)
+            return load_feed(read_multi_line_csv(spark, folder, scratch), location, time_formats=time_formats)
         scan = scan_csv_folder(spark, folder, scratch)
         n_malformed = scan.set_malformed_aside(quarantine).count()
         log.info("set %d malformed lines aside in %s", n_malformed, quarantine)
-        return replace(load_feed(scan.feed, location), n_malformed=n_malformed)
+        return replace(load_feed(scan.feed, location, time_formats=time_formats), n_malformed=n_malformed)
 
 
 def load_batches(feed: DataFrame, location: str, max_batches: int | None = None) -> DataFrame:
@@ -186,17 +226,13 @@ def load_batches(feed: DataFrame, location: str, max_batches: int | None = None)
     """
     require_feed_columns(feed, "batch_no")
     spark, warehouse = feed.sparkSession, Warehouse(feed.sparkSession, location)
-    unfinished = feed.select("batch_no").subtract(load_log(spark, location).select("batch_no"))
-    pending = sorted(row.batch_no for row in unfinished.collect())[:max_batches]
-    if not pending:
-        return load_log(spark, location)
-
-    with Scratch(spark) as scratch:
-        backlog = clean_rows(feed.where(is_among("batch_no", pending)), within=["batch_no"])
-        batches = scratch.keep_apart(backlog, "batch_no")
-        no_rows = empty_frame(spark, backlog.drop("batch_no").schema)
-        for number in pending:
-            _load_and_log(batches.get(number, no_rows), number, warehouse, scratch)
+    n_left = math.inf if max_batches is None else max_batches
+    while n_left:
+        unfinished = feed.select("batch_no").subtract(load_log(spark, location).select("batch_no"))
+        pending = [number for (number,) in unfinished.orderBy("batch_no").take(min(n_left, _BATCHES_PER_PASS))]
+        if pending:
+            _load_pending(feed, pending, warehouse)
+        n_left = n_left - len(pending) if len(pending) == _BATCHES_PER_PASS else 0
     return load_log(spark, location)
 
 
@@ -206,30 +242,43 @@ def load_log(spark: SparkSession, location: str) -> DataFrame:
     return tables[LOAD_LOG] if LOAD_LOG in tables else literal_frame(spark, [], _LOAD_LOG_COLUMNS)
 
 
-def merge_tables(feed: DataFrame, location: str, *tables: str) -> dict[str, DataFrame]:
+def merge_tables(feed: DataFrame, location: str, *tables: str) -> dict[str, MergedTable]:
     """Merge a feed into some tables and their lookups, for instance to refill these alone.
 
-    Their other parents are neither loaded nor checked. Returns the merged tables, with ``is_new``
-    true on the rows that this call added.
+    Their other parents are neither loaded nor checked.
     """
     spark = feed.sparkSession
     names = [*(lookup.table for table in tables for lookup in lookups_of(table)), *tables]
     with Scratch(spark) as scratch, Warehouse(spark, location).draft() as draft:
         stored = {name: draft[name] for name in names}
-        batch = stage_batch(clean_rows(feed, feed_columns_for(names)), stored, scratch, shortlist=False)
-        write_new_rows(batch, draft)
-    log.info("offered %d clean rows to %s", batch.size, ", ".join(tables))
+        batch = stage_batch(clean_rows(feed, feed_columns_for(names)), lambda: measure_targets(stored), scratch)
+        n_added = {table: rows.count() for table, rows in write_new_rows(batch, draft).items()}
+        for table in n_added:
+            if not n_added[table]:
+                draft.revert(table)
     return {
-        table: stored[table]
-        .withColumn("is_new", F.lit(False))
-        .unionByName(draft.added_since(draft.base, table).withColumn("is_new", F.lit(True)))
+        table: MergedTable(
+            stored[table]
+            .withColumn("is_new", F.lit(False))
+            .unionByName(draft.added_since(draft.base, table).withColumn("is_new", F.lit(True))),
+            batch.count_offered(table, n_added.get(table, 0)),
+        )
         for table in tables
     }
 
 
+def _load_pending(feed: DataFrame, pending: list[int], warehouse: Warehouse) -> None:
+    with Scratch(warehouse.spark) as scratch:
+        backlog = clean_rows(feed.where(is_among("batch_no", pending)), within=["batch_no"])
+        batches = scratch.keep_apart(backlog, "batch_no")
+        no_rows = empty_frame(warehouse.spark, backlog.drop("batch_no").schema)
+        for number in pending:
+            _load_and_log(batches.get(number, no_rows), number, warehouse, scratch)
+
+
 def _load_and_log(clean: DataFrame, number: int, warehouse: Warehouse, scratch: Scratch) -> None:
     with warehouse.draft() as draft:
-        batch = Normalizer(clean, measure_targets(ensure_tables(draft)), scratch)
+        batch = Normalizer(clean, load_targets(draft), scratch)
         inserted = insert_batch(batch, draft)
         entries = [(number, table, n, batch.targets.n_rows[table] + n) for table, n in inserted.items()]
         draft.append(LOAD_LOG, literal_frame(warehouse.spark, entries, _LOAD_LOG_COLUMNS))

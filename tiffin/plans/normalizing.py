@@ -7,11 +7,12 @@ key*. That is the name for lookups, the order with its dish for items, and other
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tiffin.functions.labels import label_key
-from tiffin.operators.concurrency import together
+from tiffin.operators.concurrency import for_each, together
 from tiffin.operators.numbering import number_rows
+from tiffin.operators.pruning import near_keys_of
 from tiffin.operators.rows import count_rows, keep_first, union_all
 from tiffin.plans.lookups import NameMatch
 from tiffin.schema import CUSTOMERS, FEED_COLUMNS, FEED_NAMES, ITEMS, LOOKUPS, RESTAURANTS, TABLES, lookups_of
@@ -57,13 +58,13 @@ class Normalizer:
     The batch should be written down, because each table reads its own columns of it. ``size`` is
     its number of rows. ``known`` holds, per table, at least the stored keys that the batch offers.
 
-    With ``shortlist``, the large tables are read once and just those keys are written down. They are
-    usually few, so inserting and validating can then broadcast them instead of shuffling the batch.
+    The large tables are read once, only near the batch's ids, and just those keys are written down. They
+    are usually few, so inserting and validating can then broadcast them instead of shuffling the batch.
     """
 
-    def __init__(self, clean: DataFrame, targets: Targets, scratch: Scratch, shortlist: bool = True):
+    def __init__(self, clean: DataFrame, targets: Targets, scratch: Scratch):
         self.targets, self._clean, self._scratch = targets, clean, scratch
-        large = [table for table, n_rows in targets.n_rows.items() if shortlist and n_rows and table not in LOOKUPS]
+        large = [table for table, n_rows in targets.n_rows.items() if n_rows and table not in LOOKUPS]
         self.size, self._names, (known, self._n_known) = together(
             clean.sparkSession,
             clean.count,
@@ -86,25 +87,28 @@ class Normalizer:
         return rows.selectExpr(*TABLES[table].columns)
 
     def count_offered(self, table: str, n_inserted: int) -> int:
-        """How many distinct keys a shortlisted batch offered to a table that took ``n_inserted``."""
+        """How many distinct keys the batch offered to a table that took ``n_inserted``."""
         if table in LOOKUPS:
             return self._names.n_offered[table]
         return n_inserted + self._n_known.get(table, 0) if table in _SHARED_BY_ORDERS else self.size
 
     def _shortlist(self, tables: list[str]) -> tuple[dict[str, DataFrame], dict[str, int]]:
         """The natural keys that each table shares with the batch, and their numbers."""
-        known = self._scratch.keep_all({table: self._shared_keys(table) for table in tables})
+        ids = {_natural_key(table)[0] for table in tables if table != RESTAURANTS}
+        is_near = for_each(self._clean.sparkSession, lambda column: near_keys_of(self._clean, column), ids)
+        known = self._scratch.keep_all({table: self._shared_keys(table, is_near) for table in tables})
         return known, dict(count_rows(known).collect()) if known else {}
 
     def _held_keys(self, table: str) -> DataFrame:
-        """Only among the items can a natural key occur more than once."""
-        held = _keyed(self.targets.tables[table], table).select(*_natural_key(table))
-        return held.distinct() if table == ITEMS else held
+        return _keyed(self.targets.tables[table], table).select(*_natural_key(table))
 
-    def _shared_keys(self, table: str) -> DataFrame:
+    def _shared_keys(self, table: str, is_near: dict[str, Column]) -> DataFrame:
+        """Only among the items can a stored natural key occur more than once."""
         keys = _natural_key(table)
         offered = _keyed(self._clean, table).select(*keys)
-        return self._held_keys(table).join(offered.distinct() if table in _SHARED_BY_ORDERS else offered, keys, "semi")
+        held = self._held_keys(table).where(is_near.get(keys[0], "true"))
+        held = held.distinct() if table == ITEMS else held
+        return held.join(offered.distinct() if table in _SHARED_BY_ORDERS else offered, keys, "semi")
 
     def _new_records(self, table: str) -> DataFrame:
         keys = _natural_key(table)

@@ -162,7 +162,7 @@ def assigned_ids(spark: SparkSession, folder: str) -> DataFrame:
     merged = loading.merge_tables(read_order_feed(spark, folder), working_copy(spark, folder), *subjects)
     return union_all(
         merged[table]
-        .where("is_new")
+        .rows.where("is_new")
         .selectExpr(f"'{table}' AS table_name", f"{TABLES[table].key.name} AS id", f"{subject} AS subject")
         for table, subject in subjects.items()
     )
@@ -220,7 +220,7 @@ def item_repair(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _merge(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return loading.merge_tables(read_order_feed(spark, folder), working_copy(spark, folder), table)[table]
+    return loading.merge_tables(read_order_feed(spark, folder), working_copy(spark, folder), table)[table].rows
 
 
 def _restore_archive(spark: SparkSession, folder: str, scratch: Scratch) -> str:
