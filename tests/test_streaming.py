@@ -4,7 +4,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.samples import AWKWARD, to_frame
+from tests.samples import AWKWARD, feed_row, to_frame
+from tests.work import spark_work
 from tiffin.plans.key_audits import audit_foreign_keys
 from tiffin.schema import DELIVERIES, ITEMS, LOCATIONS, ORDERS
 from tiffin.sources.feeds import read_order_feed
@@ -85,3 +86,39 @@ def test_merging_parts_changes_no_result(spark, hostile, monkeypatch):
     monkeypatch.setattr(sinks, "PARTS_PER_MERGE", 2)
     assert_matches_sql(replays.delay_figures(spark, hostile), hostile, duckdb_sql.FEED_DELAY_DRIVERS)
     assert_matches_sql(replays.order_completion(spark, hostile), hostile, duckdb_sql.ORDER_STATUS)
+
+
+@pytest.mark.parametrize(
+    "start, table", [(feed_jobs.start_feed_load, ORDERS), (feed_jobs.start_delay_figures, "counted_orders")]
+)
+def test_a_small_batch_skips_the_history_yet_drops_a_late_repeat(spark, tmp_path, start, table):
+    def arrive(numbers):
+        rows = [feed_row(n, f"O{n:06}", customer_id=f"C{n:06}") for n in numbers]
+        to_frame(spark, "order_feed", rows).write.parquet(str(tmp_path / "in"), mode="append")
+        with spark_work(spark) as work:
+            start(stream_feed(spark, str(tmp_path / "in")), str(tmp_path / "out")).awaitTermination()
+        return work
+
+    arrive(range(500))
+    short = arrive([7, *range(500, 510)])
+    arrive(range(1_000, 6_000))
+    long = arrive([7, *range(6_000, 6_010)])
+    assert long.rows_read < 1.2 * short.rows_read and long.rows_written < 1.2 * short.rows_written
+    assert TableStore(spark, str(tmp_path / "out")).snapshot()[table].count() == 5_520
+
+
+def test_orders_that_stay_open_are_neither_read_nor_rewritten(spark, tmp_path):
+    def arrive(numbers, day, delivered):
+        orders = [(f"O{n:06}", "C1", 1, day, "1", "Bike") for n in numbers]
+        deliveries = [(f"O{n:06}", day, *[None] * 7) for n in delivered]
+        streams = [land(spark, tmp_path / name, name, rows) for name, rows in ((ORDERS, orders), (DELIVERIES, deliveries))]
+        with spark_work(spark) as work:
+            order_jobs.start_order_completion(*streams, str(tmp_path / "out")).awaitTermination()
+        return work
+
+    arrive(range(5_000), "2023-01-05", delivered=range(5_000, 7_000))
+    arrive(range(8_000, 8_010), "2023-02-05", delivered=[])
+    work = arrive(range(8_010, 8_020), "2023-02-05", delivered=range(8_000, 8_020))
+    assert work.rows_read < 1_000 and work.rows_written < 100
+    status = TableStore(spark, str(tmp_path / "out")).snapshot()[order_jobs.ORDER_STATUS]
+    assert_same_rows(status.groupBy("status").count(), [("open", 5_000), ("in_time", 20)])

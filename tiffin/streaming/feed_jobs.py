@@ -9,8 +9,10 @@ from tiffin.analytics.common import DELAY_CONDITIONS
 from tiffin.analytics.views import DELAY_FIGURES
 from tiffin.operators.concurrency import together
 from tiffin.operators.grouping import merge_spellings
+from tiffin.operators.pruning import near_keys_of
 from tiffin.plans.cleaning import KEY_COLUMNS, clean_rows, read_fields
-from tiffin.plans.loading import ensure_tables, insert_batch, stage_batch
+from tiffin.plans.loading import insert_batch, load_targets, note_sizes
+from tiffin.plans.normalizing import Normalizer
 from tiffin.schema import FEED_COLUMNS, ORDERS
 from tiffin.sources.buckets import Buckets
 from tiffin.sources.scratch import Scratch
@@ -35,9 +37,9 @@ def start_feed_load(feed: DataFrame, location: str, every: str | None = None) ->
     """
 
     def load(batch: DataFrame, draft: Draft, scratch: Scratch) -> None:
-        stored = ensure_tables(draft)
-        unseen = _unseen_orders(batch, FEED_COLUMNS, draft, ORDERS, scratch)
-        insert_batch(stage_batch(unseen, stored, scratch), draft)
+        targets = load_targets(draft)
+        unseen = scratch.keep(_unseen_orders(batch, FEED_COLUMNS, draft, ORDERS, scratch))
+        note_sizes(draft, targets, insert_batch(Normalizer(unseen, targets, scratch), draft))
 
     return write_batches(feed, Warehouse(feed.sparkSession, location), "feed_load", load, every)
 
@@ -74,13 +76,14 @@ def start_delay_figures(
 
 
 def _unseen_orders(batch: DataFrame, columns: Sequence[str], draft: Draft, seen: str, scratch: Scratch) -> DataFrame:
-    """The clean rows whose order the table ``seen`` lacks."""
+    """The clean rows whose order the table ``seen`` lacks. That is read only near the batch's ids."""
     clean = clean_rows(batch, columns)
     if not draft.paths(seen):
         return clean
     ids = read_fields(batch.select("order_id"), ["order_id"]).distinct()
+    nearby = draft[seen].select("order_id").where(near_keys_of(ids, "order_id"))
     if buckets := draft.buckets(seen):
         ids = ids.repartition(buckets.number, buckets.column)
     # Once written, the repeats have a known size, and few of them need no shuffle of the batch.
-    repeats = scratch.keep(draft[seen].select("order_id").join(ids, "order_id", "left_semi"))
+    repeats = scratch.keep(nearby.join(ids, "order_id", "left_semi"))
     return clean.join(repeats, "order_id", "left_anti")

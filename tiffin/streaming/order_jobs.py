@@ -3,7 +3,7 @@
 from datetime import timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,6 +12,7 @@ from tiffin.analytics.exploration import REVENUE_FIGURES
 from tiffin.analytics.reports import describe_deliveries
 from tiffin.functions.times import day_of, month_of
 from tiffin.operators.concurrency import together
+from tiffin.operators.pruning import near_keys_of
 from tiffin.operators.rows import union_all
 from tiffin.operators.skew import hot_keys
 from tiffin.schema import ORDERS
@@ -24,6 +25,7 @@ LATE_ALERTS = "late_alerts"
 ORDER_STATUS = "order_status"
 DAILY_REVENUE = "city_daily_revenue"
 _EARLY_DELIVERIES = "deliveries_without_order"
+_WAITING = "waiting-"
 _REVENUE_PARTS = "city_daily_revenue_parts"
 
 
@@ -58,7 +60,8 @@ def start_order_completion(
 
     An order is ``open`` until its delivery arrives, and then ``in_time``, ``overdue`` or, if the
     delivery time is missing or before the order, ``bad_time``. That verdict is final and only
-    appended. A batch rewrites just the orders and deliveries that are still unmatched.
+    appended. Unmatched orders and deliveries wait in one part per month, and a batch rewrites just
+    the months that it adds to or takes from.
     """
     status = (
         F.when(~F.col("is_delivered"), "open")
@@ -68,26 +71,41 @@ def start_order_completion(
     )
 
     def match(batch: DataFrame, draft: Draft, scratch: Scratch) -> None:
-        events = [batch]
-        if ORDER_STATUS in draft:
-            events += [draft.read_parts(ORDER_STATUS, ["open"]), draft[_EARLY_DELIVERIES]]
+        draft.declare(ORDER_STATUS, judge(batch).schema)
+        draft.declare(_EARLY_DELIVERIES, batch.schema)
+        is_near, ids = near_keys_of(batch, "order_id"), batch.select("order_id")
+        waiting = union_all(_waiting(draft, table).where(is_near) for table in (ORDER_STATUS, _EARLY_DELIVERIES))
+        partners = waiting.join(ids, "order_id", "left_semi").withColumn("left_part", _waiting_part())
         pairs = scratch.keep(
-            union_all(events)
+            union_all([batch, partners])
             .groupBy("order_id")
             .agg(
                 F.expr("min(order_time) AS order_time"),
                 F.expr("min(delivery_time) AS delivery_time"),
                 F.expr("count(is_delivered) > 0 AS is_delivered"),
+                F.expr("min(left_part) AS left_part"),
             )
         )
-        judged = pairs.where("order_time IS NOT NULL").withColumn("status", status).drop("is_delivered")
-        draft.declare(ORDER_STATUS, judged.schema)
+        unmatched = pairs.where("order_time IS NULL OR NOT is_delivered")
+        touched = pairs.select("left_part").union(unmatched.select(_waiting_part())).dropna().distinct()
+        parts = [part for (part,) in touched.collect()]
+
+        def refile(table: str, arrivals: DataFrame) -> None:
+            staying = draft.read_parts(table, parts).join(pairs, "order_id", "left_anti")
+            draft.drop_parts(table, parts)
+            filed = union_all([staying, arrivals]).withColumn("part", _waiting_part())
+            draft.replace_parts(table, filed.hint("rebalance", "part"), "part")
+
         together(
             orders.sparkSession,
-            lambda: draft.append(ORDER_STATUS, judged.where("status <> 'open'")),
-            lambda: draft.replace_part(ORDER_STATUS, "open", judged.where("status = 'open'")),
-            lambda: draft.replace(_EARLY_DELIVERIES, pairs.where("order_time IS NULL")),
+            lambda: refile(ORDER_STATUS, judge(unmatched)),
+            lambda: refile(_EARLY_DELIVERIES, unmatched.where("order_time IS NULL")),
         )
+        draft.append(ORDER_STATUS, judge(pairs.where("is_delivered")))
+
+    def judge(pairs: DataFrame) -> DataFrame:
+        ordered = pairs.where("order_time IS NOT NULL")
+        return ordered.select("order_id", "order_time", "delivery_time", status.alias("status"))
 
     both = union_all(
         [
@@ -125,3 +143,13 @@ def start_daily_revenue(
 
     dated = orders.select("customer_id", day_of("order_time").alias("order_date"), "order_value")
     return write_batches(dated, TableStore(dated.sparkSession, location), DAILY_REVENUE, upsert, every)
+
+
+def _waiting(draft: Draft, table: str) -> DataFrame:
+    return draft.read_parts(table, [part for part in draft.listing[table]["parts"] if part.startswith(_WAITING)])
+
+
+def _waiting_part() -> Column:
+    """The part in which an order waits for its delivery, or a delivery for its order."""
+    kind = F.when(F.isnull("order_time"), f"{_WAITING}deliveries").otherwise(f"{_WAITING}orders")
+    return F.concat_ws("-", kind, F.coalesce(month_of("order_time"), month_of("delivery_time")).cast("string"))
