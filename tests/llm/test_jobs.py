@@ -89,7 +89,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     ordinary = [(n, prose(n, 70, lang), lang) for n, lang in zip(range(100, 160), ["north", "south"] * 30)]
     with_notice = [(n, f"{prose(n, 70)}\n{notice}", "north") for n in range(200, 205)]
     copies = [(300, prose("copy", 200), "north"), (301, edited(prose("copy", 200), 0, 2), "north")]
-    others = [(10, "Καλημέρα σας, φίλοι μου"), (11, notice, "north"), (12, f"{prose(12, 50)} {question}", "north")]
+    others = [(10, "Καλημέρα σας"), (11, notice, "north"), (12, f"{prose(12, 50)} {question}", "north")]
     odd = [row for row in ODD_ROWS if row[0] not in (6, -(2**63))]
     folder = write_tables(spark, tmp_path, odd + ordinary + with_notice + copies + others, [(0, question)])
 
@@ -107,7 +107,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
     first_pieces = corpus_pipeline.run(spark, folder).where("piece = 0").select("doc_id", "ids_crc32").collect()
     encoded = [(row.doc_id, plain_ids(row.text)) for row in kept]
-    assert in_any_order(first_pieces) == in_any_order((i, checksum(ids[: len(ids) % 1024 or 1024])) for i, ids in encoded)
+    expected = [(identifier, checksum(ids[: len(ids) % 1024 or 1024])) for identifier, ids in encoded]
+    assert in_any_order(first_pieces) == in_any_order(expected)
 
 
 def test_the_pipeline_on_no_documents(spark, tmp_path):

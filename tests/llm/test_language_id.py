@@ -55,8 +55,10 @@ def test_odd_rows_and_foreign_scripts(spark, model):
     found = result.collect()
     assert len(found) == len(rows) and all(0 <= row.score <= 1 for row in found)
     for row in found:
-        has_letter = any(map(str.isalpha, row.text or ""))
-        assert row.lang_pred in SYLLABLES if has_letter else (row.lang_pred, row.score, row.rejected) == ("und", 0, True)
+        if any(map(str.isalpha, row.text or "")):
+            assert row.lang_pred in SYLLABLES
+        else:
+            assert (row.lang_pred, row.score, row.rejected) == ("und", 0, True)
     assert {row.doc_id for row in found if row.rejected} >= {8, 9}
     assert not any(row.rejected for row in found if row.doc_id in (4, 5, 2**63 - 1))
     texts.assert_other_columns_survive(result, "score", "rejected")

@@ -92,7 +92,8 @@ def test_several_parts_continue_one_stream(spark, tmp_path):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     write_token_files(documents(session, [(n * 37 % 101, "a b") for n in range(101)]), str(tmp_path), end_id=2)
     assert read_shards(session, str(tmp_path)).select("part").distinct().count() > 1
-    assert sorted(row[:2] for row in read_documents(session, str(tmp_path)).collect()) == [(n, 3 * n) for n in range(101)]
+    starts = read_documents(session, str(tmp_path)).select("doc_id", "start").collect()
+    assert sorted(starts) == [(n, 3 * n) for n in range(101)]
 
 
 def test_no_rows_give_an_empty_stream_that_is_never_overwritten(spark, tmp_path):

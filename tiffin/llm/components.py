@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.operators.skew import salted_join
 from tiffin.sources.scratch import Scratch
 
 
@@ -15,7 +16,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
     edges = scratch.keep(edges.where("node > root").distinct())
     while not _is_star_forest(edges):
-        edges = scratch.keep(_large_star(_small_star(edges)).distinct())
+        edges = scratch.keep(_small_star(_large_star(edges)).distinct())
     return edges
 
 
@@ -33,7 +34,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours to its smallest one."""
     beyond = _least_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(beyond, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
+    joined = salted_join(edges, beyond, "root", "left", spread_by="node")
+    return joined.selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

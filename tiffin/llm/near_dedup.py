@@ -26,6 +26,7 @@ from tiffin.llm.corpus import attach, doc_id, doc_key, unused_name, whole_text
 from tiffin.llm.minhash import CirculantMinHash, link_similar, shingle_sets
 from tiffin.llm.workers import map_texts, text_blocks
 from tiffin.operators.broadcasting import broadcast_if_small
+from tiffin.operators.skew import salted_join
 from tiffin.sources.scratch import Scratch
 
 # What a document weighs in a cell besides its text. It bounds the number of documents there.
@@ -134,7 +135,7 @@ def _confirmed_links(
     n_cells = F.ceil(F.sum("weight") / cell_bytes).alias("n_cells")
 
     crowds = candidates.groupBy("crowd").agg(n_cells, F.max(F.struct("centrality", "node")).node.alias("centre"))
-    crowded = candidates.join(crowds.where("n_cells > 1"), "crowd")
+    crowded = salted_join(candidates, crowds.where("n_cells > 1"), "crowd", spread_by="node")
     own_cell, every_cell = F.array(F.pmod("node", "n_cells")), F.expr("sequence(0, n_cells - 1)")
     seats = crowded.withColumn("cell", F.explode(F.when(F.expr("node = centre"), every_cell).otherwise(own_cell)))
     seats = seats.selectExpr("node", "xxhash64(crowd, cell) AS tile", "node = centre AS is_left")
@@ -142,7 +143,7 @@ def _confirmed_links(
 
     core = broadcast_if_small(core_links.select("node", F.lit(True).alias("is_core")).distinct())
     sided = candidates.join(core, "node", "left").withColumn("side", F.xxhash64("crowd", F.isnull("is_core")))
-    sized = sided.join(sided.groupBy("side").agg(n_cells), "side")
+    sized = salted_join(sided, sided.groupBy("side").agg(n_cells), "side", spread_by="node")
     placed = broadcast_if_small(work.keep(sized.select("node", "side", "is_core", "n_cells")))
     links = verify(_seats_by_shared_buckets(members.select("bucket", "node").join(placed, "node")))
     return links.unionByName(core_links).select("doc_id", "linked_id")
