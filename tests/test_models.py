@@ -197,12 +197,10 @@ def test_every_method_gets_an_effect_and_no_delay_is_clipped(spark, as_if_large)
         "IF(id % 1500 = 0, 900, id % 1500 % 40) + 2 * delivery_distance AS delivery_delay",
     )
     alike = ("'Low' AS traffic_condition", "'Dry' AS weather_condition", "1 AS route_id", "false AS traffic_avoidance")
-    tables = {
-        ORDERS: rows.drop("delivery_distance", "delivery_delay"),
-        DELIVERIES: rows.selectExpr("order_id", "delivery_distance", "delivery_delay", "0.5 AS route_efficiency", *alike),
-    }
-    errors = delay_prediction(spark, tables).selectExpr("count(*)", "max(abs(predicted_delay - delivery_delay))").first()
-    assert errors[0] == 1_500 and errors[1] < 3
+    deliveries = rows.selectExpr("order_id", "delivery_distance", "delivery_delay", "0.5 AS route_efficiency", *alike)
+    tables = {ORDERS: rows.drop("delivery_distance", "delivery_delay"), DELIVERIES: deliveries}
+    errors = [abs(row.predicted_delay - row.delivery_delay) for row in delay_prediction(spark, tables).collect()]
+    assert len(errors) == 1_500 and max(errors) < 3
 
 
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])

@@ -111,7 +111,7 @@ def test_orders_that_stay_open_are_neither_read_nor_rewritten(spark, tmp_path):
     def arrive(numbers, day, delivered):
         orders = [(f"O{n:06}", "C1", 1, day, "1", "Bike") for n in numbers]
         deliveries = [(f"O{n:06}", day, *[None] * 7) for n in delivered]
-        streams = [land(spark, tmp_path / name, name, rows) for name, rows in ((ORDERS, orders), (DELIVERIES, deliveries))]
+        streams = land(spark, tmp_path / "orders", ORDERS, orders), land(spark, tmp_path / "in", DELIVERIES, deliveries)
         with spark_work(spark) as work:
             order_jobs.start_order_completion(*streams, str(tmp_path / "out")).awaitTermination()
         return work
