@@ -54,7 +54,8 @@ def test_the_result_is_exact_however_little_is_broadcast(spark, as_if_large, kee
 
 def test_merged_filters_see_repeats_within_and_across_partitions(spark):
     hashes = "array(id, IF(id < 10, id, id + 100000), IF(id < 4990, id + 200000, id - 4980)) AS hashes"
-    twice = seen_twice(spark.range(5_000, numPartitions=7).selectExpr(hashes), n_bytes=200_000)
+    rows = spark.range(5_000, numPartitions=7).selectExpr(hashes)
+    twice = seen_twice(rows, lambda batch: batch["hashes"].flatten().to_numpy().view("u8"), n_bytes=200_000)
     suspected = twice.may_hold(np.arange(5_000, dtype=np.uint64))
     assert suspected[:20].all() and suspected[20:].sum() < 5
 

@@ -1,6 +1,6 @@
 """A pair of Bloom filters that tells which hashes may have been seen twice in a whole table."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,8 +48,8 @@ class RepeatFilters:
         self.once |= once
 
 
-def seen_twice(rows: DataFrame, n_bytes: int) -> BloomFilter:
-    """A filter of ``n_bytes`` that holds every value found twice or more in the array column ``hashes``.
+def seen_twice(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray], n_bytes: int) -> BloomFilter:
+    """A filter of ``n_bytes`` that holds every hash that ``hashes_of`` gives twice or more over all rows.
 
     Each task fills a pair of filters. They are merged slice by slice in two shuffles, so the driver
     receives only the finished twice-seen filter.
@@ -59,14 +59,14 @@ def seen_twice(rows: DataFrame, n_bytes: int) -> BloomFilter:
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filters = RepeatFilters(n_bytes)
         for batch in batches:
-            filters.add(batch["hashes"].flatten().to_numpy().view(np.uint64))
+            filters.add(hashes_of(batch))
         for start in range(0, n_bytes, _SLICE_BYTES):
             once, twice = filters.once[start : start + _SLICE_BYTES], filters.twice[start : start + _SLICE_BYTES]
             if once.any():
                 yield pa.record_batch([[start], [once.tobytes()], [twice.tobytes()]], schema=_SLICE)
 
     schema = from_arrow_schema(_SLICE)
-    slices = rows.select("hashes").mapInArrow(fill, schema)
+    slices = rows.mapInArrow(fill, schema)
     slices = slices.repartition("slice", F.crc32("once") % _MERGE_GROUPS).mapInArrow(_merge_slices, schema)
     slices = slices.repartition("slice").mapInArrow(_merge_slices, schema)
 

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from typing import Literal
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tiffin.llm.arrays import offsets, split
 from tiffin.llm.bloom import seen_twice
 from tiffin.llm.corpus import attach, doc_id, doc_key, hashed, unused_name, whole_text
-from tiffin.llm.workers import map_texts
+from tiffin.llm.workers import map_texts, text_blocks
 from tiffin.operators.broadcasting import source_bytes
 from tiffin.sources.scratch import Scratch
 
@@ -88,11 +89,11 @@ def suspected_lines(docs: DataFrame, min_chars: int, filter_bytes: int) -> DataF
     """``doc``, ``line`` number and key ``digest`` of all long lines that repeat, and of a few that don't."""
     spark = docs.sparkSession
 
-    def hash_lines(texts: list[bytes]) -> Iterator[np.ndarray]:
-        return (_hashes(_long_keys(text, min_chars)).view(np.int64) for text in texts)
+    def hash_lines(batch: pa.RecordBatch) -> np.ndarray:
+        texts = (text for block in text_blocks(batch["text"]) for text in block)
+        return _hashes([line for text in texts for line in _long_keys(text, min_chars)])
 
-    hashes = docs.select(map_texts(spark, hash_lines, "array<bigint>").alias("hashes"))
-    twice = spark.sparkContext.broadcast(seen_twice(hashes, filter_bytes))
+    twice = spark.sparkContext.broadcast(seen_twice(docs.select(whole_text()), hash_lines, filter_bytes))
 
     def find_suspects(texts: list[bytes]) -> Iterator[list[tuple[int, bytes]]]:
         keyed = [_long_keys(text, min_chars) for text in texts]
