@@ -72,7 +72,7 @@ def leaky_rows():
 CLEAN_ROWS = [*ODD_ROWS, (20, ITEMS[5][1][:70]), (21, ITEMS[5][1][70:140]), (22, " ".join(ITEMS[5][1].split()[::-1]))]
 
 
-@pytest.mark.parametrize("block_passages", [8, 20_000])
+@pytest.mark.parametrize("block_passages", [12, 20_000])
 def test_quotes_are_found_and_clean_documents_left_alone(spark, as_if_large, block_passages):
     docs = documents(spark, CLEAN_ROWS + leaky_rows())
     items = texts.with_clashing_columns(benchmark(spark, ITEMS + ODD_ITEMS))

@@ -8,10 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm import test_line_dedup, test_quality_rules, test_secret_scan, texts
+from tests.compare import assert_matches_sql
+from tests.llm import test_quality_rules, test_secret_scan, texts
 from tests.llm.test_token_files import plain_ids
 from tests.llm.texts import ODD_ROWS, documents, edited, in_any_order, prose
-from tiffin.llm import jobs
+from tiffin.llm import duckdb_sql, jobs
+from tiffin.llm.__main__ import main
 
 
 @pytest.fixture(scope="module")
@@ -50,9 +52,12 @@ def test_secret_spans(spark, generated, corpus):
     assert sorted(jobs.secret_spans(spark, generated).collect()) == [report(*row) for row in corpus]
 
 
-def test_deduplicated_lines(spark, generated, corpus):
-    expected = [(i, *counts, sha256(text)) for i, text, *counts in test_line_dedup.brute_force(corpus, 40, 5, max)]
-    assert sorted(jobs.deduplicated_lines(spark, generated).collect()) == expected
+def test_deduplicated_lines(spark, generated):
+    assert_matches_sql(jobs.deduplicated_lines(spark, generated), generated, duckdb_sql.DEDUPLICATED_LINES)
+
+
+def test_near_duplicate_groups(spark, generated):
+    assert_matches_sql(jobs.near_duplicate_groups(spark, generated), generated, duckdb_sql.NEAR_DUPLICATE_GROUPS)
 
 
 def test_held_out_languages(spark, generated):
@@ -77,6 +82,14 @@ def test_quality_verdicts_agree_with_the_labels(spark, generated, corpus):
     assert np.mean([row.kept == quality[row.doc_id] for row in judged]) > 0.98
 
 
+def test_the_command_line_flags_every_verbatim_quote(spark, generated, corpus, tmp_path):
+    main(["benchmark-contamination", generated, str(tmp_path / "report")])
+    flagged = {row.doc_id for row in spark.read.parquet(str(tmp_path / "report")).where("contaminated").collect()}
+    items = pq.read_table(f"{generated}/benchmark.parquet")["text"].to_pylist()
+    verbatim = {identifier for identifier, text in corpus if any(item in text for item in items)}
+    assert verbatim <= flagged and len(flagged) < 1.2 * len(verbatim)
+
+
 def write_tables(spark, folder, rows, items):
     docs = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
     texts.with_clashing_columns(docs).write.parquet(f"{folder}/documents.parquet")
