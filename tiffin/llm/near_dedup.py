@@ -132,7 +132,7 @@ def _confirmed_links(
     members: DataFrame, candidates: DataFrame, verify: Callable[[DataFrame], DataFrame], cell_bytes: int, work: Scratch
 ) -> DataFrame:
     """Links of ``doc_id`` and ``linked_id`` that connect all similar nodes that share a bucket."""
-    n_cells = F.ceil(F.sum("weight") / cell_bytes).alias("n_cells")
+    n_cells = F.least(F.ceil(F.sum("weight") / cell_bytes), F.count("*")).alias("n_cells")
 
     crowds = candidates.groupBy("crowd").agg(n_cells, F.max(F.struct("centrality", "node")).node.alias("centre"))
     crowded = salted_join(candidates, crowds.where("n_cells > 1"), "crowd", spread_by="node")

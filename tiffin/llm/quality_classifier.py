@@ -20,7 +20,7 @@ def fit_quality_model(
 ) -> RuleEnsemble:
     """Learn rules from ``labels`` (``doc_id``, and ``quality`` 0 or 1). Print the result to read them.
 
-    At most ``max_docs`` labelled rows, chosen by a hash of their id, are measured and reach the driver.
+    At most ``max_docs`` labelled rows, chosen by a hash of their id, are measured and collected.
     A larger ``penalty`` keeps fewer rules. Null labels and labels without a document are ignored, and an
     id with several labels takes their mean. Without any label, the model scores everything 0.5.
     """

@@ -82,7 +82,7 @@ def write_token_files(
             yield pa.record_batch([[value] for value in layout + content], schema=_SHARD)
             start += len(ids)
 
-    # The driver samples the range keys, so they hold only the opening of a text, enough to split a crowded id.
+    # Spark collects a sample of the range keys, so they hold just enough of a text to split a crowded id.
     by_id = F.asc_nulls_last("doc_id")
     ordered = docs.select(doc_id(), whole_text()).repartitionByRange(by_id, F.substring("text", 1, 32))
     ordered = ordered.sortWithinPartitions(by_id, "text").withColumn("part", F.spark_partition_id())

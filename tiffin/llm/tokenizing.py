@@ -71,7 +71,7 @@ class Encoder:
         is_cut[text_bounds] = is_cut[text_bounds[1:] - 1] = True
         cuts = np.flatnonzero(is_cut)
 
-        portions = range(0, len(cuts), _PIECES_AT_ONCE)
+        portions = range(0, len(cuts) - 1, _PIECES_AT_ONCE)
         ids, counts = zip(*(self._memory.look_up(data, cuts[i : i + _PIECES_AT_ONCE + 1]) for i in portions))
         return split(np.concatenate(ids), offsets(np.concatenate(counts))[np.searchsorted(cuts, text_bounds)])
 
