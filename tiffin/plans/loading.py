@@ -116,6 +116,8 @@ def describe_tables(spark: SparkSession, source: Source) -> DataFrame:
 def load_targets(draft: Draft) -> Targets:
     """The nine tables with their sizes, which are measured only if the last version didn't note them."""
     tables, noted = ensure_tables(draft), draft.notes.get(_SIZES)
+    if not draft.base:
+        return Targets(tables, dict.fromkeys(TABLES, 0), 0)
     if noted and noted["version"] == draft.base.version:
         return Targets(tables, noted["n_rows"], noted["last_item_id"])
     return measure_targets(tables)
