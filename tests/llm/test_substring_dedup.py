@@ -73,6 +73,7 @@ def test_passages_are_real_and_no_exact_repeat_is_missed(spark, as_if_large):
         *((500 + n, " ".join(scattered)) for n in range(2)),
         *(around(600 + n, " ".join(pool[draw.randrange(1_400) :][: draw.randint(20, 90)])) for n in range(80)),
         *((700 + n, "la " * (300 + n) + "di da " * 100) for n in range(3)),
+        *(around(710 + n, "ha " * length) for n, length in enumerate([50, 137, 51, 400])),
         (800, LONG_TEXT[-2_000:]),
         (None, prose("popular", 50)),
     ]

@@ -13,6 +13,7 @@ Words are runs without ASCII white space, and are compared with A-Z in lower cas
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -75,23 +76,13 @@ def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
     spark = docs.sparkSession
     texts = docs.where("doc_id IS NOT NULL").select(doc_key(), "text")
     with Scratch(spark) as work:
-        sparse = map_texts(spark, lambda block: _sparse_seeds(block, rule), _SEEDS)
+        sparse = map_texts(spark, partial(_sparse_seeds, rule), _SEEDS)
         shared = _shared_seeds(texts.select("doc", sparse.alias("seeds")), work)
         involved = texts.join(hashed(_places_per_doc(shared, rule).select("doc")), "doc")
         words = work.keep(involved.select("doc", map_texts(spark, _packed_words, "binary").alias("words")))
-        passages = work.keep(_align(_chains(shared, rule.seed_words, rule, work), words, rule.seed_words, rule))
-
-        doubtful = _not_inside(shared.where("NOT first"), passages, rule.min_words - rule.seed_words, rule.min_words)
-        wanted = _places_per_doc(shared.join(hashed(work.keep(doubtful.select("seed").distinct())), "seed"), rule)
-        dense = map_rows(spark, lambda packed, places: _dense_seeds(packed, places, rule), _SEEDS, "words", "places")
-        shared = _shared_seeds(words.join(hashed(wanted), "doc").select("doc", dense.alias("seeds")), work)
-        shared = shared.where("first").unionByName(_not_inside(shared.where("NOT first"), passages, 0, rule.min_words))
-        passages = passages.union(_align(_chains(shared, rule.min_words, rule, work), words, rule.min_words, rule))
-
-        outermost_first = Window.partitionBy("doc").orderBy("start", F.desc("end"), "n_edits", "source", "source_start")
-        reached = F.max("end").over(outermost_first.rowsBetween(Window.unboundedPreceding, -1))
-        outermost = passages.withColumn("reached", reached).where("reached IS NULL OR reached < end")
-        return Scratch(spark).keep(outermost.drop("reached"))
+        chains = _chains(shared, rule.seed_words, rule.max_gap, rule, work)
+        passages = work.keep(_align(chains, words, rule.seed_words, rule))
+        return Scratch(spark).keep(_outermost(passages.union(_overlooked(passages, shared, words, rule, work))))
 
 
 def drop_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -111,6 +102,24 @@ def drop_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
     )
 
 
+def _overlooked(found: DataFrame, sparse: DataFrame, words: DataFrame, rule: PassageRule, work: Scratch) -> DataFrame:
+    """Passages that hold all exactly repeated runs of ``min_words`` words which no ``found`` one holds."""
+    doubtful = _not_inside(sparse.where("NOT first"), found, rule.min_words - rule.seed_words, rule.min_words)
+    wanted = _places_per_doc(sparse.join(hashed(work.keep(doubtful.select("seed").distinct())), "seed"), rule)
+    seeds = map_rows(words.sparkSession, partial(_dense_seeds, rule), _SEEDS, "words", "places")
+    dense = _shared_seeds(words.join(hashed(wanted), "doc").select("doc", seeds.alias("seeds")), work)
+    dense = dense.where("first").unionByName(_not_inside(dense.where("NOT first"), found, 0, rule.min_words))
+    # These chains may have no gaps, so that a chain stands in only for others whose words it truly matches.
+    return _align(_chains(dense, rule.min_words, rule.min_words, rule, work), words, rule.min_words, rule)
+
+
+def _outermost(passages: DataFrame) -> DataFrame:
+    """The passages that lie inside no other of their document. Of equal ones, the closest match stays."""
+    widest_first = Window.partitionBy("doc").orderBy("start", F.desc("end"), "n_edits", "source", "source_start")
+    reached = F.max("end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
+    return passages.withColumn("reached", reached).where("reached IS NULL OR reached < end").drop("reached")
+
+
 def _shared_seeds(seeded: DataFrame, work: Scratch) -> DataFrame:
     """The occurrences (``seed``, ``doc``, ``place``) of seeds that several ids hold, marked if in the ``first``."""
     with Scratch(seeded.sparkSession) as all_seeds:
@@ -134,7 +143,7 @@ def _not_inside(occurrences: DataFrame, passages: DataFrame, before: int, after:
     return occurrences.join(hashed(spans), "doc", "left").where(f"spans IS NULL OR NOT {is_inside}").drop("spans")
 
 
-def _chains(shared: DataFrame, seed_words: int, rule: PassageRule, work: Scratch) -> DataFrame:
+def _chains(shared: DataFrame, seed_words: int, max_gap: int, rule: PassageRule, work: Scratch) -> DataFrame:
     """``doc``, ``source``, ``places`` and ``source_places`` of the chains that are worth aligning."""
 
     def chain(*anchors: np.ndarray) -> list[tuple]:
@@ -142,7 +151,7 @@ def _chains(shared: DataFrame, seed_words: int, rule: PassageRule, work: Scratch
         chains = [
             (source, *zip(*found))
             for source, own in by_source
-            for found in find_chains([anchor[2:] for anchor in own], rule.max_gap)
+            for found in find_chains([anchor[2:] for anchor in own], max_gap)
             if found[-1][0] - found[0][0] + seed_words >= rule.min_chain_words
         ]
         return [chains[index] for index in covering([(places[0], places[-1] + seed_words) for _, places, _ in chains])]
@@ -200,7 +209,7 @@ def _runs(packed: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
     return hash_windows(hashes, offsets(list(map(len, packed))) // _WORD_BYTES, size)
 
 
-def _sparse_seeds(texts: list[bytes], rule: PassageRule) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _sparse_seeds(rule: PassageRule, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The hashes and word positions of each text's minimizers."""
     hashes, bounds = _runs(_packed_words(texts), rule.seed_words)
     least = _least_in_windows(hashes, bounds, rule.window)
@@ -211,7 +220,7 @@ def _sparse_seeds(texts: list[bytes], rule: PassageRule) -> Iterator[tuple[np.nd
         yield _thin_out(*seeds, max(rule.window // 2, 1))
 
 
-def _dense_seeds(packed: bytes, wanted: np.ndarray, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
+def _dense_seeds(rule: PassageRule, packed: bytes, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The runs of ``min_words`` words whose minimizers all equal the seed at one of the wanted places."""
     (short, bounds), (long, _) = _runs([packed], rule.seed_words), _runs([packed], rule.min_words)
     n_unwanted = np.append(0, np.cumsum(~np.isin(short[_least_in_windows(short, bounds, rule.window)], short[wanted])))
@@ -231,9 +240,9 @@ def _least_in_windows(hashes: np.ndarray, bounds: np.ndarray, window: int) -> np
 
 
 def _thin_out(hashes: np.ndarray, places: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where one seed follows itself, as in a word said over and over, keep it once per ``stride`` words."""
-    stays = np.ones(len(hashes), bool)
-    stays[1:] = (hashes[1:] != hashes[:-1]) | (np.diff(places // stride) != 0)
+    """Where a seed follows itself, as in a word said over and over, keep the ends and one per ``stride`` words."""
+    stays, changes = np.ones(len(hashes), bool), hashes[1:] != hashes[:-1]
+    stays[1:-1] = changes[:-1] | changes[1:] | (np.diff(places[:-1] // stride) != 0)
     return hashes[stays].view(np.int64), places[stays].astype(np.int32)
 
 
