@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm import texts
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, ascii_lower, documents, edited, in_any_order, prose, split_words
+from tiffin.llm import near_dedup
 from tiffin.llm.components import connected_components
 from tiffin.llm.minhash import DIMENSION, CirculantMinHash, permutation, shingle_sets
 from tiffin.llm.near_dedup import drop_near_duplicates, find_near_duplicates
@@ -59,6 +60,22 @@ def test_groups_are_the_components_of_all_similar_pairs(spark, as_if_large, size
     assert in_any_order(found.collect()) == in_any_order(brute_force(rows, size, percent))
 
 
+def test_pages_of_one_template_are_not_compared_unless_they_share_more(spark, monkeypatch):
+    def page(own, n_words):
+        return " ".join([prose("template", 180), *(f"page{own}word{n}" for n in range(n_words))])
+
+    def count_seats(texts, shingle_words, similarity, seats):
+        n_seats.append(seats.count())
+        return verify(texts, shingle_words, similarity, seats)
+
+    n_seats, verify = [], near_dedup._verify
+    monkeypatch.setattr(near_dedup, "_verify", count_seats)
+    rows = [*((n, page(n, 20)) for n in range(400)), (400, page(7, 25)), (401, page(401, 14)), (402, page(402, 17))]
+    found = find_near_duplicates(documents(spark, rows), 3, 0.85, cell_bytes=100_000).drop("doc").collect()
+    assert in_any_order(found) == in_any_order(brute_force(rows, 3, 85))
+    assert {row.doc_id for row in found if not row.kept} == {400, 402} and sum(n_seats) < 20
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [*ODD_ROWS, (8, prose("twice", 60) + " end"), (8, prose("twice", 60) + " end")]
     kept = drop_near_duplicates(texts.with_clashing_columns(documents(spark, rows)))

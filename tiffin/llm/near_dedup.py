@@ -3,11 +3,13 @@
 No step lists the pairs of a bucket, and no task holds more than two cells of texts:
 
 1. Documents with equal sets collapse into one *node*.
-2. A node that shares a bucket joins the *crowd* of the smallest node that it meets. A crowd is cut
+2. A node leaves the *busy* buckets, such as those of a page template, if too many of its shingles occur
+   in no other of their nodes for any link to be possible.
+3. A node that shares a bucket joins the *crowd* of the smallest node that it meets. A crowd is cut
    into *cells* of bounded size; most are a single cell.
-3. In a crowd of several cells, everyone is first compared with its most central node. Those that are
+4. In a crowd of several cells, everyone is first compared with its most central node. Those that are
    similar to it form the *core*, and need no comparing among themselves.
-4. All other nodes that share a bucket meet in a *tile* of two cells, which compares their whole sets
+5. All other nodes that share a bucket meet in a *tile* of two cells, which compares their whole sets
    and returns just enough links to connect what is similar.
 """
 
@@ -57,31 +59,27 @@ def find_near_duplicates(
         raise ValueError("the similarity must be above 0 and at most 1")
     spark = docs.sparkSession
     minhash = CirculantMinHash.for_similarity(min_similarity, band_size, miss_chance)
+    similarity = Fraction(min_similarity).limit_denominator(10**6)
 
     with Scratch(spark) as work:
         sketches = work.keep(_sketch(docs, shingle_words, minhash))
-        first = F.min(F.struct("doc.doc_id", F.xxhash64("doc").alias("node"), "weight", "buckets"))
-        nodes = work.keep(
-            sketches.where("fingerprint IS NOT NULL")
-            .groupBy("fingerprint")
-            .agg(first.alias("first"), F.max("doc.doc_id").alias("last_id"))
-            .select("fingerprint", "first.*", "last_id")
-        )
+        nodes = work.keep(_distinct_sets(sketches))
         copied = nodes.where("doc_id < last_id").select("fingerprint", "doc_id")
         copies = sketches.selectExpr("fingerprint", "doc.doc_id AS linked_id").join(copied, "fingerprint")
 
-        members = _shared_buckets(nodes, work)
-        candidates = work.keep(
-            members.groupBy("node").agg(
-                F.min("leader").alias("crowd"), F.sum("n_nodes").alias("centrality"), F.max("weight").alias("weight")
-            )
-        )
+        members = _shared_buckets(nodes, cell_bytes, work)
+        candidates = work.keep(_candidates(members))
         texts = work.keep(
             docs.select(F.xxhash64(doc_key()).alias("node"), doc_id(), whole_text())
             .join(broadcast_if_small(candidates.select("node")), "node", "left_semi")
             .distinct()
         )
-        verify = partial(_verify, texts, shingle_words, Fraction(min_similarity).limit_denominator(10**6))
+        if not (busy := candidates.where("smallest_rival IS NOT NULL")).isEmpty():
+            hopeless = work.keep(_hopeless(busy, texts, shingle_words, similarity).withColumn("is_busy", F.lit(True)))
+            members = members.join(broadcast_if_small(hopeless), ["node", "is_busy"], "left_anti")
+            candidates = work.keep(_candidates(members))
+
+        verify = partial(_verify, texts, shingle_words, similarity)
         links = _confirmed_links(members, candidates, verify, cell_bytes, work)
         roots = connected_components(links.unionByName(copies.drop("fingerprint")), work)
 
@@ -121,13 +119,55 @@ def _sketch(docs: DataFrame, shingle_words: int, minhash: CirculantMinHash) -> D
     )
 
 
-def _shared_buckets(nodes: DataFrame, work: Scratch) -> DataFrame:
-    """The members of buckets with several nodes, each with the bucket's ``leader`` and ``n_nodes``."""
-    banded = nodes.select("node", "weight", F.explode("buckets").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n_nodes"))
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """One ``node`` per fingerprint: the document with the smallest id, and the ``last_id`` of its copies."""
+    first = F.min(F.struct("doc.doc_id", F.xxhash64("doc").alias("node"), "n_shingles", "weight", "buckets"))
+    return (
+        sketches.where("fingerprint IS NOT NULL")
+        .groupBy("fingerprint")
+        .agg(first.alias("first"), F.max("doc.doc_id").alias("last_id"))
+        .select("fingerprint", "first.*", "last_id")
+    )
+
+
+def _shared_buckets(nodes: DataFrame, cell_bytes: int, work: Scratch) -> DataFrame:
+    """The members of buckets with several nodes. A bucket ``is_busy`` if they outweigh a cell."""
+    banded = nodes.select("node", "n_shingles", "weight", F.explode("buckets").alias("bucket"))
+    shared = banded.groupBy("bucket").agg(
+        F.min("node").alias("leader"),
+        F.count("*").alias("n_nodes"),
+        F.min("n_shingles").alias("smallest"),
+        (F.sum("weight") > cell_bytes).alias("is_busy"),
+    )
     return work.keep(banded.join(broadcast_if_small(work.keep(shared.where("n_nodes > 1"))), "bucket"))
 
 
+def _candidates(members: DataFrame) -> DataFrame:
+    """One row per member node. ``smallest_rival`` is the size of the smallest set in its busy buckets, if any."""
+    return members.groupBy("node", "n_shingles", "weight").agg(
+        F.min("leader").alias("crowd"),
+        F.sum("n_nodes").alias("centrality"),
+        F.min(F.when(F.col("is_busy"), F.col("smallest"))).alias("smallest_rival"),
+    )
+
+
+def _hopeless(busy: DataFrame, texts: DataFrame, shingle_words: int, similarity: Fraction) -> DataFrame:
+    """The nodes that would fall short even if their smallest rival had every shingle that they share with any."""
+
+    def shingles_of(block: list[bytes]) -> Iterator[np.ndarray]:
+        return (shingles.view(np.int64) for shingles in shingle_sets(block, shingle_words))
+
+    shingle = F.explode(map_texts(busy.sparkSession, shingles_of, "array<bigint>")).alias("shingle")
+    held = texts.join(broadcast_if_small(busy.select("node")), "node", "left_semi").select("node", shingle)
+    holders = held.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n_holders"))
+    unshared = holders.where("n_holders = 1").groupBy("node").agg(F.count("*").alias("n_unshared"))
+
+    common = F.col("n_shingles") - F.col("n_unshared")
+    union = F.col("n_unshared") + F.greatest("smallest_rival", common)
+    falls_short = common * similarity.denominator < union * similarity.numerator
+    return busy.join(unshared, "node").where(falls_short).select("node")
+
+
 def _confirmed_links(
     members: DataFrame, candidates: DataFrame, verify: Callable[[DataFrame], DataFrame], cell_bytes: int, work: Scratch
 ) -> DataFrame:
