@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tiffin.llm.arrays import offsets, split
 from tiffin.llm.bloom import seen_twice
-from tiffin.llm.corpus import attach, doc_id, doc_key, hashed, unused_name, whole_text
+from tiffin.llm.corpus import attach, doc_id, doc_key, hashed, unused_name, whole_text, with_fields
 from tiffin.llm.workers import map_texts, text_blocks
 from tiffin.operators.broadcasting import source_bytes
 from tiffin.sources.scratch import Scratch
@@ -64,7 +64,7 @@ def drop_repeated_lines(
             .where(F.col("n_docs") >= min_docs)
         )
         if shared.count() <= max_broadcast_lines:
-            marked = docs.withColumn(dropped, _lines_to_drop(shared, min_chars))
+            marked = with_fields(docs, F.struct(_lines_to_drop(shared, min_chars).alias(dropped)))
         else:
             surplus = suspects.join(hashed(shared), "digest").where("NOT doc.doc_id <=> keeper")
             per_doc = surplus.groupBy("doc").agg(F.collect_set("line").alias(dropped))
