@@ -21,11 +21,11 @@ _STRETCHES_PER_EXAMPLE = 16
 def fit_language_model(
     labelled: DataFrame, *, max_docs: int = 8_000, subwords_per_doc: int = 1_024, n_steps: int = 20_000
 ) -> SubwordModel | None:
-    """Train on the ``text`` and ``lang`` of a sample, or return None if no row has both a language and a letter.
+    """Train on the ``text`` and ``lang`` of a sample, or return None if it has no labelled row with a letter.
 
-    The sample has at most ``max_docs`` rows, as many of each language as there are of the others. Each
+    The sample has at most ``max_docs`` rows, shared out evenly among the languages. Each
     gives at most ``subwords_per_doc`` subwords, from stretches spread over its whole text. That bounds
-    what the driver holds. The sample depends on the rows alone, not on their order or partitioning.
+    what is collected. The sample depends on the rows alone, not on their order or partitioning.
     """
     spark = labelled.sparkSession
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**52)) / 2**52
@@ -38,7 +38,6 @@ def fit_language_model(
         sizes = broadcast_if_small(work.keep(rows.groupBy("lang").count()))
         # A row's turn is about its rank within its language, without a sort of the language.
         queued = rows.join(sizes, "lang").selectExpr("lot * count AS turn", "lang", "text")
-        queued = queued.where(F.col("text").cast("string").rlike(r"\p{L}"))
         last_turn = queued.select("turn").orderBy("turn").limit(max_docs).agg(F.max("turn")).first()[0]
         drawn = queued.where(F.col("turn") <= last_turn).withColumn("buckets", map_texts(spark, draw, "binary"))
         sample = work.keep(drawn.drop("text")).orderBy("turn", "lang", "buckets").take(max_docs)
