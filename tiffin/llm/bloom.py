@@ -1,6 +1,6 @@
 """A pair of Bloom filters that tells which hashes may have been seen twice in a whole table."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,9 +13,11 @@ from tiffin.llm.arrays import GOLDEN, count_values, mix
 from tiffin.llm.workers import prepare_workers
 
 _N_PROBES = 3
-_SLICE_BYTES = 2**16
 _MERGE_GROUPS = 4
-_SLICE = pa.schema({"slice": pa.int32(), "once": pa.binary(), "twice": pa.binary()})
+
+# Filters travel in slices. Each lists the 16-bit places of its bytes that aren't zero, and those bytes.
+_SLICE_BYTES = 2**16
+_SLICE = pa.schema({"start": pa.int64(), "places": pa.binary(), "once": pa.binary(), "twice": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -42,17 +44,25 @@ class RepeatFilters:
         np.bitwise_or.at(self.twice, places[again], masks[again])
         np.bitwise_or.at(self.once, places, masks)
 
-    def merge(self, once: np.ndarray, twice: np.ndarray) -> None:
-        """Take in the filters of other rows. The order of merging makes no difference."""
-        self.twice |= twice | (self.once & once)
-        self.once |= once
+    def merge(self, start: int, places: bytes, once: bytes, twice: bytes) -> None:
+        """Take in a slice of the filters of other rows. The order of merging makes no difference."""
+        at, theirs = np.frombuffer(places, "<u2") + np.int64(start), np.frombuffer(once, np.uint8)
+        self.twice[at] |= np.frombuffer(twice, np.uint8) | (self.once[at] & theirs)
+        self.once[at] |= theirs
+
+    def slices(self, only_repeats: bool = False) -> Iterator[pa.RecordBatch]:
+        needed = self.twice if only_repeats else self.once
+        for start in range(0, len(needed), _SLICE_BYTES):
+            if len(places := np.flatnonzero(needed[start : start + _SLICE_BYTES] != 0)):
+                parts = (places.astype("<u2"), self.once[start + places], self.twice[start + places])
+                yield pa.record_batch([[start], *([part.tobytes()] for part in parts)], schema=_SLICE)
 
 
 def seen_twice(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray], n_bytes: int) -> BloomFilter:
     """A filter of ``n_bytes`` that holds every hash that ``hashes_of`` gives twice or more over all rows.
 
-    Each task fills a pair of filters. They are merged slice by slice in two shuffles, so the driver
-    receives only the finished twice-seen filter.
+    Each task fills a pair of filters. They are merged slice by slice in two shuffles, and only the
+    finished twice-seen filter is collected.
     """
     prepare_workers(rows.sparkSession)
 
@@ -60,31 +70,19 @@ def seen_twice(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray
         filters = RepeatFilters(n_bytes)
         for batch in batches:
             filters.add(hashes_of(batch))
-        for start in range(0, n_bytes, _SLICE_BYTES):
-            once, twice = filters.once[start : start + _SLICE_BYTES], filters.twice[start : start + _SLICE_BYTES]
-            if once.any():
-                yield pa.record_batch([[start], [once.tobytes()], [twice.tobytes()]], schema=_SLICE)
+        return filters.slices()
+
+    def merged(batches: Iterable[pa.RecordBatch]) -> RepeatFilters:
+        filters = RepeatFilters(n_bytes)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            filters.merge(**row)
+        return filters
 
     schema = from_arrow_schema(_SLICE)
-    slices = rows.mapInArrow(fill, schema)
-    slices = slices.repartition("slice", F.crc32("once") % _MERGE_GROUPS).mapInArrow(_merge_slices, schema)
-    slices = slices.repartition("slice").mapInArrow(_merge_slices, schema)
-
-    bits = np.zeros(n_bytes, np.uint8)
-    for start, twice in slices.select("slice", "twice").collect():
-        bits[start : start + len(twice)] = np.frombuffer(twice, np.uint8)
-    return BloomFilter(bits)
-
-
-def _merge_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge as the rows stream by, holding at most one pair of filters."""
-    merged: dict[int, RepeatFilters] = {}
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        if row["slice"] not in merged:
-            merged[row["slice"]] = RepeatFilters(len(row["once"]))
-        merged[row["slice"]].merge(np.frombuffer(row["once"], np.uint8), np.frombuffer(row["twice"], np.uint8))
-    for start, filters in merged.items():
-        yield pa.record_batch([[start], [filters.once.tobytes()], [filters.twice.tobytes()]], schema=_SLICE)
+    per_task = rows.mapInArrow(fill, schema).repartition("start", F.crc32("places") % _MERGE_GROUPS)
+    per_group = per_task.mapInArrow(lambda batches: merged(batches).slices(), schema).repartition("start")
+    repeats = per_group.mapInArrow(lambda batches: merged(batches).slices(only_repeats=True), schema)
+    return BloomFilter(merged(repeats.toArrow().to_batches()).twice)
 
 
 def _probes(hashes: np.ndarray, n_bytes: int) -> np.ndarray:
