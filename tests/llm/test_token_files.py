@@ -1,8 +1,6 @@
 """Remembered encoding against the library's own, and round trips through grammars and files."""
 
 import json
-import os
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -15,9 +13,9 @@ from tests.llm.texts import LONG_TEXT, ODD_ROWS, documents, in_any_order, prose,
 from tiffin.llm import tokenizing
 from tiffin.llm.grammar import compress
 from tiffin.llm.token_files import read_documents, read_shards, read_stretch, write_token_files
-from tiffin.llm.tokenizing import DEFAULT_TOKENIZER, Encoder
+from tiffin.llm.tokenizing import Encoder, read_tokenizer
 
-DEFINITION = Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER).read_text(encoding="utf-8")
+DEFINITION = read_tokenizer()
 TOKENIZER, ENCODER = Tokenizer.from_str(DEFINITION), Encoder(DEFINITION, end_id=2)
 PARTS = [" ", " ", "\n", "\t", "\r", *"asZ'1.@`{é。😀\x00\x1f\x85\xa0 　", "re", "x" * 22, "<|endoftext|>"]
 
@@ -33,10 +31,9 @@ def test_remembered_pieces_give_the_ids_of_the_whole_text(texts):
 
 
 def test_a_full_memory_starts_afresh(monkeypatch):
-    for name, value in {"_REMEMBERED_IDS": 100, "_SLOT_BITS": 5, "_PIECES_AT_ONCE": 64}.items():
-        monkeypatch.setattr(tokenizing, name, value)
+    monkeypatch.setattr(tokenizing, "_PIECES_AT_ONCE", 64)
     texts = [prose(seed, 63 + seed) for seed in range(70)]
-    encoded = Encoder(DEFINITION, end_id=2).encode([text.encode() for text in texts])
+    encoded = Encoder(DEFINITION, end_id=2, slot_bits=5).encode([text.encode() for text in texts])
     assert [ids.tolist() for ids in encoded] == list(map(plain_ids, texts))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tiffin.llm import bin_packing
 from tiffin.llm.corpus import doc_id, whole_text
-from tiffin.llm.tokenizing import broadcast_encoder
+from tiffin.llm.tokenizing import Encoder, read_tokenizer
 from tiffin.llm.workers import prepare_workers, text_blocks
 from tiffin.operators.rows import literal_frame
 from tiffin.sources.scratch import Scratch
@@ -34,13 +34,13 @@ def cut_documents(docs: DataFrame, capacity: int, end_id: int, tokenizer_path: s
     empty text is just the end id. Other columns are ignored.
     """
     prepare_workers(docs.sparkSession)
-    encoder = broadcast_encoder(docs.sparkSession, tokenizer_path, end_id)
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(read_tokenizer(tokenizer_path), end_id))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             encoded = (ids for block in text_blocks(batch["text"]) for ids in encoder.value.encode(block))
             pieces = []
-            for identifier, ids in zip(batch["doc_id"].to_pylist(), encoded):
+            for identifier, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
                 for piece, end in enumerate(range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)):
                     start = max(end - capacity, 0)
                     pieces.append((identifier, piece, start, end - start, ids[start:end].tobytes()))

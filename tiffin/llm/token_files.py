@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tiffin.llm.arrays import offsets, split
 from tiffin.llm.corpus import doc_id, whole_text
 from tiffin.llm.grammar import Grammar, compress, symbol_type
-from tiffin.llm.tokenizing import Encoder, broadcast_encoder
+from tiffin.llm.tokenizing import Encoder, read_tokenizer
 from tiffin.llm.workers import prepare_workers, text_blocks
 from tiffin.operators.broadcasting import broadcast_if_small
 from tiffin.operators.rows import literal_frame
@@ -70,7 +70,8 @@ def write_token_files(
     """
     spark = docs.sparkSession
     prepare_workers(spark)
-    encoder = broadcast_encoder(spark, tokenizer_path, end_id)
+    # Compressing keeps the cores busy enough, so more memory is spent on saving calls to the tokenizer.
+    encoder = spark.sparkContext.broadcast(Encoder(read_tokenizer(tokenizer_path), end_id, slot_bits=21))
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = 0
@@ -141,7 +142,7 @@ def _gather_shards(
     doc_ids, documents, size = [], [], 0
     for batch in batches:
         encoded = (ids for block in text_blocks(batch["text"]) for ids in encoder.encode(block))
-        for part, identifier, ids in zip(batch["part"].to_pylist(), batch["doc_id"].to_pylist(), encoded):
+        for part, identifier, ids in zip(batch["part"].to_pylist(), batch["doc_id"].to_pylist(), encoded, strict=True):
             doc_ids.append(identifier)
             documents.append(ids)
             size += len(ids)

@@ -11,8 +11,6 @@ from itertools import chain
 from pathlib import Path
 
 import numpy as np
-from pyspark import Broadcast
-from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -23,9 +21,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # No UTF-8 text holds this byte, so it can part texts and pad pieces.
 _FILLER = b"\xff"
 _KEY_BYTES = 24
-_SLOT_BITS = 21
-_REMEMBERED_IDS = 2**23
-_PIECES_AT_ONCE = 2**17
+_IDS_PER_SLOT = 8
+_PIECES_AT_ONCE = 2**15
 _WORDS_PER_CALL = 64
 
 # First bytes of characters that are surely not white space; all white space beyond ASCII starts with C2 or E1 to E3.
@@ -41,11 +38,12 @@ _PADDING = np.frombuffer(
 class Encoder:
     """Gives what ``Tokenizer.encode(text, add_special_tokens=False)`` gives, followed by ``end_id``.
 
-    Texts are never truncated or padded, whatever the tokenizer's file says.
+    Texts are never truncated or padded, whatever the tokenizer's file says. Up to ``2 ** slot_bits``
+    pieces are remembered, at about 50 bytes each.
     """
 
-    def __init__(self, definition: str, end_id: int):
-        self._definition = definition
+    def __init__(self, definition: str, end_id: int, slot_bits: int = 20):
+        self._definition, self._slot_bits = definition, slot_bits
         self.end_id = end_id
 
     @cached_property
@@ -73,7 +71,8 @@ class Encoder:
 
         portions = range(0, len(cuts) - 1, _PIECES_AT_ONCE)
         ids, counts = zip(*(self._memory.look_up(data, cuts[i : i + _PIECES_AT_ONCE + 1]) for i in portions))
-        return split(np.concatenate(ids), offsets(np.concatenate(counts))[np.searchsorted(cuts, text_bounds)])
+        id_bounds = offsets(np.concatenate(counts))[np.searchsorted(cuts, text_bounds)]
+        return split(np.concatenate(ids, dtype="<u4"), id_bounds)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -91,15 +90,17 @@ class Encoder:
 
     @cached_property
     def _memory(self) -> "_PieceMemory | None":
-        return _PieceMemory(self._tokenizer, self.end_id) if _may_be_cut(json.loads(self._definition)) else None
+        if not _may_be_cut(json.loads(self._definition)):
+            return None
+        return _PieceMemory(self._tokenizer, self.end_id, self.n_ids, self._slot_bits)
 
 
-def broadcast_encoder(spark: SparkSession, tokenizer_path: str | None, end_id: int) -> Broadcast[Encoder]:
-    """Send a tokenizer's JSON file to the workers; by default the byte-level one in ``$TOKENIZER_DIR``."""
+def read_tokenizer(tokenizer_path: str | None = None) -> str:
+    """The content of a tokenizer's JSON file; by default the byte-level one in ``$TOKENIZER_DIR``."""
     if tokenizer_path is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError("give the path of a tokenizer file, or set TOKENIZER_DIR")
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    return spark.sparkContext.broadcast(Encoder(path.read_text(encoding="utf-8"), end_id))
+    return path.read_text(encoding="utf-8")
 
 
 class _PieceMemory:
@@ -108,23 +109,25 @@ class _PieceMemory:
     A slot holds the whole padded piece in three numbers, and in a fourth where its ids lie and how many they are.
     """
 
-    def __init__(self, tokenizer: Tokenizer, end_id: int):
-        self._tokenizer, self._end_id = tokenizer, end_id
+    def __init__(self, tokenizer: Tokenizer, end_id: int, n_ids: int, slot_bits: int):
+        self._tokenizer, self._slot_bits = tokenizer, slot_bits
         vocabulary = tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes = np.zeros(n_ids, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._forget()
+        self._slots = np.zeros((2**slot_bits, 4), np.uint64)
+        self._ids, self._n_ids = np.zeros(_IDS_PER_SLOT * len(self._slots), np.min_scalar_type(n_ids - 1)), 1
+        self._ids[0] = end_id
 
     def look_up(self, data: bytes, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the pieces between cuts, end to end, and how many each has. A filler gives the end id."""
-        if self._n_ids > _REMEMBERED_IDS:
-            self._forget()
+        if self._n_ids > (_IDS_PER_SLOT - 1) * len(self._slots):
+            self._slots[:], self._n_ids = 0, 1
         starts, lengths = cuts[:-1], np.diff(cuts)
         key_from = np.ndarray((len(data) - _KEY_BYTES + 1,), f"V{_KEY_BYTES}", data, strides=(1,))
         keys = key_from[starts].view(np.uint64).reshape(-1, 3)
         keys |= _PADDING.take(lengths, axis=0, mode="clip")
         slots = ((keys[:, 0] * GOLDEN ^ keys[:, 1]) * GOLDEN ^ keys[:, 2]) * GOLDEN
-        slots = ((slots ^ (slots >> 32)) * GOLDEN >> (64 - _SLOT_BITS)).view(np.int64)
+        slots = ((slots ^ (slots >> 32)) * GOLDEN >> (64 - self._slot_bits)).view(np.int64)
 
         stored = self._slots.take(slots, axis=0)
         entries = stored[:, 3].astype(np.int64)
@@ -158,11 +161,6 @@ class _PieceMemory:
         entry_of = dict(zip(ordered, (bounds[:-1] << 32 | np.diff(bounds)).tolist()))
         return [entry_of[piece] for piece in pieces]
 
-    def _forget(self) -> None:
-        self._slots = np.zeros((2**_SLOT_BITS, 4), np.uint64)
-        self._ids, self._n_ids = np.zeros(_REMEMBERED_IDS, "<u4"), 1
-        self._ids[0] = self._end_id
-
 
 def _safe_cuts(data: bytes) -> np.ndarray:
     """Whether the byte-level pattern splits before each byte, whatever surrounds these few bytes.

@@ -48,6 +48,9 @@ def text_blocks(texts: pa.Array) -> Iterator[list[bytes]]:
         size += len(text)
     if block:
         yield block
+    # Workers outlive their job, and would otherwise carry its peak memory into the next one.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def map_texts(spark: SparkSession, compute: Callable[[list[bytes]], Iterable], result_type: str) -> Column:
