@@ -3,11 +3,13 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from importlib import resources
 from importlib.resources.abc import Traversable
 from threading import Lock
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -17,7 +19,7 @@ from tiffin.llm.corpus import whole_text
 from tiffin.sources.scratch import Scratch
 
 _BLOCK_BYTES = 2**19
-_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**20
 
 _SUPPLIED_APPLICATIONS: set[str] = set()
 _SUPPLYING = Lock()
@@ -39,6 +41,8 @@ def prepare_workers(spark: SparkSession) -> None:
 
 def text_blocks(texts: pa.Array) -> Iterator[list[bytes]]:
     """The UTF-8 bytes of non-null texts, in blocks that fit the processor's cache. No text is cut."""
+    if task := TaskContext.get():
+        _release_memory_once(task.stageId())
     block, size = [], 0
     for text in texts.cast(pa.large_binary()).to_pylist():
         if block and size + len(text) > _BLOCK_BYTES:
@@ -48,9 +52,6 @@ def text_blocks(texts: pa.Array) -> Iterator[list[bytes]]:
         size += len(text)
     if block:
         yield block
-    # Workers outlive their job, and would otherwise carry its peak memory into the next one.
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
 
 
 def map_texts(spark: SparkSession, compute: Callable[[list[bytes]], Iterable], result_type: str) -> Column:
@@ -77,6 +78,13 @@ def map_rows(spark: SparkSession, compute: Callable, result_type: str, *columns:
     return F.arrow_udf(on_rows, spark_type)(*columns)
 
 
+@lru_cache(maxsize=1)
+def _release_memory_once(stage: int) -> None:
+    """A worker outlives its stage, and would otherwise carry that stage's peak memory into the next."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _plain_values(column: pa.Array) -> list:
     """Python values, with lists of numbers as NumPy arrays."""
     return list(column.to_numpy(zero_copy_only=False)) if pa.types.is_list(column.type) else column.to_pylist()
