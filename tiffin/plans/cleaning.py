@@ -57,8 +57,7 @@ def valid_rows(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def first_raw_rows(feed: DataFrame, columns: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """The first valid row of each order: ``src_pos``, the read ``order_id`` and the raw columns."""
-    valid = feed.where(IS_VALID).selectExpr("src_pos", *within, "order_id", *columns)
-    return keep_first(read_fields(valid, ["order_id"]), ["order_id", *within], "src_pos")
+    return _first_of_each_order(feed.where(IS_VALID), columns, within)
 
 
 def clean_rows(feed: DataFrame, columns: Sequence[str] = FEED_COLUMNS, within: Sequence[str] = ()) -> DataFrame:
@@ -67,8 +66,13 @@ def clean_rows(feed: DataFrame, columns: Sequence[str] = FEED_COLUMNS, within: S
     Fields are parsed only after the repeats are gone. Each value of the ``within`` columns, such as
     ``batch_no``, is cleaned as a feed of its own.
     """
+    return clean_valid_rows(feed.where(IS_VALID), columns, within)
+
+
+def clean_valid_rows(valid: DataFrame, columns: Sequence[str] = FEED_COLUMNS, within: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`clean_rows`, for raw rows that are known to be valid."""
     others = [column for column in columns if column != "order_id"]
-    first = first_raw_rows(feed, others, within)
+    first = _first_of_each_order(valid, others, within)
     return read_fields(first.selectExpr("src_pos", *within, *columns), others)
 
 
@@ -95,3 +99,8 @@ def clean_feed(spark: SparkSession, folder: str) -> DataFrame:
 def clean_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """What cleaning drops from the order feed in a folder, in counts."""
     return funnel(read_order_feed(spark, folder))
+
+
+def _first_of_each_order(valid: DataFrame, columns: Sequence[str], within: Sequence[str]) -> DataFrame:
+    rows = read_fields(valid.selectExpr("src_pos", *within, "order_id", *columns), ["order_id"])
+    return keep_first(rows, ["order_id", *within], "src_pos")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.concurrency import for_each, together
 from tiffin.operators.rows import count_rows, empty_frame, is_among, literal_frame
-from tiffin.plans.cleaning import IS_VALID, clean_rows, with_iso_times
+from tiffin.plans.cleaning import IS_VALID, clean_rows, clean_valid_rows, with_iso_times
 from tiffin.plans.normalizing import Normalizer, Targets, feed_columns_for, measure_targets
 from tiffin.plans.validation import check_added_rows
 from tiffin.schema import ITEMS, TABLES, foreign_keys_of, lookups_of
@@ -181,14 +181,13 @@ def load_feed(
     ``time_formats`` are Spark patterns to try on times that aren't in ISO form.
     """
     require_feed_columns(feed)
-    spark, seen = feed.sparkSession, Observation()
-    counts = F.expr("count(*) AS n_in"), F.expr(f"count_if({IS_VALID}) AS n_valid")
+    spark, arrived, passed, n_rows = feed.sparkSession, Observation(), Observation(), F.expr("count(*) AS n")
     with Scratch(spark) as scratch, Warehouse(spark, location).draft() as draft:
-        clean = clean_rows(with_iso_times(feed, time_formats).observe(seen, *counts))
-        batch = stage_batch(clean, lambda: load_targets(draft), scratch)
+        valid = with_iso_times(feed, time_formats).observe(arrived, n_rows).where(IS_VALID).observe(passed, n_rows)
+        batch = stage_batch(clean_valid_rows(valid), lambda: load_targets(draft), scratch)
         inserted = insert_batch(batch, draft, on_written)
     # Spark drops a stage that gave no rows from its plan, and what was observed there with it.
-    n_in, n_valid = (seen.get["n_in"], seen.get["n_valid"]) if batch.size else (feed.count(), 0)
+    n_in, n_valid = (arrived.get["n"], passed.get["n"]) if batch.size else (feed.count(), 0)
     offered = {table: batch.count_offered(table, inserted[table]) for table in TABLES}
     report = LoadReport(n_in, n_in - n_valid, n_valid - batch.size, batch.targets.n_rows, offered, inserted)
     log.info("of %d rows, %d lack a key and %d repeat an order", n_in, report.n_missing_key, report.n_duplicate)
