@@ -1,7 +1,9 @@
 """What the views and reports return, stated in DuckDB SQL over the nine tables."""
 
+from pyspark.sql.types import NumericType
+
 from tiffin.functions.duckdb_sql import key, mean, ratio, shown
-from tiffin.schema import TABLES
+from tiffin.schema import TABLES, TEXT, TIME, Field
 
 _ORDERS = shown("wh_orders", "delivery_method")
 _DELIVERIES = shown("wh_deliveries", "traffic_condition", "weather_condition")
@@ -133,18 +135,34 @@ REPORT_OVERVIEW = " UNION ALL ".join(
     )
 )
 
+VIEW_ROWS = {
+    "vw_order_summary": ORDER_SUMMARY,
+    "vw_delay_drivers": DELAY_DRIVERS,
+    "vw_route_performance": ROUTE_PERFORMANCE,
+    "vw_satisfaction_drivers": SATISFACTION_DRIVERS,
+    "vw_loyalty_analysis": LOYALTY_ANALYSIS,
+    "vw_city_metrics": CITY_METRICS,
+}
+
+# A group may show any of its spellings, so this gives their shared key.
+BREAKDOWNS_BY_LABEL_KEY = f"""
+SELECT 'group' AS question, min(order_id) AS first_order_id, {key('traffic_condition')} AS label,
+       count(*) AS n, {_DELAY}
+FROM wh_deliveries GROUP BY 3
+UNION ALL
+SELECT 'filter', min(order_id), {key('traffic_condition')}, count(*), {_DELAY}
+FROM wh_deliveries JOIN wh_orders USING (order_id)
+WHERE {key('weather_condition')} IN ('rainy', 'sunny') AND {key('delivery_method')} = 'cargo velo' GROUP BY 3
+UNION ALL
+SELECT 'distinct', min(order_id), {key('food_temperature')}, count(DISTINCT {key('food_item')}), {_DELAY}
+FROM ({ORDER_SUMMARY}) GROUP BY 3
+"""
+
 VIEW_DESCRIPTIONS = " UNION ALL ".join(
-    f"""SELECT 'vw_{name}' AS view_name,
+    f"""SELECT '{name}' AS view_name,
                (SELECT string_agg(column_name, ',') FROM (DESCRIBE {view})) AS column_names,
                count(*) AS n_rows FROM ({view})"""
-    for name, view in (
-        ("order_summary", ORDER_SUMMARY),
-        ("delay_drivers", DELAY_DRIVERS),
-        ("route_performance", ROUTE_PERFORMANCE),
-        ("satisfaction_drivers", SATISFACTION_DRIVERS),
-        ("loyalty_analysis", LOYALTY_ANALYSIS),
-        ("city_metrics", CITY_METRICS),
-    )
+    for name, view in VIEW_ROWS.items()
 )
 
 ORDERS_BY_RESTAURANT_AND_LOYALTY = f"""
@@ -377,3 +395,26 @@ ANALYSIS_RESULT_SIZES = " UNION ALL ".join(
         ("top_revenue_city", TOP_REVENUE_CITY),
     )
 )
+
+
+def _column_profile(table: str, field: Field) -> str:
+    column = field.name
+    is_label = field.data_type == TEXT and column not in ("order_id", "customer_id")
+    number = column if isinstance(field.data_type, NumericType) else "NULL"
+    time = column if field.data_type == TIME else "NULL"
+    label = column if is_label else "NULL::VARCHAR"
+    return f"""
+    SELECT * FROM (
+        SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS n_rows,
+               count(*) - count({column}) AS n_null, count(DISTINCT {key(column) if is_label else column}) AS n_distinct,
+               min({number})::DECIMAL(23, 4) AS min_number, max({number})::DECIMAL(23, 4) AS max_number,
+               min({time})::TIMESTAMP AS min_time, max({time})::TIMESTAMP AS max_time
+        FROM {table}
+    ) LEFT JOIN (
+        SELECT min(label) AS top_label, count(*) AS top_count FROM (SELECT {label} AS label FROM {table})
+        WHERE label IS NOT NULL GROUP BY {key('label')} ORDER BY top_count DESC, top_label LIMIT 1
+    ) ON true
+    """
+
+
+COLUMN_PROFILES = "UNION ALL".join(_column_profile(name, field) for name in TABLES for field in TABLES[name].fields)
