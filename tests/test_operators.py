@@ -18,7 +18,7 @@ from tiffin.operators.gaps import gaps_between
 from tiffin.operators.median import exact_medians
 from tiffin.operators.numbering import number_rows
 from tiffin.operators.rows import count_per_key, is_among, keep_first, literal_frame
-from tiffin.operators.skew import hot_keys, join_children, salted_join, with_least
+from tiffin.operators.skew import hot_keys, join_children, salted_hash_join, salted_join, with_least
 from tiffin.operators.variance import rank_factors
 from tiffin.sources.scratch import Scratch
 
@@ -190,3 +190,15 @@ def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         for_each(spark, action, range(20))
     assert len(ended) == 19
+
+
+def test_a_salted_hash_join_spreads_a_digest_with_a_third_of_all_rows(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    many = session.range(120_000).selectExpr("id", "binary(string(IF(id % 3 = 0, 0, id))) AS digest")
+    few = session.range(120_000).selectExpr("binary(string(id)) AS digest", "id AS first_id")
+    joined = salted_hash_join(many, few, "digest", spread_by="id")
+    is_right = F.expr("count_if(first_id = IF(id % 3 = 0, 0, id))")
+    per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task")
+    _, sizes, n_right = zip(*per_task.agg(F.count("*"), is_right).collect())
+    assert sum(sizes) == sum(n_right) == 120_000 and max(sizes) < 24_000

@@ -33,13 +33,15 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(schema))))
 
 
-def sql_literal(value: str | int) -> str:
-    """SQL for any text or integer."""
-    return f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value:d}L"
+def sql_literal(value: str | bytes | int) -> str:
+    """SQL for any text, bytes or integer."""
+    if isinstance(value, str):
+        return f"string({sql_literal(value.encode())})"
+    return f"X'{value.hex()}'" if isinstance(value, bytes | bytearray) else f"{value:d}L"
 
 
-def is_among(column: str, values: Sequence[str | int]) -> Column:
-    """Like ``isin`` for texts or integers, but a long list reaches Spark in one call."""
+def is_among(column: str, values: Sequence[str | bytes | int]) -> Column:
+    """Like ``isin`` for texts, bytes or integers, but a long list reaches Spark in one call."""
     return F.expr(f"{column} IN ({', '.join(map(sql_literal, values))})" if values else "false")
 
 

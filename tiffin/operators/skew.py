@@ -68,6 +68,18 @@ def salted_join(
     return salted.join(repeated, [key, *also_on, "_salt"], how).drop("_salt")
 
 
+def salted_hash_join(many: DataFrame, few: DataFrame, key: str, *, spread_by: str) -> DataFrame:
+    """An inner join, salted like :func:`salted_join`, for a narrow side that grows with the data.
+
+    That side is never broadcast, and ``many`` is never sorted. Adaptive execution alone can miss a hot key,
+    because beyond 2,000 partitions it learns little more than their average size.
+    """
+    if not (hot := hot_keys(many, key)):
+        return many.join(few.hint("shuffle_hash"), key)
+    salted, repeated = _add_salts(many, few, key, spread_by, hot)
+    return salted.join(repeated.hint("shuffle_hash"), [key, "_salt"]).drop("_salt")
+
+
 def join_children(
     parents: DataFrame, children: DataFrame, key: str, *, spread_by: str, hot: Sequence | Column | None = None
 ) -> DataFrame:
