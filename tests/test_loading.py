@@ -13,8 +13,9 @@ from tiffin.plans.cleaning import clean_rows, valid_rows
 from tiffin.plans.inserting import append_rows, insert_if_absent
 from tiffin.plans.key_audits import audit_foreign_keys
 from tiffin.plans.normalizing import Normalizer
+from tiffin.plans.rehearsals import COMMON_TIME_FORMATS
 from tiffin.plans.validation import check_added_rows
-from tiffin.schema import CUSTOMERS, FEEDBACK, ITEMS, LOCATIONS, ORDERS, ROUTES, TABLES
+from tiffin.schema import CUSTOMERS, DELIVERIES, FEEDBACK, ITEMS, LOCATIONS, ORDERS, ROUTES, TABLES
 from tiffin.sources.feeds import read_order_feed
 from tiffin.sources.warehouse import Warehouse, open_tables, working_copy
 
@@ -194,7 +195,26 @@ def test_further_time_formats_are_read_on_request(spark, tmp_path):
     feed = to_frame(spark, "order_feed", [feed_row(n, f"O{n}", order_time=time) for n, time in enumerate(times)])
     loading.load_feed(feed, str(tmp_path), time_formats=["MM/dd/yyyy HH:mm", "yyyy-MM-dd' 'HH:mm:ss.SSS"])
     assert sorted(rows_of(open_tables(spark, str(tmp_path))[ORDERS].select("order_time"))) == [
-        (datetime(2024, 1, 2, 10, 0, 59),),
+        (datetime(2024, 1, 2, 10, 1),),
         (datetime(2024, 1, 3),),
         (datetime(2024, 3, 10, 2, 30),),
     ]
+
+
+def test_the_first_form_that_gives_a_real_time_counts(spark, tmp_path):
+    times = {
+        "01/02/2024 10:00": datetime(2024, 2, 1, 10),
+        "02/13/2024 10:00": datetime(2024, 2, 13, 10),
+        "10/10/1582 10:00": datetime(1582, 10, 10, 10),
+        "2024-12-31 23:59:59.5": datetime(2025, 1, 1),
+        "1969-12-31 23:59:58.499999": datetime(1969, 12, 31, 23, 59, 58),
+        **dict.fromkeys(["1/2/2024 10:00", "30/02/2024 10:00", "01/02/2024 24:00", "01/02/2024 10:00:00"]),
+        **dict.fromkeys(["01/02/+2024 10:00", "01/02/0000 10:00", "2024-01-01T10:00:00.5"]),
+        **dict.fromkeys(["2024-01-01 10:00:00.", "2024-01-01 10:00:00.1234567"]),
+    }
+    rows = [feed_row(n, f"O{n}", order_time="13/01/2024 09:00", delivery_time=time) for n, time in enumerate(times)]
+    feed = to_frame(spark, "order_feed", [*rows, feed_row(98, "O0"), feed_row(99, "X", order_time="soon")])
+    report = loading.load_feed(feed, str(tmp_path), time_formats=COMMON_TIME_FORMATS)
+    assert (report.n_missing_key, report.n_duplicate) == (1, 1)
+    read = dict(rows_of(open_tables(spark, str(tmp_path))[DELIVERIES].select("order_id", "delivery_time")))
+    assert {time: read[f"O{n}"] for n, time in enumerate(times)} == times

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_matches_sql
-from tiffin.plans import cleaning, cleaning_steps, duckdb_sql, feed_quality, key_audits, rehearsals
+from tiffin.plans import cleaning, cleaning_steps, duckdb_sql, feed_quality, history, key_audits, rehearsals
 
 STATEMENTS = {
     cleaning.clean_feed: duckdb_sql.CLEAN_FEED,
@@ -50,6 +50,9 @@ STATEMENTS = {
     rehearsals.parent_deletion: duckdb_sql.PARENT_DELETION_VERDICTS,
     rehearsals.key_change: duckdb_sql.KEY_CHANGE_VERDICTS,
     rehearsals.item_repair: duckdb_sql.REPAIRED_ITEMS,
+    rehearsals.load_with_time_formats: duckdb_sql.ORDERS_WITH_FURTHER_TIMES,
+    rehearsals.reference_repair: duckdb_sql.REFERENCE_REPAIRS,
+    history.customer_history: duckdb_sql.CUSTOMER_PERIODS,
 }
 
 

@@ -159,16 +159,18 @@ def test_defining_views_and_building_a_query_run_no_job(spark, generated, as_if_
     assert work.stages == []
 
 
-def test_short_table_names_ignore_case_and_accents_in_labels(spark, generated):
+@pytest.mark.parametrize("table", ["deliveries", "wh_deliveries"])
+def test_sql_ignores_case_and_accents_in_labels(spark, generated, table):
     def groups(rows):
         return [(label and key_of(label), *figures) for label, *figures in rows_of(rows)]
 
     query = "SELECT traffic_condition, count(*), double(round(avg(delivery_delay), 2)) FROM {} GROUP BY 1"
     expected = groups(exploration.delay_by_traffic(spark, generated))
-    assert sorted(groups(catalog.run_sql(spark, generated, query.format("deliveries"))), key=repr) == sorted(
+    assert sorted(groups(catalog.run_sql(spark, generated, query.format(table))), key=repr) == sorted(
         expected, key=repr
     )
-    assert catalog.run_sql(spark, generated, query.format("wh_deliveries")).count() > len(expected)
+    spellings = f"SELECT DISTINCT string(traffic_condition) FROM {table}"
+    assert catalog.run_sql(spark, generated, spellings).count() > len(expected)
 
 
 @pytest.mark.parametrize("report", [reports.restaurant_report, reports.customer_profile])
@@ -184,8 +186,10 @@ def test_sql_may_call_reports_and_shorten_table_names(spark, awkward):
     assert catalog.run_sql(spark, awkward, "call sp_customer_profile ('C4')").first().age == 20
     assert catalog.run_sql(spark, awkward, "CALL sp_customer_profile('x'' OR ''1'' = ''1')").isEmpty()
     assert catalog.run_sql(spark, awkward, "CALL sp_delivery_stats_by_method()").count() == 4
-    cities = "SELECT l.city FROM customers c JOIN wh_locations l ON c.location_id = l.location_id ORDER BY 1 DESC"
-    assert rows_of(catalog.run_sql(spark, awkward, cities)) == [("Álder",), ("alder",), ("Birch",)]
+    cities = "SELECT l.city FROM customers c JOIN wh_locations l ON c.location_id = l.location_id ORDER BY "
+    by_label, by_code_point = f"{cities} 1 DESC, string(city)", f"{cities} string(city) DESC"
+    assert rows_of(catalog.run_sql(spark, awkward, by_label)) == [("Birch",), ("alder",), ("Álder",)]
+    assert rows_of(catalog.run_sql(spark, awkward, by_code_point)) == [("Álder",), ("alder",), ("Birch",)]
 
 
 @pytest.mark.parametrize("text", ["DROP VIEW wh_orders", "INSERT INTO wh_restaurants VALUES (5)", "SET a=b"])

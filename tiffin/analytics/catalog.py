@@ -1,31 +1,37 @@
 """Serving the nine tables and six views to SQL by name."""
 
+import json
 import re
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.analytics.collation import collated, run_query
 from tiffin.analytics.common import LATE_MINUTES
 from tiffin.analytics.procedures import call_report
 from tiffin.analytics.views import VIEWS
+from tiffin.functions.figures import rounded_ratio
 from tiffin.functions.labels import label_key_sql
 from tiffin.operators.concurrency import for_each
-from tiffin.operators.rows import count_rows, literal_frame
-from tiffin.schema import LABELS, TABLES
+from tiffin.operators.rows import count_rows, literal_frame, union_all
+from tiffin.schema import TABLES
+from tiffin.sources.store import Snapshot
 from tiffin.sources.warehouse import Warehouse
 
 # ``CALL name(argument)``, the argument being a number, a quoted text or nothing.
 _CALL = re.compile(r"(?i)\s*CALL\s+(\w+)\s*\(\s*(?:([-+.\d]+)|'((?:[^']|'')*)')?\s*\)[\s;]*")
 
-_FOLDED = {label: f"{label} COLLATE UNICODE_CI_AI AS {label}" for label in LABELS}
-_SHORT_NAMES = ", ".join(
-    f"{name.removeprefix('wh_')} AS (SELECT {', '.join(_FOLDED.get(c, c) for c in table.columns)} FROM {name})"
-    for name, table in TABLES.items()
-)
+# The kind of each name, and the stored table or the view definition that it stands for.
+STANDARD_NAMES = {
+    **{table.removeprefix("wh_"): {"kind": "table", "source": table} for table in TABLES},
+    **{view: {"kind": "view", "source": view} for view in VIEWS},
+}
+
+# The note in which a warehouse keeps its deployed names.
+NAMES_NOTE = "names"
 
-# The location and version of the warehouse that each session's names stand for.
-_SERVED: WeakKeyDictionary[SparkSession, tuple[str, int]] = WeakKeyDictionary()
+# The session setting with the location and version of the warehouse that the names stand for.
+_SERVED = "spark.tiffin.servedWarehouse"
 
 _ORDERS_BY_RESTAURANT_AND_LOYALTY = """
     SELECT restaurant_id, loyalty_program, count(*) AS n_orders, sum(n_items) AS n_items,
@@ -36,33 +42,62 @@ _ORDERS_BY_RESTAURANT_AND_LOYALTY = """
     GROUP BY restaurant_id, loyalty_program
 """
 
+_GROUP_FIGURES = (
+    "min(order_id) AS first_order_id, {label} AS label, {count} AS n, "
+    f"{rounded_ratio('sum(delivery_delay)', 'count(delivery_delay)')} AS avg_delay_min"
+)
+_BY_TRAFFIC = _GROUP_FIGURES.format(label="traffic_condition", count="count(*)")
+_BY_TEMPERATURE = _GROUP_FIGURES.format(label="food_temperature", count="count(DISTINCT food_item)")
+_LABEL_QUESTIONS = {
+    "group": f"SELECT {_BY_TRAFFIC} FROM wh_deliveries GROUP BY traffic_condition",
+    "filter": f"""SELECT {_BY_TRAFFIC} FROM wh_deliveries JOIN wh_orders USING (order_id)
+                  WHERE weather_condition IN ('rainy', 'SUNNY') AND delivery_method = 'CARGO VELO'
+                  GROUP BY traffic_condition""",
+    "distinct": f"SELECT {_BY_TEMPERATURE} FROM vw_order_summary GROUP BY food_temperature",
+}
+
 
 def register_views(spark: SparkSession, location: str) -> None:
     """Make a warehouse's tables and views queryable by name, replacing older definitions.
 
-    The names are temporary views of the session; they hold no data, and defining them runs no job.
-    They follow this application's loads at once, and those of other applications whenever they are
-    read through :func:`query_views` or :func:`read_view`. The function ``label_key(text)`` gives the
-    text that all spellings of a label share.
+    The names follow this application's loads at once, and those of other applications whenever they are
+    read through :func:`query_views`, :func:`read_view` or a session from ``lasting_names.open_warehouse``.
     """
     warehouse = Warehouse(spark, location)
-    snapshot = warehouse.snapshot()
-    tables = {name: snapshot[name] for name in TABLES if name in snapshot}
-    views = for_each(spark, lambda name: VIEWS[name](spark, snapshot), VIEWS)
-    for name, rows in (tables | views).items():
-        rows.createOrReplaceTempView(name)
+    define_names(warehouse.snapshot())
+    warehouse.follow(lambda session, _: refresh_names(session))
+
+
+def define_names(snapshot: Snapshot) -> None:
+    """Point the names of a snapshot's session at it: the ``wh_`` tables, and the deployed or standard names.
+
+    They are temporary views; they hold no data, and defining them runs no job. Their labels ignore case
+    and accents. The function ``label_key(text)`` gives the text that all spellings of a label share.
+    """
+    spark = snapshot.store.spark
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION label_key(label STRING) RETURNS STRING "
         f"RETURN {label_key_sql('label')}"
     )
-    warehouse.follow(register_views)
-    _SERVED[spark] = (warehouse.location, snapshot.version)
+    tables = {name: collated(snapshot[name]) for name in TABLES if name in snapshot}
+    sources = tables | for_each(spark, lambda name: collated(VIEWS[name](spark, snapshot)), VIEWS)
+    names = {name: entry["source"] for name, entry in snapshot.notes.get(NAMES_NOTE, STANDARD_NAMES).items()}
+    for name, rows in (tables | {name: sources[source] for name, source in names.items() if source in sources}).items():
+        rows.createOrReplaceTempView(name)
+    spark.conf.set(_SERVED, json.dumps([snapshot.store.location, snapshot.version]))
+
+
+def refresh_names(spark: SparkSession) -> None:
+    """Point the session's names, if it has any, at the last version of their warehouse."""
+    location, version = _served(spark)
+    if location and (warehouse := Warehouse(spark, location)).has_version(version + 1):
+        define_names(warehouse.snapshot())
 
 
 def serve(spark: SparkSession, location: str) -> None:
     """Register a warehouse's views, unless the session has those of its current version already."""
     warehouse = Warehouse(spark, location)
-    if _SERVED.get(spark) != (warehouse.location, warehouse.latest_version()):
+    if _served(spark) != [warehouse.location, warehouse.latest_version()]:
         register_views(spark, location)
 
 
@@ -74,13 +109,12 @@ def read_view(spark: SparkSession, name: str) -> DataFrame:
 def query_views(spark: SparkSession, text: str, **parameters: object) -> DataFrame:
     """Answer a query over the registered names. ``:name`` in the text takes a parameter.
 
-    The ``wh_`` tables compare texts exactly. Named without that prefix, they ignore case and accents
-    in labels, and a group shows any of its spellings. The text is parsed in parentheses, so a statement
-    that would change something is a syntax error.
+    Labels are grouped, compared and sorted regardless of case and accents, and ids exactly. A row keeps
+    its spelling, and a group shows any one of its own. ``string(label)`` compares exactly, and so do the
+    texts of the result. A statement that would change something is a syntax error.
     """
-    if spark in _SERVED:
-        serve(spark, _SERVED[spark][0])
-    return spark.sql(f"WITH {_SHORT_NAMES} ({text.strip().rstrip(';')}\n)", args=parameters or None)
+    refresh_names(spark)
+    return run_query(spark, text.strip().rstrip(";"), [*TABLES, *STANDARD_NAMES], parameters)
 
 
 def run_sql(spark: SparkSession, location: str, text: str, **parameters: object) -> DataFrame:
@@ -111,3 +145,19 @@ def redeploy_views(spark: SparkSession, location: str) -> DataFrame:
 def orders_by_restaurant_and_loyalty(spark: SparkSession, location: str) -> DataFrame:
     """How members and others order at each restaurant, asked of the master view in SQL."""
     return run_sql(spark, location, _ORDERS_BY_RESTAURANT_AND_LOYALTY, late_minutes=LATE_MINUTES)
+
+
+def label_breakdowns(spark: SparkSession, location: str) -> DataFrame:
+    """Three questions in plain SQL, which group, filter and count labels in whatever spelling they are stored.
+
+    ``group`` counts the deliveries by traffic, ``filter`` only those by cargo bike in rain or sun, and
+    ``distinct`` the different dishes by food temperature. Each group has its first order and its mean delay.
+    """
+    return union_all(
+        run_sql(spark, location, text).select(F.lit(question).alias("question"), "*")
+        for question, text in _LABEL_QUESTIONS.items()
+    )
+
+
+def _served(spark: SparkSession) -> list:
+    return json.loads(spark.conf.get(_SERVED, "[null, null]"))

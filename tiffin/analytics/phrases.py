@@ -88,7 +88,7 @@ _JOINS = {
     CUISINES: (CUSTOMERS, "cuisine_id"),
 }
 _ONE_ROW_PER_ORDER = {ORDERS, DELIVERIES, FEEDBACK}
-_DISHES = f"(SELECT order_id, food_item, count(*) AS n_portions FROM {ITEMS} GROUP BY ALL)"
+_DISHES = f"(SELECT order_id, string(food_item) AS food_item, count(*) AS n_portions FROM {ITEMS} GROUP BY ALL)"
 
 _Spans = dict[str, list[tuple[int, int]]]
 
@@ -146,13 +146,14 @@ def _grouped_query(measures: list[str], dimensions: list[str], conditions: list[
 
     keys = [column for column in dimensions if not any(column in TABLES[table].columns for table in others)]
     keys += [_JOINS[table][1] for table in others if _JOINS[table][0] in counted]
-    summed = [*dimensions, *figures.merge_sql(times="n_portions" if ITEMS in others else None)]
+    partials = [*map(_as_spelled, keys), *figures.partial_sql()]
+    summed = [*map(_as_spelled, dimensions), *figures.merge_sql(times="n_portions" if ITEMS in others else None)]
     known = " AND ".join([*conditions, *(f"{column} IS NOT NULL" for column in dimensions)]) or "true"
     merged = ", ".join([*(f"min({column}) AS {column}" for column in dimensions), *figures.merge_sql()])
     labels = ", ".join(f"label_key({column})" if column in LABELS else column for column in dimensions)
     return (
         f"WITH facts AS (SELECT {', '.join(['*', *computed])} FROM {_joined(*counted)}),\n"
-        f"     by_key AS (SELECT {', '.join([*keys, *figures.partial_sql()])} FROM facts GROUP BY ALL),\n"
+        f"     by_key AS (SELECT {', '.join(partials)} FROM facts GROUP BY ALL),\n"
         f"     by_spelling AS (SELECT {', '.join(summed)} FROM {_joined('by_key', *others)}\n"
         f"                     WHERE {known} GROUP BY ALL),\n"
         f"     by_label AS (SELECT {merged} FROM by_spelling GROUP BY {labels or 'ALL'})\n"
@@ -160,6 +161,11 @@ def _grouped_query(measures: list[str], dimensions: list[str], conditions: list[
     )
 
 
+def _as_spelled(column: str) -> str:
+    """Keep the spellings of a label apart, so that the smallest can be chosen."""
+    return f"string({column}) AS {column}" if column in LABELS else column
+
+
 def _tables_for(columns: set[str], measures: list[str]) -> tuple[list[str], list[str]]:
     """The tables whose rows are counted, and those that only describe them."""
     needed = {table for table in (ORDERS, *_JOINS) if columns & set(TABLES[table].columns)}

@@ -14,8 +14,10 @@ from tiffin.analytics import (
     english,
     estimates,
     exploration,
+    lasting_names,
     loyalty,
     procedures,
+    profiling,
     reports,
     satisfaction,
     views,
@@ -23,7 +25,17 @@ from tiffin.analytics import (
 from tiffin.errors import TiffinError
 from tiffin.models import customers, effects, prediction
 from tiffin.models.satisfaction import satisfaction_regression
-from tiffin.plans import cleaning, deleting, feed_quality, key_audits, loading, maintenance, rekeying
+from tiffin.plans import (
+    cleaning,
+    deleting,
+    enforcing,
+    feed_quality,
+    history,
+    key_audits,
+    loading,
+    maintenance,
+    rekeying,
+)
 from tiffin.schema import DELIVERIES, ORDERS
 from tiffin.session import build_session
 from tiffin.sources.line_archive import restore_csv_files
@@ -69,6 +81,7 @@ QUERIES = {
         customers.customer_segments,
         key_audits.audit_foreign_keys,
         loading.describe_tables,
+        profiling.profile_warehouse,
     )
 }
 
@@ -102,6 +115,11 @@ def copy(spark: SparkSession, args: Arguments) -> None:
     print(working_copy(spark, args.warehouse, args.target))
 
 
+def deploy(spark: SparkSession, args: Arguments) -> None:
+    """Store the table and view names with the warehouse, for notebooks that open it later."""
+    lasting_names.deploy_names(spark, args.warehouse)
+
+
 def load_csv(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load a folder of CSV exports."""
     options = {"multi_line": args.multi_line, "time_formats": args.time_format}
@@ -116,7 +134,8 @@ def load(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def load_batches(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load a Parquet feed one batch at a time, resuming after the finished ones."""
-    return loading.load_batches(spark.read.parquet(args.feed), args.warehouse)
+    feed = cleaning.with_iso_times(spark.read.parquet(args.feed), args.time_format)
+    return loading.load_batches(feed, args.warehouse)
 
 
 def restore_csv(spark: SparkSession, args: Arguments) -> None:
@@ -145,6 +164,16 @@ def repair_items(spark: SparkSession, args: Arguments) -> DataFrame:
     return maintenance.repair_repeated_items(spark, args.warehouse).where("n_removed > 0")
 
 
+def enforce_references(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Quarantine rows without a required parent, and clear optional references that lead nowhere."""
+    return enforcing.enforce_references(spark, args.source or args.warehouse, args.warehouse)
+
+
+def customer_history(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write each customer's periods of city and membership in a Parquet feed to an output folder."""
+    return history.write_customer_history(spark.read.parquet(args.feed), args.output)
+
+
 def compact(spark: SparkSession, args: Arguments) -> DataFrame:
     """Rewrite the tables in buckets, so that reports join them without a shuffle."""
     return maintenance.compact_tables(spark, args.warehouse)
@@ -235,15 +264,19 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(create, "warehouse", options=[changing])
     add(copy, "warehouse", "target")
+    add(deploy, "warehouse", options=[changing])
     from_csv = add(load_csv, "warehouse", "folder", options=[changing, parsing])
     from_csv.add_argument("--multi-line", action="store_true", help="quoted fields may hold line breaks")
     add(load, "warehouse", "feed", options=[changing, parsing])
-    add(load_batches, "warehouse", "feed", options=[changing])
+    add(load_batches, "warehouse", "feed", options=[changing, parsing])
     add(restore_csv, "archive", "folder")
     add(check_feed, "warehouse", "feed").add_argument("check", choices=_FEED_CHECKS)
     add(quarantine, "warehouse", "feed", options=[changing])
     add(change, "warehouse", "requests", options=[changing]).add_argument("kind", choices=_CHANGES)
     add(repair_items, "warehouse", options=[changing])
+    enforcement = add(enforce_references, "warehouse", options=[changing])
+    enforcement.add_argument("--source", metavar="FOLDER", help="copied tables, from which to make a new warehouse")
+    add(customer_history, "feed", "output")
     add(compact, "warehouse", options=[changing])
     add(query, "warehouse").add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     reporting = add(report, "warehouse")

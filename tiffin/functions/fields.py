@@ -115,7 +115,9 @@ def in_iso_form(column: str, formats: Sequence[str]) -> str:
     """A time field as readable text if one of the Spark patterns reads it, and otherwise as it is."""
     # Read as UTC, no time falls into a gap of the session's zone.
     tries = (f"try_to_timestamp({trimmed(column)} || ' Z', {sql_literal(f'{pattern} X')})" for pattern in formats)
-    time = f"TIMESTAMP_NTZ '1970-01-01' + unix_micros(coalesce({', '.join(tries)})) * INTERVAL '0.000001' SECOND"
+    # With half a second added, cutting the fraction off rounds it.
+    micros = f"(unix_micros(coalesce({', '.join(tries)})) + 500000)"
+    time = f"TIMESTAMP_NTZ '1970-01-01' + {micros} * INTERVAL '0.000001' SECOND"
     return f"IF({is_parsed(column)}, {column}, coalesce(left(string({time}), 19), {column}))"
 
 

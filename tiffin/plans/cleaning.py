@@ -38,7 +38,8 @@ def value_or_default(column: str, text: str | None = None) -> str:
 def with_iso_times(feed: DataFrame, formats: Sequence[str]) -> DataFrame:
     """Rewrite unreadable times in ISO form if one of the Spark patterns, such as ``MM/dd/yyyy HH:mm``, reads them.
 
-    The first pattern that fits counts. Fractions of a second are dropped.
+    The first pattern that fits the whole text and gives a real time counts, whatever other rows hold.
+    Fractions are rounded to whole seconds, halves up.
     """
     times = [column for column in FEED_COLUMNS if FEED_FIELDS[column].data_type == TIME] if formats else []
     return feed.withColumns({column: F.expr(fields.in_iso_form(column, formats)) for column in times})

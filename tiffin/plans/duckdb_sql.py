@@ -1,6 +1,8 @@
 """What cleaning, loading, auditing and maintenance return, stated in DuckDB SQL."""
 
-from tiffin.analytics.duckdb_sql import REVENUE
+import re
+
+from tiffin.analytics.duckdb_sql import REVENUE, VIEW_ROWS
 from tiffin.functions.duckdb_sql import (
     clamped,
     fitted,
@@ -423,3 +425,77 @@ SELECT *, count(*) OVER copies - 1 AS n_removed FROM wh_order_items
 WINDOW copies AS (PARTITION BY order_id, {key('food_item')})
 QUALIFY order_item_id = min(order_item_id) OVER copies
 """
+
+
+def _in_iso_form(column: str) -> str:
+    """A raw time, rewritten if it has the day or month first, or a fraction of a second."""
+    time = text(column)
+    return rf"""
+    CASE WHEN regexp_full_match({time}, '\d\d/\d\d/\d{{4}} \d\d:\d\d')
+         THEN try_strptime({time}, ['%d/%m/%Y %H:%M', '%m/%d/%Y %H:%M'])::VARCHAR
+         WHEN regexp_full_match({time}, '\d{{4}}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{{1,6}}')
+         THEN date_trunc('second', TRY_CAST({time} AS TIMESTAMP) + INTERVAL 500 MILLISECOND)::VARCHAR
+         ELSE {column} END AS {column}
+    """
+
+
+ORDERS_WITH_FURTHER_TIMES = f"""
+WITH rewritten AS (SELECT * REPLACE ({_in_iso_form('order_time')}, {_in_iso_form('delivery_time')}) FROM order_feed),
+     {_cleaning('rewritten')}
+SELECT order_id, customer_id, restaurant_id, order_time, order_value, delivery_time FROM clean
+"""
+
+CUSTOMER_PERIODS = f"""
+WITH {_cleaning('order_feed')},
+     seen AS (SELECT c.*, 'location' AS attribute, location AS value FROM clean c
+              UNION ALL
+              SELECT c.*, 'loyalty_program', p.loyalty_program::VARCHAR FROM clean c JOIN parsed p USING (src_pos)),
+     compared AS (SELECT *, {key('value')} IS DISTINCT FROM lag({key('value')})
+                            OVER (PARTITION BY customer_id, attribute ORDER BY order_time, src_pos) AS opens
+                  FROM seen WHERE value IS NOT NULL),
+     numbered AS (SELECT *, count(*) FILTER (opens)
+                            OVER (PARTITION BY customer_id, attribute ORDER BY order_time, src_pos) AS period_no
+                  FROM compared)
+SELECT customer_id, attribute, period_no, min(value) FILTER (opens) AS value, min(order_time) AS valid_from,
+       lead(min(order_time)) OVER (PARTITION BY customer_id, attribute ORDER BY period_no) AS valid_to,
+       count(*) AS n_orders, sum(order_value)::DOUBLE AS total_spend
+FROM numbered GROUP BY customer_id, attribute, period_no
+"""
+
+
+def _repairs(table: str, column: str, parent: str, action: str, only: str = "true") -> str:
+    return f"""
+    SELECT '{table}' AS table_name, {TABLES[table].key.name}::VARCHAR AS row_key, '{column}' AS column_name,
+           {column}::VARCHAR AS old_value, '{action}' AS action
+    FROM {table} ANTI JOIN {parent} USING ({column}) WHERE {column} IS NOT NULL AND {only}
+    """
+
+
+REFERENCE_REPAIRS = f"""
+WITH sound AS (FROM wh_orders SEMI JOIN wh_customers USING (customer_id) SEMI JOIN wh_restaurants USING (restaurant_id))
+{_repairs('wh_customers', 'location_id', 'wh_locations', 'set_null')} UNION ALL
+{_repairs('wh_customers', 'cuisine_id', 'wh_cuisines', 'set_null')} UNION ALL
+{_repairs('wh_orders', 'customer_id', 'wh_customers', 'removed')} UNION ALL
+{_repairs('wh_orders', 'restaurant_id', 'wh_restaurants', 'removed')} UNION ALL
+{_repairs('wh_order_items', 'order_id', 'sound', 'removed')} UNION ALL
+{_repairs('wh_deliveries', 'order_id', 'sound', 'removed')} UNION ALL
+{_repairs('wh_deliveries', 'route_id', 'wh_routes', 'set_null', 'order_id IN (SELECT order_id FROM sound)')} UNION ALL
+{_repairs('wh_feedback', 'order_id', 'sound', 'removed')}
+"""
+
+
+def _sizes_around_load(name: str, kind: str, rows: str) -> str:
+    counted = next((column for column in ("n_orders", "n_deliveries") if f"AS {column}" in rows), "NULL::BIGINT")
+    rows_after = re.sub(r"\bwh_", "loaded_wh_", rows)
+    return f"""
+    SELECT '{name}' AS object_name, '{kind}' AS kind, n_before, n_after, orders_before, orders_after
+    FROM (SELECT count(*) AS n_before, sum({counted})::BIGINT AS orders_before FROM ({rows})),
+         (SELECT count(*) AS n_after, sum({counted})::BIGINT AS orders_after FROM ({rows_after}))
+    """
+
+
+SIZES_AROUND_LOAD = f"""{_WITH_MERGED}, {_each('loaded_$ AS (SELECT * EXCLUDE (is_new) FROM merged_$)', TABLES)}
+{'UNION ALL'.join(_sizes_around_load(table.removeprefix('wh_'), 'table', f'FROM {table}') for table in TABLES)}
+UNION ALL
+{'UNION ALL'.join(_sizes_around_load(name, 'view', rows) for name, rows in VIEW_ROWS.items())}
+"""

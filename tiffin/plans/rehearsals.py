@@ -4,13 +4,16 @@ Each takes a folder with a warehouse and its pending inputs (``order_feed``, ``f
 ``key_changes``), works in scratch space and leaves the folder as it is.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiffin.analytics.catalog import STANDARD_NAMES, read_view
 from tiffin.analytics.exploration import table_row_counts
+from tiffin.analytics.lasting_names import deploy_names, measure_names, open_warehouse
 from tiffin.operators.rows import literal_frame, union_all
-from tiffin.plans import deleting, inserting, loading, maintenance, rekeying, workflows
+from tiffin.plans import deleting, enforcing, inserting, loading, maintenance, rekeying, workflows
 from tiffin.plans.cleaning import clean_rows, valid_rows
 from tiffin.schema import (
     CUISINES,
@@ -25,6 +28,7 @@ from tiffin.schema import (
     ROUTES,
     TABLES,
 )
+from tiffin.session import sibling_session
 from tiffin.sources.csv_files import scan_csv_folder
 from tiffin.sources.feeds import read_feed_lines, read_key_changes, read_order_feed
 from tiffin.sources.line_archive import restore_csv_files
@@ -32,6 +36,9 @@ from tiffin.sources.scratch import Scratch
 from tiffin.sources.store import TableStore
 from tiffin.sources.warehouse import Warehouse, open_tables, working_copy
 
+# Forms of times that are common in exports: day first, month first, and ISO with a fraction of a second.
+COMMON_TIME_FORMATS = ("dd/MM/yyyy HH:mm", "MM/dd/yyyy HH:mm", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+
 
 class LoadStopped(RuntimeError):
     """A recovery rehearsal has stopped a load on purpose."""
@@ -58,7 +65,7 @@ def csv_load(spark: SparkSession, folder: str) -> DataFrame:
     location = Scratch(spark).path
     with Scratch(spark) as files:
         workflows.set_up_from_csv(spark, _restore_archive(spark, folder, files), location)
-    return spark.table("vw_order_summary")
+    return read_view(spark, "vw_order_summary")
 
 
 def first_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,6 +74,17 @@ def first_load(spark: SparkSession, folder: str) -> DataFrame:
     return report.to_frame(spark).selectExpr("table_name", "n_after AS n_rows")
 
 
+def load_with_time_formats(
+    spark: SparkSession, folder: str, time_formats: Sequence[str] = COMMON_TIME_FORMATS
+) -> DataFrame:
+    """Load the feed into a new warehouse, reading further forms of times. Returns the orders with both times."""
+    location = Scratch(spark).path
+    loading.load_feed(read_order_feed(spark, folder), location, time_formats=time_formats)
+    tables = open_tables(spark, location)
+    delivered = tables[DELIVERIES].select("order_id", "delivery_time")
+    return tables[ORDERS].drop("delivery_method").join(delivered, "order_id", "left")
+
+
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed into a copy of the warehouse and return what each table gained."""
     report = loading.load_feed(read_order_feed(spark, folder), working_copy(spark, folder))
@@ -111,6 +129,26 @@ def load_and_report(spark: SparkSession, folder: str) -> DataFrame:
     return workflows.load_and_refresh_cities(read_order_feed(spark, folder), working_copy(spark, folder))
 
 
+def load_beside_reader(spark: SparkSession, folder: str) -> DataFrame:
+    """Deploy the names in one session, open them in a second, and load the feed in a third.
+
+    Returns what the second finds under each name before and after the load, without opening it again:
+    the number of rows and, for a view that counts orders or deliveries, their sum.
+    """
+    deployer, reader, loader = (sibling_session(spark) for _ in range(3))
+    location = working_copy(deployer, folder)
+    deploy_names(deployer, location)
+    notebook = open_warehouse(reader, location)
+    before = measure_names(notebook)
+    loading.load_feed(read_order_feed(loader, folder), location)
+    after = measure_names(notebook)
+    return literal_frame(
+        spark,
+        [(name, entry["kind"], *chain(*zip(before[name], after[name]))) for name, entry in STANDARD_NAMES.items()],
+        "object_name string, kind string, n_before bigint, n_after bigint, orders_before bigint, orders_after bigint",
+    )
+
+
 def merge_locations(spark: SparkSession, folder: str) -> DataFrame:
     """The cities after the feed: stored ids stay and new names are numbered in order."""
     return _merge(spark, folder, LOCATIONS)
@@ -219,6 +257,11 @@ def item_repair(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.repair_repeated_items(spark, working_copy(spark, folder))
 
 
+def reference_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Make a sound warehouse of the tables, and return the references that were cleared or cost their row."""
+    return enforcing.enforce_references(spark, folder, Scratch(spark).path)
+
+
 def _merge(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return loading.merge_tables(read_order_feed(spark, folder), working_copy(spark, folder), table)[table].rows
 

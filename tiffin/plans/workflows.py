@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.analytics.catalog import register_views
+from tiffin.analytics.catalog import read_view, register_views
 from tiffin.analytics.exploration import city_revenue
 from tiffin.plans.loading import LoadReport, load_csv_folder, load_feed
 from tiffin.schema import CUSTOMERS, LOCATIONS, ORDERS
@@ -26,7 +26,7 @@ def load_and_refresh_cities(feed: DataFrame, location: str) -> DataFrame:
     after = warehouse.snapshot()
     only_new = {ORDERS: after.added_since(before, ORDERS), CUSTOMERS: after[CUSTOMERS], LOCATIONS: after[LOCATIONS]}
     added = city_revenue(spark, only_new).selectExpr("city", "n_orders AS n_new_orders")
-    cities = spark.table("vw_city_metrics")
+    cities = read_view(spark, "vw_city_metrics")
     figures = cities.drop("city", "n_orders").columns
     return (
         cities.join(added, "city", "left")

@@ -3,6 +3,9 @@
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+from tiffin.operators.broadcasting import BROADCAST_BYTES
+from tiffin.operators.skew import HOT_KEY_ROWS
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -20,3 +23,13 @@ def build_session(app_name: str = "tiffin", settings: dict[str, str] | None = No
     for key, value in RECOMMENDED_SETTINGS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+
+
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A session with another's settings, but none of its temporary views and functions."""
+    sibling = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key in (BROADCAST_BYTES, HOT_KEY_ROWS, "spark.checkpoint.dir") or spark.conf.isModifiable(key):
+            if sibling.conf.get(key, None) != value:
+                sibling.conf.set(key, value)
+    return sibling

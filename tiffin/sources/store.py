@@ -196,12 +196,15 @@ class TableStore:
         """The last published version, or 0. Versions have no gaps, so a few probes find it without a listing."""
         version, step = 0, 1
         while step:
-            if self.files.exists(self._version_file(version + step)):
+            if self.has_version(version + step):
                 version, step = version + step, step * 2
             else:
                 step //= 2
         return version
 
+    def has_version(self, version: int) -> bool:
+        return self.files.exists(self._version_file(version))
+
     @contextmanager
     def draft(self) -> Iterator[Draft]:
         """Collect changes and publish them all when the block ends, or none if it fails."""
