@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from tiffin.llm.arrays import offsets, split
 from tiffin.llm.bloom import seen_twice
-from tiffin.llm.corpus import attach, doc_id, doc_key, hashed, unused_name, whole_text, with_fields
+from tiffin.llm.corpus import attach, doc_id, doc_key, unused_name, whole_text, with_fields
 from tiffin.llm.workers import map_texts, text_blocks
 from tiffin.operators.broadcasting import source_bytes
+from tiffin.operators.skew import salted_hash_join
 from tiffin.sources.scratch import Scratch
 
 _INPUT_BYTES_PER_FILTER_BYTE = 256
@@ -66,7 +67,7 @@ def drop_repeated_lines(
         if shared.count() <= max_broadcast_lines:
             marked = with_fields(docs, F.struct(_lines_to_drop(shared, min_chars).alias(dropped)))
         else:
-            surplus = suspects.join(hashed(shared), "digest").where("NOT doc.doc_id <=> keeper")
+            surplus = salted_hash_join(suspects, shared, "digest", spread_by="doc").where("NOT doc.doc_id <=> keeper")
             per_doc = surplus.groupBy("doc").agg(F.collect_set("line").alias(dropped))
             marked = attach(docs, Scratch(docs.sparkSession).keep(per_doc))
 

@@ -28,7 +28,7 @@ from tiffin.llm.corpus import attach, doc_id, doc_key, unused_name, whole_text
 from tiffin.llm.minhash import CirculantMinHash, link_similar, shingle_sets
 from tiffin.llm.workers import map_texts, text_blocks
 from tiffin.operators.broadcasting import broadcast_if_small
-from tiffin.operators.skew import salted_join
+from tiffin.operators.skew import salted_hash_join, salted_join
 from tiffin.sources.scratch import Scratch
 
 # What a document weighs in a cell besides its text. It bounds the number of documents there.
@@ -65,7 +65,8 @@ def find_near_duplicates(
         sketches = work.keep(_sketch(docs, shingle_words, minhash))
         nodes = work.keep(_distinct_sets(sketches))
         copied = nodes.where("doc_id < last_id").select("fingerprint", "doc_id")
-        copies = sketches.selectExpr("fingerprint", "doc.doc_id AS linked_id").join(copied, "fingerprint")
+        holders = sketches.selectExpr("fingerprint", "doc.doc_id AS linked_id")
+        copies = salted_hash_join(holders, copied, "fingerprint", spread_by="linked_id")
 
         members = _shared_buckets(nodes, cell_bytes, work)
         candidates = work.keep(_candidates(members))
@@ -139,7 +140,7 @@ def _shared_buckets(nodes: DataFrame, cell_bytes: int, work: Scratch) -> DataFra
         F.min("n_shingles").alias("smallest"),
         (F.sum("weight") > cell_bytes).alias("is_busy"),
     )
-    return work.keep(banded.join(broadcast_if_small(work.keep(shared.where("n_nodes > 1"))), "bucket"))
+    return work.keep(salted_join(banded, work.keep(shared.where("n_nodes > 1")), "bucket", spread_by="node"))
 
 
 def _candidates(members: DataFrame) -> DataFrame:
@@ -193,7 +194,7 @@ def _seats_by_shared_buckets(members: DataFrame) -> DataFrame:
     """Seat each node opposite every cell of the sides that it meets. A side is a crowd's core, or its rest."""
     met = members.selectExpr("bucket", "side AS other_side", "n_cells AS other_cells").distinct()
     return (
-        members.join(met, "bucket")
+        salted_join(members, met, "bucket", spread_by="node")
         .where("is_core IS NULL OR side != other_side")
         .selectExpr("node", "xxhash64(side, pmod(node, n_cells)) AS own", "other_side", "other_cells")
         .distinct()

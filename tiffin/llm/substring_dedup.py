@@ -25,6 +25,7 @@ from tiffin.llm.chaining import align_chain, covering, find_chains
 from tiffin.llm.corpus import attach, doc_key, hashed, unused_name, whole_text
 from tiffin.llm.words import find_words, hash_windows
 from tiffin.llm.workers import map_rows, map_texts
+from tiffin.operators.skew import salted_hash_join
 from tiffin.sources.scratch import Scratch
 
 _SEEDS = "seed array<bigint>, place array<int>"
@@ -105,7 +106,7 @@ def drop_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
 def _overlooked(found: DataFrame, sparse: DataFrame, words: DataFrame, rule: PassageRule, work: Scratch) -> DataFrame:
     """Passages that hold all exactly repeated runs of ``min_words`` words which no ``found`` one holds."""
     doubtful = _not_inside(sparse.where("NOT first"), found, rule.min_words - rule.seed_words, rule.min_words)
-    wanted = _places_per_doc(sparse.join(hashed(work.keep(doubtful.select("seed").distinct())), "seed"), rule)
+    wanted = _places_per_doc(_join_seeds(sparse, work.keep(doubtful.select("seed").distinct())), rule)
     seeds = map_rows(words.sparkSession, partial(_dense_seeds, rule), _SEEDS, "words", "places")
     dense = _shared_seeds(words.join(hashed(wanted), "doc").select("doc", seeds.alias("seeds")), work)
     dense = dense.where("first").unionByName(_not_inside(dense.where("NOT first"), found, 0, rule.min_words))
@@ -126,10 +127,15 @@ def _shared_seeds(seeded: DataFrame, work: Scratch) -> DataFrame:
         occurrences = all_seeds.keep(seeded).select("doc", F.inline(F.arrays_zip("seeds.seed", "seeds.place")))
         ids = F.min("doc.doc_id").alias("first_id"), F.max("doc.doc_id").alias("last_id")
         shared = all_seeds.keep(occurrences.groupBy("seed").agg(*ids).where("first_id < last_id").drop("last_id"))
-        marked = occurrences.join(hashed(shared), "seed").withColumn("first", F.expr("doc.doc_id = first_id"))
+        marked = _join_seeds(occurrences, shared).withColumn("first", F.expr("doc.doc_id = first_id"))
         return work.keep(marked.drop("first_id"))
 
 
+def _join_seeds(occurrences: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Join occurrences to one row per seed, spreading those of a passage that very many documents share."""
+    return salted_hash_join(occurrences, seeds, "seed", spread_by="doc")
+
+
 def _places_per_doc(occurrences: DataFrame, rule: PassageRule) -> DataFrame:
     """The ``places`` of each ``doc`` whose sparse seeds lie far enough apart for a passage."""
     per_doc = occurrences.groupBy("doc").agg(F.collect_set("place").alias("places"))
@@ -161,8 +167,7 @@ def _chains(shared: DataFrame, seed_words: int, max_gap: int, rule: PassageRule,
     fields = [f"anchors.{name}" for name in ("doc_id", "text_hash", "place", "source_place")]
     # A document has at most one anchor per word.
     return work.keep(
-        shared.where("NOT first")
-        .join(hashed(firsts), "seed")
+        _join_seeds(shared.where("NOT first"), firsts)
         .groupBy("doc")
         .agg(F.sort_array(F.collect_set(anchor)).alias("anchors"))
         .where(rule.could_span_passage("anchors.place", seed_words))
