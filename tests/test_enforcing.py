@@ -46,7 +46,8 @@ def test_orphans_are_set_aside_and_a_second_run_does_nothing(spark, copied, tmp_
     assert_same_rows(after[CUSTOMERS], [COPIED[CUSTOMERS][0], ("C2", 40, "M", None, 0, None, False, None)])
     aside = after[quarantine_of(ORDERS)]
     assert_same_rows(aside.drop("reason").union(after[ORDERS]), before[ORDERS])
-    assert_same_rows(aside.select("reason"), [("unknown customer_id",), ("unknown customer_id, unknown restaurant_id",)])
+    reasons = [("B", "unknown customer_id"), ("C", "unknown customer_id, unknown restaurant_id")]
+    assert_same_rows(aside.select("order_id", "reason"), reasons)
 
     for source in (copied, str(tmp_path)):
         assert enforce_references(spark, source, str(tmp_path)).isEmpty()

@@ -406,7 +406,8 @@ def _column_profile(table: str, field: Field) -> str:
     return f"""
     SELECT * FROM (
         SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS n_rows,
-               count(*) - count({column}) AS n_null, count(DISTINCT {key(column) if is_label else column}) AS n_distinct,
+               count(*) - count({column}) AS n_null,
+               count(DISTINCT {key(column) if is_label else column}) AS n_distinct,
                min({number})::DECIMAL(23, 4) AS min_number, max({number})::DECIMAL(23, 4) AS max_number,
                min({time})::TIMESTAMP AS min_time, max({time})::TIMESTAMP AS max_time
         FROM {table}
