@@ -3,6 +3,7 @@
 import pytest
 
 from tests.samples import feed_row
+from tiffin.analytics.lasting_names import open_warehouse
 from tiffin.cli import main
 from tiffin.schema import DELIVERIES, FEED_COLUMNS
 from tiffin.sources.warehouse import open_tables, working_copy
@@ -50,3 +51,11 @@ def test_the_result_of_a_stream_can_be_read(spark, awkward, tmp_path, capsys):
 def test_a_mistake_ends_with_a_plain_message(spark, tmp_path):
     with pytest.raises(SystemExit, match=r"^tiffin: file:\S+ has no table wh_orders$"):
         main(["query", str(tmp_path), "city_revenue"])
+
+
+def test_copied_tables_become_a_deployed_warehouse(spark, awkward, tmp_path, capsys):
+    main(["enforce-references", str(tmp_path), "--source", awkward])
+    assert "NOBODY" in capsys.readouterr().out
+    main(["deploy", str(tmp_path)])
+    orders = open_warehouse(spark, str(tmp_path)).table("orders")
+    assert not orders.isEmpty() and orders.where("customer_id = 'NOBODY'").isEmpty()
