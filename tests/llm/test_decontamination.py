@@ -96,3 +96,35 @@ def test_rows_are_flagged_or_dropped_by_their_own_text(spark):
 def test_no_documents_or_no_items(spark):
     assert flag_contaminated(documents(spark, []), benchmark(spark, ITEMS)).isEmpty()
     assert drop_contaminated(documents(spark, ITEMS), benchmark(spark, [])).count() == len(ITEMS)
+
+
+def test_a_quote_is_found_wherever_in_the_item_it_starts(spark):
+    # The item and its typos are made up for the test.
+    item = "".join(random.Random(0).choices("abcdefghijklmnop", k=333))
+    rows, expected = [], []
+    for start in range(len(item) - 99):
+        quote = item[start : start + 100]
+        mistyped = "".join("z" if place % 10 == 5 else letter for place, letter in enumerate(quote))
+        for text, n_edits in [(quote, 0), (mistyped, 10), (f"z{mistyped[1:]}", None), (quote[:89], None)]:
+            expected.append((len(rows), n_edits))
+            rows.append((len(rows), f"{'x' * 40}{text}{'y' * 40}"))
+    flagged = flag_contaminated(documents(spark, rows), benchmark(spark, [(0, item)]))
+    assert in_any_order(flagged.select("doc_id", "n_edits").collect()) == in_any_order(expected)
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_the_filter_loses_no_window_within_the_budget(seed, monkeypatch):
+    monkeypatch.setattr(qgrams, "_BANDS_AT_ONCE", 50 if seed % 2 else 4096)
+    draw, alphabet = random.Random(seed), range(1, 3 + seed % 3 * 4)
+    passages = [draw.choices(alphabet, k=length) for length in (14, 20, 21, 39, 55)]
+    windows = [[passage[start : start + 20] for start in range(max(len(passage) - 19, 1))] for passage in passages]
+
+    def noise():
+        return draw.choices(alphabet, k=draw.choice([0, 10]))
+
+    samples = [noise() + with_typos(draw.choice(windows[n % 5]), draw, n % 6, alphabet) + noise() for n in range(30)]
+    index = PassageIndex([np.array(passage, np.uint32) for passage in passages], q=4, max_error=0.15, window=20)
+    distances = [[min(least_edits(window, text) for window in own) for own in windows] for text in samples]
+    expected = [{n: edits for n, edits in enumerate(own) if edits <= index.budgets[n]} for own in distances]
+    assert index.search([np.array(text, np.uint32) for text in samples]) == expected
+    assert sum(map(len, expected)) > 10

@@ -27,8 +27,8 @@ _MATCHES = "array<struct<passage_key bigint, n_edits int>>"
 class LeakRule:
     """What counts as quoting an item.
 
-    An item is cut into half-overlapping passages of ``passage_chars``, or is one passage if shorter. A
-    document quotes it if it holds any of them with at most ``max_error`` edits per character, or as many
+    A document quotes an item if it holds ``passage_chars`` consecutive characters from anywhere in it, or
+    all of a shorter item, with at most ``max_error`` edits per character, or as many
     as leave one ``q``-gram whole. Items under ``min_chars``, such as "yes", prove nothing and match nothing.
     """
 
@@ -42,20 +42,19 @@ class LeakRule:
             raise ValueError("q, min_chars and passage_chars must be positive and ascending")
 
     def passages(self, item: bytes) -> list[bytes]:
-        """An item's passages, as UTF-32."""
+        """An item's passages, as UTF-32. They overlap so that every run of ``passage_chars`` lies whole in one."""
         folded = fold(item, LETTERS_AND_DIGITS)
         if len(folded) < self.min_chars:
             return []
-        slack = max(len(folded) - self.passage_chars, 0)
-        starts = np.linspace(0, slack, 1 + ceil(2 * slack / self.passage_chars)).astype(int)
-        return [folded[start : start + self.passage_chars].tobytes() for start in starts]
+        starts = range(0, max(len(folded) - self.passage_chars, 0) + 1, self.passage_chars)
+        return [folded[start : start + 2 * self.passage_chars - 1].tobytes() for start in starts]
 
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), *, block_passages: int = 20_000
 ) -> DataFrame:
     """One row per distinct document and item that it quotes: the key ``doc``, ``item_id``, the number of
-    the item's passages found (``n_passages``), and the ``n_edits`` of the closest.
+    the item's passages quoted from (``n_passages``), and the ``n_edits`` of the closest quote.
 
     The benchmark has ``item_id`` and ``text``. The corpus is scanned once for about every
     ``block_passages`` distinct passages, and is never shuffled. Null and empty texts match nothing on
@@ -99,11 +98,12 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
 
 
 def _search(docs: DataFrame, block: DataFrame, rule: LeakRule) -> DataFrame:
-    """``doc``, ``passage_key`` and ``n_edits`` of every passage of one block that a document holds."""
+    """``doc``, ``passage_key`` and ``n_edits`` of every passage of one block that a document quotes from."""
     spark, rows = docs.sparkSession, block.collect()
     if not rows:
         return docs.limit(0).select(doc_key(), F.inline(F.lit(None).cast(_MATCHES)))
-    index = PassageIndex([np.frombuffer(row.passage, np.uint32) for row in rows], rule.q, rule.max_error)
+    folded = [np.frombuffer(row.passage, np.uint32) for row in rows]
+    index = PassageIndex(folded, rule.q, rule.max_error, window=rule.passage_chars)
     shared = spark.sparkContext.broadcast((index, [row.passage_key for row in rows]))
 
     def search(texts: list[bytes]) -> Iterator[list[tuple[int, int]]]:

@@ -2,11 +2,12 @@
 
 An edit destroys at most q of a passage's q-grams. So an occurrence of m characters with at most k
 edits shares m + 1 - q(k + 1) of them with the passage, all on k + 1 adjacent diagonals (Jokinen and
-Ukkonen, 1991). Only bands with so many hits are aligned, and no occurrence is lost.
+Ukkonen, 1991). A window slides along each band with so many hits, and is aligned wherever it holds them
+itself, so no occurrence is lost.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 
@@ -22,14 +23,16 @@ _DIAGONAL_BITS = 36
 class PassageIndex:
     """The q-grams of passages, which are arrays of at least ``q`` non-zero code points.
 
-    A passage may have ``max_error`` edits per character, or fewer where the filter would else need no hit.
+    A passage occurs where any ``window`` consecutive characters of it do; all of it, if it is shorter or no
+    window is given. They may have ``max_error`` edits per character, or fewer where the filter would else need no hit.
     """
 
-    def __init__(self, passages: Sequence[np.ndarray], q: int, max_error: float):
+    def __init__(self, passages: Sequence[np.ndarray], q: int, max_error: float, window: int | None = None):
         self._q = q
         self.lengths = np.array([len(passage) for passage in passages])
-        self.budgets = np.minimum((self.lengths * max_error + 1e-9).astype(np.int64), self.lengths // q - 1)
-        self._min_hits = self.lengths + 1 - q * (self.budgets + 1)
+        self._windows = self.lengths if window is None else np.minimum(self.lengths, window)
+        self.budgets = np.minimum((self._windows * max_error + 1e-9).astype(np.int64), self._windows // q - 1)
+        self._min_hits = self._windows + 1 - q * (self.budgets + 1)
         self._reach = int((self.lengths + 3 * self.budgets).max()) + 1
         self._slot_bits = min(int(self.lengths.sum()).bit_length() + 4, _MAX_SLOT_BITS)
         self._passages = np.zeros((len(passages), self.lengths.max()), np.uint32)
@@ -44,9 +47,8 @@ class PassageIndex:
 
         bands = distinct(np.concatenate(list(self._bands(stream, 0, len(stream)))))
         found: list[dict[int, int]] = [{} for _ in texts]
-        for start in range(0, len(bands), _BANDS_AT_ONCE):
-            passages, diagonals = np.divmod(bands[start : start + _BANDS_AT_ONCE], 2**_DIAGONAL_BITS)
-            edits = self._align(stream, passages, diagonals)
+        for passages, diagonals, starts in self._dense_windows(stream, bands):
+            edits = self._align(stream, passages, diagonals, starts)
             in_text = np.searchsorted(text_starts, diagonals + self._reach, "right") - 1
             matches = np.column_stack([in_text, passages, edits])[edits <= self.budgets[passages]]
             for text, passage, n_edits in matches.tolist():
@@ -83,23 +85,43 @@ class PassageIndex:
         diagonals = hits[dense] & (2**_DIAGONAL_BITS - 1)
         return distinct(hits[dense] - diagonals % (self.budgets[passages[dense]] + 1))
 
-    def _align(self, stream: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Each passage's edit distance to the text in its band, widened by k on both sides.
-
-        All bands advance together, one character of their passages at a time, and leave when they
-        exceed their budget.
+    def _dense_windows(self, stream: np.ndarray, bands: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Batches of the windows with enough hits in a band, as passage, first diagonal and start in the passage."""
+        places = np.arange(self._passages.shape[1])
+        n_grams = len(places) - self._q + 1
+        for first in range(0, len(bands), _BANDS_AT_ONCE):
+            passages, diagonals = np.divmod(bands[first : first + _BANDS_AT_ONCE], 2**_DIAGONAL_BITS)
+            width = 2 * int(self.budgets[passages].max()) + 1
+            near = stream.take(diagonals + np.arange(len(places) + width)[:, None], mode="clip")
+            own, is_hit = self._passages[passages].T.copy(), np.zeros((n_grams + 1, len(passages)), bool)
+            for shift in range(width):
+                same = near[shift : shift + len(places)] == own
+                is_hit[1:] |= reduce(np.logical_and, (same[n : n + n_grams] for n in range(self._q)))
+
+            hits_before, sizes = is_hit.cumsum(axis=0), self._windows[passages]
+            band, starts = np.nonzero(places <= (self.lengths[passages] - sizes)[:, None])
+            n_hits = hits_before[starts + sizes[band] - self._q + 1, band] - hits_before[starts, band]
+            dense = np.flatnonzero(n_hits >= self._min_hits[passages[band]])
+            for done in range(0, len(dense), _BANDS_AT_ONCE):
+                batch = dense[done : done + _BANDS_AT_ONCE]
+                yield passages[band[batch]], diagonals[band[batch]], starts[batch]
+
+    def _align(self, stream: np.ndarray, passages: np.ndarray, diagonals: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Each window's edit distance to the text in its band, widened by k on both sides.
+
+        All windows advance together, one character at a time, and leave when they exceed their budget.
         """
         budget = int(self.budgets.max())
         columns = np.arange(3 * budget + 1, dtype=np.int16)[:, None]
         edits, active = np.full(len(passages), budget + 1), np.arange(len(passages))
-        costs, places = np.zeros((len(columns), len(passages)), np.int16), diagonals - budget + columns
-        for row in range(self._passages.shape[1]):
-            reached = costs + (stream.take(places + row, mode="clip") != self._passages[passages, row])
+        costs, places = np.zeros((len(columns), len(passages)), np.int16), diagonals + starts - budget + columns
+        for row in range(self._windows.max()):
+            reached = costs + (stream.take(places + row, mode="clip") != self._passages[passages, starts[active] + row])
             np.minimum(reached[:-1], costs[1:] + 1, out=reached[:-1])
             costs = np.minimum.accumulate(reached - columns, axis=0) + columns
 
             least = costs.min(axis=0)
-            leaves = (self.lengths[passages] == row + 1) | (least > self.budgets[passages])
+            leaves = (self._windows[passages] == row + 1) | (least > self.budgets[passages])
             if leaves.any():
                 edits[active[leaves]] = least[leaves]
                 active, passages, costs, places = (values[..., ~leaves] for values in (active, passages, costs, places))
