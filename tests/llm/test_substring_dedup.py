@@ -98,6 +98,39 @@ def test_passages_are_real_and_no_exact_repeat_is_missed(spark, as_if_large):
     assert not any(covered[identifier] for identifier in (4, 5, 100, 201, 204, 300, 800))
 
 
+def edited_pairs(n_pairs):
+    """Passages of 50 to 100 distinct words, each with a copy whose edits are made up for the test."""
+    draw = random.Random(0)
+    for n in range(n_pairs):
+        original = [f"{word}-{n}-{place}" for place, word in enumerate(words(n, 50 + n % 51))]
+        if n % 5:
+            yield original, edited(" ".join(original), n, draw.randint(1, len(original) // 4)).split()
+        else:
+            yield original, ["changed" if place % 5 == 1 + n % 3 else word for place, word in enumerate(original)]
+
+
+def longest_passage(original, copy):
+    """The size of the longest stretch between two kept words that is within the budget, by trying them all."""
+    kept = [(place, original.index(word)) for place, word in enumerate(copy) if word in original]
+    for (a, b), (x, y) in sorted(combinations(kept, 2), key=lambda ends: ends[0][0] - ends[1][0]):
+        if x + 1 - a >= 50 and 5 * edit_distance(copy[a : x + 1], original[b : y + 1]) <= x + 1 - a:
+            return x + 1 - a
+    return 0
+
+
+def test_short_edited_passages_are_found_as_by_brute_force(spark):
+    pairs = list(edited_pairs(400))
+    rows = [around(2 * n + side, " ".join(pair[side])) for n, pair in enumerate(pairs) for side in (0, 1)]
+    found = find_repeated_passages(documents(spark, rows)).collect()
+    for doc, source, start, end, source_start, source_end, n_edits in found:
+        own, original = rows[doc.doc_id][1].split()[start:end], rows[source.doc_id][1].split()[source_start:source_end]
+        assert len(own) >= 50 and edit_distance(own, original) <= n_edits <= len(own) / 5
+
+    expected = {(2 * n + 1, 2 * n) for n, pair in enumerate(pairs) if longest_passage(*pair)}
+    assert {(row.doc.doc_id, row.source.doc_id) for row in found} == expected
+    assert 300 < len(expected) < len(pairs)
+
+
 def test_later_copies_are_cut_out(spark):
     passage = prose("cut", 55)
     rows = [*ODD_ROWS, (10, f"é {passage}"), (11, f"«One»\t{passage}\nand\n{passage} two"), (12, passage), (12, passage)]

@@ -5,7 +5,7 @@ An anchor is a pair of word positions at which the two texts share a seed.
 
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from itertools import groupby, product
+from itertools import accumulate, groupby, product
 from typing import NamedTuple
 
 Anchor = tuple[int, int]
@@ -138,6 +138,37 @@ def align_chain(
         yield current
 
 
+def may_hold_passage(words: list[int], source: list[int], min_words: int, words_per_edit: int) -> bool:
+    """Whether some ``min_words`` or more can afford an edit for each of them that the source lacks altogether."""
+    held = set(source)
+    credit = [0, *accumulate([1 if word in held else 1 - words_per_edit for word in words])]
+    return any(least <= later for least, later in zip(accumulate(credit, min), credit[min_words:]))
+
+
+def widen(
+    words: list[int],
+    source: list[int],
+    core: Alignment,
+    min_words: int,
+    seed_words: int,
+    words_per_edit: int,
+    max_gap_edits: int,
+) -> Alignment | None:
+    """The best alignment around a core that has ``min_words`` words, can afford its edits, and ends on equal words.
+
+    On each side it may spend the budget of twice ``min_words``. Best is the most words, less two for each edit.
+    """
+    limits = seed_words, 2 * min_words // words_per_edit, max_gap_edits
+    before = _reaches(words[: core.start][::-1], source[: core.source_start][::-1], *limits)
+    after = _reaches(words[core.end :], source[core.source_end :], *limits)
+    options = []
+    for (back, source_back, edits_before), (on, source_on, edits_after) in product(before, after):
+        start, end, n_edits = core.start - back, core.end + on, edits_before + core.n_edits + edits_after
+        if end - start >= max(min_words, n_edits * words_per_edit):
+            options.append(Alignment(start, end, core.source_start - source_back, core.source_end + source_on, n_edits))
+    return max(options, key=lambda wide: (wide.end - wide.start - 2 * wide.n_edits, -wide.n_edits), default=None)
+
+
 def edit_distance(first: Sequence[int], second: Sequence[int]) -> int:
     """The Levenshtein distance, by the bit-parallel method of Myers (1999)."""
     if not first:
@@ -155,6 +186,34 @@ def edit_distance(first: Sequence[int], second: Sequence[int]) -> int:
     return len(second) + rises.bit_count() - falls.bit_count()
 
 
+def _reaches(
+    words: list[int], source: list[int], seed_words: int, max_edits: int, max_gap_edits: int
+) -> Iterator[tuple[int, int, int]]:
+    """For each number of edits, the longest beginnings of both texts that are so far apart and end on equal words.
+
+    Only the furthest point of each diagonal is followed (Ukkonen, 1985), until ``max_gap_edits`` bring no seed.
+    """
+    furthest, anchored_at = {0: -1}, 0
+    for n_edits in range(max_edits + 1):
+        if n_edits - anchored_at > max_gap_edits:
+            return
+        last, furthest, best = furthest, {}, (0, 0)
+        for shift in range(-min(n_edits, len(words)), min(n_edits, len(source)) + 1):
+            limit, passed = min(len(words), len(source) - shift), last.get(shift, -1)
+            start = end = min(max(passed + 1, last.get(shift - 1, -1), last.get(shift + 1, -1) + 1), limit)
+            while end < limit and words[end] == source[end + shift]:
+                end += 1
+            furthest[shift] = end
+            if end - start >= seed_words:
+                anchored_at = n_edits
+            for place in range(end, max(passed, best[0], -shift), -1):
+                if words[place - 1] == source[place - 1 + shift]:
+                    best = place, place + shift
+                    break
+        if best[0] or not n_edits:
+            yield *best, n_edits
+
+
 def _extend(
     words: list[int], source: list[int], place: int, source_place: int, words_per_edit: int
 ) -> tuple[int, int, int]:

@@ -1,10 +1,10 @@
 """Passages that a document repeats from an earlier one, word for word or with small edits.
 
-1. Each text gives sparse *seeds*: of every few consecutive word k-mers, the one with the least hash.
+1. Every run of a few words is a *seed*: so few that no edits within the budget can break all of a passage's.
 2. Every occurrence of a seed is joined to the first one in the corpus, so a passage that a million
    documents share makes a million *anchors* and no pairs.
 3. A document's anchors are chained per source. As few chains as cover it are aligned, each on just the
-   words around it.
+   words around it. A single anchor is a chain too.
 4. The first holder of a seed may have only a fragment of a passage. So around seeds that aren't deep inside
    a passage, steps 2 and 3 run again with every run of ``min_words`` words as a seed, which misses none.
 
@@ -13,15 +13,16 @@ Words are runs without ASCII white space, and are compared with A-Z in lower cas
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import groupby
+from math import ceil
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.llm.arrays import mix, offsets, ranges, run_bounds, split
-from tiffin.llm.chaining import align_chain, covering, find_chains
+from tiffin.llm.arrays import mix, offsets, split
+from tiffin.llm.chaining import Alignment, Anchor, align_chain, covering, find_chains, may_hold_passage, widen
 from tiffin.llm.corpus import attach, doc_key, hashed, unused_name, whole_text
 from tiffin.llm.words import find_words, hash_windows
 from tiffin.llm.workers import map_rows, map_texts
@@ -38,29 +39,37 @@ _WORD_BYTES = 4
 class PassageRule:
     """What counts as a repeated passage, and how closely texts are searched for one.
 
-    A passage has at least ``min_words`` words, at most one edit in ``words_per_edit`` of them, and at
-    most ``max_gap_edits`` between two anchors. Texts that share ``seed_words + window - 1`` words in a
-    row are sure to share a seed, and anchors at most ``max_gap`` words apart are chained.
+    A passage begins and ends with a word that its source has too. It has at least ``min_words`` words, at
+    most one edit in ``words_per_edit`` of them, and at most ``max_gap_edits`` between two anchors. Anchors
+    at most ``max_gap`` words apart are chained. The size of a seed follows from the edit budget.
     """
 
     min_words: int = 50
     words_per_edit: int = 5
     max_gap_edits: int = 12
-    seed_words: int = 8
-    window: int = 18
     max_gap: int = 64
 
     def __post_init__(self) -> None:
-        if not self.seed_words + self.window - 1 <= self.min_words <= self.max_gap:
-            raise ValueError("min_words must lie between seed_words + window - 1 and max_gap")
+        if not 1 <= self.min_words <= self.max_gap or self.words_per_edit < 2:
+            raise ValueError("min_words must lie between 1 and max_gap, and words_per_edit must be at least 2")
+
+    @cached_property
+    def seed_words(self) -> int:
+        """The longest run that every passage keeps whole: its edits part the other words into one run more."""
+        return min(ceil((n_words - n_edits) / (n_edits + 1)) for n_words, n_edits in self._worst_cases())
+
+    @cached_property
+    def min_seeds(self) -> int:
+        """The fewest seeds that a passage shares with its source, as an edit breaks at most ``seed_words``."""
+        return max(min(n_words + 1 - self.seed_words * (n_edits + 1) for n_words, n_edits in self._worst_cases()), 1)
 
     @property
-    def min_chain_words(self) -> int:
-        """The fewest words that the seeds of an unedited passage span."""
-        return self.min_words - 2 * (self.window - 1)
+    def reach(self) -> int:
+        """How far from a seed a passage of up to twice ``min_words`` may go on, in either text."""
+        return max(2 * self.min_words + 2 * self.min_words // self.words_per_edit, self.max_gap)
 
-    def could_span_passage(self, places: str, seed_words: int) -> Column:
-        return F.array_max(places) - F.array_min(places) + seed_words >= self.min_chain_words
+    def _worst_cases(self) -> list[tuple[int, int]]:
+        return [(n, n // self.words_per_edit) for n in range(self.min_words, self.min_words + self.words_per_edit)]
 
 
 def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -77,11 +86,10 @@ def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
     spark = docs.sparkSession
     texts = docs.where("doc_id IS NOT NULL").select(doc_key(), "text")
     with Scratch(spark) as work:
-        sparse = map_texts(spark, partial(_sparse_seeds, rule), _SEEDS)
-        shared = _shared_seeds(texts.select("doc", sparse.alias("seeds")), work)
-        involved = texts.join(hashed(_places_per_doc(shared, rule).select("doc")), "doc")
-        words = work.keep(involved.select("doc", map_texts(spark, _packed_words, "binary").alias("words")))
-        chains = _chains(shared, rule.seed_words, rule.max_gap, rule, work)
+        seeds = map_texts(spark, partial(_short_seeds, rule), _SEEDS)
+        shared = _shared_seeds(texts.select("doc", seeds.alias("seeds")), work)
+        words = work.keep(texts.select("doc", map_texts(spark, _packed_words, "binary").alias("words")))
+        chains = _chains(shared, rule.seed_words, rule.min_seeds, rule.max_gap, rule, work)
         passages = work.keep(_align(chains, words, rule.seed_words, rule))
         return Scratch(spark).keep(_outermost(passages.union(_overlooked(passages, shared, words, rule, work))))
 
@@ -103,15 +111,15 @@ def drop_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
     )
 
 
-def _overlooked(found: DataFrame, sparse: DataFrame, words: DataFrame, rule: PassageRule, work: Scratch) -> DataFrame:
+def _overlooked(found: DataFrame, shared: DataFrame, words: DataFrame, rule: PassageRule, work: Scratch) -> DataFrame:
     """Passages that hold all exactly repeated runs of ``min_words`` words which no ``found`` one holds."""
-    doubtful = _not_inside(sparse.where("NOT first"), found, rule.min_words - rule.seed_words, rule.min_words)
-    wanted = _places_per_doc(_join_seeds(sparse, work.keep(doubtful.select("seed").distinct())), rule)
+    doubtful = _not_inside(shared.where("NOT first"), found, rule.min_words - rule.seed_words, rule.min_words)
+    wanted = _places_per_doc(_join_seeds(shared, work.keep(doubtful.select("seed").distinct())), rule)
     seeds = map_rows(words.sparkSession, partial(_dense_seeds, rule), _SEEDS, "words", "places")
     dense = _shared_seeds(words.join(hashed(wanted), "doc").select("doc", seeds.alias("seeds")), work)
     dense = dense.where("first").unionByName(_not_inside(dense.where("NOT first"), found, 0, rule.min_words))
     # These chains may have no gaps, so that a chain stands in only for others whose words it truly matches.
-    return _align(_chains(dense, rule.min_words, rule.min_words, rule, work), words, rule.min_words, rule)
+    return _align(_chains(dense, rule.min_words, 1, rule.min_words, rule, work), words, rule.min_words, rule)
 
 
 def _outermost(passages: DataFrame) -> DataFrame:
@@ -124,9 +132,12 @@ def _outermost(passages: DataFrame) -> DataFrame:
 def _shared_seeds(seeded: DataFrame, work: Scratch) -> DataFrame:
     """The occurrences (``seed``, ``doc``, ``place``) of seeds that several ids hold, marked if in the ``first``."""
     with Scratch(seeded.sparkSession) as all_seeds:
-        occurrences = all_seeds.keep(seeded).select("doc", F.inline(F.arrays_zip("seeds.seed", "seeds.place")))
-        ids = F.min("doc.doc_id").alias("first_id"), F.max("doc.doc_id").alias("last_id")
-        shared = all_seeds.keep(occurrences.groupBy("seed").agg(*ids).where("first_id < last_id").drop("last_id"))
+        stored = all_seeds.keep(seeded)
+        # The id is taken out of its struct first: done after the explosion, this step is many times slower.
+        holders = stored.select("doc.doc_id", "seeds.seed").select("doc_id", F.explode("seed").alias("seed"))
+        ids = F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
+        shared = all_seeds.keep(holders.groupBy("seed").agg(*ids).where("first_id < last_id").drop("last_id"))
+        occurrences = stored.select("doc", F.inline(F.arrays_zip("seeds.seed", "seeds.place")))
         marked = _join_seeds(occurrences, shared).withColumn("first", F.expr("doc.doc_id = first_id"))
         return work.keep(marked.drop("first_id"))
 
@@ -137,9 +148,9 @@ def _join_seeds(occurrences: DataFrame, seeds: DataFrame) -> DataFrame:
 
 
 def _places_per_doc(occurrences: DataFrame, rule: PassageRule) -> DataFrame:
-    """The ``places`` of each ``doc`` whose sparse seeds lie far enough apart for a passage."""
+    """The ``places`` of each ``doc`` with enough of them for an unedited passage."""
     per_doc = occurrences.groupBy("doc").agg(F.collect_set("place").alias("places"))
-    return per_doc.where(rule.could_span_passage("places", rule.seed_words))
+    return per_doc.where(F.size("places") > rule.min_words - rule.seed_words)
 
 
 def _not_inside(occurrences: DataFrame, passages: DataFrame, before: int, after: int) -> DataFrame:
@@ -149,16 +160,18 @@ def _not_inside(occurrences: DataFrame, passages: DataFrame, before: int, after:
     return occurrences.join(hashed(spans), "doc", "left").where(f"spans IS NULL OR NOT {is_inside}").drop("spans")
 
 
-def _chains(shared: DataFrame, seed_words: int, max_gap: int, rule: PassageRule, work: Scratch) -> DataFrame:
+def _chains(
+    shared: DataFrame, seed_words: int, min_seeds: int, max_gap: int, rule: PassageRule, work: Scratch
+) -> DataFrame:
     """``doc``, ``source``, ``places`` and ``source_places`` of the chains that are worth aligning."""
 
-    def chain(*anchors: np.ndarray) -> list[tuple]:
-        by_source = groupby(zip(*(field.tolist() for field in anchors)), key=lambda anchor: anchor[:2])
+    def chain(*fields: np.ndarray) -> list[tuple]:
+        anchors = np.column_stack(fields)[_is_crowded(fields[2], min_seeds, rule.reach)]
+        by_source = groupby(map(tuple, _thin_runs(anchors, max_gap).tolist()), key=lambda anchor: anchor[:2])
         chains = [
             (source, *zip(*found))
             for source, own in by_source
             for found in find_chains([anchor[2:] for anchor in own], max_gap)
-            if found[-1][0] - found[0][0] + seed_words >= rule.min_chain_words
         ]
         return [chains[index] for index in covering([(places[0], places[-1] + seed_words) for _, places, _ in chains])]
 
@@ -170,29 +183,43 @@ def _chains(shared: DataFrame, seed_words: int, max_gap: int, rule: PassageRule,
         _join_seeds(shared.where("NOT first"), firsts)
         .groupBy("doc")
         .agg(F.sort_array(F.collect_set(anchor)).alias("anchors"))
-        .where(rule.could_span_passage("anchors.place", seed_words))
+        .where(F.size("anchors") >= min_seeds)
         .select("doc", F.inline(map_rows(shared.sparkSession, chain, _CHAINS, *fields)))
     )
 
 
+def _is_crowded(places: np.ndarray, min_seeds: int, reach: int) -> np.ndarray:
+    """Whether each place is one of ``min_seeds`` within ``reach`` words, whichever sources they lead to."""
+    ordered = np.sort(places)
+    is_close = ordered[min_seeds - 1 :] - ordered[: len(ordered) - min_seeds + 1] < reach
+    return np.convolve(is_close, np.ones(min_seeds, bool))[np.searchsorted(ordered, places)]
+
+
+def _thin_runs(anchors: np.ndarray, max_gap: int) -> np.ndarray:
+    """Of sorted anchors that go on word by word in one source, keep the ends and enough between to chain them."""
+    steps = np.diff(anchors, axis=0)
+    goes_on = (steps == (0, 0, 1, 1)).all(axis=1)
+    repeats = (steps == (0, 0, 1, 0)).all(axis=1)
+    is_inner = np.zeros(len(anchors), bool)
+    is_inner[1:-1] = (goes_on[:-1] & goes_on[1:]) | (repeats[:-1] & repeats[1:])
+    return anchors[~is_inner | (anchors[:, 2] % max(max_gap // 2, 1) == 0)]
+
+
 def _align(chains: DataFrame, words: DataFrame, seed_words: int, rule: PassageRule) -> DataFrame:
     """Fetch the words around each chain from both of its documents, and align them."""
 
     def around(places: str) -> Column:
-        first = F.greatest(F.array_min(places) - rule.max_gap, F.lit(0))
-        size = F.array_max(places) + seed_words + rule.max_gap - first
+        first = F.greatest(F.array_min(places) - rule.reach, F.lit(0))
+        size = F.array_max(places) + seed_words + rule.reach - first
         return F.substring("words", first * _WORD_BYTES + 1, size * _WORD_BYTES)
 
     def align(places: np.ndarray, source_places: np.ndarray, *packed: bytes) -> list[tuple[int, ...]]:
-        shift, source_shift = (max(int(own[0]) - rule.max_gap, 0) for own in (places, source_places))
+        shift, source_shift = (max(int(own[0]) - rule.reach, 0) for own in (places, source_places))
         anchors = list(zip((places - shift).tolist(), (source_places - source_shift).tolist()))
         own, source = (np.frombuffer(side, np.uint32).tolist() for side in packed)
         return [
             (start + shift, end + shift, source_start + source_shift, source_end + source_shift, n_edits)
-            for start, end, source_start, source_end, n_edits in align_chain(
-                own, source, anchors, seed_words, rule.words_per_edit, rule.max_gap_edits
-            )
-            if end - start >= rule.min_words
+            for start, end, source_start, source_end, n_edits in _passages(own, source, anchors, seed_words, rule)
         ]
 
     sources = words.withColumnRenamed("doc", "source").hint("merge")
@@ -202,6 +229,22 @@ def _align(chains: DataFrame, words: DataFrame, seed_words: int, rule: PassageRu
     return with_source.join(words.hint("merge"), "doc").select("doc", "source", F.inline(alignments))
 
 
+def _passages(
+    words: list[int], source: list[int], chain: list[Anchor], seed_words: int, rule: PassageRule
+) -> list[Alignment]:
+    """The passages along a chain, and those through each of its anchors that these leave out."""
+    if not may_hold_passage(words, source, rule.min_words, rule.words_per_edit):
+        return []
+    budget = rule.words_per_edit, rule.max_gap_edits
+    alone = [Alignment(place, place + seed_words, other, other + seed_words, 0) for place, other in chain]
+    found: list[Alignment] = []
+    for core in [*align_chain(words, source, chain, seed_words, *budget), *alone]:
+        if not any(passage.start <= core.start and core.end <= passage.end for passage in found):
+            if wide := widen(words, source, core, rule.min_words, rule.seed_words, *budget):
+                found.append(wide)
+    return found
+
+
 def _packed_words(texts: list[bytes]) -> list[bytes]:
     """Each text as one 32-bit hash per word."""
     words = find_words([text.lower() for text in texts])
@@ -214,34 +257,18 @@ def _runs(packed: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
     return hash_windows(hashes, offsets(list(map(len, packed))) // _WORD_BYTES, size)
 
 
-def _sparse_seeds(rule: PassageRule, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The hashes and word positions of each text's minimizers."""
-    hashes, bounds = _runs(_packed_words(texts), rule.seed_words)
-    least = _least_in_windows(hashes, bounds, rule.window)
-    chosen = least[run_bounds(least)[:-1]]
-    chosen_bounds = np.searchsorted(chosen, bounds)
-    places = chosen - np.repeat(bounds[:-1], np.diff(chosen_bounds))
-    for seeds in zip(split(hashes[chosen], chosen_bounds), split(places, chosen_bounds)):
-        yield _thin_out(*seeds, max(rule.window // 2, 1))
+def _short_seeds(rule: PassageRule, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hashes and word positions of each text's runs of ``seed_words`` words."""
+    for hashes in split(*_runs(_packed_words(texts), rule.seed_words)):
+        yield hashes.view(np.int64), np.arange(len(hashes), dtype=np.int32)
 
 
 def _dense_seeds(rule: PassageRule, packed: bytes, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The runs of ``min_words`` words whose minimizers all equal the seed at one of the wanted places."""
-    (short, bounds), (long, _) = _runs([packed], rule.seed_words), _runs([packed], rule.min_words)
-    n_unwanted = np.append(0, np.cumsum(~np.isin(short[_least_in_windows(short, bounds, rule.window)], short[wanted])))
-    per_run = rule.min_words - (rule.seed_words + rule.window - 1) + 1
-    places = np.flatnonzero(n_unwanted[per_run:] == n_unwanted[: len(long)])
-    return _thin_out(long[places], places, max(rule.min_words // 2, 1))
-
-
-def _least_in_windows(hashes: np.ndarray, bounds: np.ndarray, window: int) -> np.ndarray:
-    """For every ``window`` consecutive hashes within a text, the index of the least; of equal ones the first."""
-    low_half = np.uint64(2**32 - 1)
-    least, covered = (hashes & ~low_half) | np.arange(len(hashes), dtype=np.uint64), 1
-    while covered < window:
-        step = min(covered, window - covered)
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    return (least[ranges(bounds[:-1], np.maximum(np.diff(bounds) - window + 1, 0))] & low_half).view(np.int64)
+    """The runs of ``min_words`` words whose short seeds all lie at wanted places."""
+    wanted, last = np.sort(wanted), rule.min_words - rule.seed_words
+    firsts = wanted[: len(wanted) - last]
+    places = firsts[wanted[last:] - firsts == last]
+    return _thin_out(_runs([packed], rule.min_words)[0][places], places, max(rule.min_words // 2, 1))
 
 
 def _thin_out(hashes: np.ndarray, places: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray]:
