@@ -131,6 +131,18 @@ def test_short_edited_passages_are_found_as_by_brute_force(spark):
     assert 300 < len(expected) < len(pairs)
 
 
+def test_an_edited_copy_is_found_behind_earlier_fragments(spark):
+    whole = words("scattered", 60)
+    rows = [
+        *((start, " ".join(whole[start : start + 26])) for start in range(35)),
+        (500, " ".join(whole)),
+        # The edit is made up for the test.
+        (501, " ".join([*whole[:30], "changed", *whole[31:]])),
+    ]
+    found = find_repeated_passages(documents(spark, rows)).collect()
+    assert [(doc.doc_id, source.doc_id, *rest) for doc, source, *rest in found] == [(501, 500, 0, 60, 0, 60, 1)]
+
+
 def test_later_copies_are_cut_out(spark):
     passage = prose("cut", 55)
     rows = [*ODD_ROWS, (10, f"é {passage}"), (11, f"«One»\t{passage}\nand\n{passage} two"), (12, passage), (12, passage)]

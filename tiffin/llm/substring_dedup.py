@@ -3,10 +3,12 @@
 1. Every run of a few words is a *seed*: so few that no edits within the budget can break all of a passage's.
 2. Every occurrence of a seed is joined to the first one in the corpus, so a passage that a million
    documents share makes a million *anchors* and no pairs.
-3. A document's anchors are chained per source. As few chains as cover it are aligned, each on just the
-   words around it. A single anchor is a chain too.
+3. A document's anchors are chained per source. Every chain, even of one anchor, is aligned on just the
+   words around it.
 4. The first holder of a seed may have only a fragment of a passage. So around seeds that aren't deep inside
    a passage, steps 2 and 3 run again with every run of ``min_words`` words as a seed, which misses none.
+5. Edited stretches that are still unexplained are anchored again by pairs of seeds, one from each end: to the
+   first document that holds both, for each distance between them. Fragments don't reach from end to end.
 
 Words are runs without ASCII white space, and are compared with A-Z in lower case.
 """
@@ -21,7 +23,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.llm.arrays import mix, offsets, split
+from tiffin.llm.arrays import GOLDEN, mix, offsets, ranges, split
 from tiffin.llm.chaining import Alignment, Anchor, align_chain, covering, find_chains, may_hold_passage, widen
 from tiffin.llm.corpus import attach, doc_key, hashed, unused_name, whole_text
 from tiffin.llm.words import find_words, hash_windows
@@ -31,6 +33,8 @@ from tiffin.sources.scratch import Scratch
 
 _SEEDS = "seed array<bigint>, place array<int>"
 _CHAINS = "array<struct<source struct<doc_id bigint, text_hash bigint>, places array<int>, source_places array<int>>>"
+_END_PAIRS = "array<struct<seed bigint, place int, last_place int>>"
+_PAIR_CHAINS = "array<struct<places array<int>, source_places array<int>>>"
 _ALIGNMENTS = "array<struct<start int, end int, source_start int, source_end int, n_edits int>>"
 _WORD_BYTES = 4
 
@@ -91,7 +95,8 @@ def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
         words = work.keep(texts.select("doc", map_texts(spark, _packed_words, "binary").alias("words")))
         chains = _chains(shared, rule.seed_words, rule.min_seeds, rule.max_gap, rule, work)
         passages = work.keep(_align(chains, words, rule.seed_words, rule))
-        return Scratch(spark).keep(_outermost(passages.union(_overlooked(passages, shared, words, rule, work))))
+        passages = passages.union(work.keep(_overlooked(passages, shared, words, rule, work)))
+        return Scratch(spark).keep(_outermost(passages.union(_from_later_holders(passages, shared, words, rule, work))))
 
 
 def drop_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -122,6 +127,58 @@ def _overlooked(found: DataFrame, shared: DataFrame, words: DataFrame, rule: Pas
     return _align(_chains(dense, rule.min_words, 1, rule.min_words, rule, work), words, rule.min_words, rule)
 
 
+def _from_later_holders(
+    found: DataFrame, shared: DataFrame, words: DataFrame, rule: PassageRule, work: Scratch
+) -> DataFrame:
+    """Passages outside the ``found`` ones, from the first documents that hold a seed at each of their ends."""
+
+    def end_pairs(occurrences: DataFrame, as_source: bool) -> DataFrame:
+        per_doc = occurrences.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("place", "seed"))).alias("own"))
+        pairs = map_rows(shared.sparkSession, partial(_end_pairs, rule, as_source), _END_PAIRS, "own.place", "own.seed")
+        return work.keep(per_doc.where(F.size("own") >= rule.min_seeds).select("doc", F.inline(pairs)))
+
+    def chain(places: np.ndarray, source_places: np.ndarray) -> list[tuple]:
+        anchors = list(zip(places.tolist(), source_places.tolist()))
+        return [tuple(zip(*chained)) for chained in find_chains(anchors, rule.max_gap)]
+
+    unexplained = work.keep(_not_inside(shared.where("NOT first"), found, 0, rule.seed_words))
+    wanted = end_pairs(unexplained, as_source=False)
+    offered = end_pairs(_join_seeds(shared, unexplained.select("seed").distinct()), as_source=True)
+    origin = F.expr("struct(doc AS source, place AS source_place, last_place AS source_last_place)")
+    per_distance = offered.groupBy("seed", F.expr("last_place - place"))
+    firsts = work.keep(per_distance.agg(F.min(origin).alias("origin")).select("seed", "origin.*"))
+    size, source_size = F.expr("last_place - place"), F.expr("source_last_place - source_place")
+    ends = "array(struct(place, source_place), struct(last_place AS place, source_last_place AS source_place))"
+    chains = map_rows(shared.sparkSession, chain, _PAIR_CHAINS, "anchors.place", "anchors.source_place")
+    chained = work.keep(
+        _join_seeds(wanted, firsts)
+        .where("source.doc_id < doc.doc_id")
+        .where(F.abs(size - source_size) * rule.words_per_edit <= size + rule.seed_words)
+        .select("doc", "source", F.explode(F.expr(ends)).alias("anchor"))
+        .distinct()
+        .groupBy("doc", "source")
+        .agg(F.sort_array(F.collect_list("anchor")).alias("anchors"))
+        .select("doc", "source", F.inline(chains))
+    )
+    return _align(chained, words, rule.seed_words, rule)
+
+
+def _end_pairs(rule: PassageRule, as_source: bool, places: np.ndarray, seeds: np.ndarray) -> list[tuple[int, int, int]]:
+    """A joint hash and the places of every two seeds with few enough missing between them to end a passage."""
+    min_words, words_per_edit = rule.min_words, rule.words_per_edit
+    if as_source:
+        # A source may be shorter than its copy by as many words as there are edits.
+        min_words, words_per_edit = min_words - min_words // words_per_edit, words_per_edit - 1
+    nearest, furthest = (np.searchsorted(places, places + n - rule.seed_words) for n in (min_words, rule.reach + 1))
+    first, last = np.repeat(np.arange(len(places)), furthest - nearest), ranges(nearest, furthest - nearest)
+    edits_before = offsets((np.diff(places) + rule.seed_words - 2) // rule.seed_words)
+    least_edits, hashes = edits_before[last] - edits_before[first], seeds.view(np.uint64)
+    stays = least_edits * words_per_edit <= places[last] - places[first] + rule.seed_words
+    first, last = first[stays], last[stays]
+    joint = (hashes[first] * GOLDEN + hashes[last]).view(np.int64)
+    return list(zip(joint.tolist(), places[first].tolist(), places[last].tolist()))
+
+
 def _outermost(passages: DataFrame) -> DataFrame:
     """The passages that lie inside no other of their document. Of equal ones, the closest match stays."""
     widest_first = Window.partitionBy("doc").orderBy("start", F.desc("end"), "n_edits", "source", "source_start")
@@ -133,7 +190,6 @@ def _shared_seeds(seeded: DataFrame, work: Scratch) -> DataFrame:
     """The occurrences (``seed``, ``doc``, ``place``) of seeds that several ids hold, marked if in the ``first``."""
     with Scratch(seeded.sparkSession) as all_seeds:
         stored = all_seeds.keep(seeded)
-        # The id is taken out of its struct first: done after the explosion, this step is many times slower.
         holders = stored.select("doc.doc_id", "seeds.seed").select("doc_id", F.explode("seed").alias("seed"))
         ids = F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
         shared = all_seeds.keep(holders.groupBy("seed").agg(*ids).where("first_id < last_id").drop("last_id"))
@@ -173,6 +229,9 @@ def _chains(
             for source, own in by_source
             for found in find_chains([anchor[2:] for anchor in own], max_gap)
         ]
+        if seed_words < max_gap:
+            # A chain with gaps may fail to align, so it can't stand in for others.
+            return chains
         return [chains[index] for index in covering([(places[0], places[-1] + seed_words) for _, places, _ in chains])]
 
     firsts = work.keep(shared.where("first").groupBy("seed").agg(F.min(F.struct("doc", "place")).alias("origin")))
