@@ -9,12 +9,16 @@ from pyspark.sql import SparkSession
 
 
 class Stage(NamedTuple):
-    """A stage's tasks, and the rows that they read from files, fetched from shuffles and wrote to files."""
+    """A stage's tasks, and the rows that they read from files, fetched from shuffles and wrote to files.
+
+    ``bytes_shuffled`` is what they wrote to shuffles.
+    """
 
     n_tasks: int
     rows_read: int
     rows_fetched: int
     rows_written: int
+    bytes_shuffled: int
 
 
 @dataclass
@@ -29,6 +33,10 @@ class Work:
     def rows_written(self) -> int:
         return sum(stage.rows_written for stage in self.stages)
 
+    @property
+    def bytes_shuffled(self) -> int:
+        return sum(stage.bytes_shuffled for stage in self.stages)
+
 
 @contextmanager
 def spark_work(spark: SparkSession) -> Iterator[Work]:
@@ -41,6 +49,5 @@ def spark_work(spark: SparkSession) -> Iterator[Work]:
     tracked = spark.sparkContext.statusTracker().getStageInfo
     for number in filter(tracked, {number for job in jobs for number in job.stageIds}):
         stage = context.statusStore().lastStageAttempt(number)
-        work.stages.append(
-            Stage(stage.numCompleteTasks(), stage.inputRecords(), stage.shuffleReadRecords(), stage.outputRecords())
-        )
+        rows = stage.inputRecords(), stage.shuffleReadRecords(), stage.outputRecords()
+        work.stages.append(Stage(stage.numCompleteTasks(), *rows, stage.shuffleWriteBytes()))

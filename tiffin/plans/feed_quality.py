@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions import fields
 from tiffin.functions.labels import label_key
+from tiffin.operators.key_filter import likely_among
 from tiffin.operators.rows import union_all
 from tiffin.operators.skew import hot_keys, with_least
 from tiffin.plans.cleaning import (
@@ -50,12 +51,12 @@ def quarantine_rejected_rows(feed: DataFrame, location: str) -> DataFrame:
             .where("src_pos > kept_src_pos")
             .withColumn("reason", F.lit("duplicate"))
         )
-        verdicts = union_all([invalid, duplicates]).select(
-            "src_pos", "order_id", "reason", "missing_columns", "kept_src_pos"
+        verdicts = scratch.keep(
+            union_all([invalid, duplicates]).select("src_pos", "order_id", "reason", "missing_columns", "kept_src_pos")
         )
-        # Written verdicts have a known size: while they are few, the wide raw rows are not shuffled.
-        raw = feed.select("src_pos", F.struct(*FEED_COLUMNS).alias("raw"))
-        return publish_table(scratch.keep(verdicts).join(raw, "src_pos"), location, REJECTED_ROWS)
+        # Of the wide raw rows, hardly more than the rejected ones are shuffled.
+        raw = likely_among(feed, verdicts, "src_pos", scratch).select("src_pos", F.struct(*FEED_COLUMNS).alias("raw"))
+        return publish_table(verdicts.join(raw, "src_pos"), location, REJECTED_ROWS)
 
 
 def count_coercions(feed: DataFrame) -> DataFrame:
