@@ -7,8 +7,12 @@ from tests.samples import feed_row, to_frame
 from tests.work import spark_work
 from tiffin.operators import key_filter
 from tiffin.operators.key_filter import KeyFilter
+from tiffin.plans import loading
+from tiffin.plans.cleaning import clean_rows
 from tiffin.plans.feed_quality import quarantine_rejected_rows
+from tiffin.schema import ORDERS, TABLES
 from tiffin.sources.scratch import Scratch
+from tiffin.sources.warehouse import open_tables
 
 N_ORDERS, N_REPEATS = 10_000, 100
 NOISY_COLUMNS = ("delivery_method", "traffic_condition", "weather_condition", "food_temperature", "food_condition")
@@ -27,6 +31,11 @@ def wide_feed(spark, folder, first=0):
     return spark.read.parquet(str(folder))
 
 
+def assert_holds_first_orders(location, feed):
+    stored = open_tables(feed.sparkSession, location)[ORDERS]
+    assert sorted(stored.collect()) == sorted(clean_rows(feed, TABLES[ORDERS].columns).drop("src_pos").collect())
+
+
 @pytest.mark.parametrize("max_blocks, most_hits", [(2**17, 2_500), (1, 19_000)])
 def test_a_key_filter_of_any_size_parts_all_rows_and_loses_no_key(spark, monkeypatch, max_blocks, most_hits):
     monkeypatch.setattr(key_filter, "_MAX_BLOCKS", max_blocks)
@@ -45,3 +54,12 @@ def test_accepted_rows_are_not_shuffled_to_quarantine_the_others(spark, as_if_la
     found = sorted((row.src_pos, row.kept_src_pos, row.raw.order_id) for row in rejected.collect())
     assert found == [(N_ORDERS + n, n, f"O{n}") for n in range(N_REPEATS)]
     assert work.bytes_shuffled < NOISE_BYTES / 2
+
+
+def test_a_load_shuffles_only_repeated_orders_whole(spark, as_if_large, tmp_path):
+    feed, location = wide_feed(spark, tmp_path / "feed"), str(tmp_path / "warehouse")
+    with spark_work(spark) as work:
+        report = loading.load_feed(feed, location)
+    assert (report.n_in, report.n_missing_key, report.n_duplicate) == (N_ORDERS + N_REPEATS, 0, N_REPEATS)
+    assert_holds_first_orders(location, feed)
+    assert work.bytes_shuffled < NOISE_BYTES

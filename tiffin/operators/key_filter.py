@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.broadcasting import is_small
+from tiffin.operators.rows import keep_first
 from tiffin.sources.scratch import Scratch
 
 # A block has 2,048 bits, 16 for each key. All blocks together take 32 MiB at most.
@@ -63,3 +64,13 @@ class KeyFilter:
 def likely_among(rows: DataFrame, wanted: DataFrame, key: str, scratch: Scratch) -> DataFrame:
     """At least the rows whose key the written frame ``wanted`` has. Small rows aren't worth filtering."""
     return rows if is_small(rows) else KeyFilter.of(wanted, key, scratch).hits(rows)
+
+
+def keep_first_of_repeats(rows: DataFrame, key: str, order: str, scratch: Scratch) -> DataFrame:
+    """Like ``keep_first``, for written rows that are wide and whose keys seldom repeat.
+
+    Only hashes are shuffled to find the repeated keys, and then only their rows. The others stay in their files.
+    """
+    hashes = rows.groupBy(F.xxhash64(key).alias("hash")).count().where("count > 1").select("hash")
+    repeated = KeyFilter(scratch.keep(hashes), key, scratch)
+    return repeated.misses(rows).union(scratch.keep(keep_first(repeated.hits(rows), [key], order)))

@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions import fields
+from tiffin.operators.broadcasting import is_small
+from tiffin.operators.key_filter import keep_first_of_repeats
 from tiffin.operators.rows import keep_first
 from tiffin.schema import FEED_COLUMNS, FEED_FIELDS, TIME
 from tiffin.sources.feeds import read_order_feed
+from tiffin.sources.scratch import Scratch
 
 # The fields without which a row cannot be stored.
 KEY_COLUMNS = ("order_id", "customer_id", "restaurant_id", "order_time")
@@ -77,6 +80,17 @@ def clean_valid_rows(valid: DataFrame, columns: Sequence[str] = FEED_COLUMNS, wi
     return read_fields(first.selectExpr("src_pos", *within, *columns), others)
 
 
+def write_clean_rows(valid: DataFrame, scratch: Scratch, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
+    """The clean rows among valid raw ones, written down in one scan of these.
+
+    A small feed takes a single job. Of a large one, only the orders that may be repeated are shuffled.
+    """
+    if is_small(valid):
+        return scratch.keep(clean_valid_rows(valid, columns))
+    typed = scratch.keep(read_fields(valid.selectExpr("src_pos", *columns), columns), compression="zstd")
+    return keep_first_of_repeats(typed, "order_id", "src_pos", scratch)
+
+
 def funnel(feed: DataFrame) -> DataFrame:
     """One row: how many rows come in, lack a key, repeat an order, and remain."""
     rows = feed.selectExpr(f"IF({IS_VALID}, {fields.read_value('order_id')}, NULL) AS valid_id")

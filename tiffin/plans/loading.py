@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.concurrency import for_each, together
 from tiffin.operators.rows import count_rows, empty_frame, is_among, literal_frame
-from tiffin.plans.cleaning import IS_VALID, clean_rows, clean_valid_rows, with_iso_times
+from tiffin.plans.cleaning import IS_VALID, clean_rows, with_iso_times, write_clean_rows
 from tiffin.plans.normalizing import Normalizer, Targets, feed_columns_for, measure_targets
 from tiffin.plans.validation import check_added_rows
-from tiffin.schema import ITEMS, TABLES, foreign_keys_of, lookups_of
+from tiffin.schema import FEED_COLUMNS, ITEMS, TABLES, foreign_keys_of, lookups_of
 from tiffin.sources.csv_files import read_multi_line_csv, scan_csv_folder
 from tiffin.sources.feeds import require_feed_columns
 from tiffin.sources.scratch import Scratch
@@ -130,9 +130,11 @@ def note_sizes(draft: Draft, targets: Targets, inserted: dict[str, int]) -> None
     draft.notes[_SIZES] = {"version": draft.version, "n_rows": n_rows, "last_item_id": last_item_id}
 
 
-def stage_batch(clean: DataFrame, measure: Callable[[], Targets], scratch: Scratch) -> Normalizer:
-    """Write clean rows down while the stored tables are measured, and match the two."""
-    written, targets = together(clean.sparkSession, lambda: scratch.keep(clean), measure)
+def stage_batch(
+    valid: DataFrame, measure: Callable[[], Targets], scratch: Scratch, columns: Sequence[str] = FEED_COLUMNS
+) -> Normalizer:
+    """Clean valid raw rows and write them down while the stored tables are measured, and match the two."""
+    written, targets = together(valid.sparkSession, lambda: write_clean_rows(valid, scratch, columns), measure)
     return Normalizer(written, targets, scratch)
 
 
@@ -184,7 +186,7 @@ def load_feed(
     spark, arrived, passed, n_rows = feed.sparkSession, Observation(), Observation(), F.expr("count(*) AS n")
     with Scratch(spark) as scratch, Warehouse(spark, location).draft() as draft:
         valid = with_iso_times(feed, time_formats).observe(arrived, n_rows).where(IS_VALID).observe(passed, n_rows)
-        batch = stage_batch(clean_valid_rows(valid), lambda: load_targets(draft), scratch)
+        batch = stage_batch(valid, lambda: load_targets(draft), scratch)
         inserted = insert_batch(batch, draft, on_written)
     # Spark drops a stage that gave no rows from its plan, and what was observed there with it.
     n_in, n_valid = (arrived.get["n"], passed.get["n"]) if batch.size else (feed.count(), 0)
@@ -252,7 +254,8 @@ def merge_tables(feed: DataFrame, location: str, *tables: str) -> dict[str, Merg
     names = [*(lookup.table for table in tables for lookup in lookups_of(table)), *tables]
     with Scratch(spark) as scratch, Warehouse(spark, location).draft() as draft:
         stored = {name: draft[name] for name in names}
-        batch = stage_batch(clean_rows(feed, feed_columns_for(names)), lambda: measure_targets(stored), scratch)
+        columns = list(dict.fromkeys(["order_id", *feed_columns_for(names)]))
+        batch = stage_batch(feed.where(IS_VALID), lambda: measure_targets(stored), scratch, columns)
         n_added = {table: rows.count() for table, rows in write_new_rows(batch, draft).items()}
         for table in n_added:
             if not n_added[table]:

@@ -120,8 +120,8 @@ class Normalizer:
         absent = offered.join(self.known[table], keys, "left_anti")
         if table != ITEMS:
             return absent
-        last_id = self.targets.last_item_id
-        return number_rows(absent, ["src_pos"], "order_item_id", self._scratch, after=last_id, at_most=self.size)
+        items, last_id = absent.drop("dish"), self.targets.last_item_id
+        return number_rows(items, ["src_pos"], "order_item_id", self._scratch, after=last_id, at_most=self.size)
 
 
 def _natural_key(table: str) -> list[str]:

@@ -43,14 +43,14 @@ class Scratch(FreshFolder):
         super().__init__(spark, _application_folder(spark))
         self._spark = spark
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Write rows down and return them as read from there.
 
         Unlike a cache, the copy survives the loss of executors, cuts the lineage, and has a size
         by which Spark decides whether it may be broadcast.
         """
         path = self.child("rows")
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def keep_apart(self, rows: DataFrame, column: str) -> dict[int, DataFrame]:
