@@ -63,3 +63,14 @@ def test_a_load_shuffles_only_repeated_orders_whole(spark, as_if_large, tmp_path
     assert (report.n_in, report.n_missing_key, report.n_duplicate) == (N_ORDERS + N_REPEATS, 0, N_REPEATS)
     assert_holds_first_orders(location, feed)
     assert work.bytes_shuffled < NOISE_BYTES
+
+
+def test_new_orders_are_not_shuffled_to_leave_out_resent_ones(spark, as_if_large, tmp_path):
+    earlier, location = wide_feed(spark, tmp_path / "earlier"), str(tmp_path / "warehouse")
+    later = wide_feed(spark, tmp_path / "later", first=N_ORDERS - 200)
+    loading.load_feed(earlier, location)
+    with spark_work(spark) as work:
+        report = loading.load_feed(later, location)
+    assert report.n_inserted[ORDERS] == N_ORDERS - 200
+    assert_holds_first_orders(location, earlier.union(later))
+    assert work.bytes_shuffled < NOISE_BYTES

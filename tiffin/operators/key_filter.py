@@ -1,5 +1,6 @@
 """Keeping wide rows out of a shuffle that concerns only some of their keys."""
 
+from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -66,6 +67,14 @@ def likely_among(rows: DataFrame, wanted: DataFrame, key: str, scratch: Scratch)
     return rows if is_small(rows) else KeyFilter.of(wanted, key, scratch).hits(rows)
 
 
+def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str], scratch: Scratch) -> DataFrame:
+    """The anti join of two written frames, which shuffles only rows whose first key may be ``unwanted``."""
+    if is_small(rows):
+        return rows.join(unwanted, list(keys), "left_anti")
+    suspects = KeyFilter.of(unwanted, keys[0], scratch)
+    return suspects.misses(rows).unionByName(suspects.hits(rows).join(unwanted, list(keys), "left_anti"))
+
+
 def keep_first_of_repeats(rows: DataFrame, key: str, order: str, scratch: Scratch) -> DataFrame:
     """Like ``keep_first``, for written rows that are wide and whose keys seldom repeat.
 

@@ -10,7 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 
 from tiffin.functions.labels import label_key
+from tiffin.operators.broadcasting import is_small
 from tiffin.operators.concurrency import for_each, together
+from tiffin.operators.key_filter import KeyFilter, without_keys
 from tiffin.operators.numbering import number_rows
 from tiffin.operators.pruning import near_keys_of
 from tiffin.operators.rows import count_rows, keep_first, union_all
@@ -59,7 +61,7 @@ class Normalizer:
     its number of rows. ``known`` holds, per table, at least the stored keys that the batch offers.
 
     The large tables are read once, only near the batch's ids, and just those keys are written down. They
-    are usually few, so inserting and validating can then broadcast them instead of shuffling the batch.
+    are usually few, and only the batch's rows that may have one of them are shuffled to leave these out.
     """
 
     def __init__(self, clean: DataFrame, targets: Targets, scratch: Scratch):
@@ -116,13 +118,23 @@ class Normalizer:
         if table == RESTAURANTS:
             offered = offered.select(*keys).distinct()
         elif table == CUSTOMERS:
-            offered = keep_first(offered, keys, "src_pos")
-        absent = offered.join(self.known[table], keys, "left_anti")
+            offered = keep_first(self._of_new_customers(offered), keys, "src_pos")
+        if table in _SHARED_BY_ORDERS or not self._n_known.get(table):
+            absent = offered.join(self.known[table], keys, "left_anti")
+        else:
+            absent = without_keys(offered, self.known[table], keys, self._scratch)
         if table != ITEMS:
             return absent
         items, last_id = absent.drop("dish"), self.targets.last_item_id
         return number_rows(items, ["src_pos"], "order_item_id", self._scratch, after=last_id, at_most=self.size)
 
+    def _of_new_customers(self, offered: DataFrame) -> DataFrame:
+        """At least all rows of the customers that aren't stored."""
+        if is_small(offered) or not self._n_known.get(CUSTOMERS):
+            return offered
+        unknown = offered.select("customer_id").distinct().join(self.known[CUSTOMERS], "customer_id", "left_anti")
+        return KeyFilter.of(self._scratch.keep(unknown), "customer_id", self._scratch).hits(offered)
+
 
 def _natural_key(table: str) -> list[str]:
     return ["order_id", "dish"] if table == ITEMS else [TABLES[table].key.name]
