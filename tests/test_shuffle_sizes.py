@@ -74,3 +74,12 @@ def test_new_orders_are_not_shuffled_to_leave_out_resent_ones(spark, as_if_large
     assert report.n_inserted[ORDERS] == N_ORDERS - 200
     assert_holds_first_orders(location, earlier.union(later))
     assert work.bytes_shuffled < NOISE_BYTES
+
+
+def test_stored_keys_that_a_feed_lacks_are_not_shuffled(spark, as_if_large, tmp_path):
+    feed, location = wide_feed(spark, tmp_path / "feed"), str(tmp_path / "warehouse")
+    loading.load_feed(feed, location)
+    with spark_work(spark) as work:
+        report = loading.load_feed(feed.where("src_pos % 37 = 0"), location)
+    assert not any(report.n_inserted.values())
+    assert sum(stage.rows_fetched for stage in work.stages) < N_ORDERS
