@@ -83,3 +83,14 @@ def test_stored_keys_that_a_feed_lacks_are_not_shuffled(spark, as_if_large, tmp_
         report = loading.load_feed(feed.where("src_pos % 37 = 0"), location)
     assert not any(report.n_inserted.values())
     assert sum(stage.rows_fetched for stage in work.stages) < N_ORDERS
+
+
+def test_a_backlog_is_not_shuffled_whole(spark, as_if_large, tmp_path):
+    feed = wide_feed(spark, tmp_path / "feed").withColumn("batch_no", F.expr("IF(src_pos < 50, 1, 2)"))
+    location = str(tmp_path / "warehouse")
+    with spark_work(spark) as work:
+        log = loading.load_batches(feed, location)
+    inserted = {row.batch_no: row.n_inserted for row in log.collect() if row.table_name == ORDERS}
+    assert inserted == {1: 50, 2: N_ORDERS - 50}
+    assert_holds_first_orders(location, feed)
+    assert work.bytes_shuffled < NOISE_BYTES
