@@ -13,6 +13,8 @@ from tiffin.plans.feed_quality import quarantine_rejected_rows
 from tiffin.schema import ORDERS, TABLES
 from tiffin.sources.scratch import Scratch
 from tiffin.sources.warehouse import open_tables
+from tiffin.streaming.feed_jobs import start_feed_load
+from tiffin.streaming.inputs import stream_feed
 
 N_ORDERS, N_REPEATS = 10_000, 100
 NOISY_COLUMNS = ("delivery_method", "traffic_condition", "weather_condition", "food_temperature", "food_condition")
@@ -94,3 +96,13 @@ def test_a_backlog_is_not_shuffled_whole(spark, as_if_large, tmp_path):
     assert inserted == {1: 50, 2: N_ORDERS - 50}
     assert_holds_first_orders(location, feed)
     assert work.bytes_shuffled < NOISE_BYTES
+
+
+def test_a_stream_drops_late_repeats_without_shuffling_its_batch(spark, as_if_large, tmp_path):
+    landing, location, feeds = tmp_path / "landing", str(tmp_path / "warehouse"), []
+    for first in (0, N_ORDERS - 200):
+        feeds.append(wide_feed(spark, landing / str(first), first))
+        with spark_work(spark) as work:
+            start_feed_load(stream_feed(spark, str(landing)), location).awaitTermination()
+        assert work.bytes_shuffled < NOISE_BYTES
+    assert_holds_first_orders(location, feeds[0].union(feeds[1]))

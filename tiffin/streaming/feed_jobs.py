@@ -7,10 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.analytics.common import DELAY_CONDITIONS
 from tiffin.analytics.views import DELAY_FIGURES
+from tiffin.operators.broadcasting import is_small
 from tiffin.operators.concurrency import together
 from tiffin.operators.grouping import merge_spellings
+from tiffin.operators.key_filter import KeyFilter
 from tiffin.operators.pruning import near_keys_of
-from tiffin.plans.cleaning import KEY_COLUMNS, clean_rows, read_fields
+from tiffin.plans.cleaning import IS_VALID, KEY_COLUMNS, write_clean_rows
 from tiffin.plans.loading import insert_batch, load_targets, note_sizes
 from tiffin.plans.normalizing import Normalizer
 from tiffin.schema import FEED_COLUMNS, ORDERS
@@ -38,7 +40,7 @@ def start_feed_load(feed: DataFrame, location: str, every: str | None = None) ->
 
     def load(batch: DataFrame, draft: Draft, scratch: Scratch) -> None:
         targets = load_targets(draft)
-        unseen = scratch.keep(_unseen_orders(batch, FEED_COLUMNS, draft, ORDERS, scratch))
+        unseen = _unseen_orders(batch, FEED_COLUMNS, draft, ORDERS, scratch)
         note_sizes(draft, targets, insert_batch(Normalizer(unseen, targets, scratch), draft))
 
     return write_batches(feed, Warehouse(feed.sparkSession, location), "feed_load", load, every)
@@ -64,7 +66,7 @@ def start_delay_figures(
 
     def update(batch: DataFrame, draft: Draft, scratch: Scratch) -> None:
         draft.declare(_COUNTED_ORDERS, batch.select("order_id").schema, buckets)
-        unseen = scratch.keep(_unseen_orders(batch, ["order_id", *_DELAY_COLUMNS], draft, _COUNTED_ORDERS, scratch))
+        unseen = _unseen_orders(batch, ["order_id", *_DELAY_COLUMNS], draft, _COUNTED_ORDERS, scratch)
         together(
             feed.sparkSession,
             lambda: update_figures(unseen, draft),
@@ -76,14 +78,18 @@ def start_delay_figures(
 
 
 def _unseen_orders(batch: DataFrame, columns: Sequence[str], draft: Draft, seen: str, scratch: Scratch) -> DataFrame:
-    """The clean rows whose order the table ``seen`` lacks. That is read only near the batch's ids."""
-    clean = clean_rows(batch, columns)
+    """The clean rows, written down, whose order the table ``seen`` lacks. That is read only near the batch's ids."""
+    clean = write_clean_rows(batch.where(IS_VALID), scratch, columns)
     if not draft.paths(seen):
         return clean
-    ids = read_fields(batch.select("order_id"), ["order_id"]).distinct()
+    ids = clean.select("order_id")
     nearby = draft[seen].select("order_id").where(near_keys_of(ids, "order_id"))
     if buckets := draft.buckets(seen):
         ids = ids.repartition(buckets.number, buckets.column)
-    # Once written, the repeats have a known size, and few of them need no shuffle of the batch.
     repeats = scratch.keep(nearby.join(ids, "order_id", "left_semi"))
-    return clean.join(repeats, "order_id", "left_anti")
+    if repeats.isEmpty():
+        return clean
+    if is_small(clean):
+        return scratch.keep(clean.join(repeats, "order_id", "left_anti"))
+    suspects = KeyFilter.of(repeats, "order_id", scratch)
+    return suspects.misses(clean).unionByName(scratch.keep(suspects.hits(clean).join(repeats, "order_id", "left_anti")))
