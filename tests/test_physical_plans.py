@@ -28,6 +28,13 @@ def test_views_broadcast_nothing_beyond_the_size_limit(spark, awkward, as_if_lar
     assert "Broadcast" not in physical_plan(view(spark, awkward))
 
 
+@pytest.mark.parametrize("view", views.VIEWS.values())
+def test_tables_of_orders_are_not_broadcast_even_where_spark_would(spark, generated, view):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES, "5000")
+    assert "BroadcastHashJoin [order_id#" not in physical_plan(view(session, generated))
+
+
 def test_lookups_are_broadcast_even_where_spark_would_not(spark, generated, as_if_large):
     spark.conf.set(BROADCAST_BYTES, "5000")
     joins = re.findall(r"BroadcastHashJoin \[(\w+)#", physical_plan(views.order_summary(spark, generated)))
