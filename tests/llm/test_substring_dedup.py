@@ -8,6 +8,8 @@ from hypothesis import strategies as st
 
 from tests.llm import texts
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, ascii_lower, documents, edited, in_any_order, prose, split_words, words
+from tests.work import spark_work
+from tiffin.llm import first_holders
 from tiffin.llm.chaining import chain_scores, covering, edit_distance, find_chains
 from tiffin.llm.substring_dedup import drop_repeated_passages, find_repeated_passages
 
@@ -143,6 +145,18 @@ def test_an_edited_copy_is_found_behind_earlier_fragments(spark):
     assert [(doc.doc_id, source.doc_id, *rest) for doc, source, *rest in found] == [(501, 500, 0, 60, 0, 60, 1)]
 
 
+def test_seeds_travel_packed_and_any_number_of_passes_finds_the_same(spark, monkeypatch):
+    passage = prose("shared", 60)
+    rows = [(n, prose(n, 2_000)) for n in range(20)] + [around(100 + 7 * n, passage) for n in range(30)]
+    monkeypatch.setattr(first_holders, "_STRIPE_BITS", 10)
+    monkeypatch.setattr(first_holders, "_SEEDS_PER_PART", 2_000)
+    with spark_work(spark) as work:
+        found = find_repeated_passages(documents(spark, rows)).collect()
+    expected = [(100 + 7 * n, 100, 30, 90, 30, 90, 0) for n in range(1, 30)]
+    assert sorted((doc.doc_id, source.doc_id, *rest) for doc, source, *rest in found) == expected
+    assert sum(stage.rows_fetched for stage in work.stages) < 10_000
+
+
 def test_later_copies_are_cut_out(spark):
     passage = prose("cut", 55)
     rows = [*ODD_ROWS, (10, f"é {passage}"), (11, f"«One»\t{passage}\nand\n{passage} two"), (12, passage), (12, passage)]
