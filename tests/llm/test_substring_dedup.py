@@ -1,6 +1,7 @@
 """Chains and alignments against quadratic dynamic programming, and passages against all 50-word runs."""
 
 import random
+from array import array
 from itertools import combinations
 
 from hypothesis import given, settings
@@ -9,9 +10,10 @@ from hypothesis import strategies as st
 from tests.llm import texts
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, ascii_lower, documents, edited, in_any_order, prose, split_words, words
 from tests.work import spark_work
-from tiffin.llm import first_holders
+from tiffin.llm import first_holders, substring_dedup
 from tiffin.llm.chaining import chain_scores, covering, edit_distance, find_chains
 from tiffin.llm.substring_dedup import drop_repeated_passages, find_repeated_passages
+from tiffin.llm.widening import TextPairs
 
 SHORT_LISTS = st.lists(st.integers(0, 2), max_size=12)
 
@@ -52,6 +54,26 @@ def test_the_fewest_spans_cover_all(spans):
     assert not spans or all(covered(fewer) != covered(spans) for fewer in combinations(spans, len(chosen) - 1))
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(SHORT_LISTS, SHORT_LISTS, SHORT_LISTS, SHORT_LISTS), min_size=1, max_size=6))
+def test_cores_widen_to_real_alignments_whichever_others_are_widened_with_them(surroundings):
+    pairs = [([*a, 7, 8, *b], [*c, 7, 8, *d]) for a, b, c, d in surroundings]
+    cores = [(len(a), len(a) + 2, len(c), len(c) + 2, 0) for a, _, c, _ in surroundings]
+    packed = [array("I", side).tobytes() for pair in pairs for side in pair]
+    laid_out = TextPairs(packed, min_words=6, seed_words=2, words_per_edit=3, max_gap_edits=2)
+    for n, wide in enumerate(laid_out.widen(range(len(cores)), cores)):
+        (own, source), (start, _, source_start, _, _) = pairs[n], cores[n]
+        assert [wide] == list(laid_out.widen([n], [cores[n]]))
+        if wide:
+            own, source = own[wide.start : wide.end], source[wide.source_start : wide.source_end]
+            assert len(own) >= 6 and (own[0], own[-1]) == (source[0], source[-1])
+            assert edit_distance(own, source) <= wide.n_edits <= len(own) / 3
+        else:
+            for back in range(min(start, source_start, 4) + 1):
+                run = own[start - back :][:6]
+                assert len(run) < 6 or run != source[source_start - back :][:6]
+
+
 def around(identifier, passage):
     """A row whose words outside the passage occur in no other."""
     own = [f"{word}{identifier}" for word in words(identifier, 30 + identifier % 40)]
@@ -157,6 +179,32 @@ def test_seeds_travel_packed_and_any_number_of_passes_finds_the_same(spark, monk
     assert sum(stage.rows_fetched for stage in work.stages) < 10_000
 
 
+def test_the_words_of_a_source_are_not_fetched_once_per_repeat_of_a_phrase(spark, monkeypatch):
+    rows = [around(n, "tick tock " * 200) for n in range(10)]
+    align, n_fetches = substring_dedup._align, []
+
+    def counted(chains, *rest):
+        n_fetches.append(chains.count())
+        return align(chains, *rest)
+
+    monkeypatch.setattr(substring_dedup, "_align", counted)
+    found = find_repeated_passages(documents(spark, rows)).collect()
+    covered = {(row.doc.doc_id, row.source.doc_id, place) for row in found for place in range(row.start, row.end)}
+    assert covered == {(n, 0, place) for n in range(1, 10) for place in range(30, 430)}
+    assert sum(n_fetches) <= 3 * len(rows)
+
+
+def test_only_places_deep_inside_a_passage_are_explained(spark):
+    spans = [(0, 50), (3, 55), (64, 177), (130, 241), (300, 700), (300, 700)]
+    passages = spark.createDataFrame([(0, *span) for span in spans], "doc bigint, start int, end int")
+    matches = spark.range(-63, 750).selectExpr("explode(array(0L, 1024L)) AS doc", "id AS place", "-1L AS mask")
+    inside = {(0, place) for start, end in spans for place in range(start, end - 49)}
+    left = substring_dedup._not_inside(matches, passages, 50).collect()
+    bits = {(doc, place, bit) for doc in (0, 1024) for place in range(-63, 750) for bit in range(64)}
+    expected = {(doc, place, bit) for doc, place, bit in bits if (doc, place + bit) not in inside}
+    assert {(doc, place, bit) for doc, place, mask in left for bit in range(64) if mask >> bit & 1} == expected
+
+
 def test_later_copies_are_cut_out(spark):
     passage = prose("cut", 55)
     rows = [*ODD_ROWS, (10, f"é {passage}"), (11, f"«One»\t{passage}\nand\n{passage} two"), (12, passage), (12, passage)]
