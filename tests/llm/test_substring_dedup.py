@@ -4,6 +4,7 @@ import random
 from array import array
 from itertools import combinations
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -194,6 +195,45 @@ def test_the_words_of_a_source_are_not_fetched_once_per_repeat_of_a_phrase(spark
     assert sum(n_fetches) <= 3 * len(rows)
 
 
+def test_a_repeated_phrase_is_held_whole_without_a_passage_per_repeat(spark):
+    rows = [around(n, "tick tock " * 300) for n in range(4)]
+    found = find_repeated_passages(documents(spark, rows)).collect()
+    runs = {(row.doc.doc_id, row.source.doc_id, place) for row in found for place in range(row.start, row.end - 49)}
+    assert runs == {(n, 0, place) for n in range(1, 4) for place in range(30, 630 - 49)}
+    assert len(found) <= 3 * 600 // 50
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.sets(st.tuples(st.integers(0, 15), st.integers(4, 9), st.integers(0, 2)), max_size=12))
+def test_the_fewest_passages_hold_the_same_runs_and_are_the_closest_of_their_range(shapes):
+    def runs(passages):
+        return {place for start, end, *_ in passages for place in range(start, end - 3)}
+
+    passages = {(start, start + size, 0, size, n_edits) for start, size, n_edits in shapes}
+    fewest = substring_dedup._fewest(passages, min_words=4)
+    assert runs(fewest) == runs(passages)
+    assert all(kept == min(other for other in passages if other[:2] == kept[:2]) for kept in fewest)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.dictionaries(st.tuples(st.integers(0, 1), st.integers(0, 15)), st.integers(0, 2), min_size=1))
+def test_pairs_inside_an_echo_have_occurred_earlier_in_their_row(seeds):
+    seed_at = {row * first_holders.ROW_SPACING + place: seed for (row, place), seed in sorted(seeds.items())}
+    ends = substring_dedup._echo_ends(np.array(list(seed_at)), np.array(list(seed_at.values())))
+    for start, end in zip(seed_at, ends.tolist()):
+        stretch, *earlier = ([seed_at.get(place - lag) for place in range(start, end)] for lag in range(16))
+        assert stretch in earlier
+    assert substring_dedup._echo_ends(np.arange(6), np.arange(6) % 2).tolist() == [0, 1, 6, 6, 6, 6]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.tuples(st.sampled_from([0, 1, 2, 2**62, 2**63, 2**63 + 1, 2**64 - 1]), st.integers(0, 99))))
+def test_seeds_that_differ_only_in_their_high_bits_keep_their_own_first_place(seeds):
+    keys, places = np.array([key for key, _ in seeds], np.uint64), np.array([place for _, place in seeds], np.int64)
+    expected = [min(place for other, place in seeds if other == key) for key, _ in seeds]
+    assert first_holders._least_per_key(keys, places).tolist() == expected
+
+
 def test_only_places_deep_inside_a_passage_are_explained(spark):
     spans = [(0, 50), (3, 55), (64, 177), (130, 241), (300, 700), (300, 700)]
     passages = spark.createDataFrame([(0, *span) for span in spans], "doc bigint, start int, end int")
